@@ -14,7 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from lotflow.operators import bars as bars_ops
 from lotflow.operators import broker_flow as flow
 from lotflow.operators import indicators as ind
+from lotflow.operators import margin as margin_ops
+from lotflow.sources import watch
 from lotflow.sources.broker_archive import load_broker_archive as _load_archive
+from lotflow.sources.margin import read_margin_reports as read_margin
 from lotflow.sources.tables import Tables
 
 AS_OF = dt.date(2024, 12, 31)
@@ -138,3 +141,96 @@ def symbol_feature_panel(spark: SparkSession, base: str) -> DataFrame:
     bars = bars_of(spark, base)
     return ind.symbol_feature_panel(bars, flow.rolling_concentration(daily_of(spark, base), bars))
 
+
+
+# ---------------------------------------------------------------- margin
+def margin_daily_of(spark: SparkSession, base: str) -> DataFrame:
+    return read_margin(Tables(spark, base).margin_reports)
+
+
+def margin_cost_of(spark: SparkSession, base: str) -> DataFrame:
+    return margin_ops.margin_cost(margin_daily_of(spark, base), bars_of(spark, base))
+
+
+def ratio_state_of(spark: SparkSession, base: str) -> DataFrame:
+    return margin_ops.ratio_state(margin_cost_of(spark, base))
+
+
+def read_margin_reports(spark: SparkSession, base: str) -> DataFrame:
+    """One margin row per symbol and report date, from the first fetch of each date."""
+    return margin_daily_of(spark, base)
+
+
+def margin_cost(spark: SparkSession, base: str) -> DataFrame:
+    """Running margin cost and maintenance ratio after a 120-session warm-up."""
+    return margin_cost_of(spark, base)
+
+
+def margin_dips(spark: SparkSession, base: str, window: int = 10, gap: float = 0.06) -> DataFrame:
+    """Sessions whose ratio is more than 6% below its 10-session mean."""
+    return margin_ops.margin_dips(margin_cost_of(spark, base), window, gap).select(
+        "symbol", "trade_date", "ratio", "cost", "ratio_mean", "cost_mean", "dip"
+    )
+
+
+def margin_dip_ends(spark: SparkSession, base: str, window: int = 10, gap: float = 0.06) -> DataFrame:
+    """The last session of each run of consecutive margin dips."""
+    dips = margin_ops.margin_dips(margin_cost_of(spark, base), window, gap)
+    return margin_ops.margin_dip_ends(dips).select("symbol", "trade_date", "ratio", "cost", "dip")
+
+
+def margin_dip_ends_legacy(spark: SparkSession, base: str, window: int = 10, gap: float = 0.06) -> DataFrame:
+    """Dip run ends with the two edge rules of the long-standing live report."""
+    return margin_ops.margin_dip_ends_legacy(margin_ops.margin_dips(margin_cost_of(spark, base), window, gap))
+
+
+def margin_stress_screen(spark: SparkSession, base: str, as_of=AS_OF, days: int = 10) -> DataFrame:
+    """Recent dip-run ends with the ratio between 80 and 130, lowest first."""
+    return margin_ops.margin_stress_screen(margin_cost_of(spark, base), as_of, days)
+
+
+def adaptive_stress_screen(spark: SparkSession, base: str, as_of=AS_OF, target: int = 100) -> DataFrame:
+    """The stress screen with the dip gap loosened from 10% to 1% until it reaches the target."""
+    return margin_ops.adaptive_stress_screen(margin_cost_of(spark, base), as_of, target)
+
+
+def ratio_extremes_since(spark: SparkSession, base: str, start="2024-07-01", k: int = 2) -> DataFrame:
+    """Each symbol's two lowest ratios dated after start."""
+    return margin_ops.ratio_extremes_since(ratio_state_of(spark, base), start, k)
+
+
+def record_extremes(spark: SparkSession, base: str, after="2024-10-01", k: int = 2) -> DataFrame:
+    """Each symbol's two all-time lowest ratios, kept when dated after a date."""
+    return margin_ops.record_extremes(ratio_state_of(spark, base), after, None, k)
+
+
+def market_record_lows(spark: SparkSession, base: str, after="2024-10-01") -> DataFrame:
+    """Symbols whose all-time lowest ratio was set after a date."""
+    return margin_ops.market_record_lows(ratio_state_of(spark, base), after)
+
+
+def ratio_threshold_hits(
+    spark: SparkSession, base: str, start="2024-09-02", days: int = 30, value: float = 120, action: str = "low"
+) -> DataFrame:
+    """Sessions within days after start where the ratio is at or below value."""
+    return margin_ops.ratio_threshold_hits(ratio_state_of(spark, base), start, days, value, action)
+
+
+def missing_margin_days(spark: SparkSession, base: str) -> DataFrame:
+    """Sessions of margin-tracked symbols without a margin row."""
+    return margin_ops.missing_margin_days(bars_of(spark, base), margin_daily_of(spark, base))
+
+
+def read_watch_rules(spark: SparkSession, base: str) -> DataFrame:
+    """Typed watch rules with blank range and threshold defaulted to 10."""
+    return watch.read_watch_rules(Tables(spark, base).watch_rules)
+
+
+def read_watchlist(spark: SparkSession, base: str) -> DataFrame:
+    """The watchlist as a clean set of symbols."""
+    return watch.read_watchlist(Tables(spark, base).watchlist)
+
+
+def watch_rule_check(spark: SparkSession, base: str) -> DataFrame:
+    """Hits of every watch rule against maintenance ratios; rules without hits stay."""
+    return margin_ops.evaluate_watch_rules(read_watch_rules(spark, base), ratio_state_of(spark, base))
