@@ -10,11 +10,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lotflow.operators import bars as bars_ops
 from lotflow.operators import broker_flow as flow
 from lotflow.operators import indicators as ind
 from lotflow.operators import margin as margin_ops
+from lotflow.operators import sequences as seq_ops
 from lotflow.sources import watch
 from lotflow.sources.broker_archive import load_broker_archive as _load_archive
 from lotflow.sources.margin import read_margin_reports as read_margin
@@ -234,3 +236,115 @@ def read_watchlist(spark: SparkSession, base: str) -> DataFrame:
 def watch_rule_check(spark: SparkSession, base: str) -> DataFrame:
     """Hits of every watch rule against maintenance ratios; rules without hits stay."""
     return margin_ops.evaluate_watch_rules(read_watch_rules(spark, base), ratio_state_of(spark, base))
+
+
+# ---------------------------------------------------------------- concentration screens and event studies
+def bands_of(spark: SparkSession, base: str) -> DataFrame:
+    return ind.band_columns(bars_of(spark, base))
+
+
+def intervals_of(spark: SparkSession, base: str, lookback: int = 600, as_of=AS_OF) -> DataFrame:
+    return seq_ops.recovery_intervals(conc_of(spark, base), as_of, lookback)
+
+
+def recovery_candidates(spark: SparkSession, base: str, as_of=AS_OF, lookback: int = 300) -> DataFrame:
+    """Slightly negative concentration with ten rising 5-row slopes, within a look-back before as_of."""
+    seq = seq_ops.concentration_sequence(conc_of(spark, base), as_of, lookback)
+    return seq_ops.recovery_candidates(seq, as_of, lookback).select("symbol", "trade_date", "conc", "slope5")
+
+
+def debounced_candidates(spark: SparkSession, base: str, as_of=AS_OF, lookback: int = 600, gap: int = 5) -> DataFrame:
+    """Recovery candidates at least five sessions after the previous candidate."""
+    seq = seq_ops.concentration_sequence(conc_of(spark, base), as_of, lookback)
+    cands = seq_ops.recovery_candidates(seq, as_of, lookback)
+    return seq_ops.debounce(cands, gap).select("symbol", "trade_date", "conc")
+
+
+def last_regime_cross(spark: SparkSession, base: str, as_of=AS_OF, lookback: int = 600) -> DataFrame:
+    """For each debounced candidate, the end of the latest long positive run that turned negative."""
+    seq = seq_ops.concentration_sequence(conc_of(spark, base), as_of, lookback)
+    anchors = seq_ops.debounce(seq_ops.recovery_candidates(seq, as_of, lookback), 5)
+    return seq_ops.last_regime_cross(seq, anchors)
+
+
+def recovery_intervals(spark: SparkSession, base: str, as_of=AS_OF, lookback: int = 600) -> DataFrame:
+    """Intervals from the end of a long positive run to a later recovery candidate."""
+    return intervals_of(spark, base, lookback, as_of)
+
+
+def forward_outcome(spark: SparkSession, base: str, as_of=AS_OF, lookback: int = 600) -> DataFrame:
+    """Gain or loss over the 60 sessions after each recovery signal."""
+    ends = intervals_of(spark, base, lookback, as_of).select("symbol", F.col("end_date").alias("signal_date"))
+    return seq_ops.forward_outcome(ends, bars_of(spark, base))
+
+
+def lower_band_breaches(spark: SparkSession, base: str, as_of=AS_OF, lookback: int = 600) -> DataFrame:
+    """Closes below the lower band within each recovery interval."""
+    return seq_ops.lower_band_breaches(intervals_of(spark, base, lookback, as_of), bands_of(spark, base))
+
+
+def recovery_event_study(spark: SparkSession, base: str, as_of=AS_OF, lookback: int = 100) -> DataFrame:
+    """Scored recovery intervals: outcome and band statistics side by side."""
+    bars = bars_of(spark, base)
+    return seq_ops.recovery_event_study(intervals_of(spark, base, lookback, as_of), bars, ind.band_columns(bars))
+
+
+def recovery_screen(spark: SparkSession, base: str, as_of=AS_OF, lookback: int = 100) -> DataFrame:
+    """The daily recovery screen: moderate band width and end close above 30."""
+    bars = bars_of(spark, base)
+    return seq_ops.recovery_screen(intervals_of(spark, base, lookback, as_of), bars, ind.band_columns(bars))
+
+
+def trend_segments(spark: SparkSession, base: str, as_of=AS_OF, lookback: int = 600) -> DataFrame:
+    """Recovery intervals split at flat points of the 20-session average."""
+    slopes = ind.slope_columns(ind.with_moving_averages(bars_of(spark, base)))
+    return seq_ops.trend_segments(intervals_of(spark, base, lookback, as_of), slopes)
+
+
+def long_regimes(spark: SparkSession, base: str) -> DataFrame:
+    """Long negative concentration runs entered from a positive row, where ma20 fell."""
+    seq = seq_ops.concentration_sequence(conc_of(spark, base))
+    return seq_ops.long_regimes(seq, ind.with_moving_averages(bars_of(spark, base)))
+
+
+def sign_flip_signals(spark: SparkSession, base: str) -> DataFrame:
+    """Five positive concentration rows after mostly negative ones."""
+    return seq_ops.sign_flip_signals(ind.sign_persistence(conc_of(spark, base)))
+
+
+def signal_trailing_extremes(spark: SparkSession, base: str, n: int = 20) -> DataFrame:
+    """Trailing 20-session close extremes at the first day of each sign-flip run."""
+    conc = conc_of(spark, base)
+    starts = seq_ops.run_starts(seq_ops.sign_flip_signals(ind.sign_persistence(conc)), seq_ops.concentration_sequence(conc))
+    return seq_ops.trailing_extremes(starts, bars_of(spark, base), n)
+
+
+def accumulation_of(spark: SparkSession, base: str) -> DataFrame:
+    conc = conc_of(spark, base)
+    bw = ind.bandwidth_columns(bands_of(spark, base))
+    return seq_ops.accumulation_signals(ind.concentration_slope(conc), bw)
+
+
+def accumulation_signals(spark: SparkSession, base: str) -> DataFrame:
+    """Low but rising concentration while the band stays narrow."""
+    return accumulation_of(spark, base).select("symbol", "trade_date", "conc", "slope5", "bw_ma10")
+
+
+def signal_episodes(spark: SparkSession, base: str) -> DataFrame:
+    """Accumulation signals on consecutive sessions grouped into episodes."""
+    return seq_ops.signal_episodes(accumulation_of(spark, base), seq_ops.concentration_sequence(conc_of(spark, base)))
+
+
+def accumulation_trace(spark: SparkSession, base: str, n: int = 20) -> DataFrame:
+    """Accumulation episodes extended with the sessions that follow, up to 20 rows each."""
+    conc = conc_of(spark, base)
+    feats = ind.concentration_slope(conc).select("symbol", "trade_date", "conc", "slope5").join(
+        ind.bandwidth_columns(bands_of(spark, base)).select("symbol", "trade_date", "bw_ma10"), ["symbol", "trade_date"]
+    )
+    signals = seq_ops.accumulation_signals(feats, feats)
+    return seq_ops.episode_trace(feats, signals, n)
+
+
+def recent_episodes(spark: SparkSession, base: str, as_of=AS_OF, days: int = 120) -> DataFrame:
+    """Accumulation episodes that started within 120 days before as_of, with the start close."""
+    return seq_ops.recent_episodes(signal_episodes(spark, base), bars_of(spark, base), as_of, days)
