@@ -16,6 +16,7 @@ from lotflow.operators import bars as bars_ops
 from lotflow.operators import broker_flow as flow
 from lotflow.operators import indicators as ind
 from lotflow.operators import margin as margin_ops
+from lotflow.operators import screens
 from lotflow.operators import sequences as seq_ops
 from lotflow.sources import watch
 from lotflow.sources.broker_archive import load_broker_archive as _load_archive
@@ -348,3 +349,75 @@ def accumulation_trace(spark: SparkSession, base: str, n: int = 20) -> DataFrame
 def recent_episodes(spark: SparkSession, base: str, as_of=AS_OF, days: int = 120) -> DataFrame:
     """Accumulation episodes that started within 120 days before as_of, with the start close."""
     return seq_ops.recent_episodes(signal_episodes(spark, base), bars_of(spark, base), as_of, days)
+
+
+# ---------------------------------------------------------------- price and volume screens
+def screen_features_of(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    return screens.screen_features(screens.recent_bars(bars_of(spark, base), as_of))
+
+
+def momentum_screen(spark: SparkSession, base: str, as_of=AS_OF, n: int = 20) -> DataFrame:
+    """Newest close more than 10% above the close n sessions earlier."""
+    return screens.momentum_screen(screen_features_of(spark, base, as_of), n)
+
+
+def volume_surge_screen(spark: SparkSession, base: str, as_of=AS_OF, n: int = 10) -> DataFrame:
+    """A volume surge on any of the newest n sessions."""
+    return screens.volume_surge_screen(screen_features_of(spark, base, as_of), n)
+
+
+def ma_pullback_screen(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    """Low-priced dips just below ma10 at a falling ma60."""
+    return screens.ma_pullback_screen(screen_features_of(spark, base, as_of))
+
+
+def ma_convergence_screen(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    """Averages converging just above a rising ma60."""
+    return screens.ma_convergence_screen(screen_features_of(spark, base, as_of))
+
+
+def falling_ma_touch_screen(spark: SparkSession, base: str, as_of=AS_OF, n: int = 5) -> DataFrame:
+    """The latest touch of a falling ma60."""
+    return screens.falling_ma_touch_screen(screen_features_of(spark, base, as_of), n)
+
+
+def price_range_screen(spark: SparkSession, base: str, as_of=AS_OF, lo: float = 20, hi: float = 50) -> DataFrame:
+    """ma20 in a price band and up at most 2% over 18 sessions."""
+    return screens.price_range_screen(screen_features_of(spark, base, as_of), lo, hi)
+
+
+def sustained_volume_screen(spark: SparkSession, base: str, as_of=AS_OF, n: int = 5, lots: int = 200) -> DataFrame:
+    """Volume above a lot threshold on each of the newest n sessions."""
+    return screens.sustained_volume_screen(screen_features_of(spark, base, as_of), n, lots)
+
+
+def squeeze_screen(spark: SparkSession, base: str, as_of=AS_OF, n: int = 5) -> DataFrame:
+    """Rounded band width below 0.05 on each of the newest n sessions."""
+    return screens.squeeze_screen(screen_features_of(spark, base, as_of), n)
+
+
+def squeeze_breakouts(spark: SparkSession, base: str, as_of=AS_OF, n: int = 120, lo: float = 1, hi: float = 5):
+    """Breakouts near the top of a narrow 1.2-deviation band on raised volume."""
+    return screens.squeeze_breakouts(screen_features_of(spark, base, as_of), n, lo, hi)
+
+
+def breakout_pullback_screen(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    """The latest squeeze breakout held."""
+    feat = screen_features_of(spark, base, as_of)
+    return screens.breakout_pullback_screen(feat, screens.squeeze_breakouts(feat))
+
+
+def squeeze_length(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    """Sessions of narrow band before each symbol's latest breakout."""
+    feat = screen_features_of(spark, base, as_of)
+    return screens.squeeze_length(feat, screens.squeeze_breakouts(feat))
+
+
+def volume_breakouts(spark: SparkSession, base: str, as_of=AS_OF, n: int = 120, ratio: float = 1.5) -> DataFrame:
+    """Closes above the upper band on raised volume."""
+    return screens.volume_breakouts(screen_features_of(spark, base, as_of), n, ratio)
+
+
+def market_screen_summary(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    """Which symbols pass each price and volume screen, and how often."""
+    return screens.market_screen_summary(screen_features_of(spark, base, as_of))
