@@ -18,7 +18,7 @@ from lotflow.operators import indicators as ind
 from lotflow.operators import margin as margin_ops
 from lotflow.operators import screens
 from lotflow.operators import sequences as seq_ops
-from lotflow.sources import watch
+from lotflow.sources import payloads, reports, watch
 from lotflow.sources.broker_archive import load_broker_archive as _load_archive
 from lotflow.sources.margin import read_margin_reports as read_margin
 from lotflow.sources.tables import Tables
@@ -421,3 +421,39 @@ def volume_breakouts(spark: SparkSession, base: str, as_of=AS_OF, n: int = 120,
 def market_screen_summary(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
     """Which symbols pass each price and volume screen, and how often."""
     return screens.market_screen_summary(screen_features_of(spark, base, as_of))
+
+
+# ---------------------------------------------------------------- landed payloads and reports
+def read_exchange_bars(spark: SparkSession, base: str) -> DataFrame:
+    """Daily bars parsed from monthly exchange payloads."""
+    return payloads.read_exchange_bars(Tables(spark, base).landed_files)
+
+
+def read_chart_bars(spark: SparkSession, base: str) -> DataFrame:
+    """Daily bars parsed from chart scripts."""
+    return payloads.read_chart_bars(Tables(spark, base).landed_files)
+
+
+def read_security_listing(spark: SparkSession, base: str) -> DataFrame:
+    """Listed stocks between the stock and warrant section rows of the listing pages."""
+    return payloads.read_security_listing(Tables(spark, base).landed_files)
+
+
+def read_broker_trade_json(spark: SparkSession, base: str) -> DataFrame:
+    """Broker trade rows from header-named payloads."""
+    return payloads.read_broker_trade_json(Tables(spark, base).landed_files)
+
+
+def read_broker_net_json(spark: SparkSession, base: str) -> DataFrame:
+    """Already-netted broker rows from accepted payloads."""
+    return payloads.read_broker_net_json(Tables(spark, base).landed_files)
+
+
+def read_vendor_bars(spark: SparkSession, base: str) -> DataFrame:
+    """Vendor bar rows from nested payloads."""
+    return payloads.read_vendor_bars(Tables(spark, base).landed_files)
+
+
+def ingest_broker_reports(spark: SparkSession, base: str) -> DataFrame:
+    """Trade records unfolded from landed broker report text."""
+    return reports.unfold_broker_reports(Tables(spark, base).report_lines)

@@ -165,4 +165,14 @@ ARCHIVE_RECORD = _struct(
     ("buy_shares", LongType()),
     ("sell_shares", LongType()),
 )
+# Files of the trade archive: the record columns, then the partition folders trade_date and symbol.
+ARCHIVE_FILE = _struct(
+    ("seq", LongType()),
+    ("broker_label", StringType()),
+    ("price", PRICE),
+    ("buy_shares", LongType()),
+    ("sell_shares", LongType()),
+    ("trade_date", DateType()),
+    ("symbol", StringType()),
+)
 BOOL = BooleanType()
