@@ -43,3 +43,26 @@ def prev_mean(col: str | Column, n: int, order: str = "trade_date", key: str = "
 def seq_index(order: str = "trade_date", key: str = "symbol") -> Column:
     """1-based position of a session within its symbol."""
     return F.row_number().over(by_symbol(order, key))
+
+
+def global_rank(df, order: list, partitions: int | None = None, col: str = "position"):
+    """Consecutive 1-based positions of all rows in ``order``, without moving them to one task.
+
+    The rows are range-partitioned and sorted; each partition numbers its own
+    rows, and a running sum of the per-partition counts (one row per
+    partition, so its size is the partition count) gives each partition its
+    offset.
+    """
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn("_pid", F.spark_partition_id())
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
+    counts = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
+    offsets = counts.withColumn(
+        "_offset",
+        F.coalesce(F.sum("_cnt").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+    ).select("_pid", "_offset")
+    return (
+        local.join(F.broadcast(offsets), "_pid")
+        .withColumn(col, (F.col("_offset") + F.col("_local")).cast("int"))
+        .drop("_pid", "_local", "_offset")
+    )

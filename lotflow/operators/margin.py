@@ -36,21 +36,23 @@ def _r4(x: float) -> float:
 def _fold_group(pdf: pd.DataFrame, loan: float, warmup: int) -> pd.DataFrame:
     """Run the cost recurrence over one symbol's rows in date order.
 
-    A row with a non-null ``seed_cost`` is a stored state to resume from: it
-    fixes the previous cost and is not emitted.  Without a seed the first
-    ``warmup`` rows are computed and dropped.
+    A row flagged ``is_seed`` is a stored state to resume from: its
+    ``seed_cost`` is the previous cost (NULL restarts at the next close) and
+    it is not emitted.  Without a seed the first ``warmup`` rows are computed
+    and dropped.
     """
     pdf = pdf.sort_values("trade_date", kind="stable").reset_index(drop=True)
     n = len(pdf)
     close = pdf["close"].to_numpy(dtype="float64")
     buy = pdf["buy"].to_numpy(dtype="float64")
     prev_bal = pdf["prev_balance"].to_numpy(dtype="float64")
+    is_seed = pdf["is_seed"].fillna(False).to_numpy(dtype=bool)
     seed = pdf["seed_cost"].to_numpy(dtype="float64")
     cost = np.full(n, np.nan)
     ratio = np.full(n, np.nan)
     prev = np.nan
     for i in range(n):
-        if not np.isnan(seed[i]):
+        if is_seed[i]:
             prev = seed[i]
             continue
         if np.isnan(prev):
@@ -66,8 +68,8 @@ def _fold_group(pdf: pd.DataFrame, loan: float, warmup: int) -> pd.DataFrame:
         if den_ratio != 0:
             ratio[i] = _r4(close[i] / den_ratio * 100)
         prev = c
-    seeded = bool((~np.isnan(seed)).any())
-    keep = np.isnan(seed)
+    seeded = bool(is_seed.any())
+    keep = ~is_seed
     if not seeded:
         keep &= np.arange(n) >= warmup
     out = pdf.loc[keep, ["symbol", "trade_date", "buy", "sell", "prev_balance", "balance", "close"]].copy()
@@ -85,9 +87,9 @@ def margin_sessions(margin_daily: DataFrame, bars: DataFrame) -> DataFrame:
 
 
 def fold_cost(rows: DataFrame, loan: float = LOAN, warmup: int = WARMUP) -> DataFrame:
-    """Apply the per-symbol cost fold to rows holding an optional ``seed_cost`` column."""
-    if "seed_cost" not in rows.columns:
-        rows = rows.withColumn("seed_cost", F.lit(None).cast("double"))
+    """Apply the per-symbol cost fold to rows with optional ``is_seed`` and ``seed_cost`` columns."""
+    if "is_seed" not in rows.columns:
+        rows = rows.withColumn("is_seed", F.lit(False)).withColumn("seed_cost", F.lit(None).cast("double"))
     rows = rows.select(
         "symbol",
         "trade_date",
@@ -96,6 +98,7 @@ def fold_cost(rows: DataFrame, loan: float = LOAN, warmup: int = WARMUP) -> Data
         "prev_balance",
         "balance",
         F.col("close").cast("double").alias("close"),
+        F.col("is_seed").cast("boolean").alias("is_seed"),
         F.col("seed_cost").cast("double").alias("seed_cost"),
     )
     folded = rows.groupBy("symbol").applyInPandas(lambda pdf: _fold_group(pdf, loan, warmup), FOLD_SCHEMA)

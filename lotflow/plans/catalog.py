@@ -8,6 +8,7 @@ values of the daily job; pass others as keywords.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,11 @@ from lotflow.operators import broker_flow as flow
 from lotflow.operators import indicators as ind
 from lotflow.operators import margin as margin_ops
 from lotflow.operators import screens
+from lotflow.operators import selection
+from lotflow import schemas
+from lotflow.plans import jobs
+from lotflow.session import scratch_dir
+from lotflow.sinks.stores import newest_dates, read_store
 from lotflow.operators import sequences as seq_ops
 from lotflow.sources import payloads, reports, watch
 from lotflow.sources.broker_archive import load_broker_archive as _load_archive
@@ -457,3 +463,113 @@ def read_vendor_bars(spark: SparkSession, base: str) -> DataFrame:
 def ingest_broker_reports(spark: SparkSession, base: str) -> DataFrame:
     """Trade records unfolded from landed broker report text."""
     return reports.unfold_broker_reports(Tables(spark, base).report_lines)
+
+
+# ---------------------------------------------------------------- selection and gap finding
+def refresh_universe(spark: SparkSession, base: str) -> DataFrame:
+    """Stored or watched symbols that are still listed, least recently updated first."""
+    return selection.tracked_universe(bars_of(spark, base), read_watchlist(spark, base), read_security_listing(spark, base))
+
+
+def missing_bar_months(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    """Months of bars to fetch per tracked symbol, or one bulk request."""
+    return selection.missing_bar_months(refresh_universe(spark, base), bars_of(spark, base), as_of)
+
+
+def pending_broker_days(spark: SparkSession, base: str) -> DataFrame:
+    """Bar dates whose broker flows are not netted yet."""
+    return selection.pending_broker_days(bars_of(spark, base), archive_of(spark, base))
+
+
+def stale_symbols(spark: SparkSession, base: str) -> DataFrame:
+    """Symbols whose concentration lags their newest bar."""
+    return selection.stale_symbols(bars_of(spark, base), conc_of(spark, base))
+
+
+def reconcile_margin_archives(spark: SparkSession, base: str, keep: int = 240) -> DataFrame:
+    """Trading dates to fetch into the local margin archive and local dates to upload.
+
+    The local archive keeps the newest ``keep`` report dates; the remote
+    archive holds every report date ever fetched; the trading calendar is
+    the set of bar dates.
+    """
+    reports_ = Tables(spark, base).margin_reports
+    remote = reports_.select(F.col("report_date").alias("trade_date")).distinct()
+    local = newest_dates(reports_, "report_date", keep).select(F.col("kept_date").alias("trade_date"))
+    calendar = bars_of(spark, base).select("trade_date").distinct()
+    return selection.reconcile_archives(calendar, local, remote)
+
+
+def retention_cleanup(spark: SparkSession, base: str) -> DataFrame:
+    """Dates kept per raw dataset: 100 newest trade dates and 240 newest margin report dates."""
+    t = Tables(spark, base)
+    return jobs.retention_dates(t.broker_trades, t.margin_reports)
+
+
+# ---------------------------------------------------------------- daily jobs, each run into a fresh store
+def update_broker_daily(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """Broker nets of pending days within each symbol's newest 120 sessions, stored without rewriting."""
+    store = store or scratch_dir(spark, "broker_daily")
+    jobs.update_broker_daily(spark, archive_of(spark, base), bars_of(spark, base), store)
+    return read_store(spark, store, schemas.BROKER_DAILY)
+
+
+def update_concentration(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Concentration for periods 20 and 10, top 15, over the stored broker days; only new windows."""
+    root = root or scratch_dir(spark, "daily")
+    bars = bars_of(spark, base)
+    daily_store = os.path.join(root, "broker_daily")
+    jobs.update_broker_daily(spark, archive_of(spark, base), bars, daily_store)
+    conc_store = os.path.join(root, "concentration")
+    jobs.update_concentration(spark, read_store(spark, daily_store, schemas.BROKER_DAILY), bars, conc_store)
+    return read_store(spark, conc_store, schemas.CONCENTRATION)
+
+
+def rebuild_concentration_variant(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """Concentration with period 20 and top 60, replacing only that variant in the store."""
+    store = store or scratch_dir(spark, "concentration")
+    return jobs.rebuild_concentration_variant(spark, daily_of(spark, base), bars_of(spark, base), store)
+
+
+def parsed_bars_of(spark: SparkSession, base: str) -> DataFrame:
+    files = Tables(spark, base).landed_files
+    return jobs.choose_parsed_bars(payloads.read_exchange_bars(files), payloads.read_chart_bars(files))
+
+
+def update_daily_bars(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """Parsed bars appended outside each symbol's stored date range."""
+    store = store or scratch_dir(spark, "bars")
+    return jobs.update_daily_bars(spark, Tables(spark, base).daily_bars, parsed_bars_of(spark, base), store)
+
+
+def update_margin_state(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """The stored margin state after a run that resumes each symbol from its stored cost."""
+    store = store or scratch_dir(spark, "margin_state")
+    jobs.update_margin_state(spark, margin_daily_of(spark, base), bars_of(spark, base), store)
+    return read_store(spark, store, schemas.MARGIN_STATE)
+
+
+def recovery_alert(spark: SparkSession, base: str, as_of=AS_OF, root: str | None = None) -> DataFrame:
+    """Recovery signals added to or removed from the last published snapshot."""
+    screen = recovery_screen(spark, base, as_of)
+    old = jobs.latest_published(Tables(spark, base).published_signals, "recovery")
+    changes = jobs.signal_changes(screen, old)
+    if root is not None:
+        jobs.publish_recovery_alert(spark, changes, screen, root)
+    return changes
+
+
+STRESS_SETTINGS = {"100_10_10": (100, 10, 10), "100_20_30": (100, 20, 30)}
+
+
+def margin_stress_report(spark: SparkSession, base: str, as_of=AS_OF, root: str | None = None) -> DataFrame:
+    """The adaptive stress screen in its two daily settings, ranked, with the publish decision."""
+    cost = margin_cost_of(spark, base)
+    screens_ = {
+        name: margin_ops.adaptive_stress_screen(cost, as_of, target=target, window=window, days=days)
+        for name, (target, window, days) in STRESS_SETTINGS.items()
+    }
+    report = jobs.margin_stress_report(jobs.ranked_settings(screens_), Tables(spark, base).published_signals)
+    if root is not None:
+        jobs.publish_margin_report(report, root)
+    return report

@@ -175,4 +175,9 @@ ARCHIVE_FILE = _struct(
     ("trade_date", DateType()),
     ("symbol", StringType()),
 )
+ALERTS = _struct(
+    ("symbol", StringType()),
+    ("signal_date", DateType()),
+    ("end_close", PRICE),
+)
 BOOL = BooleanType()
