@@ -22,7 +22,8 @@ from lotflow.operators import selection
 from lotflow import schemas
 from lotflow.plans import jobs
 from lotflow.session import scratch_dir
-from lotflow.sinks.stores import newest_dates, read_store
+from lotflow.sinks import archive as archive_sink
+from lotflow.sinks.stores import newest_dates, read_store, write_report
 from lotflow.operators import sequences as seq_ops
 from lotflow.sources import payloads, reports, watch
 from lotflow.sources.broker_archive import load_broker_archive as _load_archive
@@ -573,3 +574,66 @@ def margin_stress_report(spark: SparkSession, base: str, as_of=AS_OF, root: str
     if root is not None:
         jobs.publish_margin_report(report, root)
     return report
+
+
+# ---------------------------------------------------------------- the whole daily run
+def daily_run(spark: SparkSession, base: str, as_of=AS_OF, root: str | None = None) -> DataFrame:
+    """The daily run in dependency order, writing every table below ``root``; one summary row per step.
+
+    Watch rules, margin update, broker report ingest, universe, bars,
+    broker nets and concentration, clean-up, screens and alerts.  Each step
+    writes through the stores, so rerunning the whole run adds nothing.
+    """
+    root = root or scratch_dir(spark, "daily-run")
+    t = Tables(spark, base)
+    bars = bars_of(spark, base)
+    steps: list[tuple[str, str, int]] = []
+
+    def done(step: str, table: str, df: DataFrame) -> None:
+        steps.append((step, table, df.count()))
+
+    hits = watch_rule_check(spark, base)
+    write_report(hits, os.path.join(root, "watch_rule_hits"), ["rule_id", "trade_date"])
+    done("watch rules", "watch_rule_hits", hits)
+
+    state_store = os.path.join(root, "margin_state")
+    jobs.update_margin_state(spark, margin_daily_of(spark, base), bars, state_store)
+    state = read_store(spark, state_store, schemas.MARGIN_STATE)
+    done("margin update", "margin_state", state)
+
+    records = reports.unfold_broker_reports(t.report_lines)
+    archived = archive_sink.write_broker_archive(records, t.broker_trades, os.path.join(root, "broker_archive"))
+    done("broker ingest", "broker_archive", archived)
+
+    universe = refresh_universe(spark, base)
+    universe.write.parquet(os.path.join(root, "universe"))
+    done("universe", "universe", universe)
+
+    appended = jobs.update_daily_bars(spark, t.daily_bars, parsed_bars_of(spark, base), os.path.join(root, "bars"))
+    done("bars", "bars", appended)
+
+    daily_store = os.path.join(root, "broker_daily")
+    jobs.update_broker_daily(spark, archive_of(spark, base), bars, daily_store)
+    done("broker nets", "broker_daily", read_store(spark, daily_store, schemas.BROKER_DAILY))
+    conc_store = os.path.join(root, "concentration")
+    jobs.update_concentration(spark, read_store(spark, daily_store, schemas.BROKER_DAILY), bars, conc_store)
+    done("concentration", "concentration", read_store(spark, conc_store, schemas.CONCENTRATION))
+
+    kept = retention_cleanup(spark, base)
+    kept.write.parquet(os.path.join(root, "retention"))
+    done("clean-up", "retention", kept)
+    trimmed = jobs.trim_to_new_store(
+        spark, daily_store, bars, os.path.join(root, "broker_daily_trimmed"), schemas.BROKER_DAILY
+    )
+    done("clean-up", "broker_daily_trimmed", trimmed)
+
+    summary = market_screen_summary(spark, base, as_of)
+    write_report(summary, os.path.join(root, "screen_summary"), ["screen", "symbol"])
+    done("screens", "screen_summary", summary)
+
+    changes = recovery_alert(spark, base, as_of, root=root)
+    done("alerts", "recovery_changes", changes)
+    report = margin_stress_report(spark, base, as_of, root=root)
+    done("alerts", "margin_stress_report", report)
+
+    return spark.createDataFrame(steps, "step string, table string, rows long")

@@ -180,4 +180,12 @@ ALERTS = _struct(
     ("signal_date", DateType()),
     ("end_close", PRICE),
 )
+REPORT_DATES = _struct(("report_date", DateType()), ("fetched_at", TimestampType()))
+WATERMARK = _struct(("max_signal_date", DateType()))
+SIGNAL_ALERTS = _struct(
+    ("symbol", StringType()),
+    ("signal_date", DateType()),
+    ("first_published_at", TimestampType()),
+    ("close", PRICE),
+)
 BOOL = BooleanType()

@@ -32,9 +32,13 @@ def load_broker_archive(trades: DataFrame) -> DataFrame:
     label; labels without a code (totals, blanks, dashes) are dropped.  Cheap
     row filters run before the single de-duplicating shuffle.
     """
+    return clean_records(choose_archive_root(trades))
+
+
+def clean_records(trades: DataFrame) -> DataFrame:
+    """Repeated records once, rows with a missing figure dropped, broker code split from the label."""
     rows = (
-        choose_archive_root(trades)
-        .where(F.col("price").isNotNull() & F.col("buy_shares").isNotNull() & F.col("sell_shares").isNotNull())
+        trades.where(F.col("price").isNotNull() & F.col("buy_shares").isNotNull() & F.col("sell_shares").isNotNull())
         .withColumn("broker_id", broker_code(F.col("broker_label")))
         .where(F.col("broker_id").isNotNull())
         .withColumn("broker_name", broker_name(F.col("broker_label")))

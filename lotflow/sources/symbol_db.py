@@ -1,0 +1,77 @@
+"""Per-symbol SQLite database files imported as one table.
+
+Each file is one symbol's database (the file name is the symbol).  Files
+are read with Spark's ``binaryFile`` source and opened on the executors
+with Python's standard ``sqlite3`` module inside ``mapInPandas``, one file
+at a time, so the import spreads over the cluster by file.  Tables whose
+names are dates become ``trade_date`` values; other tables keep their name
+in ``table``.
+"""
+
+from __future__ import annotations
+
+import os
+import re
+import sqlite3
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+ROWS_SCHEMA = "symbol string, table string, trade_date date, row_json string"
+_DATE_NAME = re.compile(r"^(\d{4})[-_]?(\d{2})[-_]?(\d{2})$")
+
+
+def _rows_of_file(name: str, content: bytes, table_pattern: str | None) -> pd.DataFrame:
+    symbol = os.path.splitext(os.path.basename(name))[0]
+    # The database is opened from the file's bytes in memory; nothing is written locally.
+    con = sqlite3.connect(":memory:")
+    con.deserialize(content)
+    try:
+        tables = [r[0] for r in con.execute("SELECT name FROM sqlite_master WHERE type = 'table'")]
+        frames = []
+        for table in tables:
+            if table_pattern and not re.search(table_pattern, table):
+                continue
+            frame = pd.read_sql_query(f'SELECT * FROM "{table}"', con)
+            m = _DATE_NAME.match(table)
+            date = pd.Timestamp(f"{m.group(1)}-{m.group(2)}-{m.group(3)}").date() if m else None
+            frames.append(
+                pd.DataFrame(
+                    {
+                        "symbol": symbol,
+                        "table": table,
+                        "trade_date": date,
+                        "row_json": frame.to_json(orient="records", lines=True).splitlines() if len(frame) else [],
+                    }
+                )
+            )
+    finally:
+        con.close()
+    if not frames:
+        return pd.DataFrame({"symbol": [], "table": [], "trade_date": [], "row_json": []})
+    return pd.concat(frames, ignore_index=True)
+
+
+def read_symbol_databases(spark: SparkSession, path: str, table_pattern: str | None = None) -> DataFrame:
+    """One row per stored row of every table of every database file below ``path``.
+
+    Rows carry their columns as JSON text (tables differ in shape); use
+    ``from_json`` with the table's schema to type them.
+    """
+    files = spark.read.format("binaryFile").load(path).select("path", "content")
+
+    def convert(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for name, content in zip(batch["path"], batch["content"]):
+                yield _rows_of_file(name, bytes(content), table_pattern)
+
+    return files.mapInPandas(convert, ROWS_SCHEMA)
+
+
+def typed_table(rows: DataFrame, table: str, schema: str) -> DataFrame:
+    """The rows of one table name, typed with a DDL schema."""
+    return rows.where(F.col("table") == table).select(
+        "symbol", "trade_date", F.from_json("row_json", schema).alias("r")
+    ).select("symbol", "trade_date", "r.*")
