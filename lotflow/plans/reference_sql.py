@@ -107,3 +107,110 @@ ROLLING_CONCENTRATION = rolling_concentration_sql(20, 15)
 CONCENTRATION_LOOKAHEAD_BACKFILL = (
     "SELECT symbol, trade_date, conc FROM (" + rolling_concentration_sql(20, 15, lookahead=True) + ")"
 )
+
+
+# Margin rows of the first fetch of each report date, with the four figures parsed.
+MARGIN_CTES = r"""
+first_fetch AS (
+  SELECT report_date, min(fetched_at) AS fetched_at FROM margin_reports GROUP BY report_date
+),
+margin_fields AS (
+  SELECT regexp_replace(r.fields[1], '^[\s\x{3000}\x{00A0}]+|[\s\x{3000}\x{00A0}]+$', '', 'g') AS symbol,
+         r.report_date AS trade_date,
+         replace(trim(r.fields[3]), ',', '') AS b, replace(trim(r.fields[4]), ',', '') AS s,
+         replace(trim(r.fields[6]), ',', '') AS p, replace(trim(r.fields[7]), ',', '') AS c
+  FROM margin_reports r JOIN first_fetch f USING (report_date, fetched_at)
+),
+margin_daily AS (
+  SELECT symbol, trade_date, CAST(b AS BIGINT) AS buy, CAST(s AS BIGINT) AS sell,
+         CAST(p AS BIGINT) AS prev_balance, CAST(c AS BIGINT) AS balance
+  FROM margin_fields
+  WHERE symbol <> '' AND regexp_full_match(b, '[+-]?[0-9]+') AND regexp_full_match(s, '[+-]?[0-9]+')
+    AND regexp_full_match(p, '[+-]?[0-9]+') AND regexp_full_match(c, '[+-]?[0-9]+')
+)
+"""
+
+READ_MARGIN_REPORTS = _with(MARGIN_CTES) + "\nSELECT * FROM margin_daily"
+
+# The cost recurrence as a recursive query, one level per session of a symbol.
+MARGIN_COST = _with(
+    MARGIN_CTES,
+    """
+seq AS (
+  SELECT m.*, CAST(b.close AS DOUBLE) AS close_d, b.close,
+         row_number() OVER (PARTITION BY m.symbol ORDER BY m.trade_date) AS rn
+  FROM margin_daily m JOIN bars b USING (symbol, trade_date)
+)""",
+).replace("WITH ", "WITH RECURSIVE ", 1) + """,
+fold AS (
+  SELECT symbol, rn, close_d AS cost FROM seq WHERE rn = 1
+  UNION ALL
+  SELECT s.symbol, s.rn,
+         CASE WHEN f.cost IS NULL THEN s.close_d
+              WHEN s.buy + s.prev_balance = 0 THEN NULL
+              ELSE round_even((s.buy * s.close_d + f.cost * s.prev_balance) / (s.buy + s.prev_balance) * 10000, 0) / 10000
+         END
+  FROM fold f JOIN seq s ON s.symbol = f.symbol AND s.rn = f.rn + 1
+)
+SELECT s.symbol, s.trade_date, s.buy, s.sell, s.prev_balance, s.balance, s.close, f.cost,
+       CASE WHEN f.cost IS NULL OR f.cost * 0.6 = 0 THEN NULL
+            ELSE round_even(s.close_d / (f.cost * 0.6) * 100 * 10000, 0) / 10000 END AS ratio
+FROM seq s JOIN fold f USING (symbol, rn)
+WHERE s.rn > 120"""
+
+
+def _mean(col: str, n: int) -> str:
+    frame = f"OVER (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
+    return f"CASE WHEN count({col}) {frame} = {n} THEN CAST(sum({col}) {frame} AS DOUBLE) / {n} END"
+
+
+MOVING_AVERAGES = _with() + f"""
+SELECT symbol, trade_date, close, {_mean('close', 5)} AS ma5, {_mean('close', 10)} AS ma10,
+       {_mean('close', 20)} AS ma20, {_mean('close', 60)} AS ma60
+FROM bars"""
+
+BOLLINGER_BANDS = _with(
+    f"""
+b20 AS (
+  SELECT symbol, trade_date, close, {_mean('close', 20)} AS ma20,
+         CASE WHEN count(close) OVER w = 20 THEN stddev_samp(CAST(close AS DOUBLE)) OVER w END AS sd20
+  FROM bars WINDOW w AS (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+)"""
+) + """
+SELECT symbol, trade_date, close, ma20, sd20, ma20 + 2 * sd20 AS upper, ma20 - 2 * sd20 AS lower,
+       CASE WHEN ma20 = 0 THEN NULL ELSE 4 * sd20 / ma20 END AS bw
+FROM b20"""
+
+VOLUME_RATIO = _with(
+    """
+prev AS (
+  SELECT symbol, trade_date, volume,
+         CASE WHEN count(volume) OVER w = 5 THEN avg(volume) OVER w END AS m
+  FROM bars WINDOW w AS (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)
+)"""
+) + """
+SELECT symbol, trade_date, volume, CASE WHEN m = 0 THEN NULL ELSE volume / m END AS vol_ratio,
+       CASE WHEN m <> 0 AND volume / m >= 3 THEN volume / m END AS vol_surge
+FROM prev"""
+
+READ_WATCHLIST = r"""
+SELECT DISTINCT regexp_replace(entry, '^[\s\x{3000}\x{00A0}]+|[\s\x{3000}\x{00A0}]+$', '', 'g') AS symbol
+FROM watchlist
+WHERE regexp_replace(entry, '^[\s\x{3000}\x{00A0}]+|[\s\x{3000}\x{00A0}]+$', '', 'g') <> ''"""
+
+MISSING_MARGIN_DAYS = _with(MARGIN_CTES) + """
+SELECT b.symbol, b.trade_date FROM bars b
+WHERE b.symbol IN (SELECT symbol FROM margin_daily)
+  AND NOT EXISTS (SELECT 1 FROM margin_daily m WHERE m.symbol = b.symbol AND m.trade_date = b.trade_date)"""
+
+PENDING_BROKER_DAYS = _with() + """
+SELECT b.symbol, b.trade_date FROM bars b
+LEFT JOIN (SELECT symbol, max(trade_date) AS last FROM archive GROUP BY symbol) a USING (symbol)
+WHERE a.last IS NULL OR b.trade_date > a.last"""
+
+RETENTION_CLEANUP = """
+SELECT 'raw_trades' AS dataset, kept_date FROM (
+  SELECT DISTINCT trade_date AS kept_date FROM broker_trades ORDER BY kept_date DESC LIMIT 100)
+UNION ALL
+SELECT 'raw_margin', kept_date FROM (
+  SELECT DISTINCT report_date AS kept_date FROM margin_reports ORDER BY kept_date DESC LIMIT 240)"""

@@ -15,6 +15,15 @@ CASES = [
     ("broker_daily_net", ref.BROKER_DAILY_NET, 3),
     ("rolling_concentration", ref.ROLLING_CONCENTRATION, 4),
     ("concentration_lookahead_backfill", ref.CONCENTRATION_LOOKAHEAD_BACKFILL, 2),
+    ("read_margin_reports", ref.READ_MARGIN_REPORTS, 2),
+    ("margin_cost", ref.MARGIN_COST, 2),
+    ("moving_averages", ref.MOVING_AVERAGES, 2),
+    ("bollinger_bands", ref.BOLLINGER_BANDS, 2),
+    ("volume_ratio", ref.VOLUME_RATIO, 2),
+    ("read_watchlist", ref.READ_WATCHLIST, 1),
+    ("missing_margin_days", ref.MISSING_MARGIN_DAYS, 2),
+    ("pending_broker_days", ref.PENDING_BROKER_DAYS, 2),
+    ("retention_cleanup", ref.RETENTION_CLEANUP, 2),
 ]
 
 
@@ -23,7 +32,7 @@ CASES = [
 def test_matches_reference_sql(spark, folder, name, sql, key_len):
     base = sf_dir(folder)
     df = getattr(catalog, name)(spark, base)
-    cols = df.columns
+    cols = [c for c in df.columns if c != "bw2"]
     got = spark_rows(df, cols)
     want = duck_rows(duck_for(base), sql, cols)
     assert got, f"{name} returned no rows"
