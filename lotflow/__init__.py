@@ -10,3 +10,12 @@ with ``DataFrame.transform`` and lets Catalyst plan the whole job.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python functions of this package that run on executors (the grouped margin
+# fold, file importers) travel with the task by value, so executors need not
+# have the package installed or on their path.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
