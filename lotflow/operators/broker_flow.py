@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotflow.functions.numbers import quotient_half_even
@@ -59,14 +59,18 @@ def broker_daily_net(archive: DataFrame) -> DataFrame:
 def _rank_sums(netted: DataFrame, keys: list[str], ks: list[int]) -> DataFrame:
     """Sum of the k largest and k smallest ``net`` per ``keys`` group, for every k in ``ks``.
 
-    The window partitions hold one row per broker, so their size is bounded by
+    One ascending sort per group gives both ends: the position from the top
+    is the group size minus the position from the bottom, plus one.  The
+    window partitions hold one row per broker, so their size is bounded by
     the broker universe rather than by trading volume.  Ties change no sums.
     """
     kmax = max(ks)
-    down = Window.partitionBy(*keys).orderBy(F.col("net").desc(), F.col("broker_id"))
     up = Window.partitionBy(*keys).orderBy(F.col("net").asc(), F.col("broker_id"))
-    ranked = netted.withColumn("rd", F.row_number().over(down)).withColumn("ru", F.row_number().over(up))
-    ranked = ranked.where((F.col("rd") <= kmax) | (F.col("ru") <= kmax))
+    ranked = (
+        netted.withColumn("ru", F.row_number().over(up))
+        .withColumn("rd", F.count(F.lit(1)).over(Window.partitionBy(*keys)) - F.col("ru") + 1)
+        .where((F.col("rd") <= kmax) | (F.col("ru") <= kmax))
+    )
     aggs = []
     for k in ks:
         aggs.append(F.sum(F.when(F.col("rd") <= k, F.col("net"))).cast("long").alias(f"top_{k}"))
@@ -83,62 +87,91 @@ def broker_sessions(daily: DataFrame, bars: DataFrame) -> DataFrame:
     )
 
 
+def _end_sums(sorted_nets: Column, k: int) -> tuple[Column, Column]:
+    """Sums of the k largest and the k smallest values of an ascending array (all of it below k)."""
+    n = F.size(sorted_nets)
+    zero = F.lit(0).cast("long")
+    top = F.aggregate(F.slice(sorted_nets, F.greatest(n - k + 1, F.lit(1)), k), zero, lambda acc, x: acc + x)
+    bottom = F.aggregate(F.slice(sorted_nets, 1, k), zero, lambda acc, x: acc + x)
+    return top, bottom
+
+
 def rolling_concentration(
     daily: DataFrame,
     bars: DataFrame,
     period: int = 20,
     top_k: int | Iterable[int] = 15,
     lookahead_volume: bool = False,
+    block: int | None = None,
 ) -> DataFrame:
     """Concentration of every full trailing window of ``period`` sessions, dated by its last session.
 
-    ``top_k`` may list several k; all are ranked in one pass.  With
+    Each broker day belongs to the ``period`` windows that end on it and on
+    the period - 1 sessions after it.  Window ends are grouped in blocks of
+    ``block`` sessions (default 4 x period); a broker day is sent to the one
+    or two blocks its windows end in, so the single shuffle, on (symbol,
+    block), carries each broker day at most twice.  The fan-out to windows,
+    the per-window broker sums and the ranking then all run inside those
+    partitions.  A partition holds one symbol's block of sessions, so a busy
+    symbol spreads over its blocks.
+
+    The ranking sorts each window's broker sums, one value per broker active
+    in the window, so its size is bounded by the broker universe.  ``top_k``
+    may list several k, all read from the same sorted sums.  With
     ``lookahead_volume`` each window's volume also includes the next session,
     as historical backfills computed it (the broker sums still cover exactly
     ``period`` sessions).  Output: symbol, trade_date, period, top_k, conc.
     """
     ks = _ks(top_k)
+    size = block or 4 * period
+    if size < period:
+        raise ValueError("block must hold at least one period")
     sess = broker_sessions(daily, bars)
     w = frame(-(period - 1), 0)
     vol = F.sum("volume").over(w)
     if lookahead_volume:
         vol = vol + F.coalesce(F.lead("volume", 1).over(by_symbol()), F.lit(0))
-    windows = sess.withColumn("wvol", F.when(F.count("volume").over(w) == period, vol)).where(
-        F.col("idx") >= period
+    windows = (
+        sess.withColumn("wvol", F.when(F.count("volume").over(w) == period, vol))
+        .where(F.col("idx") >= period)
+        .select("symbol", F.floor((F.col("idx") - 1) / size).alias("blk"), F.col("idx").alias("end_idx"), "trade_date", "wvol")
     )
 
-    # Fan each broker day out to the windows ending on it and the period - 1 sessions after it.
     placed = daily.select("symbol", "trade_date", "broker_id", "net_shares").join(
         sess.select("symbol", "trade_date", "idx", "n"), ["symbol", "trade_date"], "inner"
     )
     first_end = F.greatest(F.col("idx"), F.lit(period))
     last_end = F.least(F.col("idx") + (period - 1), F.col("n"))
-    fanned = placed.select(
+    first_blk = F.floor((first_end - 1) / size)
+    last_blk = F.floor((last_end - 1) / size)
+    routed = placed.select(
         "symbol",
         "broker_id",
         "net_shares",
-        # NULL (no window) rather than a descending sequence when the day feeds no full window.
-        F.explode(F.when(first_end <= last_end, F.sequence(first_end, last_end))).alias("end_idx"),
-    )
-    netted = fanned.groupBy("symbol", "end_idx", "broker_id").agg(F.sum("net_shares").alias("net"))
-    ranked = _rank_sums(netted, ["symbol", "end_idx"], ks)
-
-    joined = ranked.join(
-        windows.select("symbol", F.col("idx").alias("end_idx"), "trade_date", "wvol"), ["symbol", "end_idx"], "inner"
-    )
-    out = None
+        first_end.alias("first_end"),
+        last_end.alias("last_end"),
+        # NULL (no block) rather than a descending sequence when the day feeds no full window.
+        F.explode(F.when(first_end <= last_end, F.sequence(first_blk, last_blk))).alias("blk"),
+    ).repartition("symbol", "blk")
+    lo = F.greatest(F.col("first_end"), F.col("blk") * size + 1)
+    hi = F.least(F.col("last_end"), (F.col("blk") + 1) * size)
+    fanned = routed.select("symbol", "blk", "broker_id", "net_shares", F.explode(F.sequence(lo, hi)).alias("end_idx"))
+    netted = fanned.groupBy("symbol", "blk", "end_idx", "broker_id").agg(F.sum("net_shares").alias("net"))
+    sums = netted.groupBy("symbol", "blk", "end_idx").agg(F.array_sort(F.collect_list("net")).alias("nets"))
+
+    joined = sums.join(windows.repartition("symbol", "blk"), ["symbol", "blk", "end_idx"], "inner")
+    parts = []
     for k in ks:
-        part = joined.select(
-            "symbol",
-            "trade_date",
-            F.lit(period).cast("int").alias("period"),
-            F.lit(k).cast("int").alias("top_k"),
-            F.try_divide(
-                (F.col(f"top_{k}") - F.abs(F.col(f"bottom_{k}"))).cast("double"), F.col("wvol").cast("double")
-            ).alias("conc"),
+        top, bottom = _end_sums(F.col("nets"), k)
+        parts.append(
+            F.struct(
+                F.lit(k).cast("int").alias("top_k"),
+                F.try_divide((top - F.abs(bottom)).cast("double"), F.col("wvol").cast("double")).alias("conc"),
+            )
         )
-        out = part if out is None else out.unionByName(part)
-    return out
+    return joined.select("symbol", "trade_date", F.explode(F.array(*parts)).alias("r")).select(
+        "symbol", "trade_date", F.lit(period).cast("int").alias("period"), "r.top_k", "r.conc"
+    )
 
 
 def interval_concentration(daily: DataFrame, bars: DataFrame, start, end, top_k: int = 15) -> DataFrame:

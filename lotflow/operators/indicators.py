@@ -171,9 +171,9 @@ def symbol_feature_panel(bars: DataFrame, conc: DataFrame) -> DataFrame:
     price = price_features(bars).select(
         "symbol", "trade_date", "close", "volume", "ma5", "ma20", "ma60", "bw", "bw2", "bw_ma10", "vol_ratio"
     )
-    flow = concentration_slope(conc, ns=(5,)).join(
-        sign_persistence(conc).drop("conc"), ["symbol", "trade_date"], "inner"
-    )
+    flow = concentration_slope(conc, ns=(5,)).withColumn("_sign", sign_of("conc"))
+    for n in (5, 10):
+        flow = flow.withColumn(f"sign_sum{n}", roll(F.sum, "_sign", n).cast("int"))
     return price.join(flow, ["symbol", "trade_date"], "left").select(
         "symbol", "trade_date", "close", "volume", "ma5", "ma20", "ma60", "bw", "bw2", "bw_ma10",
         "vol_ratio", "conc", "slope5", "sign_sum5", "sign_sum10",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotflow.functions.text import broker_code, broker_name
+from lotflow.functions.text import BROKER_CODE, broker_code, broker_name
 
 
 def choose_archive_root(trades: DataFrame, preferred: str = "local", fallback: str = "drive") -> DataFrame:
@@ -35,14 +35,45 @@ def load_broker_archive(trades: DataFrame) -> DataFrame:
     return clean_records(choose_archive_root(trades))
 
 
+def by_symbol_day(records: DataFrame) -> DataFrame:
+    """Cluster records by (symbol, trade_date).
+
+    Removing repeats (keyed by symbol, trade_date and seq) and netting per
+    broker (keyed by symbol, trade_date and broker) both group within a
+    symbol-day, so one exchange on (symbol, trade_date) serves both and the
+    netting needs no second shuffle.  A symbol-day holds one day's report of
+    one symbol, so no single key can hold a large share of the records.
+    """
+    return records.repartition("symbol", "trade_date")
+
+
 def clean_records(trades: DataFrame) -> DataFrame:
-    """Repeated records once, rows with a missing figure dropped, broker code split from the label."""
-    rows = (
-        trades.where(F.col("price").isNotNull() & F.col("buy_shares").isNotNull() & F.col("sell_shares").isNotNull())
-        .withColumn("broker_id", broker_code(F.col("broker_label")))
-        .where(F.col("broker_id").isNotNull())
-        .withColumn("broker_name", broker_name(F.col("broker_label")))
+    """Repeated records once, rows with a missing figure dropped, broker code split from the label.
+
+    Repeats are exact copies, so they collapse in a hash aggregate keyed by
+    the record and its label; the code and name are cut from the label once
+    per distinct record.
+    """
+    usable = trades.where(
+        F.col("price").isNotNull()
+        & F.col("buy_shares").isNotNull()
+        & F.col("sell_shares").isNotNull()
+        & F.col("broker_label").rlike(BROKER_CODE)
     )
-    return rows.dropDuplicates(["symbol", "trade_date", "seq"]).select(
-        "symbol", "trade_date", "seq", "broker_id", "broker_name", "price", "buy_shares", "sell_shares", "landed_at"
+    once = by_symbol_day(usable).groupBy("symbol", "trade_date", "seq", "broker_label").agg(
+        F.max("price").alias("price"),
+        F.max("buy_shares").alias("buy_shares"),
+        F.max("sell_shares").alias("sell_shares"),
+        F.max("landed_at").alias("landed_at"),
+    )
+    return once.select(
+        "symbol",
+        "trade_date",
+        "seq",
+        broker_code(F.col("broker_label")).alias("broker_id"),
+        broker_name(F.col("broker_label")).alias("broker_name"),
+        "price",
+        "buy_shares",
+        "sell_shares",
+        "landed_at",
     )
