@@ -65,48 +65,77 @@ def slope(col: str, n: int) -> Column:
 
 
 # ---------------------------------------------------------------- recovery screen
-def recovery_candidates(seq: DataFrame, as_of, lookback: int, lo: float = -0.1, run: int = 10) -> DataFrame:
-    """Slightly negative concentration whose 5-row slope was positive on the row and the 9 before it.
+def candidate_columns(seq: DataFrame, as_of, lookback: int, lo: float = -0.1, run: int = 10) -> DataFrame:
+    """Add ``slope5`` and ``is_candidate``: -0.1 <= conc < 0, slope5 positive on the row and the 9 before it.
 
     ``seq`` must already be cut to ``lookback`` rows (see concentration_sequence);
-    rows must also be dated after as_of - lookback calendar days.
+    candidates must also be dated after as_of - lookback calendar days.
     """
     w = frame(-(run - 1), 0, order="idx")
-    with_slope = seq.withColumn("slope5", slope("conc", 5))
-    flagged = with_slope.withColumn("_pos", F.count_if(F.col("slope5") > 0).over(w))
     since = F.date_sub(F.lit(as_of).cast("date"), lookback)
-    return flagged.where(
-        (F.col("conc") >= lo) & (F.col("conc") < 0) & (F.col("_pos") == run) & (F.col("trade_date") > since)
-    ).select("symbol", "trade_date", "idx", "conc", "slope5")
+    flagged = seq.withColumn("slope5", slope("conc", 5)).withColumn("_pos", F.count_if(F.col("slope5") > 0).over(w))
+    cand = (F.col("conc") >= lo) & (F.col("conc") < 0) & (F.col("_pos") == run) & (F.col("trade_date") > since)
+    return flagged.withColumn("is_candidate", F.coalesce(cand, F.lit(False))).drop("_pos")
 
 
-def last_regime_cross(
-    seq: DataFrame, anchors: DataFrame, history: int = 90, run: int = 20, reach: int = 87, skip: int = 2
-) -> DataFrame:
-    """For each anchor row t: the latest row j <= t - skip that ends a positive run of ``run`` rows and turns negative.
+def recovery_candidates(seq: DataFrame, as_of, lookback: int, lo: float = -0.1, run: int = 10) -> DataFrame:
+    """Slightly negative concentration whose 5-row slope was positive on the row and the 9 before it."""
+    return candidate_columns(seq, as_of, lookback, lo, run).where("is_candidate").select(
+        "symbol", "trade_date", "idx", "conc", "slope5"
+    )
 
-    Conditions: conc[j] > 0, conc[j+1] < 0, rows j-run+1..j all positive,
-    j - run + 1 >= t - reach and t >= history.  Zero is neither sign.  One
-    bounded row frame finds j for every row; anchors pick theirs by (symbol, idx).
+
+def cross_columns(seq: DataFrame, run: int = 20, reach: int = 87, skip: int = 2) -> DataFrame:
+    """Add ``_best``: for each row t, the latest row j <= t - skip that ends a positive run and turns negative.
+
+    Conditions: conc[j] > 0, conc[j+1] < 0, rows j-run+1..j all positive and
+    j - run + 1 >= t - reach.  Zero is neither sign.  One bounded row frame
+    finds j for every row.
     """
     positive = F.count_if(F.col("conc") > 0).over(frame(-(run - 1), 0, order="idx"))
     cross = (F.col("conc") > 0) & (F.lead("conc").over(by_symbol("idx")) < 0) & (positive == run)
     marked = seq.withColumn("_cross", F.when(cross, F.struct(F.col("idx").alias("j"), F.col("trade_date").alias("d"))))
     lo = -(reach - run + 1)
-    best = marked.withColumn("_best", F.max("_cross").over(frame(lo, -skip, order="idx")))
-    found = best.where((F.col("idx") >= history) & F.col("_best").isNotNull()).select(
-        "symbol", "idx", F.col("_best.d").alias("cross_date"), (F.col("idx") - F.col("_best.j")).cast("int").alias("duration")
+    return marked.withColumn("_best", F.max("_cross").over(frame(lo, -skip, order="idx"))).drop("_cross")
+
+
+def _found_cross(rows: DataFrame, history: int) -> DataFrame:
+    return rows.where((F.col("idx") >= history) & F.col("_best").isNotNull()).select(
+        "symbol",
+        "idx",
+        "trade_date",
+        F.col("_best.d").alias("cross_date"),
+        (F.col("idx") - F.col("_best.j")).cast("int").alias("duration"),
     )
+
+
+def last_regime_cross(
+    seq: DataFrame, anchors: DataFrame, history: int = 90, run: int = 20, reach: int = 87, skip: int = 2
+) -> DataFrame:
+    """For each anchor row t (matched by symbol and idx) with t >= history: its latest regime cross."""
+    found = _found_cross(cross_columns(seq, run, reach, skip), history).drop("trade_date")
     return anchors.join(found, ["symbol", "idx"], "inner").select(
         "symbol", F.col("trade_date").alias("anchor_date"), "cross_date", "duration"
     )
 
 
+def regime_crosses_of_candidates(seq: DataFrame, as_of, lookback: int, gap: int = 5, history: int = 90) -> DataFrame:
+    """Debounced recovery candidates with their latest regime cross, in one pass over the sequence.
+
+    Candidate flags and cross lookups are row frames over the same per-symbol
+    ordering, so the candidates keep their cross without any join.
+    """
+    marked = cross_columns(candidate_columns(seq, as_of, lookback))
+    anchors = debounce(marked.where("is_candidate"), gap)
+    return _found_cross(anchors, history).select(
+        "symbol", F.col("trade_date").alias("anchor_date"), "cross_date", "duration"
+    )
+
+
 def recovery_intervals(conc: DataFrame, as_of, lookback: int = 600, gap: int = 5) -> DataFrame:
     """Intervals from the end of a long positive run to a later recovery candidate."""
     seq = concentration_sequence(conc, as_of, lookback)
-    cands = debounce(recovery_candidates(seq, as_of, lookback), gap)
-    return last_regime_cross(seq, cands).select(
+    return regime_crosses_of_candidates(seq, as_of, lookback, gap).select(
         "symbol", F.col("cross_date").alias("start_date"), F.col("anchor_date").alias("end_date"), "duration"
     )
 
@@ -268,7 +297,8 @@ def long_regimes(seq: DataFrame, ma: DataFrame, min_run: int = 20, later: int =
     w = by_symbol("idx")
     rows = seq.join(ma.select("symbol", "trade_date", "close", "ma20"), ["symbol", "trade_date"])
     last_ma = F.last("ma20").over(Window.partitionBy("symbol").orderBy("idx").rowsBetween(0, Window.unboundedFollowing))
-    rows = rows.withColumn("_later", F.coalesce(F.lead("ma20", later).over(w), last_ma))
+    ahead = F.lead("idx", later).over(w)
+    rows = rows.withColumn("_later", F.when(ahead.isNotNull(), F.lead("ma20", later).over(w)).otherwise(last_ma))
     rows = (
         rows.withColumn("_prev_conc", F.lag("conc").over(w))
         .withColumn("p_trade_date", F.lag("trade_date").over(w))

@@ -271,8 +271,7 @@ def debounced_candidates(spark: SparkSession, base: str, as_of=AS_OF, lookback:
 def last_regime_cross(spark: SparkSession, base: str, as_of=AS_OF, lookback: int = 600) -> DataFrame:
     """For each debounced candidate, the end of the latest long positive run that turned negative."""
     seq = seq_ops.concentration_sequence(conc_of(spark, base), as_of, lookback)
-    anchors = seq_ops.debounce(seq_ops.recovery_candidates(seq, as_of, lookback), 5)
-    return seq_ops.last_regime_cross(seq, anchors)
+    return seq_ops.regime_crosses_of_candidates(seq, as_of, lookback)
 
 
 def recovery_intervals(spark: SparkSession, base: str, as_of=AS_OF, lookback: int = 600) -> DataFrame:
