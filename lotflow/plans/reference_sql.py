@@ -214,3 +214,155 @@ SELECT 'raw_trades' AS dataset, kept_date FROM (
 UNION ALL
 SELECT 'raw_margin', kept_date FROM (
   SELECT DISTINCT report_date AS kept_date FROM margin_reports ORDER BY kept_date DESC LIMIT 240)"""
+
+
+def _over(sql: str, name: str) -> str:
+    """Use a complete query as a named derived table."""
+    return f"{name} AS ({sql})"
+
+
+SIGN_PERSISTENCE = "WITH " + _over(ROLLING_CONCENTRATION, "rc") + """,
+signs AS (
+  SELECT symbol, trade_date, conc, CASE WHEN conc > 0 THEN 1 WHEN conc < 0 THEN -1 END AS s FROM rc
+)
+SELECT symbol, trade_date, conc,
+       CASE WHEN count(s) OVER (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) = 5
+            THEN sum(s) OVER (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) END
+         AS sign_sum5,
+       CASE WHEN count(s) OVER (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) = 10
+            THEN sum(s) OVER (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) END
+         AS sign_sum10
+FROM signs"""
+
+CONCENTRATION_SLOPE = "WITH " + _over(ROLLING_CONCENTRATION, "rc") + """
+SELECT symbol, trade_date, conc,
+       (conc - lag(conc, 5) OVER (PARTITION BY symbol ORDER BY trade_date)) / 5 AS slope5,
+       (conc - lag(conc, 10) OVER (PARTITION BY symbol ORDER BY trade_date)) / 10 AS slope10
+FROM rc"""
+
+BROKER_LEADERS = _with(
+    """
+netted AS (
+  SELECT symbol, broker_id, sum(net_shares) AS net_shares FROM broker_daily
+  WHERE trade_date BETWEEN DATE '2024-10-01' AND DATE '2024-10-31' GROUP BY ALL
+)"""
+) + """
+SELECT * FROM (
+  SELECT symbol, 'buy' AS side, CAST(row_number() OVER (PARTITION BY symbol ORDER BY net_shares DESC, broker_id) AS INT) AS rank,
+         broker_id, net_shares FROM netted
+  UNION ALL
+  SELECT symbol, 'sell', CAST(row_number() OVER (PARTITION BY symbol ORDER BY net_shares ASC, broker_id) AS INT),
+         broker_id, net_shares FROM netted
+) WHERE rank <= 15"""
+
+INTERVAL_CONCENTRATION = _with(
+    """
+netted AS (
+  SELECT symbol, broker_id, sum(net_shares) AS net FROM broker_daily
+  WHERE trade_date BETWEEN DATE '2024-10-01' AND DATE '2024-10-31' GROUP BY ALL
+)""",
+    """
+ends AS (
+  SELECT symbol,
+         sum(net) FILTER (WHERE rd <= 15) AS top, sum(net) FILTER (WHERE ru <= 15) AS bottom
+  FROM (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY net DESC) AS rd,
+               row_number() OVER (PARTITION BY symbol ORDER BY net ASC) AS ru FROM netted)
+  GROUP BY symbol
+)""",
+    """
+vol AS (
+  SELECT symbol, sum(volume) AS volume FROM bars
+  WHERE trade_date BETWEEN DATE '2024-10-01' AND DATE '2024-10-31' GROUP BY symbol
+)""",
+) + """
+SELECT e.symbol, CAST(e.top AS BIGINT) AS top, CAST(e.bottom AS BIGINT) AS bottom, CAST(v.volume AS BIGINT) AS volume,
+       CASE WHEN v.volume IS NULL OR v.volume = 0 THEN NULL ELSE (e.top - abs(e.bottom)) / v.volume END AS conc
+FROM ends e LEFT JOIN vol v USING (symbol)"""
+
+DAILY_TOP_FLOW = _with() + """
+SELECT symbol, trade_date,
+       CAST(sum(net_shares) FILTER (WHERE rd <= 15) AS BIGINT) AS top_buy,
+       CAST(sum(net_shares) FILTER (WHERE ru <= 15) AS BIGINT) AS top_sell
+FROM (SELECT *, row_number() OVER (PARTITION BY symbol, trade_date ORDER BY net_shares DESC) AS rd,
+             row_number() OVER (PARTITION BY symbol, trade_date ORDER BY net_shares ASC) AS ru FROM broker_daily)
+GROUP BY symbol, trade_date"""
+
+NEWEST_SESSIONS = _with() + """
+SELECT symbol, trade_date, age, close, volume FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY symbol ORDER BY trade_date DESC) - 1 AS INT) AS age
+  FROM bars WHERE trade_date <= DATE '2024-12-31'
+) WHERE age < 120"""
+
+# Sessions on or before 2024-12-31 numbered back from each symbol's newest, with volume ratios.
+AGED_CTES = """
+aged AS (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY trade_date DESC) - 1 AS age,
+         CASE WHEN count(volume) OVER prev5 = 5 AND avg(volume) OVER prev5 <> 0
+              THEN volume / avg(volume) OVER prev5 END AS vol_ratio
+  FROM bars WHERE trade_date <= DATE '2024-12-31'
+  WINDOW prev5 AS (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)
+)
+"""
+
+MOMENTUM_SCREEN = _with(AGED_CTES) + """
+SELECT a.symbol, a.trade_date, a.close, b.close AS base_close, a.close::DOUBLE / b.close::DOUBLE - 1 AS change
+FROM aged a JOIN aged b ON a.symbol = b.symbol AND a.age = 0 AND b.age = 20
+WHERE a.close > b.close * 1.1"""
+
+VOLUME_SURGE_SCREEN = _with(AGED_CTES) + """
+SELECT symbol, CAST(count(*) AS INT) AS surges, max(trade_date) AS last_surge_date, max(vol_ratio) AS max_ratio
+FROM aged WHERE age < 10 AND vol_ratio >= 3 GROUP BY symbol"""
+
+SUSTAINED_VOLUME_SCREEN = _with(AGED_CTES) + """
+SELECT symbol, min(volume) AS min_volume FROM aged WHERE age < 5
+GROUP BY symbol HAVING count(*) = 5 AND count(*) FILTER (WHERE volume > 200000) = 5"""
+
+READ_EXCHANGE_BARS = r"""
+WITH rows AS (
+  SELECT regexp_extract(path, 'exchange/([^/]+)/[^/]+$', 1) AS symbol, fetched_at,
+         unnest(CAST(json_extract(body, '$.data') AS VARCHAR[][])) AS r
+  FROM landed_files WHERE kind = 'exchange_month'
+),
+parts AS (
+  SELECT *, string_split(trim(r[1]), '/') AS ymd, replace(trim(r[2]), ',', '') AS shares FROM rows
+)
+SELECT symbol,
+       make_date(CAST(ymd[1] AS INT) + 1911, CAST(ymd[2] AS INT), CAST(ymd[3] AS INT)) AS trade_date,
+       TRY_CAST(replace(trim(r[4]), ',', '') AS DECIMAL(12,2)) AS open,
+       TRY_CAST(replace(trim(r[5]), ',', '') AS DECIMAL(12,2)) AS high,
+       TRY_CAST(replace(trim(r[6]), ',', '') AS DECIMAL(12,2)) AS low,
+       TRY_CAST(replace(trim(r[7]), ',', '') AS DECIMAL(12,2)) AS close,
+       CAST(round_even(CAST(shares AS DOUBLE) / 1000, 0) * 1000 AS BIGINT) AS volume,
+       fetched_at
+FROM parts"""
+
+MARGIN_STATE = "WITH " + _over(MARGIN_COST, "mc") + ", state AS (SELECT * FROM mc WHERE ratio IS NOT NULL)"
+
+MARKET_RECORD_LOWS = MARGIN_STATE + """
+SELECT symbol, trade_date, ratio FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ratio, trade_date) AS rk FROM state
+) WHERE rk = 1 AND trade_date > DATE '2024-10-01'"""
+
+RATIO_EXTREMES_SINCE = MARGIN_STATE + """
+SELECT symbol, CAST(rk AS INT) AS rank, trade_date, ratio FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ratio, trade_date) AS rk
+  FROM state WHERE trade_date > DATE '2024-07-01'
+) WHERE rk <= 2"""
+
+RECORD_EXTREMES = MARGIN_STATE + """
+SELECT symbol, CAST(rk AS INT) AS rank, trade_date, ratio FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ratio, trade_date) AS rk FROM state
+) WHERE rk <= 2 AND trade_date > DATE '2024-10-01'"""
+
+RATIO_THRESHOLD_HITS = MARGIN_STATE + """
+SELECT symbol, trade_date, ratio FROM state
+WHERE trade_date > DATE '2024-09-02' AND trade_date <= DATE '2024-09-02' + INTERVAL 30 DAY AND ratio <= 120"""
+
+MARGIN_DIPS = "WITH " + _over(MARGIN_COST, "mc") + """,
+means AS (
+  SELECT *, CASE WHEN count(ratio) OVER w = 10 AND count(cost) OVER w = 10 THEN avg(ratio) OVER w END AS ratio_mean,
+            CASE WHEN count(ratio) OVER w = 10 AND count(cost) OVER w = 10 THEN avg(cost) OVER w END AS cost_mean
+  FROM mc WINDOW w AS (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)
+)
+SELECT symbol, trade_date, ratio, cost, ratio_mean, cost_mean, (ratio_mean - ratio) / ratio AS dip
+FROM means WHERE ratio <> 0 AND (ratio_mean - ratio) / ratio > 0.06"""

@@ -24,8 +24,27 @@ CASES = [
     ("missing_margin_days", ref.MISSING_MARGIN_DAYS, 2),
     ("pending_broker_days", ref.PENDING_BROKER_DAYS, 2),
     ("retention_cleanup", ref.RETENTION_CLEANUP, 2),
+    ("sign_persistence", ref.SIGN_PERSISTENCE, 2),
+    ("concentration_slope", ref.CONCENTRATION_SLOPE, 2),
+    ("broker_leaders", ref.BROKER_LEADERS, 3),
+    ("interval_concentration", ref.INTERVAL_CONCENTRATION, 1),
+    ("daily_top_flow", ref.DAILY_TOP_FLOW, 2),
+    ("newest_sessions", ref.NEWEST_SESSIONS, 2),
+    ("momentum_screen", ref.MOMENTUM_SCREEN, 1),
+    ("volume_surge_screen", ref.VOLUME_SURGE_SCREEN, 1),
+    ("sustained_volume_screen", ref.SUSTAINED_VOLUME_SCREEN, 1),
+    ("read_exchange_bars", ref.READ_EXCHANGE_BARS, 2),
+    ("market_record_lows", ref.MARKET_RECORD_LOWS, 1),
+    ("ratio_extremes_since", ref.RATIO_EXTREMES_SINCE, 2),
+    ("record_extremes", ref.RECORD_EXTREMES, 2),
+    ("ratio_threshold_hits", ref.RATIO_THRESHOLD_HITS, 2),
+    ("margin_dips", ref.MARGIN_DIPS, 2),
 ]
 
+# Queries whose result may be empty on a small folder; equality with the SQL still holds.
+MAY_BE_EMPTY = {"momentum_screen", "volume_surge_screen", "ratio_threshold_hits", "market_record_lows",
+                "record_extremes", "missing_margin_days"}
+
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql,key_len", CASES, ids=[c[0] for c in CASES])
@@ -35,5 +54,5 @@ def test_matches_reference_sql(spark, folder, name, sql, key_len):
     cols = [c for c in df.columns if c != "bw2"]
     got = spark_rows(df, cols)
     want = duck_rows(duck_for(base), sql, cols)
-    assert got, f"{name} returned no rows"
+    assert got or name in MAY_BE_EMPTY, f"{name} returned no rows"
     assert_same_rows(got, want, key_len, f"{name}@{folder}")
