@@ -46,3 +46,25 @@ def newest_sessions(bars: DataFrame, as_of: dt.date | str, n: int = 120) -> Data
 def slice_dates(df: DataFrame, start, end, col: str = "trade_date") -> DataFrame:
     """Rows dated in the inclusive range [start, end]."""
     return df.where(F.col(col).between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+
+
+def slice_sessions(bars: DataFrame, anchors: DataFrame, before: int = 0, after: int = 0) -> DataFrame:
+    """The sessions from ``before`` sessions before to ``after`` sessions after each anchor (symbol, trade_date).
+
+    Each anchor is spread over the session numbers it covers and equi-joined
+    to the numbered bars on (symbol, idx), so the cost follows the anchors,
+    not the stored history.  Output: the anchor date as ``anchor_date``, the
+    offset in sessions and the bar columns.
+    """
+    seq = bars.withColumn("idx", F.row_number().over(Window.partitionBy("symbol").orderBy("trade_date")))
+    placed = anchors.select("symbol", F.col("trade_date").alias("anchor_date")).join(
+        seq.select("symbol", F.col("trade_date").alias("anchor_date"), F.col("idx").alias("a_idx")),
+        ["symbol", "anchor_date"],
+    )
+    spread = placed.select(
+        "symbol", "anchor_date", "a_idx",
+        F.explode(F.sequence(F.greatest(F.col("a_idx") - before, F.lit(1)), F.col("a_idx") + after)).alias("idx"),
+    )
+    return spread.join(seq, ["symbol", "idx"]).select(
+        "symbol", "anchor_date", (F.col("idx") - F.col("a_idx")).cast("int").alias("offset"), *[c for c in bars.columns if c != "symbol"]
+    )

@@ -25,3 +25,8 @@ class Tables:
         if name in schemas.LANDED:
             return read_table(self.spark, self.base, name)
         raise AttributeError(name)
+
+
+def read_csv_table(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A CSV table with a header line (watchlists, exported bars, earlier reports), typed by ``schema``."""
+    return spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE").csv(path)

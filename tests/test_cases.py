@@ -186,3 +186,21 @@ def test_margin_reports_first_fetch_only(spark):
     df = spark.createDataFrame(rows, "report_date date, row_no int, fields array<string>, fetched_at timestamp")
     got = read_margin_reports(df).collect()
     assert [(r.symbol, r.buy, r.balance) for r in got] == [("0050", 1000, 4)]
+
+
+def test_slice_sessions_around_anchor(spark):
+    from lotflow.operators.bars import slice_sessions
+
+    bars = bars_df(spark, [10, 11, 12, 13, 14])
+    anchors = spark.createDataFrame([("A", day(1))], "symbol string, trade_date date")
+    got = slice_sessions(bars, anchors, before=3, after=2).orderBy("offset").collect()
+    assert [(r.offset, r.trade_date) for r in got] == [(-1, day(0)), (0, day(1)), (1, day(2)), (2, day(3))]
+
+
+def test_read_csv_table_keeps_leading_zeros(spark, tmp_path):
+    from lotflow.sources.tables import read_csv_table
+
+    path = tmp_path / "watch.csv"
+    path.write_text("symbol,line_no\n0050,1\n2330,2\n", encoding="utf-8")
+    got = read_csv_table(spark, str(path), "symbol string, line_no int").collect()
+    assert [r.symbol for r in got] == ["0050", "2330"]
