@@ -425,8 +425,13 @@ def volume_breakouts(spark: SparkSession, base: str, as_of=AS_OF, n: int = 120,
 
 
 def market_screen_summary(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
-    """Which symbols pass each price and volume screen, and how often."""
-    return screens.market_screen_summary(screen_features_of(spark, base, as_of))
+    """Which symbols pass each price and volume screen, and how often.
+
+    The twelve screens share one feature table; it is checkpointed once (each
+    symbol's newest sessions only, so it stays small) instead of being
+    recomputed by every screen.
+    """
+    return screens.market_screen_summary(screen_features_of(spark, base, as_of).checkpoint())
 
 
 # ---------------------------------------------------------------- landed payloads and reports
@@ -625,6 +630,17 @@ def daily_run(spark: SparkSession, base: str, as_of=AS_OF, root: str | None = No
         spark, daily_store, bars, os.path.join(root, "broker_daily_trimmed"), schemas.BROKER_DAILY
     )
     done("clean-up", "broker_daily_trimmed", trimmed)
+    conc_trimmed = jobs.trim_to_new_store(
+        spark, conc_store, bars, os.path.join(root, "concentration_trimmed"), schemas.CONCENTRATION
+    )
+    done("clean-up", "concentration_trimmed", conc_trimmed)
+    raw_trades = jobs.keep_latest_raw(spark, t.broker_trades, "trade_date", 100, os.path.join(root, "raw_trades_kept"))
+    done("clean-up", "raw_trades_kept", raw_trades)
+    raw_margin = jobs.keep_latest_raw(spark, t.margin_reports, "report_date", 240, os.path.join(root, "raw_margin_kept"))
+    done("clean-up", "raw_margin_kept", raw_margin)
+
+    trace = jobs.update_accumulation_trace(spark, accumulation_trace(spark, base), os.path.join(root, "accumulation_trace"))
+    done("screens", "accumulation_trace", trace)
 
     summary = market_screen_summary(spark, base, as_of)
     write_report(summary, os.path.join(root, "screen_summary"), ["screen", "symbol"])

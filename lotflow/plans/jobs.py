@@ -23,6 +23,7 @@ from lotflow.sinks.stores import (
     overwrite_partitions,
     read_store,
     retain_last_sessions,
+    retain_latest_dates,
     session_cutoff,
     write_report,
 )
@@ -286,3 +287,16 @@ def trim_to_new_store(
     kept = retain_last_sessions(drop_orphan_days(stored, bars), bars, sessions)
     kept.select(*schema.fieldNames()).write.mode("errorifexists").parquet(out)
     return read_store(spark, out, schema)
+
+
+# ---------------------------------------------------------------- episodes
+def update_accumulation_trace(spark: SparkSession, trace: DataFrame, store: str) -> DataFrame:
+    """Store the episode trace keyed by (symbol, episode_start, trade_date); rows of stored episodes that
+    reach new sessions are added, stored rows are never rewritten."""
+    return insert_if_absent(spark, trace, store, ["symbol", "episode_start", "trade_date"], schemas.TRACE)
+
+
+def keep_latest_raw(spark: SparkSession, df: DataFrame, col: str, n: int, out: str) -> DataFrame:
+    """Write the raw rows of the ``n`` newest dates to a new folder and return them."""
+    retain_latest_dates(df, col, n).write.mode("errorifexists").parquet(out)
+    return spark.read.schema(df.schema).parquet(out)

@@ -188,4 +188,13 @@ SIGNAL_ALERTS = _struct(
     ("first_published_at", TimestampType()),
     ("close", PRICE),
 )
+TRACE = _struct(
+    ("symbol", StringType()),
+    ("episode_start", DateType()),
+    ("trade_date", DateType()),
+    ("conc", DoubleType()),
+    ("slope5", DoubleType()),
+    ("bw_ma10", DoubleType()),
+    ("is_signal", BooleanType()),
+)
 BOOL = BooleanType()
