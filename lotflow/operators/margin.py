@@ -10,8 +10,6 @@ joins on (symbol, trade_date).
 
 from __future__ import annotations
 
-import datetime as dt
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -360,6 +358,3 @@ def missing_margin_days(bars: DataFrame, margin_daily: DataFrame) -> DataFrame:
         .join(margin_daily.select("symbol", "trade_date"), ["symbol", "trade_date"], "left_anti")
     )
 
-
-def as_date(value) -> dt.date:
-    return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))

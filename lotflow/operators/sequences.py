@@ -172,7 +172,8 @@ def forward_outcome(signals: DataFrame, bars: DataFrame, n: int = 60, gain: floa
     )
 
 
-def _calendar_days(intervals: DataFrame, start: Column, end: Column) -> Column:
+def _calendar_days(start: Column, end: Column) -> Column:
+    """Every calendar day from start to end, one row each; no row when end is before start."""
     return F.explode(F.when(start <= end, F.sequence(start, end)))
 
 
@@ -183,7 +184,7 @@ def lower_band_breaches(intervals: DataFrame, bands: DataFrame) -> DataFrame:
     bands on (symbol, trade_date); days without a session find no row.
     """
     days = intervals.select(
-        "symbol", "start_date", "end_date", _calendar_days(intervals, F.col("start_date"), F.col("end_date")).alias("trade_date")
+        "symbol", "start_date", "end_date", _calendar_days(F.col("start_date"), F.col("end_date")).alias("trade_date")
     )
     rows = days.join(bands.select("symbol", "trade_date", "close", "lower", "ma20", "bw"), ["symbol", "trade_date"])
     breach = F.coalesce(F.col("close") < F.col("lower"), F.lit(False))
@@ -251,7 +252,7 @@ def trend_segments(intervals: DataFrame, slopes: DataFrame, flat: float = 0.002,
     """
     days = intervals.select(
         "symbol", "start_date", "end_date",
-        _calendar_days(intervals, F.col("start_date"), F.date_sub(F.col("end_date"), 1)).alias("trade_date"),
+        _calendar_days(F.col("start_date"), F.date_sub(F.col("end_date"), 1)).alias("trade_date"),
     )
     rows = days.join(slopes.select("symbol", "trade_date", "ma20_slope5"), ["symbol", "trade_date"])
     keys = ["symbol", "end_date"]

@@ -1,8 +1,11 @@
 """Named queries over a data folder.
 
 Each function takes a Spark session and the folder holding the landed tables
-and returns a DataFrame; nothing is collected.  Parameters default to the
-values of the daily job; pass others as keywords.
+and returns a DataFrame; no fact table is collected.  Parameters default to
+the values of the daily job; pass others as keywords.  The daily jobs
+(``update_*``, ``rebuild_*``, ``daily_run``) write their stores below a
+folder they are given, or a fresh one below the shared checkpoint folder,
+and return what they stored.
 """
 
 from __future__ import annotations
@@ -13,18 +16,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotflow import schemas
 from lotflow.operators import bars as bars_ops
 from lotflow.operators import broker_flow as flow
 from lotflow.operators import indicators as ind
 from lotflow.operators import margin as margin_ops
-from lotflow.operators import screens
-from lotflow.operators import selection
-from lotflow import schemas
+from lotflow.operators import screens, selection
+from lotflow.operators import sequences as seq_ops
 from lotflow.plans import jobs
 from lotflow.session import scratch_dir
 from lotflow.sinks import archive as archive_sink
 from lotflow.sinks.stores import newest_dates, read_store, write_report
-from lotflow.operators import sequences as seq_ops
 from lotflow.sources import payloads, reports, watch
 from lotflow.sources.broker_archive import load_broker_archive as _load_archive
 from lotflow.sources.margin import read_margin_reports as read_margin

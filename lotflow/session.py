@@ -27,6 +27,8 @@ def local_session(app_name: str = "lotflow", cores: str = "*", shuffle_partition
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        # Small local files split into more scan tasks than the 4 MB default allows.
+        .config("spark.sql.files.openCostInBytes", str(1 << 20))
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
