@@ -53,7 +53,12 @@ def update_broker_daily(
         .where(F.col("trade_date") >= F.col("cutoff"))
         .select("symbol", "trade_date")
     )
-    pending = archive.join(due, ["symbol", "trade_date"], "left_semi")
+    # The earliest pending date bounds the scan: as a literal filter it reaches the
+    # archive's date partitions (or Parquet statistics) before any record is read.
+    earliest = due.agg(F.min("trade_date")).first()[0]
+    if earliest is None:
+        return read_store(spark, store, schemas.BROKER_DAILY).limit(0)
+    pending = archive.where(F.col("trade_date") >= F.lit(earliest)).join(due, ["symbol", "trade_date"], "left_semi")
     net = flow.broker_daily_net(pending)
     return insert_if_absent(spark, net, store, ["symbol", "trade_date"], schemas.BROKER_DAILY, ["trade_date"])
 
@@ -91,8 +96,14 @@ def update_concentration(
             .where(F.col("idx") >= F.col("_first") - (period - 1))
             .select("symbol", "trade_date")
         )
-        part = flow.rolling_concentration(daily.join(reread, ["symbol", "trade_date"], "left_semi"), bars, period, top_k)
+        earliest = reread.agg(F.min("trade_date")).first()[0]
+        if earliest is None:
+            continue
+        recent = daily.where(F.col("trade_date") >= F.lit(earliest))
+        part = flow.rolling_concentration(recent.join(reread, ["symbol", "trade_date"], "left_semi"), bars, period, top_k)
         added = part if added is None else added.unionByName(part)
+    if added is None:
+        return stored.limit(0)
     return insert_if_absent(spark, added, store, CONC_KEYS, schemas.CONCENTRATION, ["period", "top_k"])
 
 
