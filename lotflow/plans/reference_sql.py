@@ -366,3 +366,131 @@ means AS (
 )
 SELECT symbol, trade_date, ratio, cost, ratio_mean, cost_mean, (ratio_mean - ratio) / ratio AS dip
 FROM means WHERE ratio <> 0 AND (ratio_mean - ratio) / ratio > 0.06"""
+
+
+def _cut_sequence(lookback: int) -> str:
+    """The concentration rows on or before 2024-12-31, cut to each symbol's newest ``lookback`` rows."""
+    return "WITH " + _over(ROLLING_CONCENTRATION, "rc") + f""",
+aged AS (
+  SELECT symbol, trade_date, conc,
+         row_number() OVER (PARTITION BY symbol ORDER BY trade_date DESC) AS age,
+         count(*) OVER (PARTITION BY symbol) AS n
+  FROM rc WHERE trade_date <= DATE '2024-12-31'
+),
+seq AS (
+  SELECT symbol, trade_date, conc, least(n, {lookback}) - age + 1 AS idx FROM aged WHERE age <= {lookback}
+),
+sloped AS (
+  SELECT *, (conc - lag(conc, 5) OVER (PARTITION BY symbol ORDER BY idx)) / 5 AS slope5 FROM seq
+),
+flagged AS (
+  SELECT *, sum(CASE WHEN slope5 > 0 THEN 1 ELSE 0 END)
+              OVER (PARTITION BY symbol ORDER BY idx ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) AS pos
+  FROM sloped
+),
+cands AS (
+  SELECT symbol, trade_date, conc, slope5, idx FROM flagged
+  WHERE conc >= -0.1 AND conc < 0 AND pos = 10 AND trade_date > DATE '2024-12-31' - INTERVAL {lookback} DAY
+),
+debounced AS (
+  SELECT * FROM (SELECT *, lag(idx) OVER (PARTITION BY symbol ORDER BY idx) AS prev FROM cands)
+  WHERE prev IS NULL OR idx - prev >= 5
+),
+runs AS (
+  SELECT *, lead(conc) OVER (PARTITION BY symbol ORDER BY idx) AS next_conc,
+         sum(CASE WHEN conc > 0 THEN 1 ELSE 0 END)
+           OVER (PARTITION BY symbol ORDER BY idx ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS positives
+  FROM seq
+),
+crosses AS (
+  SELECT symbol, idx AS j, trade_date AS cross_date FROM runs WHERE conc > 0 AND next_conc < 0 AND positives = 20
+),
+matched AS (
+  SELECT d.symbol, d.trade_date AS anchor_date, d.idx AS t,
+         max(c.j) AS j
+  FROM debounced d JOIN crosses c ON c.symbol = d.symbol AND c.j <= d.idx - 2 AND c.j - 19 >= d.idx - 87
+  WHERE d.idx >= 90
+  GROUP BY d.symbol, d.trade_date, d.idx
+),
+intervals AS (
+  SELECT m.symbol, c.cross_date AS start_date, m.anchor_date AS end_date, CAST(m.t - m.j AS INT) AS duration
+  FROM matched m JOIN crosses c ON c.symbol = m.symbol AND c.j = m.j
+)"""
+
+
+RECOVERY_CANDIDATES = _cut_sequence(300) + "\nSELECT symbol, trade_date, conc, slope5 FROM cands"
+
+DEBOUNCED_CANDIDATES = _cut_sequence(600) + "\nSELECT symbol, trade_date, conc FROM debounced"
+
+RECOVERY_INTERVALS = _cut_sequence(600) + "\nSELECT * FROM intervals"
+
+LAST_REGIME_CROSS = _cut_sequence(600) + """
+SELECT symbol, end_date AS anchor_date, start_date AS cross_date, duration FROM intervals"""
+
+FORWARD_OUTCOME = _cut_sequence(600) + """,
+""" + BASE_CTES.strip().rstrip(",") + """,
+numbered AS (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY trade_date) AS bidx FROM bars),
+sig AS (
+  SELECT i.symbol, i.end_date AS signal_date, n.bidx, n.close AS signal_close
+  FROM (SELECT DISTINCT symbol, end_date FROM intervals) i JOIN numbered n ON n.symbol = i.symbol AND n.trade_date = i.end_date
+),
+ahead AS (
+  SELECT s.symbol, s.signal_date, s.signal_close,
+         max(n.close) AS hi, min(n.close) AS lo,
+         first(n.trade_date ORDER BY n.close DESC, n.trade_date) AS hi_date,
+         first(n.trade_date ORDER BY n.close ASC, n.trade_date) AS lo_date
+  FROM sig s JOIN numbered n ON n.symbol = s.symbol AND n.bidx BETWEEN s.bidx AND s.bidx + 59
+  GROUP BY ALL
+)
+SELECT symbol, signal_date, signal_close,
+       CASE WHEN abs(lo::DOUBLE / signal_close::DOUBLE - 1) < 0.11 AND hi::DOUBLE / signal_close::DOUBLE - 1 > 0.2
+            THEN hi::DOUBLE / signal_close::DOUBLE - 1 ELSE lo::DOUBLE / signal_close::DOUBLE - 1 END AS outcome,
+       CASE WHEN abs(lo::DOUBLE / signal_close::DOUBLE - 1) < 0.11 AND hi::DOUBLE / signal_close::DOUBLE - 1 > 0.2
+            THEN hi_date ELSE lo_date END AS outcome_date
+FROM ahead"""
+
+LOWER_BAND_BREACHES = _cut_sequence(600) + """,
+""" + BASE_CTES.strip().rstrip(",") + """,
+b20 AS (
+  SELECT symbol, trade_date, close, """ + _mean("close", 20) + """ AS ma20,
+         CASE WHEN count(close) OVER w = 20 THEN stddev_samp(CAST(close AS DOUBLE)) OVER w END AS sd20
+  FROM bars WINDOW w AS (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+),
+bands AS (SELECT *, ma20 - 2 * sd20 AS lower, CASE WHEN ma20 = 0 THEN NULL ELSE 4 * sd20 / ma20 END AS bw FROM b20),
+rows AS (
+  SELECT i.symbol, i.start_date, i.end_date, b.trade_date, b.ma20, b.bw,
+         coalesce(b.close < b.lower, false) AS breach
+  FROM intervals i JOIN bands b ON b.symbol = i.symbol AND b.trade_date BETWEEN i.start_date AND i.end_date
+)
+SELECT symbol, start_date, end_date, CAST(count(*) AS INT) AS sessions,
+       CAST(count(*) FILTER (WHERE breach) AS INT) AS breaches,
+       count(*) FILTER (WHERE breach) / count(*) AS breach_share,
+       CAST(CASE WHEN count(*) FILTER (WHERE breach) = 0 THEN 0
+            WHEN first(ma20 ORDER BY trade_date) FILTER (WHERE breach) > first(ma20 ORDER BY trade_date DESC) FILTER (WHERE breach)
+            THEN 1 ELSE -1 END AS INT) AS direction,
+       max(bw) FILTER (WHERE trade_date = end_date) AS bw_end
+FROM rows GROUP BY symbol, start_date, end_date"""
+
+SIGN_FLIP_SIGNALS = "WITH " + _over(SIGN_PERSISTENCE, "sp") + """
+SELECT symbol, trade_date, conc, CAST(sign_sum5 AS INT) AS sign_sum5, CAST(sign_sum10 AS INT) AS sign_sum10
+FROM sp WHERE sign_sum5 = 5 AND sign_sum10 >= 0 AND sign_sum10 < 3"""
+
+LONG_REGIMES = "WITH " + _over(ROLLING_CONCENTRATION, "rc") + """,
+""" + _over(MOVING_AVERAGES, "ma") + """,
+seq AS (
+  SELECT r.symbol, r.trade_date, r.conc, m.close, m.ma20,
+         row_number() OVER (PARTITION BY r.symbol ORDER BY r.trade_date) AS idx,
+         count(*) OVER (PARTITION BY r.symbol) AS n
+  FROM rc r JOIN ma m USING (symbol, trade_date)
+),
+neg AS (
+  SELECT symbol, idx, idx - row_number() OVER (PARTITION BY symbol ORDER BY idx) AS g FROM seq WHERE conc < 0
+),
+runs AS (SELECT symbol, min(idx) AS a, max(idx) AS b FROM neg GROUP BY symbol, g)
+SELECT r.symbol, s.trade_date AS start_date, e.trade_date AS end_date, CAST(r.b - r.a + 1 AS INT) AS length,
+       s.close AS start_close, e.close AS end_close, s.ma20 AS start_ma20, e.ma20 AS end_ma20, l.ma20 AS ma20_later
+FROM runs r
+JOIN seq s ON s.symbol = r.symbol AND s.idx = r.a - 1
+JOIN seq e ON e.symbol = r.symbol AND e.idx = least(r.b + 1, e.n)
+JOIN seq l ON l.symbol = r.symbol AND l.idx = least(e.idx + 30, l.n)
+WHERE s.conc > 0 AND r.b - r.a + 1 > 20 AND (e.ma20 - s.ma20) / e.ma20 < 0"""

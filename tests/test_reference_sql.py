@@ -39,20 +39,37 @@ CASES = [
     ("record_extremes", ref.RECORD_EXTREMES, 2),
     ("ratio_threshold_hits", ref.RATIO_THRESHOLD_HITS, 2),
     ("margin_dips", ref.MARGIN_DIPS, 2),
+    ("recovery_candidates", ref.RECOVERY_CANDIDATES, 2),
+    ("debounced_candidates", ref.DEBOUNCED_CANDIDATES, 2),
+    ("recovery_intervals", ref.RECOVERY_INTERVALS, 3),
+    ("last_regime_cross", ref.LAST_REGIME_CROSS, 2),
+    ("forward_outcome", ref.FORWARD_OUTCOME, 2),
+    ("lower_band_breaches", ref.LOWER_BAND_BREACHES, 3),
+    ("sign_flip_signals", ref.SIGN_FLIP_SIGNALS, 2),
+    ("long_regimes", ref.LONG_REGIMES, 2),
 ]
 
 # Queries whose result may be empty on a small folder; equality with the SQL still holds.
-MAY_BE_EMPTY = {"momentum_screen", "volume_surge_screen", "ratio_threshold_hits", "market_record_lows",
+MAY_BE_EMPTY = {"long_regimes", "momentum_screen", "volume_surge_screen", "ratio_threshold_hits", "market_record_lows",
                 "record_extremes", "missing_margin_days"}
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name,sql,key_len", CASES, ids=[c[0] for c in CASES])
+# Queries with few or no rows on the small folders are also compared on the larger one.
+LARGER = {"recovery_candidates", "debounced_candidates", "recovery_intervals", "last_regime_cross", "forward_outcome",
+          "lower_band_breaches", "long_regimes", "margin_cost"}
+RUNS = [(folder, *case) for case in CASES for folder in ("sf0.01", "odd", "sf0.1")
+        if folder != "sf0.1" or case[0] in LARGER]
+
+
+@pytest.mark.parametrize("folder,name,sql,key_len", RUNS, ids=[f"{r[1]}@{r[0]}" for r in RUNS])
 def test_matches_reference_sql(spark, folder, name, sql, key_len):
     base = sf_dir(folder)
     df = getattr(catalog, name)(spark, base)
     cols = [c for c in df.columns if c != "bw2"]
     got = spark_rows(df, cols)
     want = duck_rows(duck_for(base), sql, cols)
-    assert got or name in MAY_BE_EMPTY, f"{name} returned no rows"
+    # An empty result proves little: each query must return rows on its reference folder.
+    reference_folder = "sf0.1" if name in LARGER else "sf0.01"
+    if folder == reference_folder and name not in MAY_BE_EMPTY:
+        assert got, f"{name} returned no rows"
     assert_same_rows(got, want, key_len, f"{name}@{folder}")
