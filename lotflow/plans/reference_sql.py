@@ -494,3 +494,127 @@ JOIN seq s ON s.symbol = r.symbol AND s.idx = r.a - 1
 JOIN seq e ON e.symbol = r.symbol AND e.idx = least(r.b + 1, e.n)
 JOIN seq l ON l.symbol = r.symbol AND l.idx = least(e.idx + 30, l.n)
 WHERE s.conc > 0 AND r.b - r.a + 1 > 20 AND (e.ma20 - s.ma20) / e.ma20 < 0"""
+
+
+# Indicators of every session on or before 2024-12-31, as the screens read them.
+FEATURE_CTES = _with(
+    f"""
+f1 AS (
+  SELECT symbol, trade_date, open, close, volume,
+         row_number() OVER (PARTITION BY symbol ORDER BY trade_date DESC) - 1 AS age,
+         {_mean('close', 5)} AS ma5, {_mean('close', 10)} AS ma10, {_mean('close', 20)} AS ma20,
+         {_mean('close', 60)} AS ma60,
+         CASE WHEN count(close) OVER w20 = 20 THEN stddev_samp(CAST(close AS DOUBLE)) OVER w20 END AS sd20,
+         CASE WHEN count(volume) OVER prev5 = 5 AND avg(volume) OVER prev5 <> 0
+              THEN volume / avg(volume) OVER prev5 END AS vol_ratio,
+         CASE WHEN count(volume) OVER w5 = 5 THEN avg(volume) OVER w5 END AS vol5
+  FROM bars WHERE trade_date <= DATE '2024-12-31'
+  WINDOW w20 AS (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW),
+         w5 AS (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 4 PRECEDING AND CURRENT ROW),
+         prev5 AS (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)
+)""",
+    """
+f2 AS (
+  SELECT *,
+         (close - ma10) / nullif(ma10, 0) AS bias10, (close - ma20) / nullif(ma20, 0) AS bias20,
+         (close - ma60) / nullif(ma60, 0) AS bias60, (ma20 - ma5) / nullif(ma5, 0) AS gap20,
+         (ma60 - close) / nullif(close, 0) AS dist60,
+         (ma60 - lag(ma60) OVER w) / nullif(ma60, 0) AS slope60,
+         ma20 + 2 * sd20 AS upper, ma20 - 2 * sd20 AS lower,
+         ma20 + 1.2 * sd20 AS upper12, ma20 - 1.2 * sd20 AS lower12,
+         round_even(4 * sd20 / nullif(ma20, 0) * 100, 0) / 100 AS bw2,
+         CAST(round_even(round_even(2.4 * sd20 / nullif(ma20, 0) * 100, 0) / 100 * 100, 0) AS BIGINT) AS bw2h12
+  FROM f1 WINDOW w AS (PARTITION BY symbol ORDER BY trade_date)
+)""",
+    """
+feat AS (
+  SELECT *,
+         (close - lower) / nullif(upper - lower, 0) AS pctb_close,
+         (close - lower12) / nullif(upper12 - lower12, 0) AS pctb_close12,
+         (open - lower12) / nullif(upper12 - lower12, 0) AS pctb_open12,
+         CASE WHEN count(bw2h12) OVER w10 = 10 THEN sum(bw2h12) OVER w10 END AS bw2_sum10
+  FROM f2 WINDOW w10 AS (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)
+)""",
+)
+
+SQUEEZE_BREAKOUTS = FEATURE_CTES + """
+SELECT symbol, trade_date, close, pctb_close12 AS pctb_close, vol_ratio, bw2_sum10 / 1000.0 AS bw2_ma10
+FROM feat
+WHERE age < 119 AND pctb_open12 < 1 AND pctb_close12 > 0.8 AND pctb_close12 <= 1.1
+  AND vol_ratio > 1 AND vol_ratio < 5 AND bw2_sum10 <= 70"""
+
+SQUEEZE_LENGTH = FEATURE_CTES + """,
+numbered AS (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY trade_date) AS i FROM feat),
+latest AS (
+  SELECT symbol, max(trade_date) AS breakout_date FROM numbered
+  WHERE age < 119 AND pctb_open12 < 1 AND pctb_close12 > 0.8 AND pctb_close12 <= 1.1
+    AND vol_ratio > 1 AND vol_ratio < 5 AND bw2_sum10 <= 70
+  GROUP BY symbol
+),
+at_break AS (SELECT n.symbol, n.trade_date AS breakout_date, n.i FROM numbered n JOIN latest l
+             ON l.symbol = n.symbol AND l.breakout_date = n.trade_date),
+last_fail AS (
+  SELECT a.symbol, a.breakout_date, a.i, max(n.i) AS f
+  FROM at_break a LEFT JOIN numbered n
+    ON n.symbol = a.symbol AND n.i < a.i AND NOT coalesce(n.bw2_sum10 <= 100, false)
+  GROUP BY ALL
+)
+SELECT symbol, breakout_date, CAST(least(i - 1 - coalesce(f, 0), 89) AS INT) AS squeeze_sessions FROM last_fail"""
+
+FALLING_MA_TOUCH_SCREEN = FEATURE_CTES + """,
+marked AS (
+  SELECT *, sum(CASE WHEN slope60 <= -0.001 THEN 1 ELSE 0 END)
+              OVER (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING) AS falling
+  FROM feat
+),
+latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY trade_date DESC) AS rk
+                 FROM marked WHERE dist60 > -0.01 AND dist60 <= 0.01)
+  WHERE rk = 1
+)
+SELECT symbol, trade_date, close, dist60 FROM latest
+WHERE falling = 5 AND vol5 > 200000 AND close > 10 AND age < 9"""
+
+SQUEEZE_SCREEN = FEATURE_CTES + """
+SELECT symbol, max(bw2) AS max_bw2 FROM feat WHERE age < 5
+GROUP BY symbol HAVING count(*) = 5 AND count(*) FILTER (WHERE bw2 < 0.05) = 5"""
+
+PRICE_RANGE_SCREEN = FEATURE_CTES + """
+SELECT a.symbol, a.trade_date, a.ma20, b.ma20 AS ma20_base
+FROM feat a JOIN feat b ON a.symbol = b.symbol AND a.age = 0 AND b.age = 18
+WHERE a.ma20 BETWEEN 20 AND 50 AND a.ma20 <= 1.02 * b.ma20"""
+
+VOLUME_BREAKOUTS = FEATURE_CTES + """
+SELECT symbol, trade_date, close, pctb_close, vol_ratio FROM feat
+WHERE age <= 120 AND pctb_close > 1 AND vol_ratio > 1.5 AND pctb_close * vol_ratio > 1"""
+
+SIGNAL_TRAILING_EXTREMES = "WITH " + _over(SIGN_FLIP_SIGNALS, "sig") + ", " + _over(ROLLING_CONCENTRATION, "rc") + """,
+""" + BASE_CTES.strip().rstrip(",") + """,
+cseq AS (SELECT symbol, trade_date, row_number() OVER (PARTITION BY symbol ORDER BY trade_date) AS ci FROM rc),
+starts AS (
+  SELECT * FROM (
+    SELECT s.symbol, s.trade_date, c.ci, lag(c.ci) OVER (PARTITION BY s.symbol ORDER BY c.ci) AS prev
+    FROM sig s JOIN cseq c USING (symbol, trade_date))
+  WHERE prev IS NULL OR ci - prev <> 1
+),
+numbered AS (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY trade_date) AS bi FROM bars),
+back AS (
+  SELECT st.symbol, st.trade_date AS anchor, n.trade_date, n.close
+  FROM starts st JOIN numbered a ON a.symbol = st.symbol AND a.trade_date = st.trade_date
+  JOIN numbered n ON n.symbol = st.symbol AND n.bi BETWEEN a.bi - 19 AND a.bi
+)
+SELECT symbol, anchor AS trade_date, max(close) AS max_close,
+       first(trade_date ORDER BY close DESC, trade_date DESC) AS max_date,
+       min(close) AS min_close, first(trade_date ORDER BY close ASC, trade_date DESC) AS min_date,
+       (max(close) - min(close))::DOUBLE / min(close)::DOUBLE AS rise
+FROM back GROUP BY symbol, anchor"""
+
+MARGIN_DIP_ENDS = "WITH " + _over(MARGIN_COST, "mc") + """,
+means AS (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY trade_date) AS pos,
+         CASE WHEN count(ratio) OVER w = 10 AND count(cost) OVER w = 10 THEN avg(ratio) OVER w END AS ratio_mean
+  FROM mc WINDOW w AS (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)
+),
+dips AS (SELECT *, (ratio_mean - ratio) / ratio AS dip FROM means WHERE ratio <> 0 AND (ratio_mean - ratio) / ratio > 0.06)
+SELECT d.symbol, d.trade_date, d.ratio, d.cost, d.dip FROM dips d
+WHERE NOT EXISTS (SELECT 1 FROM dips e WHERE e.symbol = d.symbol AND e.pos = d.pos + 1)"""

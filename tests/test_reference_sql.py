@@ -47,15 +47,23 @@ CASES = [
     ("lower_band_breaches", ref.LOWER_BAND_BREACHES, 3),
     ("sign_flip_signals", ref.SIGN_FLIP_SIGNALS, 2),
     ("long_regimes", ref.LONG_REGIMES, 2),
+    ("squeeze_breakouts", ref.SQUEEZE_BREAKOUTS, 2),
+    ("squeeze_length", ref.SQUEEZE_LENGTH, 1),
+    ("falling_ma_touch_screen", ref.FALLING_MA_TOUCH_SCREEN, 1),
+    ("squeeze_screen", ref.SQUEEZE_SCREEN, 1),
+    ("price_range_screen", ref.PRICE_RANGE_SCREEN, 1),
+    ("volume_breakouts", ref.VOLUME_BREAKOUTS, 2),
+    ("signal_trailing_extremes", ref.SIGNAL_TRAILING_EXTREMES, 2),
+    ("margin_dip_ends", ref.MARGIN_DIP_ENDS, 2),
 ]
 
 # Queries whose result may be empty on a small folder; equality with the SQL still holds.
-MAY_BE_EMPTY = {"long_regimes", "momentum_screen", "volume_surge_screen", "ratio_threshold_hits", "market_record_lows",
+MAY_BE_EMPTY = {"squeeze_screen", "long_regimes", "momentum_screen", "volume_surge_screen", "ratio_threshold_hits", "market_record_lows",
                 "record_extremes", "missing_margin_days"}
 
 
 # Queries with few or no rows on the small folders are also compared on the larger one.
-LARGER = {"recovery_candidates", "debounced_candidates", "recovery_intervals", "last_regime_cross", "forward_outcome",
+LARGER = {"falling_ma_touch_screen", "recovery_candidates", "debounced_candidates", "recovery_intervals", "last_regime_cross", "forward_outcome",
           "lower_band_breaches", "long_regimes", "margin_cost"}
 RUNS = [(folder, *case) for case in CASES for folder in ("sf0.01", "odd", "sf0.1")
         if folder != "sf0.1" or case[0] in LARGER]
