@@ -618,3 +618,108 @@ means AS (
 dips AS (SELECT *, (ratio_mean - ratio) / ratio AS dip FROM means WHERE ratio <> 0 AND (ratio_mean - ratio) / ratio > 0.06)
 SELECT d.symbol, d.trade_date, d.ratio, d.cost, d.dip FROM dips d
 WHERE NOT EXISTS (SELECT 1 FROM dips e WHERE e.symbol = d.symbol AND e.pos = d.pos + 1)"""
+
+
+PRICE_INDICATORS = "WITH " + _over(MOVING_AVERAGES, "ma") + """,
+lagged AS (
+  SELECT *, lag(ma60) OVER w AS ma60_prev, lag(close) OVER w AS close_prev,
+         lag(ma20, 1) OVER w AS m, lag(ma20, 6) OVER w AS m5
+  FROM ma WINDOW w AS (PARTITION BY symbol ORDER BY trade_date)
+)"""
+
+PRICE_SLOPES = PRICE_INDICATORS + """
+SELECT symbol, trade_date,
+       (ma60 - ma60_prev) / nullif(ma60, 0) AS slope60,
+       (close - close_prev)::DOUBLE / nullif(close, 0)::DOUBLE AS close_change,
+       round_even((m - m5) / nullif(m5, 0) * 10000, 0) / 10000 AS ma20_slope5
+FROM lagged"""
+
+MA_DEVIATION = PRICE_INDICATORS + """
+SELECT symbol, trade_date,
+       (close - ma5) / nullif(ma5, 0) AS bias5, (close - ma10) / nullif(ma10, 0) AS bias10,
+       (close - ma20) / nullif(ma20, 0) AS bias20, (close - ma60) / nullif(ma60, 0) AS bias60,
+       (ma10 - ma5) / nullif(ma5, 0) AS gap10, (ma20 - ma5) / nullif(ma5, 0) AS gap20,
+       (ma60 - ma5) / nullif(ma5, 0) AS gap60, (ma60 - close) / nullif(close, 0) AS dist60
+FROM lagged"""
+
+BAND_POSITION = "WITH " + _over(BOLLINGER_BANDS, "bb") + """,
+""" + BASE_CTES.strip().rstrip(",") + """
+SELECT bb.symbol, bb.trade_date,
+       (bb.close - bb.lower) / nullif(bb.upper - bb.lower, 0) AS pctb_close,
+       (b.open - bb.lower) / nullif(bb.upper - bb.lower, 0) AS pctb_open,
+       (bb.upper - lag(bb.upper) OVER (PARTITION BY bb.symbol ORDER BY bb.trade_date)) / nullif(bb.upper, 0) AS upper_slope
+FROM bb JOIN bars b USING (symbol, trade_date)"""
+
+BANDWIDTH_STATS = "WITH " + _over(BOLLINGER_BANDS, "bb") + """
+SELECT symbol, trade_date,
+       CASE WHEN count(bw) OVER w5 = 5 THEN avg(bw) OVER w5 END AS bw_ma5,
+       CASE WHEN count(bw) OVER w10 = 10 THEN avg(bw) OVER w10 END AS bw_ma10,
+       CASE WHEN count(bw) OVER w10 = 10 THEN round_even(stddev_samp(bw) OVER w10 * 100, 0) / 100 END AS bw_sd10
+FROM bb
+WINDOW w5 AS (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 4 PRECEDING AND CURRENT ROW),
+       w10 AS (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)"""
+
+TOP_FLOW_RATIO = "WITH " + _over(DAILY_TOP_FLOW, "tf") + """,
+means AS (
+  SELECT *, CASE WHEN count(top_buy) OVER w = 5 THEN avg(top_buy) OVER w END AS buy_prev_mean,
+            CASE WHEN count(top_sell) OVER w = 5 THEN avg(top_sell) OVER w END AS sell_prev_mean
+  FROM tf WINDOW w AS (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)
+)
+SELECT symbol, trade_date, top_buy, top_sell, buy_prev_mean, sell_prev_mean,
+       top_buy / nullif(buy_prev_mean, 0) AS buy_ratio, top_sell / nullif(sell_prev_mean, 0) AS sell_ratio
+FROM means"""
+
+ACCUMULATION_SIGNALS = "WITH " + _over(CONCENTRATION_SLOPE, "cs") + ", " + _over(BANDWIDTH_STATS, "bs") + """
+SELECT symbol, trade_date, conc, slope5, bw_ma10 FROM cs JOIN bs USING (symbol, trade_date)
+WHERE conc >= 0 AND conc < 0.05 AND slope5 >= 0.01 AND bw_ma10 <= 0.2"""
+
+SIGNAL_EPISODES = "WITH " + _over(ACCUMULATION_SIGNALS, "acc") + ", " + _over(ROLLING_CONCENTRATION, "rc") + """,
+cseq AS (SELECT symbol, trade_date, row_number() OVER (PARTITION BY symbol ORDER BY trade_date) AS ci FROM rc),
+placed AS (
+  SELECT a.symbol, a.trade_date, c.ci - row_number() OVER (PARTITION BY a.symbol ORDER BY c.ci) AS g
+  FROM acc a JOIN cseq c USING (symbol, trade_date)
+)
+SELECT symbol, min(trade_date) AS episode_start, max(trade_date) AS episode_end, CAST(count(*) AS INT) AS signals
+FROM placed GROUP BY symbol, g"""
+
+TREND_SEGMENTS = "WITH " + _over(RECOVERY_INTERVALS, "iv") + ", " + _over(PRICE_SLOPES, "ps") + """,
+rows AS (
+  SELECT iv.symbol, iv.start_date, iv.end_date, ps.trade_date, ps.ma20_slope5,
+         row_number() OVER (PARTITION BY iv.symbol, iv.end_date ORDER BY ps.trade_date) AS s,
+         count(*) OVER (PARTITION BY iv.symbol, iv.end_date) AS n
+  FROM iv JOIN ps ON ps.symbol = iv.symbol AND ps.trade_date >= iv.start_date AND ps.trade_date < iv.end_date
+),
+cands AS (
+  SELECT *, lag(s) OVER (PARTITION BY symbol, end_date ORDER BY s) AS prev
+  FROM rows WHERE s = 1 OR s = n OR abs(ma20_slope5) <= 0.002
+),
+pivots AS (
+  SELECT *, lead(s) OVER (PARTITION BY symbol, end_date ORDER BY s) AS next_s,
+         lead(trade_date) OVER (PARTITION BY symbol, end_date ORDER BY s) AS segment_end
+  FROM cands WHERE prev IS NULL OR s - prev >= 3
+)
+SELECT p.symbol, p.start_date, p.end_date, p.trade_date AS segment_start, p.segment_end,
+       CAST(count(*) FILTER (WHERE r.ma20_slope5 > 0) AS INT) AS rising,
+       CAST(count(*) FILTER (WHERE NOT coalesce(r.ma20_slope5 > 0, false)) AS INT) AS other
+FROM pivots p JOIN rows r ON r.symbol = p.symbol AND r.end_date = p.end_date AND r.s BETWEEN p.s AND p.next_s
+WHERE p.next_s IS NOT NULL
+GROUP BY p.symbol, p.start_date, p.end_date, p.trade_date, p.segment_end"""
+
+READ_WATCH_RULES = r"""
+WITH t AS (
+  SELECT rule_id,
+         regexp_replace(symbol, '^[\s\x{3000}\x{00A0}]+|[\s\x{3000}\x{00A0}]+$', '', 'g') AS sym,
+         regexp_replace(start_date, '^[\s\x{3000}\x{00A0}]+|[\s\x{3000}\x{00A0}]+$', '', 'g') AS sd,
+         regexp_replace(range_days, '^[\s\x{3000}\x{00A0}]+|[\s\x{3000}\x{00A0}]+$', '', 'g') AS rd,
+         regexp_replace(threshold, '^[\s\x{3000}\x{00A0}]+|[\s\x{3000}\x{00A0}]+$', '', 'g') AS th,
+         regexp_replace(action, '^[\s\x{3000}\x{00A0}]+|[\s\x{3000}\x{00A0}]+$', '', 'g') AS action
+  FROM watch_rules
+)
+SELECT rule_id, nullif(sym, '') AS symbol,
+       CASE WHEN regexp_full_match(sd, '[0-9]{4}-[0-9]{2}-[0-9]{2}') OR regexp_full_match(sd, '[0-9]{4}/[0-9]{2}/[0-9]{2}')
+            THEN TRY_CAST(replace(sd, '/', '-') AS DATE) END AS start_date,
+       CASE WHEN rd IS NULL OR rd = '' THEN 10 WHEN regexp_full_match(rd, '[+-]?[0-9]+') THEN TRY_CAST(rd AS INT) END AS range_days,
+       CASE WHEN th IS NULL OR th = '' THEN 10.0
+            WHEN regexp_full_match(th, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)') THEN TRY_CAST(th AS DOUBLE) END AS threshold,
+       action
+FROM t"""

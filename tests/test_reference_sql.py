@@ -55,6 +55,15 @@ CASES = [
     ("volume_breakouts", ref.VOLUME_BREAKOUTS, 2),
     ("signal_trailing_extremes", ref.SIGNAL_TRAILING_EXTREMES, 2),
     ("margin_dip_ends", ref.MARGIN_DIP_ENDS, 2),
+    ("price_slopes", ref.PRICE_SLOPES, 2),
+    ("ma_deviation", ref.MA_DEVIATION, 2),
+    ("band_position", ref.BAND_POSITION, 2),
+    ("bandwidth_stats", ref.BANDWIDTH_STATS, 2),
+    ("top_flow_ratio", ref.TOP_FLOW_RATIO, 2),
+    ("accumulation_signals", ref.ACCUMULATION_SIGNALS, 2),
+    ("signal_episodes", ref.SIGNAL_EPISODES, 2),
+    ("trend_segments", ref.TREND_SEGMENTS, 4),
+    ("read_watch_rules", ref.READ_WATCH_RULES, 1),
 ]
 
 # Queries whose result may be empty on a small folder; equality with the SQL still holds.
@@ -63,7 +72,7 @@ MAY_BE_EMPTY = {"squeeze_screen", "long_regimes", "momentum_screen", "volume_sur
 
 
 # Queries with few or no rows on the small folders are also compared on the larger one.
-LARGER = {"falling_ma_touch_screen", "recovery_candidates", "debounced_candidates", "recovery_intervals", "last_regime_cross", "forward_outcome",
+LARGER = {"accumulation_signals", "signal_episodes", "trend_segments", "falling_ma_touch_screen", "recovery_candidates", "debounced_candidates", "recovery_intervals", "last_regime_cross", "forward_outcome",
           "lower_band_breaches", "long_regimes", "margin_cost"}
 RUNS = [(folder, *case) for case in CASES for folder in ("sf0.01", "odd", "sf0.1")
         if folder != "sf0.1" or case[0] in LARGER]
