@@ -723,3 +723,148 @@ SELECT rule_id, nullif(sym, '') AS symbol,
             WHEN regexp_full_match(th, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)') THEN TRY_CAST(th AS DOUBLE) END AS threshold,
        action
 FROM t"""
+
+
+def _dip_ends(window: int, gap: str, source: str = "mc") -> str:
+    """Dip-run ends of margin cost rows ``source`` for one window and gap, with their close."""
+    return f"""
+SELECT d.symbol, d.trade_date, d.ratio, d.cost, d.close, d.dip FROM (
+  SELECT *, (ratio_mean - ratio) / ratio AS dip FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY trade_date) AS pos,
+           CASE WHEN count(ratio) OVER w = {window} AND count(cost) OVER w = {window} THEN avg(ratio) OVER w END AS ratio_mean
+    FROM {source} WINDOW w AS (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN {window - 1} PRECEDING AND CURRENT ROW))
+  WHERE ratio <> 0 AND (ratio_mean - ratio) / ratio > {gap}) d
+WHERE NOT EXISTS (
+  SELECT 1 FROM (
+    SELECT symbol, row_number() OVER (PARTITION BY symbol ORDER BY trade_date) AS pos,
+           CASE WHEN count(ratio) OVER w = {window} AND count(cost) OVER w = {window} THEN avg(ratio) OVER w END AS ratio_mean,
+           ratio
+    FROM {source} WINDOW w AS (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN {window - 1} PRECEDING AND CURRENT ROW)) e
+  WHERE e.symbol = d.symbol AND e.pos = d.pos + 1 AND e.ratio <> 0 AND (e.ratio_mean - e.ratio) / e.ratio > {gap})"""
+
+
+def _adaptive(window: int, days: int, target: int = 100) -> str:
+    steps = "\nUNION ALL\n".join(
+        f"SELECT *, {s} AS step FROM ({_dip_ends(window, f'{10 - s}/100.0')}) "
+        f"WHERE trade_date BETWEEN DATE '2024-12-31' - INTERVAL {days} DAY AND DATE '2024-12-31' AND ratio BETWEEN 80 AND 130"
+        for s in range(10)
+    )
+    return f"""
+SELECT symbol, trade_date, cost, ratio, close, (10 - first_step) / 100.0 AS first_gap FROM (
+  SELECT symbol, trade_date, min(step) AS first_step, min(cost) AS cost, min(ratio) AS ratio, min(close) AS close
+  FROM ({steps}) GROUP BY symbol, trade_date)
+WHERE first_step <= (
+  SELECT coalesce(min(step), 9) FROM (
+    SELECT s.step, (SELECT count(DISTINCT (symbol, trade_date)) FROM ({steps}) u WHERE u.step <= s.step) AS n
+    FROM range(10) s(step)) WHERE n >= {target})"""
+
+
+ADAPTIVE_STRESS_SCREEN = "WITH " + _over(MARGIN_COST, "mc") + "\n" + _adaptive(10, 10)
+
+MARGIN_STRESS_SCREEN = "WITH " + _over(MARGIN_COST, "mc") + """
+SELECT symbol, trade_date, cost, ratio, close FROM (""" + _dip_ends(10, "0.06") + """)
+WHERE trade_date BETWEEN DATE '2024-12-31' - INTERVAL 10 DAY AND DATE '2024-12-31' AND ratio BETWEEN 80 AND 130"""
+
+MARGIN_DIP_ENDS_LEGACY = "WITH " + _over(MARGIN_COST, "mc") + """,
+dips AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY trade_date) AS pos,
+           CASE WHEN count(ratio) OVER w = 10 AND count(cost) OVER w = 10 THEN avg(ratio) OVER w END AS ratio_mean
+    FROM mc WINDOW w AS (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 9 PRECEDING AND CURRENT ROW))
+  WHERE ratio <> 0 AND (ratio_mean - ratio) / ratio > 0.06
+),
+marked AS (
+  SELECT *, (ratio_mean - ratio) / ratio AS dip,
+         NOT EXISTS (SELECT 1 FROM dips e WHERE e.symbol = d.symbol AND e.pos = d.pos + 1) AS is_end,
+         row_number() OVER (PARTITION BY symbol ORDER BY pos) AS n
+  FROM dips d
+),
+per_symbol AS (
+  SELECT symbol, count(*) FILTER (WHERE is_end) AS runs, bool_or(is_end) FILTER (WHERE n = 2) AS second_ends
+  FROM marked GROUP BY symbol
+)
+SELECT m.symbol, m.trade_date, m.ratio, m.cost, m.dip FROM marked m JOIN per_symbol p USING (symbol)
+WHERE p.runs > 1 AND (m.is_end OR (m.n = 1 AND coalesce(p.second_ends, false)))"""
+
+WATCH_RULE_CHECK = "WITH " + _over(READ_WATCH_RULES, "rules") + ", " + _over(MARGIN_COST, "mc") + """,
+state AS (SELECT symbol, trade_date, ratio FROM mc WHERE ratio IS NOT NULL),
+extreme AS (
+  SELECT rule_id, symbol, trade_date, ratio FROM (
+    SELECT r.rule_id, s.symbol, s.trade_date, s.ratio,
+           row_number() OVER (PARTITION BY r.rule_id ORDER BY CASE WHEN r.action = 'lowest' THEN s.ratio ELSE -s.ratio END,
+                              s.trade_date) AS rk
+    FROM rules r JOIN state s ON s.symbol = r.symbol AND s.trade_date > r.start_date
+    WHERE r.action IN ('lowest', 'highest'))
+  WHERE rk <= 2
+),
+level AS (
+  SELECT r.rule_id, s.symbol, s.trade_date, s.ratio
+  FROM rules r JOIN state s ON s.symbol = r.symbol AND s.trade_date > r.start_date
+       AND s.trade_date <= r.start_date + r.range_days
+  WHERE (r.action = 'low' AND s.ratio <= r.threshold) OR (r.action = 'high' AND s.ratio >= r.threshold)
+),
+lows AS (
+  SELECT symbol, trade_date, ratio FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ratio, trade_date) AS rk FROM state) WHERE rk = 1
+),
+market AS (
+  SELECT r.rule_id, l.symbol, l.trade_date, l.ratio
+  FROM rules r JOIN lows l ON l.trade_date > r.start_date WHERE r.action = 'find_all_lowest'
+),
+hits AS (SELECT * FROM extreme UNION ALL SELECT * FROM level UNION ALL SELECT * FROM market)
+SELECT r.rule_id, r.action, h.symbol, h.trade_date, h.ratio FROM rules r LEFT JOIN hits h USING (rule_id)"""
+
+CONCENTRATION_WIDE = _with(
+    """
+bars_w AS (SELECT symbol, trade_date, close, volume FROM bars)"""
+) + """,
+c15 AS (""" + rolling_concentration_sql(20, 15) + """),
+c30 AS (""" + rolling_concentration_sql(20, 30) + """),
+c60 AS (""" + rolling_concentration_sql(20, 60) + """)
+SELECT b.symbol, b.trade_date, b.close, b.volume, c15.conc AS conc15, c30.conc AS conc30, c60.conc AS conc60
+FROM bars_w b JOIN c15 USING (symbol, trade_date) JOIN c30 USING (symbol, trade_date) JOIN c60 USING (symbol, trade_date)
+WHERE c15.conc IS NOT NULL AND c30.conc IS NOT NULL AND c60.conc IS NOT NULL"""
+
+REBUILD_CONCENTRATION_VARIANT = rolling_concentration_sql(20, 60)
+
+UPDATE_MARGIN_STATE = "WITH " + _over(MARGIN_COST, "mc") + """
+SELECT symbol, trade_date, buy, sell, prev_balance, balance, cost, ratio FROM mc"""
+
+STALE_SYMBOLS = "WITH " + _over(ROLLING_CONCENTRATION, "rc") + ", " + BASE_CTES.strip().rstrip(",") + """
+SELECT b.symbol, b.last_bar_date, c.last_derived_date
+FROM (SELECT symbol, max(trade_date) AS last_bar_date FROM bars GROUP BY symbol) b
+LEFT JOIN (SELECT symbol, max(trade_date) AS last_derived_date FROM rc GROUP BY symbol) c USING (symbol)
+WHERE c.last_derived_date IS NULL OR c.last_derived_date <> b.last_bar_date"""
+
+UPDATE_BROKER_DAILY = _with(
+    """
+cutoff AS (
+  SELECT symbol, min(trade_date) AS cutoff FROM (
+    SELECT symbol, trade_date, row_number() OVER (PARTITION BY symbol ORDER BY trade_date DESC) AS rk FROM bars)
+  WHERE rk <= 120 GROUP BY symbol
+)"""
+) + """
+SELECT d.* FROM broker_daily d JOIN bars b USING (symbol, trade_date) JOIN cutoff c USING (symbol)
+WHERE d.trade_date >= c.cutoff"""
+
+INGEST_BROKER_REPORTS = r"""
+WITH once AS (
+  SELECT DISTINCT file_path, line_no, regexp_replace(line, '[\s\x{3000}\x{00A0}]+$', '') AS line FROM report_lines
+),
+headed AS (
+  SELECT *, min(CASE WHEN starts_with(line, '序號') THEN line_no END) OVER (PARTITION BY file_path) AS header FROM once
+),
+data AS (SELECT file_path, string_split(line, ',') AS f FROM headed WHERE line_no > header),
+halves AS (
+  SELECT file_path, f[1] AS seq, f[2] AS label, f[3] AS price, f[4] AS buy, f[5] AS sell FROM data
+  UNION ALL
+  SELECT file_path, f[7], f[8], f[9], f[10], f[11] FROM data
+)
+SELECT regexp_extract(file_path, '([^/]+)\.[^/.]+$', 1) AS symbol,
+       CAST(regexp_extract(file_path, '/([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]+$', 1) AS DATE) AS trade_date,
+       CAST(trim(seq) AS BIGINT) AS seq,
+       regexp_replace(label, '^[\s\x{3000}\x{00A0}]+|[\s\x{3000}\x{00A0}]+$', '', 'g') AS broker_label,
+       TRY_CAST(nullif(trim(price), '') AS DECIMAL(12,2)) AS price,
+       TRY_CAST(nullif(trim(buy), '') AS BIGINT) AS buy_shares,
+       TRY_CAST(nullif(trim(sell), '') AS BIGINT) AS sell_shares
+FROM halves WHERE regexp_full_match(trim(coalesce(seq, '')), '[+-]?[0-9]+')"""

@@ -64,15 +64,25 @@ CASES = [
     ("signal_episodes", ref.SIGNAL_EPISODES, 2),
     ("trend_segments", ref.TREND_SEGMENTS, 4),
     ("read_watch_rules", ref.READ_WATCH_RULES, 1),
+    ("adaptive_stress_screen", ref.ADAPTIVE_STRESS_SCREEN, 2),
+    ("margin_stress_screen", ref.MARGIN_STRESS_SCREEN, 2),
+    ("margin_dip_ends_legacy", ref.MARGIN_DIP_ENDS_LEGACY, 2),
+    ("watch_rule_check", ref.WATCH_RULE_CHECK, 4),
+    ("concentration_wide", ref.CONCENTRATION_WIDE, 2),
+    ("rebuild_concentration_variant", ref.REBUILD_CONCENTRATION_VARIANT, 4),
+    ("update_margin_state", ref.UPDATE_MARGIN_STATE, 2),
+    ("stale_symbols", ref.STALE_SYMBOLS, 1),
+    ("update_broker_daily", ref.UPDATE_BROKER_DAILY, 3),
+    ("ingest_broker_reports", ref.INGEST_BROKER_REPORTS, 3),
 ]
 
 # Queries whose result may be empty on a small folder; equality with the SQL still holds.
-MAY_BE_EMPTY = {"squeeze_screen", "long_regimes", "momentum_screen", "volume_surge_screen", "ratio_threshold_hits", "market_record_lows",
+MAY_BE_EMPTY = {"margin_stress_screen", "squeeze_screen", "long_regimes", "momentum_screen", "volume_surge_screen", "ratio_threshold_hits", "market_record_lows",
                 "record_extremes", "missing_margin_days"}
 
 
 # Queries with few or no rows on the small folders are also compared on the larger one.
-LARGER = {"accumulation_signals", "signal_episodes", "trend_segments", "falling_ma_touch_screen", "recovery_candidates", "debounced_candidates", "recovery_intervals", "last_regime_cross", "forward_outcome",
+LARGER = {"adaptive_stress_screen", "accumulation_signals", "signal_episodes", "trend_segments", "falling_ma_touch_screen", "recovery_candidates", "debounced_candidates", "recovery_intervals", "last_regime_cross", "forward_outcome",
           "lower_band_breaches", "long_regimes", "margin_cost"}
 RUNS = [(folder, *case) for case in CASES for folder in ("sf0.01", "odd", "sf0.1")
         if folder != "sf0.1" or case[0] in LARGER]
