@@ -868,3 +868,107 @@ SELECT regexp_extract(file_path, '([^/]+)\.[^/.]+$', 1) AS symbol,
        TRY_CAST(nullif(trim(buy), '') AS BIGINT) AS buy_shares,
        TRY_CAST(nullif(trim(sell), '') AS BIGINT) AS sell_shares
 FROM halves WHERE regexp_full_match(trim(coalesce(seq, '')), '[+-]?[0-9]+')"""
+
+
+def _scored(lookback: int) -> str:
+    """Recovery intervals with the given look-back, scored with end close, outcome and breaches."""
+    base = _cut_sequence(lookback) + """,
+""" + BASE_CTES.strip().rstrip(",") + """,
+numbered AS (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY trade_date) AS bidx FROM bars),
+ahead AS (
+  SELECT i.symbol, i.end_date, e.close AS end_close, max(n.close) AS hi, min(n.close) AS lo,
+         first(n.trade_date ORDER BY n.close DESC, n.trade_date) AS hi_date,
+         first(n.trade_date ORDER BY n.close ASC, n.trade_date) AS lo_date
+  FROM intervals i JOIN numbered e ON e.symbol = i.symbol AND e.trade_date = i.end_date
+  JOIN numbered n ON n.symbol = i.symbol AND n.bidx BETWEEN e.bidx AND e.bidx + 59
+  GROUP BY ALL
+),
+b20 AS (
+  SELECT symbol, trade_date, close, """ + _mean("close", 20) + """ AS ma20,
+         CASE WHEN count(close) OVER w = 20 THEN stddev_samp(CAST(close AS DOUBLE)) OVER w END AS sd20
+  FROM bars WINDOW w AS (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+),
+bands AS (SELECT *, ma20 - 2 * sd20 AS lower, CASE WHEN ma20 = 0 THEN NULL ELSE 4 * sd20 / ma20 END AS bw FROM b20),
+breach AS (
+  SELECT i.symbol, i.start_date, i.end_date, CAST(count(*) AS INT) AS sessions,
+         CAST(count(*) FILTER (WHERE coalesce(b.close < b.lower, false)) AS INT) AS breaches,
+         first(b.ma20 ORDER BY b.trade_date) FILTER (WHERE coalesce(b.close < b.lower, false)) AS first_ma,
+         first(b.ma20 ORDER BY b.trade_date DESC) FILTER (WHERE coalesce(b.close < b.lower, false)) AS last_ma,
+         max(b.bw) FILTER (WHERE b.trade_date = i.end_date) AS bw_end
+  FROM intervals i JOIN bands b ON b.symbol = i.symbol AND b.trade_date BETWEEN i.start_date AND i.end_date
+  GROUP BY ALL
+)"""
+    return base + """,
+scored AS (
+  SELECT i.symbol, i.start_date, i.end_date, i.duration, a.end_close,
+         CASE WHEN abs(a.lo::DOUBLE / a.end_close::DOUBLE - 1) < 0.11 AND a.hi::DOUBLE / a.end_close::DOUBLE - 1 > 0.2
+              THEN a.hi::DOUBLE / a.end_close::DOUBLE - 1 ELSE a.lo::DOUBLE / a.end_close::DOUBLE - 1 END AS outcome,
+         CASE WHEN abs(a.lo::DOUBLE / a.end_close::DOUBLE - 1) < 0.11 AND a.hi::DOUBLE / a.end_close::DOUBLE - 1 > 0.2
+              THEN a.hi_date ELSE a.lo_date END AS outcome_date,
+         b.sessions, b.breaches, b.breaches / b.sessions AS breach_share,
+         CAST(CASE WHEN b.breaches = 0 THEN 0 WHEN b.first_ma > b.last_ma THEN 1 ELSE -1 END AS INT) AS direction,
+         b.bw_end
+  FROM intervals i JOIN ahead a USING (symbol, end_date) JOIN breach b USING (symbol, start_date, end_date)
+)"""
+
+
+RECOVERY_EVENT_STUDY = _scored(100) + "\nSELECT * FROM scored"
+
+RECOVERY_SCREEN = _scored(100) + "\nSELECT symbol, end_date, end_close FROM scored WHERE bw_end < 2 AND end_close > 30"
+
+RECOVERY_ALERT = "WITH " + _over(RECOVERY_SCREEN, "screen") + """,
+runs AS (SELECT * FROM published_signals WHERE report = 'recovery'),
+old AS (
+  SELECT symbol, signal_date AS end_date, min(close) AS old_close FROM runs
+  WHERE published_at = (SELECT max(published_at) FROM runs) GROUP BY ALL
+)
+SELECT coalesce(s.symbol, o.symbol) AS symbol, coalesce(s.end_date, o.end_date) AS end_date,
+       coalesce(s.end_close, o.old_close) AS end_close,
+       CASE WHEN o.symbol IS NULL THEN 'added' ELSE 'removed' END AS change
+FROM screen s FULL OUTER JOIN old o ON s.symbol = o.symbol AND s.end_date = o.end_date
+WHERE (s.symbol IS NULL OR o.symbol IS NULL) AND (SELECT count(*) FROM screen) > 0"""
+
+BREAKOUT_PULLBACK_SCREEN = "WITH " + _over(SQUEEZE_BREAKOUTS, "sb") + """,
+""" + FEATURE_CTES.removeprefix("WITH ") + """,
+latest AS (
+  SELECT symbol, max(trade_date) AS breakout_date, first(close ORDER BY trade_date DESC) AS breakout_close
+  FROM sb GROUP BY symbol
+)
+SELECT l.symbol, l.breakout_date, l.breakout_close, f.close, f.bias20
+FROM latest l JOIN feat f ON f.symbol = l.symbol AND f.age = 0
+WHERE f.bias20 < 0.01 AND f.close > l.breakout_close"""
+
+MA_PULLBACK_SCREEN = FEATURE_CTES + """
+SELECT symbol, trade_date, close, bias10, bias60 FROM feat
+WHERE age < 4 AND bias10 > -0.02 AND bias10 < -0.001 AND bias60 > -0.009 AND bias60 <= 0
+  AND close > 10 AND close < 30 AND ma20 < ma60"""
+
+MA_CONVERGENCE_SCREEN = FEATURE_CTES + """,
+hits AS (
+  SELECT * FROM (SELECT *, lag(bias60) OVER (PARTITION BY symbol ORDER BY trade_date) AS prev_bias60 FROM feat)
+  WHERE age < 19 AND abs(gap20) < 0.01 AND bias60 > 0.001 AND bias60 < 0.02 AND slope60 > 0.0005
+    AND close > 12 AND close < 35 AND bias60 < prev_bias60
+)
+SELECT symbol, trade_date, close, bias60, CAST(count(*) OVER (PARTITION BY symbol) AS INT) AS matches FROM hits
+QUALIFY count(*) OVER (PARTITION BY symbol) > 5"""
+
+RECENT_EPISODES = "WITH " + _over(SIGNAL_EPISODES, "ep") + ", " + BASE_CTES.strip().rstrip(",") + """
+SELECT e.symbol, e.episode_start, b.close AS start_close FROM ep e JOIN bars b ON b.symbol = e.symbol AND b.trade_date = e.episode_start
+WHERE e.episode_start > DATE '2024-12-31' - INTERVAL 120 DAY AND e.episode_start <= DATE '2024-12-31'"""
+
+READ_BROKER_NET_JSON = r"""
+WITH files AS (
+  SELECT regexp_extract(path, 'net/[^/]+/([^/]+)\.json$', 1) AS symbol,
+         CAST(regexp_extract(path, 'net/([0-9]{4}-[0-9]{2}-[0-9]{2})/', 1) AS DATE) AS trade_date,
+         CAST(json_extract(body, '$.rows') AS BIGINT) AS n,
+         CAST(json_extract(body, '$.data') AS JSON[]) AS data
+  FROM landed_files WHERE kind = 'broker_net_json'
+),
+rows AS (
+  SELECT symbol, trade_date, unnest(range(1, len(data) + 1)) AS row_no, unnest(data) AS r FROM files
+  WHERE NOT coalesce(n = 0 OR n > 3000, false)
+)
+SELECT symbol, trade_date, CAST(row_no AS INT) AS row_no, trim(r->>0) AS broker_id,
+       CAST(r->>1 AS DECIMAL(24,2)) AS net_amount, CAST(CAST(r->>2 AS DECIMAL(38,6)) AS BIGINT) AS net_shares,
+       CAST(r->>3 AS DOUBLE) AS buy_avg, CAST(r->>4 AS DOUBLE) AS sell_avg
+FROM rows"""

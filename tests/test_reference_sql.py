@@ -74,15 +74,24 @@ CASES = [
     ("stale_symbols", ref.STALE_SYMBOLS, 1),
     ("update_broker_daily", ref.UPDATE_BROKER_DAILY, 3),
     ("ingest_broker_reports", ref.INGEST_BROKER_REPORTS, 3),
+    ("recovery_event_study", ref.RECOVERY_EVENT_STUDY, 3),
+    ("recovery_screen", ref.RECOVERY_SCREEN, 2),
+    ("recovery_alert", ref.RECOVERY_ALERT, 2),
+    ("breakout_pullback_screen", ref.BREAKOUT_PULLBACK_SCREEN, 1),
+    ("ma_pullback_screen", ref.MA_PULLBACK_SCREEN, 2),
+    ("ma_convergence_screen", ref.MA_CONVERGENCE_SCREEN, 2),
+    ("recent_episodes", ref.RECENT_EPISODES, 2),
+    ("read_broker_net_json", ref.READ_BROKER_NET_JSON, 3),
 ]
 
 # Queries whose result may be empty on a small folder; equality with the SQL still holds.
-MAY_BE_EMPTY = {"margin_stress_screen", "squeeze_screen", "long_regimes", "momentum_screen", "volume_surge_screen", "ratio_threshold_hits", "market_record_lows",
+MAY_BE_EMPTY = {"ma_pullback_screen", "ma_convergence_screen", "margin_stress_screen", "squeeze_screen", "long_regimes", "momentum_screen", "volume_surge_screen", "ratio_threshold_hits", "market_record_lows",
                 "record_extremes", "missing_margin_days"}
 
 
 # Queries with few or no rows on the small folders are also compared on the larger one.
-LARGER = {"adaptive_stress_screen", "accumulation_signals", "signal_episodes", "trend_segments", "falling_ma_touch_screen", "recovery_candidates", "debounced_candidates", "recovery_intervals", "last_regime_cross", "forward_outcome",
+LARGER = {"recovery_event_study", "recovery_screen", "recovery_alert", "breakout_pullback_screen", "recent_episodes",
+          "adaptive_stress_screen", "accumulation_signals", "signal_episodes", "trend_segments", "falling_ma_touch_screen", "recovery_candidates", "debounced_candidates", "recovery_intervals", "last_regime_cross", "forward_outcome",
           "lower_band_breaches", "long_regimes", "margin_cost"}
 RUNS = [(folder, *case) for case in CASES for folder in ("sf0.01", "odd", "sf0.1")
         if folder != "sf0.1" or case[0] in LARGER]
