@@ -53,7 +53,7 @@ def global_rank(df, order: list, partitions: int | None = None, col: str = "posi
     partition, so its size is the partition count) gives each partition its
     offset.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn("_pid", F.spark_partition_id())
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
     counts = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))

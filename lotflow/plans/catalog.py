@@ -24,7 +24,7 @@ from lotflow.operators import margin as margin_ops
 from lotflow.operators import screens, selection
 from lotflow.operators import sequences as seq_ops
 from lotflow.plans import jobs
-from lotflow.session import scratch_dir
+from lotflow.session import checkpointed, scratch_dir
 from lotflow.sinks import archive as archive_sink
 from lotflow.sinks.stores import newest_dates, read_store, write_report
 from lotflow.sources import payloads, reports, watch
@@ -433,7 +433,7 @@ def market_screen_summary(spark: SparkSession, base: str, as_of=AS_OF) -> DataFr
     symbol's newest sessions only, so it stays small) instead of being
     recomputed by every screen.
     """
-    return screens.market_screen_summary(screen_features_of(spark, base, as_of).checkpoint())
+    return screens.market_screen_summary(checkpointed(screen_features_of(spark, base, as_of)))
 
 
 # ---------------------------------------------------------------- landed payloads and reports

@@ -16,6 +16,7 @@ from lotflow import schemas
 from lotflow.functions.windows import global_rank
 from lotflow.operators import broker_flow as flow
 from lotflow.operators import margin as margin_ops
+from lotflow.session import checkpointed
 from lotflow.sinks.stores import (
     drop_orphan_days,
     insert_if_absent,
@@ -231,7 +232,7 @@ def signal_changes(new: DataFrame, old: DataFrame) -> DataFrame:
 
 def publish_recovery_alert(spark: SparkSession, changes: DataFrame, screen: DataFrame, root: str) -> None:
     """Replace the snapshot with a non-empty screen and append each added key to the alert table once."""
-    screen_cp = screen.checkpoint(eager=True)
+    screen_cp = checkpointed(screen)
     if not screen_cp.isEmpty():
         screen_cp.write.mode("overwrite").parquet(os.path.join(root, "recovery_snapshot"))
     added = changes.where(F.col("change") == "added").select("symbol", F.col("end_date").alias("signal_date"), "end_close")
@@ -270,7 +271,7 @@ def margin_stress_report(ranked: DataFrame, published: DataFrame) -> DataFrame:
 
 def publish_margin_report(report: DataFrame, root: str) -> None:
     """Write an ordered CSV per setting when the report changed."""
-    cp = report.checkpoint(eager=True)
+    cp = checkpointed(report)
     if cp.where("published").isEmpty():
         return
     write_report(

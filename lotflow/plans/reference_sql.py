@@ -972,3 +972,99 @@ SELECT symbol, trade_date, CAST(row_no AS INT) AS row_no, trim(r->>0) AS broker_
        CAST(r->>1 AS DECIMAL(24,2)) AS net_amount, CAST(CAST(r->>2 AS DECIMAL(38,6)) AS BIGINT) AS net_shares,
        CAST(r->>3 AS DOUBLE) AS buy_avg, CAST(r->>4 AS DOUBLE) AS sell_avg
 FROM rows"""
+
+# Symbols of the listing pages between the stock and warrant section rows.
+LISTING_CTES = r"""
+rows AS (
+  SELECT path, unnest(range(1, len(trs) + 1)) AS row_no, unnest(trs) AS tr FROM (
+    SELECT path, regexp_extract_all(body, '(?is)<tr[^>]*>(.*?)</tr>', 1) AS trs FROM landed_files WHERE kind = 'listing_html')
+),
+cells AS (
+  SELECT path, row_no,
+         list_transform(regexp_extract_all(tr, '(?is)<td[^>]*>(.*?)</td>', 1),
+                        lambda c: regexp_replace(regexp_replace(c, '<[^>]*>', '', 'g'),
+                                            '^[\s\x{3000}\x{00A0}]+|[\s\x{3000}\x{00A0}]+$', '', 'g')) AS cells
+  FROM rows
+),
+marks AS (
+  SELECT path, min(row_no) FILTER (WHERE cells[1] = '股票') AS head FROM cells GROUP BY path
+),
+tails AS (
+  SELECT c.path, m.head, min(c.row_no) FILTER (WHERE c.cells[1] = '上市認購(售)權證' AND c.row_no > m.head) AS tail
+  FROM cells c JOIN marks m USING (path) GROUP BY c.path, m.head
+),
+listed AS (
+  SELECT c.path, c.row_no, c.cells[1] AS first FROM cells c JOIN tails t USING (path)
+  WHERE c.row_no > t.head AND (t.tail IS NULL OR c.row_no < t.tail) AND len(c.cells) > 1
+)
+"""
+
+READ_SECURITY_LISTING = "WITH " + LISTING_CTES.strip() + r"""
+SELECT regexp_extract(first, '^([^\s\x{3000}\x{00A0}]+)', 1) AS symbol,
+       regexp_replace(regexp_extract(first, '^[^\s\x{3000}\x{00A0}]+(.*)$', 1),
+                      '^[\s\x{3000}\x{00A0}]+|[\s\x{3000}\x{00A0}]+$', '', 'g') AS name,
+       CAST(row_number() OVER (PARTITION BY path ORDER BY row_no) AS INT) AS position, path
+FROM listed"""
+
+REFRESH_UNIVERSE = _with(
+    r"""
+listed AS (
+  SELECT DISTINCT regexp_extract(first, '^([^\s\x{3000}\x{00A0}]+)', 1) AS symbol FROM (
+    """ + ("WITH " + LISTING_CTES.strip() + " SELECT first FROM listed") + r"""
+  )
+)""",
+    r"""
+watched AS (
+  SELECT DISTINCT regexp_replace(entry, '^[\s\x{3000}\x{00A0}]+|[\s\x{3000}\x{00A0}]+$', '', 'g') AS symbol
+  FROM watchlist
+)""",
+    """
+stored AS (SELECT symbol, max(trade_date) AS last_date FROM bars GROUP BY symbol)""",
+) + """
+SELECT u.symbol, s.last_date, s.last_date IS NULL AS is_new,
+       CAST(row_number() OVER (ORDER BY s.last_date IS NULL, s.last_date NULLS LAST, u.symbol) AS INT) AS position
+FROM (SELECT symbol FROM stored UNION SELECT symbol FROM watched WHERE symbol <> '') u
+JOIN listed l USING (symbol) LEFT JOIN stored s USING (symbol)"""
+
+MISSING_BAR_MONTHS = "WITH " + _over(REFRESH_UNIVERSE, "uni") + ", " + BASE_CTES.strip().rstrip(",") + """,
+due AS (
+  SELECT u.symbol, max(b.trade_date) + INTERVAL 1 DAY AS f FROM uni u LEFT JOIN bars b USING (symbol) GROUP BY u.symbol
+),
+typed AS (
+  SELECT symbol, CAST(f AS DATE) AS f,
+         f IS NULL OR (2024 * 12 + 12) - (year(f) * 12 + month(f)) >= 15 AS bulk
+  FROM due WHERE f IS NULL OR f <= DATE '2024-12-31'
+)
+SELECT symbol, CAST(NULL AS DATE) AS month, true AS bulk FROM typed WHERE bulk
+UNION ALL
+SELECT symbol, CAST(unnest(generate_series(date_trunc('month', f), DATE '2024-12-01', INTERVAL 1 MONTH)) AS DATE), false
+FROM typed WHERE NOT bulk"""
+
+READ_VENDOR_BARS = r"""
+WITH rows AS (
+  SELECT path, unnest(CAST(json_extract(body, '$.datatable.data') AS JSON[])) AS r
+  FROM landed_files WHERE kind = 'vendor_json'
+)
+SELECT path, r->>0 AS ticker, TRY_CAST(r->>1 AS DATE) AS trade_date, TRY_CAST(r->>2 AS DOUBLE) AS open,
+       TRY_CAST(r->>3 AS DOUBLE) AS high, TRY_CAST(r->>4 AS DOUBLE) AS low, TRY_CAST(r->>5 AS DOUBLE) AS close,
+       CAST(TRY_CAST(r->>6 AS DECIMAL(38,6)) AS BIGINT) AS volume, TRY_CAST(r->>7 AS DOUBLE) AS dividends,
+       TRY_CAST(r->>8 AS DOUBLE) AS close_unadj, TRY_CAST(r->>9 AS DATE) AS last_updated
+FROM rows"""
+
+READ_BROKER_TRADE_JSON = r"""
+WITH files AS (
+  SELECT regexp_extract(path, 'json/[^/]+/([^/]+)\.json$', 1) AS symbol,
+         CAST(regexp_extract(path, 'json/([0-9]{4}-[0-9]{2}-[0-9]{2})/', 1) AS DATE) AS trade_date,
+         CAST(json_extract(body, '$.headers') AS VARCHAR[]) AS headers,
+         CAST(json_extract(body, '$.data') AS JSON[]) AS data
+  FROM landed_files WHERE kind = 'broker_json'
+),
+rows AS (
+  SELECT symbol, trade_date, headers, unnest(range(1, len(data) + 1)) AS seq, unnest(data) AS r FROM files
+)
+SELECT symbol, trade_date, CAST(seq AS BIGINT) AS seq,
+       trim(r->>(list_position(headers, 'Brk') - 1)) AS broker_id,
+       TRY_CAST(r->>(list_position(headers, 'Price') - 1) AS DECIMAL(12,2)) AS price,
+       CAST(TRY_CAST(r->>(list_position(headers, 'BuyVol') - 1) AS DECIMAL(38,6)) AS BIGINT) AS buy_shares,
+       CAST(TRY_CAST(r->>(list_position(headers, 'SellVol') - 1) AS DECIMAL(38,6)) AS BIGINT) AS sell_shares
+FROM rows"""

@@ -62,3 +62,13 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder path below the shared checkpoint folder."""
     root = ensure_checkpoint_dir(spark)
     return os.path.join(root, f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def checkpointed(df):
+    """``df`` materialised in the shared checkpoint folder, with its lineage cut.
+
+    The folder comes from the session (``spark.checkpoint.dir``); only a
+    session without one gets a local folder (see ``ensure_checkpoint_dir``).
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotflow import schemas
+from lotflow.session import checkpointed
 
 RECORD_COLUMNS = ["seq", "broker_label", "price", "buy_shares", "sell_shares"]
 
@@ -18,7 +19,7 @@ def write_broker_archive(records: DataFrame, archived_pairs: DataFrame, path: st
     each pair lands in one file and a busy day spreads over many tasks.
     """
     pairs = archived_pairs.select("trade_date", "symbol").distinct()
-    new = records.join(pairs, ["trade_date", "symbol"], "left_anti").checkpoint(eager=True)
+    new = checkpointed(records.join(pairs, ["trade_date", "symbol"], "left_anti"))
     (
         new.repartition("trade_date", "symbol")
         .sortWithinPartitions("trade_date", "symbol", "seq")

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lotflow.session import checkpointed
+
 
 def read_store(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The stored table at ``path``, or an empty one with ``schema`` if nothing is stored yet."""
@@ -47,7 +49,7 @@ def insert_if_absent(
     the folder it extends and a rerun over the same input appends nothing.
     """
     stored = read_store(spark, path, schema)
-    fresh = absent_rows(new.select(*schema.fieldNames()), stored, keys).checkpoint(eager=True)
+    fresh = checkpointed(absent_rows(new.select(*schema.fieldNames()), stored, keys))
     writer = fresh.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

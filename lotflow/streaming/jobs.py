@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lotflow import schemas
 from lotflow.operators import broker_flow as flow
 from lotflow.plans import jobs
+from lotflow.session import checkpointed
 from lotflow.sinks.stores import insert_if_absent, read_store
 from lotflow.sources.broker_archive import clean_records
 from lotflow.sources.margin import read_margin_reports
@@ -131,7 +132,7 @@ def stream_margin_cost(
             )
             .select("report_date", "fetched_at")
         )
-        kept_cp = kept.checkpoint(eager=True)
+        kept_cp = checkpointed(kept)
         rows = read_margin_reports(df.join(kept_cp, ["report_date", "fetched_at"], "left_semi"))
         insert_if_absent(spark, rows, margin_store, ["symbol", "trade_date"], schemas.MARGIN_DAILY)
         insert_if_absent(spark, first.join(kept_cp, "report_date", "left_semi"), dates_store, ["report_date"],

@@ -82,10 +82,15 @@ CASES = [
     ("ma_convergence_screen", ref.MA_CONVERGENCE_SCREEN, 2),
     ("recent_episodes", ref.RECENT_EPISODES, 2),
     ("read_broker_net_json", ref.READ_BROKER_NET_JSON, 3),
+    ("read_security_listing", ref.READ_SECURITY_LISTING, 2),
+    ("refresh_universe", ref.REFRESH_UNIVERSE, 1),
+    ("missing_bar_months", ref.MISSING_BAR_MONTHS, 2),
+    ("read_vendor_bars", ref.READ_VENDOR_BARS, 2),
+    ("read_broker_trade_json", ref.READ_BROKER_TRADE_JSON, 3),
 ]
 
 # Queries whose result may be empty on a small folder; equality with the SQL still holds.
-MAY_BE_EMPTY = {"ma_pullback_screen", "ma_convergence_screen", "margin_stress_screen", "squeeze_screen", "long_regimes", "momentum_screen", "volume_surge_screen", "ratio_threshold_hits", "market_record_lows",
+MAY_BE_EMPTY = {"missing_bar_months", "ma_pullback_screen", "ma_convergence_screen", "margin_stress_screen", "squeeze_screen", "long_regimes", "momentum_screen", "volume_surge_screen", "ratio_threshold_hits", "market_record_lows",
                 "record_extremes", "missing_margin_days"}
 
 
