@@ -63,17 +63,19 @@ LOAD_BROKER_ARCHIVE = _with() + "\nSELECT * FROM archive"
 BROKER_DAILY_NET = _with() + "\nSELECT * FROM broker_daily"
 
 
-def rolling_concentration_sql(period: int = 20, k: int = 15, lookahead: bool = False) -> str:
+def rolling_concentration_sql(period: int = 20, k: int = 15, lookahead: bool = False, daily: str = "broker_daily",
+                              extra: str = "") -> str:
     """Concentration per full trailing window, as a range join over session numbers."""
     vol = "w.wvol + CASE WHEN w.idx < w.n THEN w.next_vol ELSE 0 END" if lookahead else "w.wvol"
     return _with(
+        extra,
         f"""
 sess AS (
   SELECT d.symbol, d.trade_date, b.volume,
          row_number() OVER (PARTITION BY d.symbol ORDER BY d.trade_date) AS idx,
          count(*) OVER (PARTITION BY d.symbol) AS n,
          lead(b.volume) OVER (PARTITION BY d.symbol ORDER BY d.trade_date) AS next_vol
-  FROM (SELECT DISTINCT symbol, trade_date FROM broker_daily) d JOIN bars b USING (symbol, trade_date)
+  FROM (SELECT DISTINCT symbol, trade_date FROM {daily}) d JOIN bars b USING (symbol, trade_date)
 )""",
         f"""
 win AS (
@@ -85,7 +87,7 @@ pairs AS (
   SELECT w.symbol, w.trade_date, {vol} AS vol, bd.broker_id, sum(bd.net_shares) AS net
   FROM win w
   JOIN sess s ON s.symbol = w.symbol AND s.idx BETWEEN w.idx - {period - 1} AND w.idx
-  JOIN broker_daily bd ON bd.symbol = s.symbol AND bd.trade_date = s.trade_date
+  JOIN {daily} bd ON bd.symbol = s.symbol AND bd.trade_date = s.trade_date
   WHERE w.idx >= {period}
   GROUP BY ALL
 )""",
@@ -1068,3 +1070,33 @@ SELECT symbol, trade_date, CAST(seq AS BIGINT) AS seq,
        CAST(TRY_CAST(r->>(list_position(headers, 'BuyVol') - 1) AS DECIMAL(38,6)) AS BIGINT) AS buy_shares,
        CAST(TRY_CAST(r->>(list_position(headers, 'SellVol') - 1) AS DECIMAL(38,6)) AS BIGINT) AS sell_shares
 FROM rows"""
+
+
+def _rolling_over(daily_filter: str, period: int, k: int) -> str:
+    """Rolling concentration over the broker days that pass ``daily_filter`` (a condition on broker_daily d)."""
+    kept = f"""
+kept_daily AS (
+  SELECT d.* FROM broker_daily d JOIN bars b USING (symbol, trade_date)
+  WHERE {daily_filter}
+)"""
+    return rolling_concentration_sql(period, k, daily="kept_daily", extra=kept)
+
+
+# Broker days kept by the daily job: each symbol's newest 120 bar sessions.
+_KEPT = """d.trade_date >= (SELECT min(trade_date) FROM (
+    SELECT trade_date, row_number() OVER (ORDER BY trade_date DESC) AS rk FROM bars x WHERE x.symbol = d.symbol)
+  WHERE rk <= 120)"""
+
+UPDATE_CONCENTRATION = (
+    "SELECT * FROM (" + _rolling_over(_KEPT, 20, 15) + ") UNION ALL SELECT * FROM (" + _rolling_over(_KEPT, 10, 15) + ")"
+)
+
+SYMBOL_FEATURE_PANEL = "WITH " + _over(
+    FEATURE_CTES.replace("WHERE trade_date <= DATE '2024-12-31'", "") + "\nSELECT * FROM feat", "pf"
+) + """,
+""" + _over(CONCENTRATION_SLOPE, "cs") + ", " + _over(SIGN_PERSISTENCE, "sp") + ", " + _over(BANDWIDTH_STATS, "bs") + """
+SELECT pf.symbol, pf.trade_date, pf.close, pf.volume, pf.ma5, pf.ma20, pf.ma60,
+       CASE WHEN pf.ma20 = 0 THEN NULL ELSE 4 * pf.sd20 / pf.ma20 END AS bw, pf.bw2, bs.bw_ma10, pf.vol_ratio,
+       cs.conc, cs.slope5, CAST(sp.sign_sum5 AS INT) AS sign_sum5, CAST(sp.sign_sum10 AS INT) AS sign_sum10
+FROM pf JOIN bs USING (symbol, trade_date)
+LEFT JOIN cs USING (symbol, trade_date) LEFT JOIN sp USING (symbol, trade_date)"""

@@ -87,6 +87,8 @@ CASES = [
     ("missing_bar_months", ref.MISSING_BAR_MONTHS, 2),
     ("read_vendor_bars", ref.READ_VENDOR_BARS, 2),
     ("read_broker_trade_json", ref.READ_BROKER_TRADE_JSON, 3),
+    ("update_concentration", ref.UPDATE_CONCENTRATION, 4),
+    ("symbol_feature_panel", ref.SYMBOL_FEATURE_PANEL, 2),
 ]
 
 # Queries whose result may be empty on a small folder; equality with the SQL still holds.
