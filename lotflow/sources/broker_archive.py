@@ -35,24 +35,15 @@ def load_broker_archive(trades: DataFrame) -> DataFrame:
     return clean_records(choose_archive_root(trades))
 
 
-def by_symbol_day(records: DataFrame) -> DataFrame:
-    """Cluster records by (symbol, trade_date).
-
-    Removing repeats (keyed by symbol, trade_date and seq) and netting per
-    broker (keyed by symbol, trade_date and broker) both group within a
-    symbol-day, so one exchange on (symbol, trade_date) serves both and the
-    netting needs no second shuffle.  A symbol-day holds one day's report of
-    one symbol, so no single key can hold a large share of the records.
-    """
-    return records.repartition("symbol", "trade_date")
-
-
 def clean_records(trades: DataFrame) -> DataFrame:
     """Repeated records once, rows with a missing figure dropped, broker code split from the label.
 
     Repeats are exact copies, so they collapse in a hash aggregate keyed by
-    the record and its label; the code and name are cut from the label once
-    per distinct record.
+    the record and its label (map-side partial aggregation drops most
+    repeats before the shuffle); the code and name are cut from the label
+    once per distinct record.  Deriving the session list from these records
+    needs only their distinct (symbol, trade_date), which the planner
+    pre-aggregates before shuffling too.
     """
     usable = trades.where(
         F.col("price").isNotNull()
@@ -60,7 +51,7 @@ def clean_records(trades: DataFrame) -> DataFrame:
         & F.col("sell_shares").isNotNull()
         & F.col("broker_label").rlike(BROKER_CODE)
     )
-    once = by_symbol_day(usable).groupBy("symbol", "trade_date", "seq", "broker_label").agg(
+    once = usable.groupBy("symbol", "trade_date", "seq", "broker_label").agg(
         F.max("price").alias("price"),
         F.max("buy_shares").alias("buy_shares"),
         F.max("sell_shares").alias("sell_shares"),
