@@ -1,10 +1,12 @@
 """Price and volume screens for one as_of date.
 
 Every screen looks at a symbol's newest sessions only.  ``recent_bars``
-first cuts each symbol to its newest ``RECENT`` sessions on or before
-as_of, enough for the longest look-back (120 sessions) plus the warm-up
-of the slowest indicator, so the indicator windows run over a bounded
-number of rows per symbol however long the stored history grows.  All
+first cuts each symbol to its newest sessions on or before as_of: at least
+``RECENT``, enough for the default look-backs (up to 120 sessions) plus the
+warm-up of the slowest indicator, and more when a caller asks for a longer
+look-back (``sessions_needed``).  The indicator windows therefore run over a
+bounded number of rows per symbol however long the stored history grows,
+and every screen row is computed exactly as over the whole history.  All
 indicators then come from one windowed pass (``screen_features``) that the
 screens share.
 """
@@ -23,6 +25,13 @@ from lotflow.operators.bars import with_age
 # Sessions kept per symbol: a 120-session look-back, an 89-session squeeze
 # count before it and the 29-session warm-up of the band-width mean.
 RECENT = 260
+# Sessions of history any screen needs beyond its own look-back of n sessions.
+WARMUP_SESSIONS = 150
+
+
+def sessions_needed(n: int) -> int:
+    """Sessions to keep per symbol for a screen that looks back ``n`` sessions."""
+    return max(RECENT, n + WARMUP_SESSIONS)
 
 
 def recent_bars(bars: DataFrame, as_of, sessions: int = RECENT) -> DataFrame:

@@ -360,18 +360,19 @@ def recent_episodes(spark: SparkSession, base: str, as_of=AS_OF, days: int = 120
 
 
 # ---------------------------------------------------------------- price and volume screens
-def screen_features_of(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
-    return screens.screen_features(screens.recent_bars(bars_of(spark, base), as_of))
+def screen_features_of(spark: SparkSession, base: str, as_of=AS_OF, n: int = 0) -> DataFrame:
+    """Screen indicators over each symbol's newest sessions, enough for a look-back of ``n`` sessions."""
+    return screens.screen_features(screens.recent_bars(bars_of(spark, base), as_of, screens.sessions_needed(n)))
 
 
 def momentum_screen(spark: SparkSession, base: str, as_of=AS_OF, n: int = 20) -> DataFrame:
     """Newest close more than 10% above the close n sessions earlier."""
-    return screens.momentum_screen(screen_features_of(spark, base, as_of), n)
+    return screens.momentum_screen(screen_features_of(spark, base, as_of, n), n)
 
 
 def volume_surge_screen(spark: SparkSession, base: str, as_of=AS_OF, n: int = 10) -> DataFrame:
     """A volume surge on any of the newest n sessions."""
-    return screens.volume_surge_screen(screen_features_of(spark, base, as_of), n)
+    return screens.volume_surge_screen(screen_features_of(spark, base, as_of, n), n)
 
 
 def ma_pullback_screen(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
@@ -386,7 +387,7 @@ def ma_convergence_screen(spark: SparkSession, base: str, as_of=AS_OF) -> DataFr
 
 def falling_ma_touch_screen(spark: SparkSession, base: str, as_of=AS_OF, n: int = 5) -> DataFrame:
     """The latest touch of a falling ma60."""
-    return screens.falling_ma_touch_screen(screen_features_of(spark, base, as_of), n)
+    return screens.falling_ma_touch_screen(screen_features_of(spark, base, as_of, n), n)
 
 
 def price_range_screen(spark: SparkSession, base: str, as_of=AS_OF, lo: float = 20, hi: float = 50) -> DataFrame:
@@ -396,17 +397,17 @@ def price_range_screen(spark: SparkSession, base: str, as_of=AS_OF, lo: float =
 
 def sustained_volume_screen(spark: SparkSession, base: str, as_of=AS_OF, n: int = 5, lots: int = 200) -> DataFrame:
     """Volume above a lot threshold on each of the newest n sessions."""
-    return screens.sustained_volume_screen(screen_features_of(spark, base, as_of), n, lots)
+    return screens.sustained_volume_screen(screen_features_of(spark, base, as_of, n), n, lots)
 
 
 def squeeze_screen(spark: SparkSession, base: str, as_of=AS_OF, n: int = 5) -> DataFrame:
     """Rounded band width below 0.05 on each of the newest n sessions."""
-    return screens.squeeze_screen(screen_features_of(spark, base, as_of), n)
+    return screens.squeeze_screen(screen_features_of(spark, base, as_of, n), n)
 
 
 def squeeze_breakouts(spark: SparkSession, base: str, as_of=AS_OF, n: int = 120, lo: float = 1, hi: float = 5):
     """Breakouts near the top of a narrow 1.2-deviation band on raised volume."""
-    return screens.squeeze_breakouts(screen_features_of(spark, base, as_of), n, lo, hi)
+    return screens.squeeze_breakouts(screen_features_of(spark, base, as_of, n), n, lo, hi)
 
 
 def breakout_pullback_screen(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
@@ -423,7 +424,7 @@ def squeeze_length(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
 
 def volume_breakouts(spark: SparkSession, base: str, as_of=AS_OF, n: int = 120, ratio: float = 1.5) -> DataFrame:
     """Closes above the upper band on raised volume."""
-    return screens.volume_breakouts(screen_features_of(spark, base, as_of), n, ratio)
+    return screens.volume_breakouts(screen_features_of(spark, base, as_of, n), n, ratio)
 
 
 def market_screen_summary(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
