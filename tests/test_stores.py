@@ -107,3 +107,25 @@ def test_stream_new_signals_once_and_restart(spark):
     assert set(got) == {("A", dt.date(2024, 2, 20)), ("B", dt.date(2024, 8, 20))}
     a = got[("A", dt.date(2024, 2, 20))]
     assert a.first_published_at == dt.datetime(2024, 3, 1, 15) and float(a.close) == 12.0
+
+
+def test_margin_stream_equals_batch_when_nothing_lands_late(spark):
+    # The fetch times are rewritten (made up for the test) so that every report date lands in date order.
+    base = sf_dir("sf0.01")
+    from lotflow.sources.margin import first_fetch_per_date
+
+    reports = first_fetch_per_date(Tables(spark, base).margin_reports).withColumn(
+        "fetched_at", F.to_timestamp(F.col("report_date")) + F.expr("INTERVAL 16 HOURS")
+    )
+    root = fresh_dir()
+    landing = os.path.join(root, "landing")
+    months = [r[0] for r in reports.select(F.trunc("report_date", "month").alias("m")).distinct().orderBy("m").collect()]
+    for m in months:
+        reports.where(F.trunc("report_date", "month") == F.lit(m)).coalesce(1).write.mode("append").parquet(landing)
+    bars = catalog.bars_of(spark, base)
+    streams.stream_margin_cost(spark, landing, bars, root, os.path.join(root, "ckpt"), files_per_batch=1)
+    cols = schemas.MARGIN_STATE.fieldNames()
+    got = spark_rows(read_store(spark, os.path.join(root, "margin_state"), schemas.MARGIN_STATE), cols)
+    want = spark_rows(margin_ops.margin_cost(catalog.margin_daily_of(spark, base), bars).select(*cols), cols)
+    assert got
+    assert_same_rows(got, want, 2, "margin stream")
