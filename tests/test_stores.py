@@ -129,3 +129,29 @@ def test_margin_stream_equals_batch_when_nothing_lands_late(spark):
     want = spark_rows(margin_ops.margin_cost(catalog.margin_daily_of(spark, base), bars).select(*cols), cols)
     assert got
     assert_same_rows(got, want, 2, "margin stream")
+
+
+def test_concentration_stream_equals_batch_over_the_same_broker_days(spark):
+    base = sf_dir("sf0.01")
+    trades = Tables(spark, base).broker_trades
+    root = fresh_dir()
+    landing = os.path.join(root, "landing")
+    months = [r[0] for r in trades.select(F.date_trunc("month", "landed_at").alias("m")).distinct().orderBy("m").collect()]
+    for m in months:
+        trades.where(F.date_trunc("month", "landed_at") == F.lit(m)).coalesce(1).write.mode("append").parquet(landing)
+    daily_store = os.path.join(root, "broker_daily")
+    streams.stream_broker_daily(spark, landing, daily_store, os.path.join(root, "ckpt-daily"), files_per_batch=1)
+    bars = catalog.bars_of(spark, base)
+    conc_store = os.path.join(root, "concentration")
+    streams.stream_concentration(spark, daily_store, bars, conc_store, os.path.join(root, "ckpt-conc"))
+    daily = read_store(spark, daily_store, schemas.BROKER_DAILY)
+    from lotflow.operators import broker_flow
+
+    want_df = broker_flow.rolling_concentration(daily, bars, 20, 15).unionByName(
+        broker_flow.rolling_concentration(daily, bars, 10, 15)
+    )
+    cols = schemas.CONCENTRATION.fieldNames()
+    got = spark_rows(read_store(spark, conc_store, schemas.CONCENTRATION), cols)
+    want = spark_rows(want_df.select(*cols), cols)
+    assert got
+    assert_same_rows(got, want, 4, "concentration stream")
