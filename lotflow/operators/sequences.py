@@ -297,7 +297,9 @@ def long_regimes(seq: DataFrame, ma: DataFrame, min_run: int = 20, later: int =
     """
     w = by_symbol("idx")
     rows = seq.join(ma.select("symbol", "trade_date", "close", "ma20"), ["symbol", "trade_date"])
-    last_ma = F.last("ma20").over(Window.partitionBy("symbol").orderBy("idx").rowsBetween(0, Window.unboundedFollowing))
+    # The whole ordered partition as one frame: the symbol's last ma20 is computed once, not once per row.
+    whole = Window.partitionBy("symbol").orderBy("idx").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    last_ma = F.last("ma20").over(whole)
     ahead = F.lead("idx", later).over(w)
     rows = rows.withColumn("_later", F.when(ahead.isNotNull(), F.lead("ma20", later).over(w)).otherwise(last_ma))
     rows = (
