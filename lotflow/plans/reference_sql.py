@@ -1100,3 +1100,29 @@ SELECT pf.symbol, pf.trade_date, pf.close, pf.volume, pf.ma5, pf.ma20, pf.ma60,
        cs.conc, cs.slope5, CAST(sp.sign_sum5 AS INT) AS sign_sum5, CAST(sp.sign_sum10 AS INT) AS sign_sum10
 FROM pf JOIN bs USING (symbol, trade_date)
 LEFT JOIN cs USING (symbol, trade_date) LEFT JOIN sp USING (symbol, trade_date)"""
+
+
+def _script_list(name: str) -> str:
+    return (
+        f"string_split(regexp_replace(regexp_extract(body, '{name}\\s*:\\s*\\[([^\\]]*)\\]', 1), "
+        "'[\"''\\s]', '', 'g'), ',')"
+    )
+
+
+READ_CHART_BARS = f"""
+WITH scripts AS (
+  SELECT regexp_extract(path, 'chart/([^/]+)\\.[^/.]+$', 1) AS symbol, fetched_at,
+         {_script_list('RPT_TIME')} AS d, {_script_list('開盤價')} AS o, {_script_list('最高價')} AS h,
+         {_script_list('最低價')} AS l, {_script_list('收盤價')} AS c, {_script_list('成交量')} AS v
+  FROM landed_files WHERE kind = 'chart_script'
+),
+rows AS (
+  SELECT symbol, fetched_at, unnest(d) AS d, unnest(o) AS o, unnest(h) AS h, unnest(l) AS l, unnest(c) AS c,
+         unnest(v) AS v
+  FROM scripts
+)
+SELECT symbol, TRY_STRPTIME(d, '%Y/%m/%d')::DATE AS trade_date,
+       TRY_CAST(o AS DECIMAL(12,2)) AS open, TRY_CAST(h AS DECIMAL(12,2)) AS high,
+       TRY_CAST(l AS DECIMAL(12,2)) AS low, TRY_CAST(c AS DECIMAL(12,2)) AS close,
+       CAST(round_even(TRY_CAST(v AS DECIMAL(24,4)), 0) AS BIGINT) * 1000 AS volume, fetched_at
+FROM rows WHERE d IS NOT NULL AND d <> ''"""

@@ -89,6 +89,7 @@ CASES = [
     ("read_broker_trade_json", ref.READ_BROKER_TRADE_JSON, 3),
     ("update_concentration", ref.UPDATE_CONCENTRATION, 4),
     ("symbol_feature_panel", ref.SYMBOL_FEATURE_PANEL, 2),
+    ("read_chart_bars", ref.READ_CHART_BARS, 2),
 ]
 
 # Queries whose result may be empty on a small folder; equality with the SQL still holds.
@@ -97,7 +98,7 @@ MAY_BE_EMPTY = {"missing_bar_months", "ma_pullback_screen", "ma_convergence_scre
 
 
 # Queries with few or no rows on the small folders are also compared on the larger one.
-LARGER = {"recovery_event_study", "recovery_screen", "recovery_alert", "breakout_pullback_screen", "recent_episodes",
+LARGER = {"read_chart_bars", "recovery_event_study", "recovery_screen", "recovery_alert", "breakout_pullback_screen", "recent_episodes",
           "adaptive_stress_screen", "accumulation_signals", "signal_episodes", "trend_segments", "falling_ma_touch_screen", "recovery_candidates", "debounced_candidates", "recovery_intervals", "last_regime_cross", "forward_outcome",
           "lower_band_breaches", "long_regimes", "margin_cost"}
 RUNS = [(folder, *case) for case in CASES for folder in ("sf0.01", "odd", "sf0.1")
