@@ -9,11 +9,10 @@ write to a machine-local temporary folder on a cluster.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -42,26 +41,38 @@ def local_session(app_name: str = "lotflow", cores: str = "*", shuffle_partition
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, setting a local one only when unset.
+    """The shared folder named by ``spark.checkpoint.dir``, as Spark knows it.
 
-    On a cluster the folder comes from the cluster configuration and is left
-    alone.  A local run without one gets a fresh temporary folder.
+    A local session without one gets a fresh temporary folder.  On a cluster a
+    machine-local folder would lose data with its machine, so a session that
+    names none is refused.
     """
-    current = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
-    if current:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(current)
-        return current.removeprefix("file:")
-    local = tempfile.mkdtemp(prefix="lotflow-ckpt-")
-    spark.conf.set(CHECKPOINT_KEY, local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    context = spark.sparkContext
+    current = spark.conf.get(CHECKPOINT_KEY, None) or context.getCheckpointDir()
+    if not current:
+        if context.master.partition("[")[0] != "local":
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that the driver and all executors share")
+        current = tempfile.mkdtemp(prefix="lotflow-ckpt-")
+        spark.conf.set(CHECKPOINT_KEY, current)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(current)
+    return current
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder path below the shared checkpoint folder."""
-    root = ensure_checkpoint_dir(spark)
-    return os.path.join(root, f"{label}-{uuid.uuid4().hex[:12]}")
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, label: str = "table") -> DataFrame:
+    """``df`` written once as Parquet to a new shared folder and read back.
+
+    Cuts the lineage as ``checkpoint()`` does, but compressed and by column, so
+    that later steps read only the columns they use.
+    """
+    path = scratch_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def checkpointed(df):
