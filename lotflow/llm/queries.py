@@ -9,7 +9,10 @@ from lotflow.llm.benchmark_overlap import benchmark_overlap
 from lotflow.llm.line_duplicates import drop_repeated_lines
 from lotflow.llm.mixing import mix_sources
 from lotflow.llm.near_duplicates import near_duplicate_groups
+from lotflow.llm.nearest import nearest_vectors
+from lotflow.llm.pages import main_text
 from lotflow.llm.quality import fit_quality, score_quality
+from lotflow.llm.token_counts import apply_edits, count_tokens, find_redactions
 
 #: A document is predicted to be good from this score on.
 GOOD_FROM = 0.3
@@ -50,3 +53,20 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
     model = fit_quality(docs, _table(spark, base, "labels").where(~held_out))
     scored = score_quality(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
+
+
+def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth embedding, searched among all."""
+    return nearest_vectors(_table(spark, base, "embeddings"), "vec_id % 100 = 0")
+
+
+def page_text(spark: SparkSession, base: str) -> DataFrame:
+    """The main text of each web page."""
+    return main_text(_table(spark, base, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def token_counts_after_redaction(spark: SparkSession, base: str) -> DataFrame:
+    """Tokens of each document before and after its personal data is masked; only edited parts are encoded twice."""
+    counted = count_tokens(_table(spark, base, "documents").select("doc_id", "text")).withColumn("n_tokens_before", F.col("n_tokens"))
+    edited = apply_edits(find_redactions(counted))
+    return edited.select("doc_id", "n_tokens_before", F.size("edits").cast("long").alias("n_edits"), "encoded_chars", "n_tokens")
