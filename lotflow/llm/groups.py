@@ -21,18 +21,19 @@ def _changes(table: pa.Table, keys: list[str]) -> np.ndarray:
     return np.flatnonzero(new) + 1
 
 
-def sorted_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+def sorted_groups(batches: Iterator[pa.RecordBatch], keys: list[str], most: int = GATHER_BYTES) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Whole groups of rows that are equal in the integer columns ``keys``.
 
     The rows must come sorted by them.  Yields tables of some whole groups, and
     the positions at which each group begins, followed by the number of rows.
+    A table holds about ``most`` bytes, or a single larger group.
     """
     held: list[pa.RecordBatch] = []
     rows = size = 0
     for batch in batches:
         held.append(batch)
         rows, size = rows + batch.num_rows, size + batch.nbytes
-        if rows >= GATHER_ROWS or size >= GATHER_BYTES:
+        if rows >= GATHER_ROWS or size >= most:
             table = pa.Table.from_batches(held).combine_chunks()
             starts = _changes(table, keys)
             if len(starts):

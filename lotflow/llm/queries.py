@@ -12,6 +12,7 @@ from lotflow.llm.near_duplicates import near_duplicate_groups
 from lotflow.llm.nearest import nearest_vectors
 from lotflow.llm.pages import main_text
 from lotflow.llm.quality import fit_quality, score_quality
+from lotflow.llm.repeated_passages import cut_repeated_passages
 from lotflow.llm.token_counts import apply_edits, count_tokens, find_redactions
 
 #: A document is predicted to be good from this score on.
@@ -70,3 +71,9 @@ def token_counts_after_redaction(spark: SparkSession, base: str) -> DataFrame:
     counted = count_tokens(_table(spark, base, "documents").select("doc_id", "text")).withColumn("n_tokens_before", F.col("n_tokens"))
     edited = apply_edits(find_redactions(counted))
     return edited.select("doc_id", "n_tokens_before", F.size("edits").cast("long").alias("n_edits"), "encoded_chars", "n_tokens")
+
+
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """How many bytes of each document lie in strings of 100 bytes that start earlier too, and a digest of the rest."""
+    out = cut_repeated_passages(_table(spark, base, "documents"))
+    return out.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

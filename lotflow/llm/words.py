@@ -99,11 +99,16 @@ def _powers(base: int, n: int) -> np.ndarray:
     return table[:n]
 
 
+def span_hashes(values: np.ndarray, start: np.ndarray | slice, end: np.ndarray | slice) -> np.ndarray:
+    """A 64-bit hash of each span of an array of random 64-bit values, the same wherever the span stands."""
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _powers(_BASE, len(values)), out=sums[1:])
+    return mixed((sums[end] - sums[start]) * _powers(_INVERSE, len(values) + 1)[start])
+
+
 def word_hashes(data: np.ndarray, words: Words) -> np.ndarray:
     """A 64-bit hash of each word that doesn't tell A-Z from a-z."""
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(LETTERS[data] * _powers(_BASE, len(data)), out=sums[1:])
-    return mixed((sums[words.end] - sums[words.start]) * _powers(_INVERSE, len(data) + 1)[words.start])
+    return span_hashes(LETTERS[data], words.start, words.end)
 
 
 def shingle_hashes(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
