@@ -5,7 +5,8 @@ places where a repeat can begin need to be ordered, and they are found without
 loss: every string of the wanted length holds one anchor, the place of its
 least short hash, which is the same in every copy of the string.
 
-1. Each text gives its anchors, about one in 39 bytes, each with the run of
+1. Whole copies of a text are set aside; all their strings start earlier.
+   Each other text gives its anchors, about one in 43 bytes, each with the run of
    string starts that it stands for.
 2. An external sort by anchor hash brings equal anchors together; those that
    stand alone can't be part of a repeat.
@@ -27,13 +28,14 @@ from pyspark.sql import functions as F
 
 from lotflow.llm.groups import sorted_groups
 from lotflow.llm.words import mixed, slices, span_hashes, text_bytes
+from lotflow.session import stored
 
-ANCHOR_BYTES = 24
+ANCHOR_BYTES = 16
 #: String starts that are looked at together; their places need 20 bits.
 CHUNK = (1 << 20) - 4096
 #: Copies of one anchor that a task compares at once.
-SHARD_COPIES = 20_000
-CONTEXT_BYTES = 4 << 20
+SHARD_COPIES = 10_000
+CONTEXT_BYTES = 2 << 20
 
 BYTES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xA0761D6478BD642F))
 LOW = np.uint64((1 << 20) - 1)
@@ -161,8 +163,8 @@ def cut_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
     ``docs`` has ``doc_id`` (integer) and ``text``, taken as UTF-8.  Earlier
     means in a document with a smaller doc_id or further ahead in the same one,
     overlaps included; strings don't cross documents, and they are compared as
-    the texts came, not as they are after cutting.  ``length`` can be from 25 to
-    279.  Null and empty texts have no bytes, and texts shorter than ``length``
+    the texts came, not as they are after cutting.  ``length`` can be from 17 to
+    271.  Null and empty texts have no bytes, and texts shorter than ``length``
     stay whole.  Rows that repeat a doc_id and its text are one document.  A row
     without a doc_id comes before all others.
 
@@ -171,16 +173,21 @@ def cut_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
     """
     absent = -(1 << 63)
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(absent)).alias("doc_id"), F.col("text").cast("string").alias("text"))
-    anchors = texts.mapInArrow(_anchor_rows(length), "anchor long, doc_id long, place long").repartition("anchor")
-    copies = anchors.withColumn("n", F.count("*").over(Window.partitionBy("anchor"))).where("n > 1")
-    found = copies.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", F.ceil(F.col("n") / SHARD_COPIES).alias("shards"), "place")).alias("found"))
+    whole = texts.select("doc_id", F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"), F.octet_length("text").cast("long").alias("end")).where(F.col("end") >= length)
+    first = stored(whole.groupBy("a", "b").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last"), "copied-texts")
+    copies = stored(whole.join(first, ["a", "b"]).where("doc_id > first").select("doc_id", F.lit(0).cast("long").alias("start"), "end").distinct(), "copies")
+    originals = texts.join(copies, "doc_id", "left_anti")
+
+    anchors = originals.mapInArrow(_anchor_rows(length), "anchor long, doc_id long, place long").repartition("anchor")
+    shared = anchors.withColumn("n", F.count("*").over(Window.partitionBy("anchor"))).where("n > 1")
+    found = shared.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", F.ceil(F.col("n") / SHARD_COPIES).alias("shards"), "place")).alias("found"))
 
     around = texts.join(found, "doc_id", "left").where("found is not null").mapInArrow(_contexts(length), "anchor long, shards long, doc_id long, place long, context binary")
     around = around.withColumn("shard", F.pmod(F.xxhash64("doc_id"), "shards")).repartition("anchor", "shard").sortWithinPartitions("anchor", "shard", "doc_id", "place")
     marked = around.mapInArrow(_repeats(length), "doc_id long, start long, end long, anchor long, string long, open boolean")
     copy = F.struct("doc_id", "start")
     between = marked.where("open").withColumn("first", F.min(copy).over(Window.partitionBy("anchor", "string"))).where(copy > F.col("first")).drop("first")
-    removed = marked.where("not open").union(between).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("removed"))
+    removed = marked.where("not open").union(between).select("doc_id", "start", "end").union(copies).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("removed"))
 
     cut = texts.join(removed, "doc_id", "left").mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, spans array<struct<start: long, end: long>>, kept binary")
     return cut.withColumn("doc_id", F.nullif("doc_id", F.lit(absent)))
