@@ -125,7 +125,9 @@ def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ratio = np.log(count[1] / count[1].sum()) - np.log(count[0] / count[0].sum())
         sign = np.where(good, 1.0, -1.0)
         # The curve is fitted to distances of rows that the plane hasn't seen.
-        fold = np.arange(len(rows)) % 4 == 0
+        fold, rng = np.zeros(len(rows), bool), np.random.default_rng(1)
+        for side in (False, True):
+            fold[rng.permutation(np.flatnonzero(good == side))[::4]] = True
         unseen = [x for x, f in zip(rows, fold) if f]
         part = _descend([x for x, f in zip(rows, fold) if not f], sign[~fold], ratio)
         at = np.concatenate([[0], np.cumsum([len(x) for x in unseen])]).astype(np.int64)
