@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from lotflow.session import stored
+
 
 def by_symbol(order: str = "trade_date", key: str = "symbol") -> WindowSpec:
     """Rows of one symbol in session order."""
@@ -48,13 +50,14 @@ def seq_index(order: str = "trade_date", key: str = "symbol") -> Column:
 def global_rank(df, order: list, partitions: int | None = None, col: str = "position"):
     """Consecutive 1-based positions of all rows in ``order``, without moving them to one task.
 
-    The rows are range-partitioned and sorted; each partition numbers its own
-    rows, and a running sum of the per-partition counts (one row per
-    partition, so its size is the partition count) gives each partition its
-    offset.
+    The rows are range-partitioned and stored with their partition's number:
+    the ranges come from a sample, so a second evaluation could cut them
+    elsewhere.  Each partition then numbers its own rows, and a running sum of
+    the per-partition counts (one row per partition, so its size is the
+    partition count) gives each partition its offset.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn("_pid", F.spark_partition_id())
+    ranged = stored(df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()), "ranked")
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
     counts = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
     offsets = counts.withColumn(

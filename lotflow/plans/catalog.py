@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,10 +25,11 @@ from lotflow.operators import margin as margin_ops
 from lotflow.operators import screens, selection
 from lotflow.operators import sequences as seq_ops
 from lotflow.plans import jobs
-from lotflow.session import checkpointed, scratch_dir
+from lotflow.session import checkpointed, scratch_dir, stored
 from lotflow.sinks import archive as archive_sink
-from lotflow.sinks.stores import newest_dates, read_store, write_report
+from lotflow.sinks.stores import read_store, write_report
 from lotflow.sources import payloads, reports, watch
+from lotflow.sources.broker_archive import clean_records
 from lotflow.sources.broker_archive import load_broker_archive as _load_archive
 from lotflow.sources.margin import read_margin_reports as read_margin
 from lotflow.sources.tables import Tables
@@ -494,16 +496,17 @@ def stale_symbols(spark: SparkSession, base: str) -> DataFrame:
     return selection.stale_symbols(bars_of(spark, base), conc_of(spark, base))
 
 
-def reconcile_margin_archives(spark: SparkSession, base: str, keep: int = 240) -> DataFrame:
+def reconcile_margin_archives(spark: SparkSession, base: str) -> DataFrame:
     """Trading dates to fetch into the local margin archive and local dates to upload.
 
-    The local archive keeps the newest ``keep`` report dates; the remote
-    archive holds every report date ever fetched; the trading calendar is
-    the set of bar dates.
+    What each archive holds comes from the listing of its files; only complete
+    daily files count, not partial downloads, renamed copies or stray files.
+    The trading calendar is the set of bar dates.
     """
-    reports_ = Tables(spark, base).margin_reports
-    remote = reports_.select(F.col("report_date").alias("trade_date")).distinct()
-    local = newest_dates(reports_, "report_date", keep).select(F.col("kept_date").alias("trade_date"))
+    files = Tables(spark, base).margin_archive_files
+    day = F.to_date(F.regexp_extract("path", r"^financing/(?:\d{4}/)?(\d{8})\.gz$", 1), "yyyyMMdd")
+    held = files.where(F.col("path").rlike(r"^financing/(\d{4}/)?\d{8}\.gz$")).select("archive", day.alias("trade_date")).distinct()
+    local, remote = (held.where(F.col("archive") == x).select("trade_date") for x in ("local", "remote"))
     calendar = bars_of(spark, base).select("trade_date").distinct()
     return selection.reconcile_archives(calendar, local, remote)
 
@@ -518,8 +521,9 @@ def retention_cleanup(spark: SparkSession, base: str) -> DataFrame:
 def update_broker_daily(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
     """Broker nets of pending days within each symbol's newest 120 sessions, stored without rewriting."""
     store = store or scratch_dir(spark, "broker_daily")
-    jobs.update_broker_daily(spark, archive_of(spark, base), bars_of(spark, base), store)
-    return read_store(spark, store, schemas.BROKER_DAILY)
+    bars = bars_of(spark, base)
+    jobs.update_broker_daily(spark, archive_of(spark, base), bars, store)
+    return jobs.current_broker_days(spark, store, bars)
 
 
 def update_concentration(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
@@ -529,8 +533,9 @@ def update_concentration(spark: SparkSession, base: str, root: str | None = None
     daily_store = os.path.join(root, "broker_daily")
     jobs.update_broker_daily(spark, archive_of(spark, base), bars, daily_store)
     conc_store = os.path.join(root, "concentration")
-    jobs.update_concentration(spark, read_store(spark, daily_store, schemas.BROKER_DAILY), bars, conc_store)
-    return read_store(spark, conc_store, schemas.CONCENTRATION)
+    daily = jobs.current_broker_days(spark, daily_store, bars)
+    jobs.update_concentration(spark, daily, bars, conc_store)
+    return jobs.current_concentration(spark, conc_store, daily, bars)
 
 
 def rebuild_concentration_variant(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
@@ -559,11 +564,11 @@ def update_margin_state(spark: SparkSession, base: str, store: str | None = None
 
 def recovery_alert(spark: SparkSession, base: str, as_of=AS_OF, root: str | None = None) -> DataFrame:
     """Recovery signals added to or removed from the last published snapshot."""
-    screen = recovery_screen(spark, base, as_of)
+    root = root or scratch_dir(spark, "recovery-alert")
+    screen = stored(recovery_screen(spark, base, as_of), "recovery-screen")
     old = jobs.latest_published(Tables(spark, base).published_signals, "recovery")
     changes = jobs.signal_changes(screen, old)
-    if root is not None:
-        jobs.publish_recovery_alert(spark, changes, screen, root)
+    jobs.publish_recovery_alert(spark, changes, screen, root)
     return changes
 
 
@@ -572,14 +577,14 @@ STRESS_SETTINGS = {"100_10_10": (100, 10, 10), "100_20_30": (100, 20, 30)}
 
 def margin_stress_report(spark: SparkSession, base: str, as_of=AS_OF, root: str | None = None) -> DataFrame:
     """The adaptive stress screen in its two daily settings, ranked, with the publish decision."""
-    cost = margin_cost_of(spark, base)
+    root = root or scratch_dir(spark, "margin-report")
+    cost = stored(margin_cost_of(spark, base), "margin-cost")
     screens_ = {
         name: margin_ops.adaptive_stress_screen(cost, as_of, target=target, window=window, days=days)
         for name, (target, window, days) in STRESS_SETTINGS.items()
     }
     report = jobs.margin_stress_report(jobs.ranked_settings(screens_), Tables(spark, base).published_signals)
-    if root is not None:
-        jobs.publish_margin_report(report, root)
+    jobs.publish_margin_report(report, root)
     return report
 
 
@@ -588,10 +593,14 @@ def daily_run(spark: SparkSession, base: str, as_of=AS_OF, root: str | None = No
     """The daily run in dependency order, writing every table below ``root``; one summary row per step.
 
     Watch rules, margin update, broker report ingest, universe, bars,
-    broker nets and concentration, clean-up, screens and alerts.  Each step
-    writes through the stores, so rerunning the whole run adds nothing.
+    broker nets and concentration, clean-up, screens and alerts.  Newly
+    archived reports and appended bars reach the broker nets and the
+    concentration of the same run.  Each step writes through the stores, so
+    rerunning the whole run adds nothing to them; lists that describe one run
+    go to a new folder below ``runs``.
     """
     root = root or scratch_dir(spark, "daily-run")
+    run = f"{root}/runs/{uuid.uuid4().hex[:12]}"
     t = Tables(spark, base)
     bars = bars_of(spark, base)
     steps: list[tuple[str, str, int]] = []
@@ -609,38 +618,32 @@ def daily_run(spark: SparkSession, base: str, as_of=AS_OF, root: str | None = No
     done("margin update", "margin_state", state)
 
     records = reports.unfold_broker_reports(t.report_lines)
-    archived = archive_sink.write_broker_archive(records, t.broker_trades, os.path.join(root, "broker_archive"))
+    archive_root = f"{root}/broker_archive"
+    pairs = t.broker_trades.select("trade_date", "symbol").union(archive_sink.archived_pairs(spark, archive_root))
+    archived = archive_sink.write_broker_archive(records, pairs, archive_root)
     done("broker ingest", "broker_archive", archived)
 
     universe = refresh_universe(spark, base)
-    universe.write.parquet(os.path.join(root, "universe"))
+    universe.write.parquet(f"{run}/universe")
     done("universe", "universe", universe)
 
     appended = jobs.update_daily_bars(spark, t.daily_bars, parsed_bars_of(spark, base), os.path.join(root, "bars"))
     done("bars", "bars", appended)
 
+    bars = bars.unionByName(read_store(spark, f"{root}/bars", schemas.BARS).select(*bars.columns))
+    landed = archive_sink.read_broker_archive(spark, [archive_root]).withColumn("landed_at", F.lit(None).cast("timestamp"))
+    trades = archive_of(spark, base).unionByName(clean_records(landed))
     daily_store = os.path.join(root, "broker_daily")
-    jobs.update_broker_daily(spark, archive_of(spark, base), bars, daily_store)
-    done("broker nets", "broker_daily", read_store(spark, daily_store, schemas.BROKER_DAILY))
+    jobs.update_broker_daily(spark, trades, bars, daily_store)
+    daily = jobs.current_broker_days(spark, daily_store, bars)
+    done("broker nets", "broker_daily", daily)
     conc_store = os.path.join(root, "concentration")
-    jobs.update_concentration(spark, read_store(spark, daily_store, schemas.BROKER_DAILY), bars, conc_store)
-    done("concentration", "concentration", read_store(spark, conc_store, schemas.CONCENTRATION))
+    jobs.update_concentration(spark, daily, bars, conc_store)
+    done("concentration", "concentration", jobs.current_concentration(spark, conc_store, daily, bars))
 
     kept = retention_cleanup(spark, base)
-    kept.write.parquet(os.path.join(root, "retention"))
+    kept.write.parquet(f"{run}/retention")
     done("clean-up", "retention", kept)
-    trimmed = jobs.trim_to_new_store(
-        spark, daily_store, bars, os.path.join(root, "broker_daily_trimmed"), schemas.BROKER_DAILY
-    )
-    done("clean-up", "broker_daily_trimmed", trimmed)
-    conc_trimmed = jobs.trim_to_new_store(
-        spark, conc_store, bars, os.path.join(root, "concentration_trimmed"), schemas.CONCENTRATION
-    )
-    done("clean-up", "concentration_trimmed", conc_trimmed)
-    raw_trades = jobs.keep_latest_raw(spark, t.broker_trades, "trade_date", 100, os.path.join(root, "raw_trades_kept"))
-    done("clean-up", "raw_trades_kept", raw_trades)
-    raw_margin = jobs.keep_latest_raw(spark, t.margin_reports, "report_date", 240, os.path.join(root, "raw_margin_kept"))
-    done("clean-up", "raw_margin_kept", raw_margin)
 
     trace = jobs.update_accumulation_trace(spark, accumulation_trace(spark, base), os.path.join(root, "accumulation_trace"))
     done("screens", "accumulation_trace", trace)

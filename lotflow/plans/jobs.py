@@ -24,7 +24,6 @@ from lotflow.sinks.stores import (
     overwrite_partitions,
     read_store,
     retain_last_sessions,
-    retain_latest_dates,
     session_cutoff,
     write_report,
 )
@@ -108,6 +107,22 @@ def update_concentration(
     return insert_if_absent(spark, added, store, CONC_KEYS, schemas.CONCENTRATION, ["period", "top_k"])
 
 
+def current_broker_days(spark: SparkSession, store: str, bars: DataFrame, sessions: int = SESSIONS) -> DataFrame:
+    """The stored broker nets that have a bar and lie within their symbol's newest ``sessions`` bar dates.
+
+    Older rows stay in the store's files; every reader of the job's table
+    comes through here, so any sequence of runs reads as one run does.
+    """
+    return retain_last_sessions(drop_orphan_days(read_store(spark, store, schemas.BROKER_DAILY), bars), bars, sessions)
+
+
+def current_concentration(spark: SparkSession, store: str, daily: DataFrame, bars: DataFrame) -> DataFrame:
+    """The stored windows all of whose sessions are among the broker days ``daily``."""
+    sessions = flow.broker_sessions(daily, bars).select("symbol", "trade_date", "idx")
+    rows = read_store(spark, store, schemas.CONCENTRATION).join(sessions, ["symbol", "trade_date"])
+    return rows.where(F.col("idx") >= F.col("period")).select(*schemas.CONCENTRATION.fieldNames())
+
+
 def rebuild_concentration_variant(
     spark: SparkSession, daily: DataFrame, bars: DataFrame, store: str, period: int = 20, top_k: int = 60
 ) -> DataFrame:
@@ -147,8 +162,13 @@ def bars_to_append(stored: DataFrame, parsed: DataFrame) -> DataFrame:
 
 
 def update_daily_bars(spark: SparkSession, stored: DataFrame, parsed: DataFrame, store: str) -> DataFrame:
-    """Append parsed bars outside each symbol's stored range to the bar store; return them."""
-    new = bars_to_append(stored, parsed)
+    """Append parsed bars outside each symbol's stored range to the bar store; return them.
+
+    ``stored`` holds the bars known before this job ever ran; what it has
+    appended since belongs to the stored range too, so inner holes stay open.
+    """
+    dates = stored.select("symbol", "trade_date").union(read_store(spark, store, schemas.BARS).select("symbol", "trade_date"))
+    new = bars_to_append(dates, parsed)
     return insert_if_absent(spark, new, store, ["symbol", "trade_date"], schemas.BARS)
 
 
@@ -287,28 +307,8 @@ def retention_dates(trades: DataFrame, margin_reports: DataFrame, trade_days: in
     return t.unionByName(m)
 
 
-def trim_to_new_store(
-    spark: SparkSession, store: str, bars: DataFrame, out: str, schema, sessions: int = SESSIONS
-) -> DataFrame:
-    """Write a store's rows that have a bar and lie within each symbol's newest ``sessions`` to a new folder.
-
-    Plain Parquet cannot delete rows in place, so a trimmed table is a new
-    version at ``out``; the old folder is left for its owner to retire.
-    """
-    stored = read_store(spark, store, schema)
-    kept = retain_last_sessions(drop_orphan_days(stored, bars), bars, sessions)
-    kept.select(*schema.fieldNames()).write.mode("errorifexists").parquet(out)
-    return read_store(spark, out, schema)
-
-
 # ---------------------------------------------------------------- episodes
 def update_accumulation_trace(spark: SparkSession, trace: DataFrame, store: str) -> DataFrame:
     """Store the episode trace keyed by (symbol, episode_start, trade_date); rows of stored episodes that
     reach new sessions are added, stored rows are never rewritten."""
     return insert_if_absent(spark, trace, store, ["symbol", "episode_start", "trade_date"], schemas.TRACE)
-
-
-def keep_latest_raw(spark: SparkSession, df: DataFrame, col: str, n: int, out: str) -> DataFrame:
-    """Write the raw rows of the ``n`` newest dates to a new folder and return them."""
-    retain_latest_dates(df, col, n).write.mode("errorifexists").parquet(out)
-    return spark.read.schema(df.schema).parquet(out)

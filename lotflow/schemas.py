@@ -91,6 +91,13 @@ PUBLISHED_SIGNALS = _struct(
     ("close", PRICE),
 )
 
+MARGIN_ARCHIVE_FILES = _struct(
+    ("file_id", LongType()),
+    ("archive", StringType()),
+    ("path", StringType()),
+    ("modified_at", TimestampType()),
+)
+
 LANDED = {
     "broker_trades": BROKER_TRADES,
     "report_lines": REPORT_LINES,
@@ -101,6 +108,7 @@ LANDED = {
     "watch_rules": WATCH_RULES,
     "landed_files": LANDED_FILES,
     "published_signals": PUBLISHED_SIGNALS,
+    "margin_archive_files": MARGIN_ARCHIVE_FILES,
 }
 
 # Tables the jobs derive and store.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +34,16 @@ def write_broker_archive(records: DataFrame, archived_pairs: DataFrame, path: st
     return new
 
 
+def archived_pairs(spark: SparkSession, path: str) -> DataFrame:
+    """The (trade_date, symbol) pairs that ``write_broker_archive`` has stored at ``path``; none if there is no archive."""
+    try:
+        return spark.read.schema(schemas.ARCHIVE_FILE).option("header", True).csv(path).select("trade_date", "symbol").distinct()
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], "trade_date date, symbol string")
+
+
 def read_broker_archive(spark: SparkSession, roots: list[str]) -> DataFrame:
     """Read archive folders written by ``write_broker_archive``; for each date the first root holding it wins.
 

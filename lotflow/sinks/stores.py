@@ -67,18 +67,6 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
     )
 
 
-def append_outside_range(stored: DataFrame, new: DataFrame, key: str = "symbol", order: str = "trade_date") -> DataFrame:
-    """Rows of ``new`` dated before the key's stored minimum or after its stored maximum.
-
-    Inner holes stay unfilled; a key with nothing stored receives every row.
-    """
-    bounds = stored.groupBy(key).agg(F.min(order).alias("_lo"), F.max(order).alias("_hi"))
-    joined = new.join(bounds, key, "left")
-    return joined.where(
-        F.col("_lo").isNull() | (F.col(order) < F.col("_lo")) | (F.col(order) > F.col("_hi"))
-    ).drop("_lo", "_hi")
-
-
 def session_cutoff(bars: DataFrame, sessions: int = 120) -> DataFrame:
     """Per symbol, the oldest of its newest ``sessions`` bar dates (its first bar if it has fewer)."""
     newest_first = Window.partitionBy("symbol").orderBy(F.col("trade_date").desc())
@@ -107,12 +95,6 @@ def newest_dates(df: DataFrame, col: str, n: int) -> DataFrame:
     return df.select(F.col(col).alias("kept_date")).distinct().orderBy(F.col("kept_date").desc()).limit(n)
 
 
-def retain_latest_dates(df: DataFrame, col: str, n: int) -> DataFrame:
-    """Rows whose date is among the ``n`` newest distinct dates."""
-    keep = newest_dates(df, col, n).withColumnRenamed("kept_date", col)
-    return df.join(F.broadcast(keep), col, "left_semi")
-
-
 def drop_orphan_days(broker_daily: DataFrame, bars: DataFrame) -> DataFrame:
     """Broker days that have a bar; the rest are dropped."""
     return broker_daily.join(bars.select("symbol", "trade_date"), ["symbol", "trade_date"], "left_semi")
