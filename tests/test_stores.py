@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import os
 import tempfile
 
 from pyspark.sql import functions as F
 
 from lotflow import schemas
+from lotflow.functions.windows import global_rank
 from lotflow.operators import margin as margin_ops
 from lotflow.plans import catalog, jobs
 from lotflow.sinks import archive
@@ -155,3 +157,23 @@ def test_concentration_stream_equals_batch_over_the_same_broker_days(spark):
     want = spark_rows(want_df.select(*cols), cols)
     assert got
     assert_same_rows(got, want, 4, "concentration stream")
+
+
+def test_global_rank_numbers_every_row_once(spark):
+    rows = spark.range(400_000).select(F.xxhash64("id").alias("key"), "id", F.lit("x").alias("other"))
+    out = global_rank(rows, ["key", "id"], partitions=7)
+    got = out.agg(F.countDistinct("position"), F.min("position"), F.max("position")).first()
+    assert tuple(got) == (400_000, 1, 400_000)
+
+
+def test_bar_updates_leave_inner_holes_open(spark, tmp_path):
+    store = str(tmp_path / "bars")
+    day = "symbol string, trade_date date, open decimal(12,2), high decimal(12,2), low decimal(12,2), close decimal(12,2), volume long"
+
+    def bars(*days):
+        return spark.createDataFrame([("1101", dt.date(2024, 1, d), *[decimal.Decimal(9)] * 4, 1000) for d in days], day)
+
+    none = bars(2).limit(0)
+    for days, added in (((2, 4), [2, 4]), ((2, 3, 4, 5), [5]), ((3, 5), [])):
+        got = jobs.update_daily_bars(spark, none, bars(*days), store)
+        assert sorted(r.trade_date.day for r in got.collect()) == added
