@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from lotflow.llm.fm_index import suffix_order
 from lotflow.llm.groups import sorted_groups
 from lotflow.llm.words import slices, text_bytes, word_hashes, word_spans
+from lotflow.session import stored
 
 #: Words of a passage that must stand on two pages of a host to count as boilerplate.
 REPEATED_WORDS = 8
@@ -152,12 +153,14 @@ def main_text(pages: DataFrame) -> DataFrame:
     """
     source = pages.select("page_id", F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"))
     types = dict(source.dtypes)
-    read = source.mapInArrow(_read, f"page_id {types['page_id']}, url string, text string, blocks array<string>")
+    read = stored(source.mapInArrow(_read, f"page_id {types['page_id']}, url string, text string, blocks array<string>"), "page-blocks")
     key = F.xxhash64("page_id", "url", F.col("blocks"))
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^(?:[a-zA-Z][\w+.-]*:)?//([^/?#]*)", 1)), F.lit(""))
     open_ = read.where(F.size("blocks") > 0).select(key.alias("key"), F.xxhash64(host).alias("host_key"), F.array_join("blocks", " ").alias("text")).distinct()
     sizes = open_.groupBy("host_key").agg(F.ceil(F.sum(F.size(F.split("text", " "))) / SHARD_WORDS).alias("shards"))
     work = open_.join(sizes, "host_key").select("key", "host_key", F.pmod("key", F.greatest("shards", F.lit(1))).alias("shard"), "text")
     rest = work.repartition("host_key", "shard").sortWithinPartitions("host_key", "shard", "key").mapInArrow(_unique_runs, "key long, rest string")
-    joined = read.withColumn("key", F.when(F.size("blocks") > 0, key)).join(rest, "key", "left")
-    return joined.select("page_id", "url", F.coalesce("rest", "text").alias("text"))
+    # Pages that their structure settles have nothing to look up and aren't shuffled.
+    settled = read.where(F.size("blocks") == 0).select("page_id", "url", "text")
+    compared = read.where(F.size("blocks") > 0).withColumn("key", key).join(rest, "key", "left")
+    return settled.union(compared.select("page_id", "url", F.coalesce("rest", "text").alias("text")))
