@@ -15,6 +15,8 @@ anchors, not the length of the bar history.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -85,18 +87,22 @@ def recovery_candidates(seq: DataFrame, as_of, lookback: int, lo: float = -0.1,
     )
 
 
-def cross_columns(seq: DataFrame, run: int = 20, reach: int = 87, skip: int = 2) -> DataFrame:
-    """Add ``_best``: for each row t, the latest row j <= t - skip that ends a positive run and turns negative.
+def cross_columns(
+    seq: DataFrame, run: int = 20, reach: int = 87, skip: int = 2, mirrored: bool = False, out: str = "_best"
+) -> DataFrame:
+    """Add ``out``: for each row t, the latest row j <= t - skip that ends a positive run and turns negative.
 
     Conditions: conc[j] > 0, conc[j+1] < 0, rows j-run+1..j all positive and
     j - run + 1 >= t - reach.  Zero is neither sign.  One bounded row frame
-    finds j for every row.
+    finds j for every row.  ``mirrored`` looks for the end of a negative run
+    that turns positive instead.
     """
-    positive = F.count_if(F.col("conc") > 0).over(frame(-(run - 1), 0, order="idx"))
-    cross = (F.col("conc") > 0) & (F.lead("conc").over(by_symbol("idx")) < 0) & (positive == run)
+    conc = F.negative("conc") if mirrored else F.col("conc")
+    positive = F.count_if(conc > 0).over(frame(-(run - 1), 0, order="idx"))
+    cross = (conc > 0) & (F.lead(conc).over(by_symbol("idx")) < 0) & (positive == run)
     marked = seq.withColumn("_cross", F.when(cross, F.struct(F.col("idx").alias("j"), F.col("trade_date").alias("d"))))
     lo = -(reach - run + 1)
-    return marked.withColumn("_best", F.max("_cross").over(frame(lo, -skip, order="idx"))).drop("_cross")
+    return marked.withColumn(out, F.max("_cross").over(frame(lo, -skip, order="idx"))).drop("_cross")
 
 
 def _found_cross(rows: DataFrame, history: int) -> DataFrame:
@@ -172,6 +178,32 @@ def forward_outcome(signals: DataFrame, bars: DataFrame, n: int = 60, gain: floa
     )
 
 
+def broker_track_record(
+    daily: DataFrame, bars: DataFrame, top_k: int = 15, n: int = 60, gain: str = "0.2", loss: str = "0.11"
+) -> DataFrame:
+    """How prices moved after the days on which a broker was among a symbol's ``top_k`` biggest net buyers.
+
+    Each such pick is scored as ``forward_outcome`` does, over its session and
+    the n - 1 after it, and wins if the outcome is the gain.  Prices are
+    compared exactly, as decimals.  A pick needs a bar with a close above 0;
+    equal buyers rank by broker_id.
+    """
+    ahead = frame(0, n - 1)
+    scored = bars.select("symbol", "trade_date", "close", F.max("close").over(ahead).alias("hi"), F.min("close").over(ahead).alias("lo"))
+    held = F.col("lo") > F.col("close") * F.lit(1 - Decimal(loss))
+    scored = scored.where("close > 0").withColumn("win", held & (F.col("hi") > F.col("close") * F.lit(1 + Decimal(gain))))
+    reached = F.when(F.col("win"), F.col("hi")).otherwise(F.col("lo")).cast("double")
+    scored = scored.select("symbol", "trade_date", "win", (reached / F.col("close").cast("double") - 1).alias("outcome"))
+    place = F.row_number().over(Window.partitionBy("symbol", "trade_date").orderBy(F.col("net_shares").desc(), "broker_id"))
+    picks = daily.where("net_shares > 0").select("symbol", "trade_date", "broker_id", place.alias("place")).where(F.col("place") <= top_k)
+    return picks.join(scored, ["symbol", "trade_date"]).groupBy("broker_id").agg(
+        F.count(F.lit(1)).alias("picks"),
+        F.countDistinct("symbol").alias("symbols"),
+        F.count_if("win").alias("wins"),
+        F.avg("outcome").alias("mean_outcome"),
+    )
+
+
 def _calendar_days(start: Column, end: Column) -> Column:
     """Every calendar day from start to end, one row each; no row when end is before start."""
     return F.explode(F.when(start <= end, F.sequence(start, end)))
@@ -288,8 +320,12 @@ def trend_segments(intervals: DataFrame, slopes: DataFrame, flat: float = 0.002,
 
 
 # ---------------------------------------------------------------- regimes and signals
-def long_regimes(seq: DataFrame, ma: DataFrame, min_run: int = 20, later: int = 30) -> DataFrame:
-    """Runs of more than ``min_run`` negative rows entered straight from a positive row, where ma20 fell.
+def regime_history(seq: DataFrame, ma: DataFrame, min_run: int = 20, later: int = 30, history: int = 90) -> DataFrame:
+    """Runs of more than ``min_run`` rows of one sign, entered straight from a row of the other sign.
+
+    ``cross_date`` is the end of the latest long run of the other sign that
+    turned, seen from the run's second row; it is null before ``history`` rows
+    exist.  Zero and null have no sign.
 
     One windowed pass gives each row its neighbours' features; the runs are
     then one aggregate per (symbol, run), which the symbol partitioning
@@ -302,8 +338,14 @@ def long_regimes(seq: DataFrame, ma: DataFrame, min_run: int = 20, later: int =
     last_ma = F.last("ma20").over(whole)
     ahead = F.lead("idx", later).over(w)
     rows = rows.withColumn("_later", F.when(ahead.isNotNull(), F.lead("ma20", later).over(w)).otherwise(last_ma))
+    rows = rows.withColumn("_sign", F.coalesce(F.signum("conc"), F.lit(0.0)))
+    rows = cross_columns(cross_columns(rows, out="_fell"), mirrored=True, out="_rose")
+    cross = F.when(F.col("_sign") < 0, F.col("_fell.d")).otherwise(F.col("_rose.d"))
     rows = (
-        rows.withColumn("_prev_conc", F.lag("conc").over(w))
+        rows.withColumn("_cross_date", F.when(F.col("idx") >= history, cross))
+        .withColumn("_next_cross", F.lead("_cross_date").over(w))
+        .withColumn("_prev_sign", F.coalesce(F.lag("_sign").over(w), F.lit(0.0)))
+        .withColumn("_run", F.count_if(F.col("_sign") != F.col("_prev_sign")).over(w))
         .withColumn("p_trade_date", F.lag("trade_date").over(w))
         .withColumn("p_close", F.lag("close").over(w))
         .withColumn("p_ma20", F.lag("ma20").over(w))
@@ -312,10 +354,10 @@ def long_regimes(seq: DataFrame, ma: DataFrame, min_run: int = 20, later: int =
         .withColumn("n_ma20", F.lead("ma20").over(w))
         .withColumn("n_later", F.lead("_later").over(w))
     )
-    neg = rows.where(F.col("conc") < 0).withColumn("_g", F.col("idx") - F.row_number().over(w))
-    runs = neg.groupBy("symbol", "_g").agg(
+    runs = rows.where(F.col("_sign") != 0).groupBy("symbol", "_run", "_sign").agg(
         F.count(F.lit(1)).alias("length"),
-        F.min_by(F.struct(F.col("_prev_conc").alias("pc"), F.col("p_trade_date").alias("d"), F.col("p_close").alias("c"),
+        F.min_by("_next_cross", "idx").alias("cross_date"),
+        F.min_by(F.struct(F.col("_prev_sign").alias("ps"), F.col("p_trade_date").alias("d"), F.col("p_close").alias("c"),
                           F.col("p_ma20").alias("m")), "idx").alias("s"),
         F.max_by(F.struct(
             F.coalesce("n_trade_date", "trade_date").alias("d"),
@@ -324,20 +366,28 @@ def long_regimes(seq: DataFrame, ma: DataFrame, min_run: int = 20, later: int =
             F.when(F.col("n_trade_date").isNull(), F.col("_later")).otherwise(F.col("n_later")).alias("l"),
         ), "idx").alias("e"),
     )
-    fell = F.try_divide(F.col("e.m") - F.col("s.m"), F.col("e.m")) < 0
-    return runs.where((F.col("s.pc") > 0) & (F.col("length") > min_run) & fell).select(
+    return runs.where((F.col("s.ps") == F.negative("_sign")) & (F.col("length") > min_run)).select(
         "symbol",
         F.col("s.d").alias("start_date"),
         F.col("e.d").alias("end_date"),
+        F.when(F.col("_sign") < 0, "negative").otherwise("positive").alias("regime"),
         F.col("length").cast("int").alias("length"),
         F.col("s.c").alias("start_close"),
         F.col("e.c").alias("end_close"),
         F.col("s.m").alias("start_ma20"),
         F.col("e.m").alias("end_ma20"),
         F.col("e.l").alias("ma20_later"),
+        (F.try_divide(F.col("e.m") - F.col("s.m"), F.col("e.m")) < 0).alias("ma20_fell"),
+        "cross_date",
     )
 
 
+def long_regimes(seq: DataFrame, ma: DataFrame, min_run: int = 20, later: int = 30) -> DataFrame:
+    """The negative regimes of ``regime_history`` across which ma20 fell."""
+    falling = regime_history(seq, ma, min_run, later).where("regime = 'negative' and ma20_fell")
+    return falling.drop("regime", "ma20_fell", "cross_date")
+
+
 def sign_flip_signals(persistence: DataFrame) -> DataFrame:
     """Five positive rows in a row after mostly negative ones: sign_sum5 = 5 and 0 <= sign_sum10 < 3."""
     return persistence.where(

@@ -318,6 +318,17 @@ def long_regimes(spark: SparkSession, base: str) -> DataFrame:
     return seq_ops.long_regimes(seq, ind.with_moving_averages(bars_of(spark, base)))
 
 
+def regime_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every long concentration run of either sign, the price across it and the long run it turned from."""
+    seq = seq_ops.concentration_sequence(conc_of(spark, base))
+    return seq_ops.regime_history(seq, ind.with_moving_averages(bars_of(spark, base)))
+
+
+def broker_track_record(spark: SparkSession, base: str) -> DataFrame:
+    """How prices moved after the days on which each broker was among a symbol's 15 biggest net buyers."""
+    return seq_ops.broker_track_record(daily_of(spark, base), bars_of(spark, base))
+
+
 def sign_flip_signals(spark: SparkSession, base: str) -> DataFrame:
     """Five positive concentration rows after mostly negative ones."""
     return seq_ops.sign_flip_signals(ind.sign_persistence(conc_of(spark, base)))

@@ -498,6 +498,60 @@ JOIN seq l ON l.symbol = r.symbol AND l.idx = least(e.idx + 30, l.n)
 WHERE s.conc > 0 AND r.b - r.a + 1 > 20 AND (e.ma20 - s.ma20) / e.ma20 < 0"""
 
 
+# The cross date is looked up among the runs themselves, not in a frame of rows.
+REGIME_HISTORY = "WITH " + _over(ROLLING_CONCENTRATION, "rc") + """,
+""" + _over(MOVING_AVERAGES, "ma") + """,
+seq AS (
+  SELECT r.symbol, r.trade_date, sign(r.conc) AS s, m.close, m.ma20,
+         row_number() OVER (PARTITION BY r.symbol ORDER BY r.trade_date) AS idx,
+         count(*) OVER (PARTITION BY r.symbol) AS n
+  FROM rc r JOIN ma m USING (symbol, trade_date)
+),
+signed AS (
+  SELECT symbol, s, idx, idx - row_number() OVER (PARTITION BY symbol, s ORDER BY idx) AS g FROM seq WHERE s <> 0
+),
+runs AS (SELECT symbol, s, min(idx) AS a, max(idx) AS b FROM signed GROUP BY symbol, s, g),
+turned AS (
+  SELECT o.symbol, o.s, o.b, x.trade_date
+  FROM runs o JOIN seq x ON x.symbol = o.symbol AND x.idx = o.b JOIN seq y ON y.symbol = o.symbol AND y.idx = o.b + 1
+  WHERE o.b - o.a + 1 >= 20 AND y.s = -o.s
+),
+crosses AS (
+  SELECT r.symbol, r.a, max(t.trade_date) AS cross_date
+  FROM runs r JOIN turned t ON t.symbol = r.symbol AND t.s = -r.s AND t.b <= r.a - 1 AND t.b - 19 >= r.a + 1 - 87
+  WHERE r.a + 1 >= 90 GROUP BY ALL
+)
+SELECT r.symbol, s.trade_date AS start_date, e.trade_date AS end_date,
+       CASE WHEN r.s < 0 THEN 'negative' ELSE 'positive' END AS regime, CAST(r.b - r.a + 1 AS INT) AS length,
+       s.close AS start_close, e.close AS end_close, s.ma20 AS start_ma20, e.ma20 AS end_ma20, l.ma20 AS ma20_later,
+       (e.ma20 - s.ma20) / nullif(e.ma20, 0) < 0 AS ma20_fell, c.cross_date
+FROM runs r
+JOIN seq s ON s.symbol = r.symbol AND s.idx = r.a - 1
+JOIN seq e ON e.symbol = r.symbol AND e.idx = least(r.b + 1, e.n)
+JOIN seq l ON l.symbol = r.symbol AND l.idx = least(e.idx + 30, l.n)
+LEFT JOIN crosses c ON c.symbol = r.symbol AND c.a = r.a
+WHERE s.s = -r.s AND r.b - r.a + 1 > 20"""
+
+BROKER_TRACK_RECORD = _with("""
+numbered AS (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY trade_date) AS idx FROM bars)""", """
+ahead AS (
+  SELECT b.symbol, b.trade_date, b.close, max(n.close) AS hi, min(n.close) AS lo
+  FROM numbered b JOIN numbered n ON n.symbol = b.symbol AND n.idx BETWEEN b.idx AND b.idx + 59
+  WHERE b.close > 0 GROUP BY ALL
+)""", """
+picks AS (
+  SELECT symbol, trade_date, broker_id FROM broker_daily WHERE net_shares > 0
+  QUALIFY row_number() OVER (PARTITION BY symbol, trade_date ORDER BY net_shares DESC, broker_id) <= 15
+)""", """
+scored AS (
+  SELECT p.broker_id, p.symbol, a.close, a.hi, a.lo, 100 * a.lo > 89 * a.close AND 10 * a.hi > 12 * a.close AS win
+  FROM picks p JOIN ahead a USING (symbol, trade_date)
+)""") + """
+SELECT broker_id, count(*) AS picks, count(DISTINCT symbol) AS symbols, count(*) FILTER (win) AS wins,
+       avg(CASE WHEN win THEN hi ELSE lo END::DOUBLE / close::DOUBLE - 1) AS mean_outcome
+FROM scored GROUP BY broker_id"""
+
+
 # Indicators of every session on or before 2024-12-31, as the screens read them.
 FEATURE_CTES = _with(
     f"""

@@ -91,6 +91,39 @@ def test_last_regime_cross_worked_example(spark):
     assert seq_ops.last_regime_cross(seq2, seq2.where("idx = 90")).count() == 0
 
 
+def test_regime_history_mirrors_signs(spark):
+    # 65 negative rows, 25 positive, 22 negative, a zero, then 21 positive that no signed row precedes.
+    signs = [-1] * 65 + [1] * 25 + [-1] * 22 + [0] + [1] * 21
+    seq = _sequence(spark, signs)
+    ma = seq.select("symbol", "trade_date", F.lit(Decimal("10.00")).alias("close"), (200.0 - F.col("idx")).alias("ma20"))
+    got = {r.start_date: r for r in seq_ops.regime_history(seq, ma).collect()}
+    assert {d: (r.regime, r.length, r.end_date, r.cross_date) for d, r in got.items()} == {
+        day(64): ("positive", 25, day(90), None),  # its second row is the 67th, too early for a cross
+        day(89): ("negative", 22, day(112), day(89)),
+    }
+    mirrored = seq_ops.regime_history(seq.withColumn("conc", -F.col("conc")), ma).collect()
+    swap = {"negative": "positive", "positive": "negative"}
+    assert {r.start_date: r for r in mirrored} == {
+        d: type(r)(**(r.asDict() | {"regime": swap[r.regime]})) for d, r in got.items()
+    }
+
+
+def test_broker_track_record_exact_thresholds(spark):
+    # Made-up trades: a fall of exactly 11 % or a rise of exactly 20 % is no win.
+    daily = spark.createDataFrame(
+        [(s, day(0), b, n) for s in "ABC" for b, n in (("B1", 5), ("B2", 5), ("B3", -1))],
+        "symbol string, trade_date date, broker_id string, net_shares bigint",
+    )
+    closes = {"A": [100, 89, 130], "B": [100, 90, 120], "C": [100, 90, 121]}
+    bars = None
+    for symbol, values in closes.items():
+        part = bars_df(spark, values, symbol=symbol)
+        bars = part if bars is None else bars.union(part)
+    got = seq_ops.broker_track_record(daily, bars, top_k=1).collect()
+    assert [(r.broker_id, r.picks, r.symbols, r.wins) for r in got] == [("B1", 3, 3, 1)]
+    assert abs(got[0].mean_outcome - (-0.11 - 0.10 + 0.21) / 3) < 1e-12
+
+
 def test_forward_outcome_worked_example(spark):
     signals = spark.createDataFrame([("A", day(0))], "symbol string, signal_date date")
     up = seq_ops.forward_outcome(signals, bars_df(spark, [100, 95, 125, 125])).collect()[0]

@@ -47,6 +47,8 @@ CASES = [
     ("lower_band_breaches", ref.LOWER_BAND_BREACHES, 3),
     ("sign_flip_signals", ref.SIGN_FLIP_SIGNALS, 2),
     ("long_regimes", ref.LONG_REGIMES, 2),
+    ("regime_history", ref.REGIME_HISTORY, 2),
+    ("broker_track_record", ref.BROKER_TRACK_RECORD, 1),
     ("squeeze_breakouts", ref.SQUEEZE_BREAKOUTS, 2),
     ("squeeze_length", ref.SQUEEZE_LENGTH, 1),
     ("falling_ma_touch_screen", ref.FALLING_MA_TOUCH_SCREEN, 1),
@@ -100,7 +102,7 @@ MAY_BE_EMPTY = {"missing_bar_months", "ma_pullback_screen", "ma_convergence_scre
 # Queries with few or no rows on the small folders are also compared on the larger one.
 LARGER = {"read_chart_bars", "recovery_event_study", "recovery_screen", "recovery_alert", "breakout_pullback_screen", "recent_episodes",
           "adaptive_stress_screen", "accumulation_signals", "signal_episodes", "trend_segments", "falling_ma_touch_screen", "recovery_candidates", "debounced_candidates", "recovery_intervals", "last_regime_cross", "forward_outcome",
-          "lower_band_breaches", "long_regimes", "margin_cost"}
+          "lower_band_breaches", "long_regimes", "regime_history", "margin_cost"}
 RUNS = [(folder, *case) for case in CASES for folder in ("sf0.01", "odd", "sf0.1")
         if folder != "sf0.1" or case[0] in LARGER]
 
