@@ -50,8 +50,8 @@ def daily_of(spark: SparkSession, base: str) -> DataFrame:
     return flow.broker_daily_net(archive_of(spark, base))
 
 
-def conc_of(spark: SparkSession, base: str, period: int = 20, top_k=15) -> DataFrame:
-    return flow.rolling_concentration(daily_of(spark, base), bars_of(spark, base), period, top_k)
+def conc_of(spark: SparkSession, base: str, period: int = 20, top_k=15, lookahead_volume: bool = False) -> DataFrame:
+    return flow.rolling_concentration(daily_of(spark, base), bars_of(spark, base), period, top_k, lookahead_volume)
 
 
 # ---------------------------------------------------------------- bars and archive
@@ -72,8 +72,8 @@ def load_broker_archive(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- broker flow
 def broker_daily_net(spark: SparkSession, base: str) -> DataFrame:
-    """Per symbol, day and broker: net shares, net amount and volume-weighted prices."""
-    return daily_of(spark, base)
+    """Per symbol, day and broker: net shares, net amount and volume-weighted prices, in one shuffle of the records."""
+    return flow.broker_daily_net(_load_archive(Tables(spark, base).broker_trades, by_day=True))
 
 
 def rolling_concentration(spark: SparkSession, base: str, period: int = 20, top_k: int = 15) -> DataFrame:
@@ -83,8 +83,7 @@ def rolling_concentration(spark: SparkSession, base: str, period: int = 20, top_
 
 def concentration_lookahead_backfill(spark: SparkSession, base: str) -> DataFrame:
     """Rolling concentration whose window volume also holds the next session, as backfills computed it."""
-    rc = flow.rolling_concentration(daily_of(spark, base), bars_of(spark, base), 20, 15, lookahead_volume=True)
-    return rc.select("symbol", "trade_date", "conc")
+    return conc_of(spark, base, lookahead_volume=True).select("symbol", "trade_date", "conc")
 
 
 def interval_concentration(spark: SparkSession, base: str, start="2024-10-01", end="2024-10-31", top_k=15):
@@ -99,9 +98,8 @@ def broker_leaders(spark: SparkSession, base: str, start="2024-10-01", end="2024
 
 def concentration_wide(spark: SparkSession, base: str) -> DataFrame:
     """Close, volume and 20-session concentration for top 15, 30 and 60 side by side."""
-    bars = bars_of(spark, base)
-    conc = flow.rolling_concentration(daily_of(spark, base), bars, 20, (15, 30, 60))
-    return flow.concentration_wide(conc, bars, (15, 30, 60))
+    ks = (15, 30, 60)
+    return flow.concentration_wide(conc_of(spark, base, top_k=ks), bars_of(spark, base), ks)
 
 
 def daily_top_flow(spark: SparkSession, base: str, top_k: int = 15) -> DataFrame:
@@ -153,7 +151,7 @@ def sign_persistence(spark: SparkSession, base: str) -> DataFrame:
 
 def symbol_feature_panel(spark: SparkSession, base: str) -> DataFrame:
     bars = bars_of(spark, base)
-    return ind.symbol_feature_panel(bars, flow.rolling_concentration(daily_of(spark, base), bars))
+    return ind.symbol_feature_panel(bars, conc_of(spark, base))
 
 
 
@@ -357,14 +355,18 @@ def signal_episodes(spark: SparkSession, base: str) -> DataFrame:
     return seq_ops.signal_episodes(accumulation_of(spark, base), seq_ops.concentration_sequence(conc_of(spark, base)))
 
 
-def accumulation_trace(spark: SparkSession, base: str, n: int = 20) -> DataFrame:
-    """Accumulation episodes extended with the sessions that follow, up to 20 rows each."""
-    conc = conc_of(spark, base)
-    feats = ind.concentration_slope(conc).select("symbol", "trade_date", "conc", "slope5").join(
-        ind.bandwidth_columns(bands_of(spark, base)).select("symbol", "trade_date", "bw_ma10"), ["symbol", "trade_date"]
-    )
-    signals = seq_ops.accumulation_signals(feats, feats)
-    return seq_ops.episode_trace(feats, signals, n)
+def accumulation_trace(spark: SparkSession, base: str, n: int = 20, store: str | None = None) -> DataFrame:
+    """Accumulation episodes extended with the sessions that follow, up to 20 rows each, as stored.
+
+    The features are written once: the trace reads them several times.
+    """
+    store = store or scratch_dir(spark, "accumulation-trace")
+    slopes = ind.concentration_slope(conc_of(spark, base)).select("symbol", "trade_date", "conc", "slope5")
+    widths = ind.bandwidth_columns(bands_of(spark, base)).select("symbol", "trade_date", "bw_ma10")
+    feats = stored(slopes.join(widths, ["symbol", "trade_date"]), "accumulation-features")
+    trace = seq_ops.episode_trace(feats, seq_ops.accumulation_signals(feats, feats), n)
+    jobs.update_accumulation_trace(spark, trace, store)
+    return read_store(spark, store, schemas.TRACE)
 
 
 def recent_episodes(spark: SparkSession, base: str, as_of=AS_OF, days: int = 120) -> DataFrame:
@@ -481,9 +483,14 @@ def read_vendor_bars(spark: SparkSession, base: str) -> DataFrame:
     return payloads.read_vendor_bars(Tables(spark, base).landed_files)
 
 
-def ingest_broker_reports(spark: SparkSession, base: str) -> DataFrame:
-    """Trade records unfolded from landed broker report text."""
-    return reports.unfold_broker_reports(Tables(spark, base).report_lines)
+def ingest_broker_reports(spark: SparkSession, base: str, archive: str | None = None) -> DataFrame:
+    """Trade records unfolded from landed broker report text; days not archived yet go to the folder ``archive``."""
+    archive = archive or scratch_dir(spark, "broker-archive")
+    t = Tables(spark, base)
+    records = stored(reports.unfold_broker_reports(t.report_lines), "report-records")
+    held = t.broker_trades.select("trade_date", "symbol").union(archive_sink.archived_pairs(spark, archive))
+    archive_sink.write_broker_archive(records, held, archive)
+    return records
 
 
 # ---------------------------------------------------------------- selection and gap finding
@@ -570,7 +577,7 @@ def update_margin_state(spark: SparkSession, base: str, store: str | None = None
     """The stored margin state after a run that resumes each symbol from its stored cost."""
     store = store or scratch_dir(spark, "margin_state")
     jobs.update_margin_state(spark, margin_daily_of(spark, base), bars_of(spark, base), store)
-    return read_store(spark, store, schemas.MARGIN_STATE)
+    return jobs.current_margin_state(spark, store)
 
 
 def recovery_alert(spark: SparkSession, base: str, as_of=AS_OF, root: str | None = None) -> DataFrame:
@@ -625,14 +632,11 @@ def daily_run(spark: SparkSession, base: str, as_of=AS_OF, root: str | None = No
 
     state_store = os.path.join(root, "margin_state")
     jobs.update_margin_state(spark, margin_daily_of(spark, base), bars, state_store)
-    state = read_store(spark, state_store, schemas.MARGIN_STATE)
-    done("margin update", "margin_state", state)
+    done("margin update", "margin_state", jobs.current_margin_state(spark, state_store))
 
-    records = reports.unfold_broker_reports(t.report_lines)
     archive_root = f"{root}/broker_archive"
-    pairs = t.broker_trades.select("trade_date", "symbol").union(archive_sink.archived_pairs(spark, archive_root))
-    archived = archive_sink.write_broker_archive(records, pairs, archive_root)
-    done("broker ingest", "broker_archive", archived)
+    ingest_broker_reports(spark, base, archive_root)
+    done("broker ingest", "broker_archive", archive_sink.archived_pairs(spark, archive_root))
 
     universe = refresh_universe(spark, base)
     universe.write.parquet(f"{run}/universe")
@@ -656,8 +660,7 @@ def daily_run(spark: SparkSession, base: str, as_of=AS_OF, root: str | None = No
     kept.write.parquet(f"{run}/retention")
     done("clean-up", "retention", kept)
 
-    trace = jobs.update_accumulation_trace(spark, accumulation_trace(spark, base), os.path.join(root, "accumulation_trace"))
-    done("screens", "accumulation_trace", trace)
+    done("screens", "accumulation_trace", accumulation_trace(spark, base, store=f"{root}/accumulation_trace"))
 
     summary = market_screen_summary(spark, base, as_of)
     write_report(summary, os.path.join(root, "screen_summary"), ["screen", "symbol"])

@@ -18,6 +18,7 @@ from lotflow.operators import broker_flow as flow
 from lotflow.operators import margin as margin_ops
 from lotflow.session import checkpointed
 from lotflow.sinks.stores import (
+    append_together,
     drop_orphan_days,
     insert_if_absent,
     newest_dates,
@@ -70,11 +71,15 @@ def update_concentration(
     store: str,
     periods=(20, 10),
     top_k: int = 15,
+    arrived: DataFrame | None = None,
 ) -> DataFrame:
     """Add concentration windows ending on sessions newer than each symbol's newest stored row.
 
-    Only the ``period - 1`` sessions before the first new one are reread, so
-    a daily run costs a few windows per symbol, not the whole history.
+    With ``arrived``, the (symbol, trade_date) pairs whose broker data just
+    came in, the windows ending on those sessions are added instead, however
+    old they are.  Only the ``period - 1`` sessions before the first new one
+    are reread, so a daily run costs a few windows per symbol, not the whole
+    history.
     """
     stored = read_store(spark, store, schemas.CONCENTRATION)
     sess = flow.broker_sessions(daily, bars)
@@ -85,12 +90,11 @@ def update_concentration(
             .groupBy("symbol")
             .agg(F.max("trade_date").alias("_last"))
         )
-        first_new = (
-            sess.join(last, "symbol", "left")
-            .where(F.col("_last").isNull() | (F.col("trade_date") > F.col("_last")))
-            .groupBy("symbol")
-            .agg(F.min("idx").alias("_first"))
-        )
+        if arrived is None:
+            new = sess.join(last, "symbol", "left").where(F.col("_last").isNull() | (F.col("trade_date") > F.col("_last")))
+        else:
+            new = sess.join(arrived, ["symbol", "trade_date"], "left_semi")
+        first_new = new.groupBy("symbol").agg(F.min("idx").alias("_first"))
         reread = (
             sess.join(first_new, "symbol")
             .where(F.col("idx") >= F.col("_first") - (period - 1))
@@ -101,6 +105,8 @@ def update_concentration(
             continue
         recent = daily.where(F.col("trade_date") >= F.lit(earliest))
         part = flow.rolling_concentration(recent.join(reread, ["symbol", "trade_date"], "left_semi"), bars, period, top_k)
+        if arrived is not None:
+            part = part.join(arrived, ["symbol", "trade_date"], "left_semi")
         added = part if added is None else added.unionByName(part)
     if added is None:
         return stored.limit(0)
@@ -173,39 +179,49 @@ def update_daily_bars(spark: SparkSession, stored: DataFrame, parsed: DataFrame,
 
 
 # ---------------------------------------------------------------- margin
-def update_margin_state(spark: SparkSession, margin_daily: DataFrame, bars: DataFrame, store: str) -> DataFrame:
-    """Extend the stored margin state with new sessions, resuming each symbol from its stored cost.
+def current_margin_state(spark: SparkSession, store: str) -> DataFrame:
+    """The stored margin state: of each (symbol, trade_date) the row of the newest revision."""
+    rows = read_store(spark, store, schemas.MARGIN_REVISIONS)
+    newest = rows.groupBy("symbol", "trade_date").agg(F.max_by(F.struct(*rows.columns), "revision").alias("row"))
+    return newest.select(*[f"row.{c}" for c in schemas.MARGIN_STATE.fieldNames()])
 
-    A symbol with stored rows is seeded from its latest stored row dated
-    before its first session that has a margin row but no state; a symbol
-    without any starts from scratch with the warm-up.  Only rows not yet
-    stored are appended.
+
+def update_margin_state(spark: SparkSession, margin_daily: DataFrame, bars: DataFrame, store: str) -> DataFrame:
+    """Extend the stored margin state with new sessions; return the rows added.
+
+    A symbol resumes from its latest stored row dated before its first
+    session that has a margin row but no state.  It starts from scratch if it
+    has no stored rows, or if a late report gave it a session within the
+    warm-up.  A late report changes the cost of every later session: those
+    rows are appended again under a higher revision, and readers take the
+    newest (``current_margin_state``).  So the files only grow, and any
+    sequence of runs reads as one run over all the inputs.
     """
-    stored = read_store(spark, store, schemas.MARGIN_STATE)
+    stored = checkpointed(current_margin_state(spark, store))
+    revision = (read_store(spark, store, schemas.MARGIN_REVISIONS).agg(F.max("revision")).first()[0] or 0) + 1
     sess = margin_ops.margin_sessions(margin_daily, bars)
-    first_stored = stored.groupBy("symbol").agg(F.min("trade_date").alias("_first"))
-    missing = (
+    day, first = F.col("trade_date"), F.col("_first")
+    due = (
         sess.select("symbol", "trade_date")
-        .join(stored.select("symbol", "trade_date"), ["symbol", "trade_date"], "left_anti")
-        .join(first_stored, "symbol", "left")
-        .where(F.col("_first").isNull() | (F.col("trade_date") > F.col("_first")))
+        .join(stored.groupBy("symbol").agg(F.min("trade_date").alias("_first")), "symbol", "left")
+        .join(stored.select("symbol", "trade_date", F.lit(True).alias("_held")), ["symbol", "trade_date"], "left")
         .groupBy("symbol")
-        .agg(F.min("trade_date").alias("_missing"), F.max(F.col("_first").isNull()).alias("_fresh"))
+        .agg(
+            F.min(F.when(F.col("_held").isNull() & (day > first), day)).alias("_missing"),
+            (F.max("_first").isNull() | (F.count_if(day < first) != margin_ops.WARMUP)).alias("_fresh"),
+        )
     )
     seeds = (
-        stored.join(missing.where(~F.col("_fresh")), "symbol")
-        .where(F.col("trade_date") < F.col("_missing"))
+        stored.join(due.where(~F.col("_fresh")), "symbol")
+        .where(day < F.col("_missing"))
         .groupBy("symbol")
         .agg(F.max_by(F.struct("trade_date", "cost"), "trade_date").alias("s"))
         .select("symbol", F.col("s.trade_date").alias("_seed_date"), F.col("s.cost").alias("_seed_cost"))
     )
     cols = ["symbol", "trade_date", "buy", "sell", "prev_balance", "balance", "close"]
-    fresh_rows = sess.join(missing.where(F.col("_fresh")).select("symbol"), "symbol", "left_semi").select(
-        *cols, F.lit(False).alias("is_seed"), F.lit(None).cast("double").alias("seed_cost")
-    )
-    continued = sess.join(seeds, "symbol").where(F.col("trade_date") > F.col("_seed_date")).select(
-        *cols, F.lit(False).alias("is_seed"), F.lit(None).cast("double").alias("seed_cost")
-    )
+    no_seed = [F.lit(False).alias("is_seed"), F.lit(None).cast("double").alias("seed_cost")]
+    from_scratch = sess.join(due.where("_fresh"), "symbol", "left_semi").select(*cols, *no_seed)
+    continued = sess.join(seeds, "symbol").where(day > F.col("_seed_date")).select(*cols, *no_seed)
     seed_rows = seeds.select(
         "symbol",
         F.col("_seed_date").alias("trade_date"),
@@ -214,8 +230,11 @@ def update_margin_state(spark: SparkSession, margin_daily: DataFrame, bars: Data
         F.lit(True).alias("is_seed"),
         F.col("_seed_cost").alias("seed_cost"),
     )
-    folded = margin_ops.fold_cost(fresh_rows.unionByName(continued).unionByName(seed_rows))
-    return insert_if_absent(spark, folded, store, ["symbol", "trade_date"], schemas.MARGIN_STATE)
+    folded = margin_ops.fold_cost(from_scratch.unionByName(continued).unionByName(seed_rows))
+    names = schemas.MARGIN_STATE.fieldNames()
+    added = checkpointed(folded.select(*names).subtract(stored.select(*names)))
+    append_together(added.withColumn("revision", F.lit(revision)), store, ["symbol"])
+    return added
 
 
 # ---------------------------------------------------------------- alerts and reports

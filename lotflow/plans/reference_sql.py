@@ -180,7 +180,8 @@ b20 AS (
 )"""
 ) + """
 SELECT symbol, trade_date, close, ma20, sd20, ma20 + 2 * sd20 AS upper, ma20 - 2 * sd20 AS lower,
-       CASE WHEN ma20 = 0 THEN NULL ELSE 4 * sd20 / ma20 END AS bw
+       CASE WHEN ma20 = 0 THEN NULL ELSE 4 * sd20 / ma20 END AS bw,
+       round_even(4 * sd20 / nullif(ma20, 0) * 100, 0) / 100 AS bw2
 FROM b20"""
 
 VOLUME_RATIO = _with(

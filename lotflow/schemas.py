@@ -155,6 +155,8 @@ MARGIN_STATE = _struct(
     ("cost", DoubleType()),
     ("ratio", DoubleType()),
 )
+# The same rows as their store keeps them: a late report adds a row of a higher revision.
+MARGIN_REVISIONS = StructType([*MARGIN_STATE.fields, StructField("revision", IntegerType())])
 MARGIN_COST = _struct(
     ("symbol", StringType()),
     ("trade_date", DateType()),

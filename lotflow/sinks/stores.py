@@ -5,6 +5,9 @@ append of rows whose keys are not stored yet (first write wins, so a
 replayed run adds nothing) or a dynamic overwrite of whole partitions
 (only the partitions present in the written rows are replaced).  One
 writer per table is assumed.
+
+Spark publishes a finished write file by file.  A write that stops in between
+leaves whole files behind, so rows that must appear together share a file.
 """
 
 from __future__ import annotations
@@ -18,6 +21,8 @@ from pyspark.sql.types import StructType
 
 from lotflow.session import checkpointed
 
+ROWS_PER_FILE = 2_000_000
+
 
 def read_store(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The stored table at ``path``, or an empty one with ``schema`` if nothing is stored yet."""
@@ -34,6 +39,18 @@ def absent_rows(new: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataF
     return new.join(stored.select(*keys).distinct(), list(keys), "left_anti")
 
 
+def append_together(df: DataFrame, path: str, together: Sequence[str], partition_by: Sequence[str] = ()) -> None:
+    """Append ``df``; rows that agree in ``together`` and ``partition_by`` share a file.
+
+    A partition gets a file for each ``ROWS_PER_FILE`` rows of the largest one,
+    so the number of files follows the data, not the number of tasks.
+    """
+    largest = df.groupBy(*partition_by).count().agg(F.max("count")).first()[0] or 0
+    bucket = F.pmod(F.xxhash64(*together), F.lit(-(-largest // ROWS_PER_FILE) or 1))
+    writer = df.repartition(*partition_by, bucket).write.mode("append")
+    (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
+
+
 def insert_if_absent(
     spark: SparkSession,
     new: DataFrame,
@@ -47,13 +64,11 @@ def insert_if_absent(
     The appended rows are computed against the store before the write and
     checkpointed to the shared checkpoint folder, so the write never reads
     the folder it extends and a rerun over the same input appends nothing.
+    All rows of a key share a file, so a key is stored whole or not at all.
     """
     stored = read_store(spark, path, schema)
     fresh = checkpointed(absent_rows(new.select(*schema.fieldNames()), stored, keys))
-    writer = fresh.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    append_together(fresh, path, keys, partition_by)
     return fresh
 
 

@@ -24,7 +24,7 @@ def choose_archive_root(trades: DataFrame, preferred: str = "local", fallback: s
     return trades.join(F.broadcast(chosen), ["trade_date", "archive_root"], "left_semi")
 
 
-def load_broker_archive(trades: DataFrame) -> DataFrame:
+def load_broker_archive(trades: DataFrame, by_day: bool = False) -> DataFrame:
     """Clean archived trade records.
 
     One root per date (local before drive), repeated records once, rows with a
@@ -32,18 +32,19 @@ def load_broker_archive(trades: DataFrame) -> DataFrame:
     label; labels without a code (totals, blanks, dashes) are dropped.  Cheap
     row filters run before the single de-duplicating shuffle.
     """
-    return clean_records(choose_archive_root(trades))
+    return clean_records(choose_archive_root(trades), by_day)
 
 
-def clean_records(trades: DataFrame) -> DataFrame:
+def clean_records(trades: DataFrame, by_day: bool = False) -> DataFrame:
     """Repeated records once, rows with a missing figure dropped, broker code split from the label.
 
     Repeats are exact copies, so they collapse in a hash aggregate keyed by
     the record and its label (map-side partial aggregation drops most
     repeats before the shuffle); the code and name are cut from the label
-    once per distinct record.  Deriving the session list from these records
-    needs only their distinct (symbol, trade_date), which the planner
-    pre-aggregates before shuffling too.
+    once per distinct record.  With ``by_day`` the records are shuffled by
+    (symbol, trade_date) instead, which a later sum per day and broker reuses.
+    Leave it off where only the list of days is needed: the planner then
+    reduces the records to their days before any shuffle.
     """
     usable = trades.where(
         F.col("price").isNotNull()
@@ -51,6 +52,8 @@ def clean_records(trades: DataFrame) -> DataFrame:
         & F.col("sell_shares").isNotNull()
         & F.col("broker_label").rlike(BROKER_CODE)
     )
+    if by_day:
+        usable = usable.repartition("symbol", "trade_date")
     once = usable.groupBy("symbol", "trade_date", "seq", "broker_label").agg(
         F.max("price").alias("price"),
         F.max("buy_shares").alias("buy_shares"),

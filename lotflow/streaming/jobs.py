@@ -87,14 +87,15 @@ def stream_concentration(
 
     The stream is the broker_daily store itself; each batch rereads the
     stored nets of the previous period - 1 sessions and adds only windows
-    ending after the newest stored window of each symbol.
+    ending on sessions of the batch, late ones included.
     """
 
     def batch(df: DataFrame, batch_id: int) -> None:
         if df.isEmpty():
             return
         daily = read_store(spark, daily_store, schemas.BROKER_DAILY)
-        jobs.update_concentration(spark, daily, bars, store, periods, top_k)
+        arrived = checkpointed(df.select("symbol", "trade_date").distinct())
+        jobs.update_concentration(spark, daily, bars, store, periods, top_k, arrived)
 
     stream = spark.readStream.schema(schemas.BROKER_DAILY).parquet(daily_store)
     return _run(stream, batch, checkpoint)

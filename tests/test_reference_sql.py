@@ -111,7 +111,7 @@ RUNS = [(folder, *case) for case in CASES for folder in ("sf0.01", "odd", "sf0.1
 def test_matches_reference_sql(spark, folder, name, sql, key_len):
     base = sf_dir(folder)
     df = getattr(catalog, name)(spark, base)
-    cols = [c for c in df.columns if c != "bw2"]
+    cols = df.columns
     got = spark_rows(df, cols)
     want = duck_rows(duck_for(base), sql, cols)
     # An empty result proves little: each query must return rows on its reference folder.

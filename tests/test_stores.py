@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import glob
 import os
 import tempfile
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lotflow import schemas
 from lotflow.functions.windows import global_rank
+from lotflow.operators import broker_flow
 from lotflow.operators import margin as margin_ops
 from lotflow.plans import catalog, jobs
 from lotflow.sinks import archive
@@ -38,7 +40,7 @@ def test_margin_state_incremental_equals_one_run(spark):
     again = jobs.update_margin_state(spark, margin, bars, store)
     assert again.count() == 0
     cols = schemas.MARGIN_STATE.fieldNames()
-    got = spark_rows(read_store(spark, store, schemas.MARGIN_STATE), cols)
+    got = spark_rows(jobs.current_margin_state(spark, store), cols)
     want = spark_rows(margin_ops.margin_cost(margin, bars).select(*cols), cols)
     assert got
     assert_same_rows(got, want, 2, "margin state")
@@ -127,7 +129,7 @@ def test_margin_stream_equals_batch_when_nothing_lands_late(spark):
     bars = catalog.bars_of(spark, base)
     streams.stream_margin_cost(spark, landing, bars, root, os.path.join(root, "ckpt"), files_per_batch=1)
     cols = schemas.MARGIN_STATE.fieldNames()
-    got = spark_rows(read_store(spark, os.path.join(root, "margin_state"), schemas.MARGIN_STATE), cols)
+    got = spark_rows(jobs.current_margin_state(spark, os.path.join(root, "margin_state")), cols)
     want = spark_rows(margin_ops.margin_cost(catalog.margin_daily_of(spark, base), bars).select(*cols), cols)
     assert got
     assert_same_rows(got, want, 2, "margin stream")
@@ -147,8 +149,6 @@ def test_concentration_stream_equals_batch_over_the_same_broker_days(spark):
     conc_store = os.path.join(root, "concentration")
     streams.stream_concentration(spark, daily_store, bars, conc_store, os.path.join(root, "ckpt-conc"))
     daily = read_store(spark, daily_store, schemas.BROKER_DAILY)
-    from lotflow.operators import broker_flow
-
     want_df = broker_flow.rolling_concentration(daily, bars, 20, 15).unionByName(
         broker_flow.rolling_concentration(daily, bars, 10, 15)
     )
@@ -177,3 +177,52 @@ def test_bar_updates_leave_inner_holes_open(spark, tmp_path):
     for days, added in (((2, 4), [2, 4]), ((2, 3, 4, 5), [5]), ((3, 5), [])):
         got = jobs.update_daily_bars(spark, none, bars(*days), store)
         assert sorted(r.trade_date.day for r in got.collect()) == added
+
+
+def test_late_margin_report_ends_like_one_run(spark, tmp_path):
+    base = sf_dir("sf0.001")
+    margin, bars = catalog.margin_daily_of(spark, base), catalog.bars_of(spark, base)
+    days = [r[0] for r in margin.select("trade_date").distinct().orderBy("trade_date").collect()]
+    store = str(tmp_path / "state")
+    # One day within the warm-up and one after it arrive last.
+    late = F.col("trade_date").isin(days[40], days[-30])
+    jobs.update_margin_state(spark, margin.where(~late), bars, store)
+    assert jobs.update_margin_state(spark, margin, bars, store).count() > 0
+    assert jobs.update_margin_state(spark, margin, bars, store).count() == 0
+    cols = schemas.MARGIN_STATE.fieldNames()
+    got = spark_rows(jobs.current_margin_state(spark, store), cols)
+    want = spark_rows(margin_ops.margin_cost(margin, bars), cols)
+    assert got
+    assert_same_rows(got, want, 2, "late margin report")
+
+
+def test_rerun_completes_an_interrupted_write(spark, tmp_path):
+    rows = spark.range(2000).selectExpr("id % 100 AS day", "id % 10 AS part", "id AS v")
+    path = str(tmp_path / "t")
+    insert_if_absent(spark, rows, path, ["day"], rows.schema, ["part"])
+    files = sorted(glob.glob(f"{path}/part=*/*.parquet"))
+    assert len(files) == 10
+    # A write that stops while it publishes its files leaves some of them out.
+    for name in files[::2]:
+        os.remove(name)
+    assert read_store(spark, path, rows.schema).count() == 1000
+    insert_if_absent(spark, rows, path, ["day"], rows.schema, ["part"])
+    assert read_store(spark, path, rows.schema).exceptAll(rows).isEmpty()
+    assert read_store(spark, path, rows.schema).count() == 2000
+
+
+def test_concentration_stream_adds_windows_of_late_sessions(spark, tmp_path):
+    base = sf_dir("sf0.001")
+    daily, bars = catalog.daily_of(spark, base).cache(), catalog.bars_of(spark, base).cache()
+    late = daily.agg(F.max("trade_date")).first()[0] - dt.timedelta(days=30)
+    late = daily.where(F.col("trade_date") <= late).agg(F.max("trade_date")).first()[0]
+    landed, store = str(tmp_path / "daily"), str(tmp_path / "conc")
+    for part in (F.col("trade_date") != late, F.col("trade_date") == late):
+        daily.where(part).write.mode("append").partitionBy("trade_date").parquet(landed)
+        streams.stream_concentration(spark, landed, bars, store, str(tmp_path / "offsets"), periods=(10,))
+    got = read_store(spark, store, schemas.CONCENTRATION).where(F.col("trade_date") == late)
+    want = broker_flow.rolling_concentration(daily, bars, 10, 15).where(F.col("trade_date") == late)
+    cols = schemas.CONCENTRATION.fieldNames()
+    want = spark_rows(want, cols)
+    assert want
+    assert_same_rows(spark_rows(got, cols), want, 4, "late session")
