@@ -226,3 +226,17 @@ def test_concentration_stream_adds_windows_of_late_sessions(spark, tmp_path):
     want = spark_rows(want, cols)
     assert want
     assert_same_rows(spark_rows(got, cols), want, 4, "late session")
+
+
+def test_second_daily_run_adds_nothing(spark, tmp_path):
+    base, root = sf_dir("sf0.001"), str(tmp_path / "run")
+
+    def run():
+        rows = {(r.step, r.table): r.rows for r in catalog.daily_run(spark, base, root=root).collect()}
+        return rows, len(glob.glob(f"{root}/broker_archive/*/*/*.csv.gz"))
+
+    first, files = run()
+    assert files and first["broker nets", "broker_daily"] and first["concentration", "concentration"]
+    again, files_again = run()
+    assert files_again == files
+    assert again == first | {("bars", "bars"): 0}
