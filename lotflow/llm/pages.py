@@ -3,9 +3,9 @@
 A page is read into blocks of text.  Its structure decides about most of them:
 text in an article or main element belongs to the page, text in menus, headers,
 footers, sidebars, forms, notices, adverts and comments doesn't.  What no
-element decides is compared with the host's other pages: a suffix array over
-the words of those blocks finds long passages that stand on several pages, and
-they are removed as boilerplate.
+element decides is compared with the host's other pages: hashes of all runs of
+words are counted over the whole host, and long passages that stand on several
+pages are removed as boilerplate.
 """
 
 from __future__ import annotations
@@ -16,17 +16,16 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotflow.llm.fm_index import suffix_order
 from lotflow.llm.groups import sorted_groups
-from lotflow.llm.words import slices, text_bytes, word_hashes, word_spans
+from lotflow.llm.words import Words, distinct_per_text, shingle_hashes, slices, text_bytes, word_hashes, word_spans
 from lotflow.session import stored
 
 #: Words of a passage that must stand on two pages of a host to count as boilerplate.
 REPEATED_WORDS = 8
-#: Words of undecided text of one host that a task compares at once.
+#: Words of undecided text of one host that a task cleans at once.
 SHARD_WORDS = 1_000_000
 
 #: Elements whose content is no text of the page.
@@ -101,40 +100,40 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"page_id": batch.column("page_id"), "url": batch.column("url"), "text": pa.array(sure, pa.string()), "blocks": pa.array(unsure, pa.list_(pa.string()))})
 
 
-def _repeated_words(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Which words lie in a run of REPEATED_WORDS words that stands in two texts."""
-    texts = len(first) - 1
-    owner = np.repeat(np.arange(texts), np.diff(first))
-    symbols = np.zeros(len(hashes) + texts, np.int64)
-    place = np.arange(len(hashes)) + owner
-    symbols[place] = np.unique(hashes, return_inverse=True)[1] + 1
-    order = suffix_order(symbols)
-    whose = np.append(np.repeat(np.arange(texts), np.diff(first) + 1), -1)
-
-    # Neighbours in the array that share their first words belong to one passage.
-    shared = np.ones(len(order) - 1, bool)
-    padded = np.concatenate([symbols, np.zeros(REPEATED_WORDS, np.int64)])
-    for k in range(REPEATED_WORDS):
-        shared &= (padded[order[1:] + k] == padded[order[:-1] + k]) & (padded[order[1:] + k] > 0)
-    group = np.concatenate([[0], np.cumsum(~shared)])
-    begin = np.flatnonzero(np.concatenate([[True], ~shared]))
-    several = np.minimum.reduceat(whose[order], begin) != np.maximum.reduceat(whose[order], begin)
-    cover = np.zeros(len(symbols) + REPEATED_WORDS + 1, np.int64)
-    found = order[several[group]]
-    np.add.at(cover, found, 1)
-    np.add.at(cover, found + REPEATED_WORDS, -1)
-    return (np.cumsum(cover) > 0)[place]
-
-
-def _unique_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _runs(texts: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, Words, np.ndarray, np.ndarray]:
+    """The bytes and words of some texts, the hashes of their runs of REPEATED_WORDS words, and where each text's runs begin."""
+    data, at = text_bytes(texts)
+    words = word_spans(data, at)
+    return data, words, *shingle_hashes(word_hashes(data, words), words.first, REPEATED_WORDS)
+
+
+def _page_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each run of words of a page once; pages of fewer words have none."""
+    for batch in slices(batches):
+        _, words, hashes, at = _runs(batch.column("text"))
+        hashes, at = distinct_per_text(hashes, at)
+        page = np.repeat(np.arange(batch.num_rows), np.diff(at))
+        whole = np.diff(words.first)[page] >= REPEATED_WORDS
+        kept = batch.drop_columns(["key", "text"]).take(pa.array(page[whole]))
+        yield kept.append_column("run", pa.array(hashes[whole].view(np.int64)))
+
+
+def _without_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pages without the runs of words that come with them, as rows without a key, in the same shard."""
     for table, starts in sorted_groups(batches, ["host_key", "shard"]):
         for begin, end in zip(starts[:-1], starts[1:]):
             rows = table.slice(begin, end - begin)
-            data, at = text_bytes(rows.column("text"))
-            words = word_spans(data, at)
-            repeated = _repeated_words(word_hashes(data, words), words.first) if len(words.start) else np.zeros(0, bool)
+            repeated = rows.column("run").drop_null().to_numpy()
+            rows = rows.filter(rows.column("key").is_valid())
+            data, words, hashes, at = _runs(rows.column("text"))
+            first = np.arange(len(hashes)) + np.repeat(words.first[:-1] - at[:-1], np.diff(at))
+            found = first[np.isin(hashes.view(np.int64), repeated)]
+            cover = np.zeros(len(words.start) + 1, np.int64)
+            np.add.at(cover, found, 1)
+            np.add.at(cover, found + REPEATED_WORDS, -1)
+            gone = np.cumsum(cover) > 0
             raw = data.tobytes()
-            kept = [b" ".join(raw[words.start[i] : words.end[i]] for i in range(a, b) if not repeated[i]).decode() for a, b in zip(words.first[:-1], words.first[1:])]
+            kept = [b" ".join(raw[words.start[i] : words.end[i]] for i in range(a, b) if not gone[i]).decode() for a, b in zip(words.first[:-1], words.first[1:])]
             yield pa.RecordBatch.from_pydict({"key": rows.column("key").combine_chunks(), "rest": pa.array(kept, pa.string())})
 
 
@@ -157,9 +156,15 @@ def main_text(pages: DataFrame) -> DataFrame:
     key = F.xxhash64("page_id", "url", F.col("blocks"))
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^(?:[a-zA-Z][\w+.-]*:)?//([^/?#]*)", 1)), F.lit(""))
     open_ = read.where(F.size("blocks") > 0).select(key.alias("key"), F.xxhash64(host).alias("host_key"), F.array_join("blocks", " ").alias("text")).distinct()
-    sizes = open_.groupBy("host_key").agg(F.ceil(F.sum(F.size(F.split("text", " "))) / SHARD_WORDS).alias("shards"))
-    work = open_.join(sizes, "host_key").select("key", "host_key", F.pmod("key", F.greatest("shards", F.lit(1))).alias("shard"), "text")
-    rest = work.repartition("host_key", "shard").sortWithinPartitions("host_key", "shard", "key").mapInArrow(_unique_runs, "key long, rest string")
+    open_ = stored(open_, "undecided-pages")
+    hosts = open_.groupBy("host_key").agg(F.ceil(F.sum(F.size(F.split("text", " "))) / SHARD_WORDS).alias("shards"))
+    work = open_.join(hosts, "host_key").select("key", "host_key", F.pmod("key", F.greatest("shards", F.lit(1))).alias("shard"), "text")
+
+    # Pages are counted over the whole host; a shard only gets back those of its own runs that repeat.
+    runs = work.mapInArrow(_page_runs, "host_key long, shard long, run long").groupBy("host_key", "run", "shard").count()
+    repeated = runs.withColumn("pages", F.sum("count").over(Window.partitionBy("host_key", "run"))).where("pages > 1")
+    both = work.unionByName(repeated.select("host_key", "shard", "run"), allowMissingColumns=True)
+    rest = both.repartition("host_key", "shard").sortWithinPartitions("host_key", "shard").mapInArrow(_without_runs, "key long, rest string")
     # Pages that their structure settles have nothing to look up and aren't shuffled.
     settled = read.where(F.size("blocks") == 0).select("page_id", "url", "text")
     compared = read.where(F.size("blocks") > 0).withColumn("key", key).join(rest, "key", "left")

@@ -46,6 +46,14 @@ def test_main_text_of_pages(spark):
     assert main_text(table.where("page_id > 9")).collect() == []
 
 
+def test_passages_repeat_over_a_whole_host(spark, monkeypatch):
+    """Made-up pages, too many for one task to clean."""
+    monkeypatch.setattr("lotflow.llm.pages.SHARD_WORDS", 12)
+    notice = "this site stores small files to count its readers"
+    table = spark.createDataFrame([(i, f"http://a.example/{i}", f"<p>{notice}</p><p>page{i}</p>") for i in range(12)], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in main_text(table).collect()} == {i: f"page{i}" for i in range(12)}
+
+
 def test_token_trees_follow_edits():
     count = counter(default_ranks())
     rng = random.Random(1)
