@@ -4,8 +4,8 @@ A page is read into blocks of text.  Its structure decides about most of them:
 text in an article or main element belongs to the page, text in menus, headers,
 footers, sidebars, forms, notices, adverts and comments doesn't.  What no
 element decides is compared with the host's other pages: hashes of all runs of
-words are counted over the whole host, and long passages that stand on several
-pages are removed as boilerplate.
+words are counted over the whole host, and long passages that stand on most of
+its different pages are removed as boilerplate.
 """
 
 from __future__ import annotations
@@ -23,8 +23,10 @@ from lotflow.llm.groups import sorted_groups
 from lotflow.llm.words import Words, distinct_per_text, shingle_hashes, slices, text_bytes, word_hashes, word_spans
 from lotflow.session import stored
 
-#: Words of a passage that must stand on two pages of a host to count as boilerplate.
+#: Words of the shortest passage that can count as boilerplate.
 REPEATED_WORDS = 8
+#: Boilerplate stands on more than this share of a host's different pages, and on two at least.
+BOILERPLATE_SHARE = 0.5
 #: Words of undecided text of one host that a task cleans at once.
 SHARD_WORDS = 1_000_000
 
@@ -144,25 +146,27 @@ def main_text(pages: DataFrame) -> DataFrame:
     decoded, white space within a block becomes one space, and blocks are
     joined by one space in page order.  A page with an article or main element
     gives all text in it but for menus, forms, notices, adverts and comments.
-    On other pages, passages of 8 words or more that another page of the host
-    has too are removed as well.  Pages without text, and null pages, give an
-    empty text.  Repeated rows are one page.
+    On other pages, passages of 8 words or more that stand on more than half of
+    the host's different pages, and on two at least, are removed as well; pages
+    with the same text count once.  Pages without text, and null pages, give an
+    empty text.
 
     Returns ``page_id``, ``url`` and ``text`` for each row.
     """
     source = pages.select("page_id", F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"))
     types = dict(source.dtypes)
     read = stored(source.mapInArrow(_read, f"page_id {types['page_id']}, url string, text string, blocks array<string>"), "page-blocks")
-    key = F.xxhash64("page_id", "url", F.col("blocks"))
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^(?:[a-zA-Z][\w+.-]*:)?//([^/?#]*)", 1)), F.lit(""))
+    # The same text under several addresses of a host is one page.
+    key = F.xxhash64(host, F.array_join("blocks", " "))
     open_ = read.where(F.size("blocks") > 0).select(key.alias("key"), F.xxhash64(host).alias("host_key"), F.array_join("blocks", " ").alias("text")).distinct()
     open_ = stored(open_, "undecided-pages")
-    hosts = open_.groupBy("host_key").agg(F.ceil(F.sum(F.size(F.split("text", " "))) / SHARD_WORDS).alias("shards"))
-    work = open_.join(hosts, "host_key").select("key", "host_key", F.pmod("key", F.greatest("shards", F.lit(1))).alias("shard"), "text")
+    hosts = open_.groupBy("host_key").agg(F.ceil(F.sum(F.size(F.split("text", " "))) / SHARD_WORDS).alias("shards"), F.count("*").alias("host_pages"))
+    work = open_.join(hosts, "host_key").select("key", "host_key", F.pmod("key", F.greatest("shards", F.lit(1))).alias("shard"), "host_pages", "text")
 
     # Pages are counted over the whole host; a shard only gets back those of its own runs that repeat.
-    runs = work.mapInArrow(_page_runs, "host_key long, shard long, run long").groupBy("host_key", "run", "shard").count()
-    repeated = runs.withColumn("pages", F.sum("count").over(Window.partitionBy("host_key", "run"))).where("pages > 1")
+    runs = work.mapInArrow(_page_runs, "host_key long, shard long, host_pages long, run long").groupBy("host_key", "host_pages", "run", "shard").count()
+    repeated = runs.withColumn("pages", F.sum("count").over(Window.partitionBy("host_key", "run"))).where((F.col("pages") > 1) & (F.col("pages") > F.col("host_pages") * BOILERPLATE_SHARE))
     both = work.unionByName(repeated.select("host_key", "shard", "run"), allowMissingColumns=True)
     rest = both.repartition("host_key", "shard").sortWithinPartitions("host_key", "shard").mapInArrow(_without_runs, "key long, rest string")
     # Pages that their structure settles have nothing to look up and aren't shuffled.

@@ -54,6 +54,17 @@ def test_passages_repeat_over_a_whole_host(spark, monkeypatch):
     assert {r.page_id: r.text for r in main_text(table).collect()} == {i: f"page{i}" for i in range(12)}
 
 
+def test_copies_and_quotations_stay(spark):
+    """Made-up pages: an article under two addresses, and a quotation on two of a host's five pages."""
+    notice = "this site stores small files to count its readers"
+    quotation = "whoever counts the boats at dawn will count them again at dusk"
+    texts = ["an article that two addresses of this host serve to all readers", f"first {quotation}", f"second {quotation}", "third", "fourth"]
+    rows = [(i, f"http://a.example/{i}", f"<p>{notice}</p><p>{text}</p>") for i, text in enumerate([*texts, texts[0]])]
+    lone = [(i, f"http://b.example/{i}", f"<p>{texts[0]}</p>") for i in (10, 11)]
+    table = spark.createDataFrame([*rows, *lone], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in main_text(table).collect()} == {**dict(enumerate([*texts, texts[0]])), 10: texts[0], 11: texts[0]}
+
+
 def test_token_trees_follow_edits():
     count = counter(default_ranks())
     rng = random.Random(1)
