@@ -36,6 +36,8 @@ CHUNK = (1 << 20) - 4096
 #: Copies of one anchor that a task compares at once.
 SHARD_COPIES = 10_000
 CONTEXT_BYTES = 2 << 20
+#: What tells documents apart, in their order.
+DOCUMENT = ["doc_id", "version"]
 
 BYTES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xA0761D6478BD642F))
 LOW = np.uint64((1 << 20) - 1)
@@ -54,12 +56,12 @@ def _anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _anchor_rows(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """``anchor`` hash, ``doc_id`` and ``place``: the first string start times 256, plus how many more follow."""
+    """``anchor`` hash, ``doc_id``, ``version`` and ``place``: the first string start times 256, plus how many more follow."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             data, at = text_bytes(batch.column("text"))
-            ids = batch.column("doc_id").to_numpy()
+            ids, versions = (batch.column(x).to_numpy() for x in DOCUMENT)
             for begin in range(0, len(data) - length + 1, CHUNK):
                 anchor, hashes = _anchors(data[begin : begin + CHUNK + length - 1], length)
                 start = begin + np.arange(len(anchor))
@@ -70,7 +72,7 @@ def _anchor_rows(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
                     first = np.flatnonzero(np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (doc[1:] != doc[:-1])]))
                     more = np.diff(np.append(first, len(start))) - 1
                     place = (start[first] - at[doc[first]]) << 8 | more
-                    yield pa.RecordBatch.from_pydict({"anchor": pa.array(hashes[anchor[first]].view(np.int64)), "doc_id": pa.array(ids[doc[first]]), "place": pa.array(place)})
+                    yield pa.RecordBatch.from_pydict({"anchor": pa.array(hashes[anchor[first]].view(np.int64)), "doc_id": pa.array(ids[doc[first]]), "version": pa.array(versions[doc[first]]), "place": pa.array(place)})
 
     return run
 
@@ -91,8 +93,8 @@ def _contexts(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
                 source = np.arange(ends[-1]) + np.repeat(at[owner[part]] + (place[part] >> 8) - ends + size[part], size[part])
                 offsets = pa.py_buffer(np.concatenate([[0], ends]).astype(np.int32))
                 context = pa.Array.from_buffers(pa.binary(), len(ends), [None, offsets, pa.py_buffer(data[source])])
-                doc_id = batch.column("doc_id").to_numpy()[owner[part]]
-                yield pa.RecordBatch.from_pydict({"anchor": pa.array(anchor[part]), "shards": pa.array(shards[part]), "doc_id": pa.array(doc_id), "place": pa.array(place[part]), "context": context})
+                document = {x: pa.array(batch.column(x).to_numpy()[owner[part]]) for x in DOCUMENT}
+                yield pa.RecordBatch.from_pydict({"anchor": pa.array(anchor[part]), "shards": pa.array(shards[part]), **document, "place": pa.array(place[part]), "context": context})
 
     return run
 
@@ -108,7 +110,7 @@ def _repeats(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, starts in sorted_groups(batches, ["anchor", "shard"], CONTEXT_BYTES):
             data, at = text_bytes(table.column("context"))
-            doc_id, place, anchor, shards = (table.column(x).to_numpy() for x in ("doc_id", "place", "anchor", "shards"))
+            doc_id, version, place, anchor, shards = (table.column(x).to_numpy() for x in (*DOCUMENT, "place", "anchor", "shards"))
             count = (place & 255) + 1
             first = np.cumsum(count) - count
             row = np.repeat(np.arange(len(count)), count)
@@ -121,14 +123,14 @@ def _repeats(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
             earliest = np.empty(len(order), np.int64)
             earliest[order] = order[np.flatnonzero(new)][np.cumsum(new) - 1]
             start = (place >> 8)[row] + offset
-            later = (doc_id[row] != doc_id[row[earliest]]) | (start != start[earliest])
+            later = (doc_id[row] != doc_id[row[earliest]]) | (version[row] != version[row[earliest]]) | (start != start[earliest])
 
             runs = later & ~np.concatenate([[False], later[:-1] & (row[1:] == row[:-1])])
             ends = later & ~np.concatenate([later[1:] & (row[1:] == row[:-1]), [False]])
             open_ = np.flatnonzero(~later & (shards[row] > 1))
             a, b = np.flatnonzero(runs), np.flatnonzero(ends)
-            known = {"doc_id": doc_id[row[a]], "start": start[a], "end": start[b] + length, "anchor": anchor[row[a]], "string": np.zeros(len(a), np.int64), "open": np.zeros(len(a), bool)}
-            left = {"doc_id": doc_id[row[open_]], "start": start[open_], "end": start[open_] + length, "anchor": anchor[row[open_]], "string": string[open_].view(np.int64), "open": np.ones(len(open_), bool)}
+            known = {"doc_id": doc_id[row[a]], "version": version[row[a]], "start": start[a], "end": start[b] + length, "anchor": anchor[row[a]], "string": np.zeros(len(a), np.int64), "open": np.zeros(len(a), bool)}
+            left = {"doc_id": doc_id[row[open_]], "version": version[row[open_]], "start": start[open_], "end": start[open_] + length, "anchor": anchor[row[open_]], "string": string[open_].view(np.int64), "open": np.ones(len(open_), bool)}
             yield pa.RecordBatch.from_pydict({k: pa.array(np.concatenate([known[k], left[k]])) for k in known})
 
     return run
@@ -165,29 +167,37 @@ def cut_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
     overlaps included; strings don't cross documents, and they are compared as
     the texts came, not as they are after cutting.  ``length`` can be from 17 to
     271.  Null and empty texts have no bytes, and texts shorter than ``length``
-    stay whole.  Rows that repeat a doc_id and its text are one document.  A row
-    without a doc_id comes before all others.
+    stay whole.  Rows that repeat a doc_id and its text are one document; rows
+    that share a doc_id but not the text are several, in an order that depends
+    on their texts alone.  Rows without a doc_id share one that comes before all
+    others.
 
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``spans`` (the removed
     parts, the end excluded) and ``kept``, the bytes that stay.
     """
     absent = -(1 << 63)
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(absent)).alias("doc_id"), F.col("text").cast("string").alias("text"))
-    whole = texts.select("doc_id", F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"), F.octet_length("text").cast("long").alias("end")).where(F.col("end") >= length)
+    # Few documents need their text's hash to be told apart; for all others the version is 0, which takes no room in a shuffle.
+    digest = F.xxhash64("text")
+    shared_ids = stored(texts.groupBy("doc_id").agg(F.min(digest).alias("least"), F.max(digest).alias("most")).where("least < most").select("doc_id", F.lit(True).alias("several")), "shared-ids")
+    texts = texts.join(shared_ids, "doc_id", "left").select("doc_id", F.when(F.col("several"), digest).otherwise(F.lit(0)).cast("long").alias("version"), "text")
+
+    # Equal texts under one doc_id are one document, so the doc_id alone orders whole copies.
+    whole = texts.select(*DOCUMENT, F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"), F.octet_length("text").cast("long").alias("end")).where(F.col("end") >= length)
     first = stored(whole.groupBy("a", "b").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last"), "copied-texts")
-    copies = stored(whole.join(first, ["a", "b"]).where("doc_id > first").select("doc_id", F.lit(0).cast("long").alias("start"), "end").distinct(), "copies")
-    originals = texts.join(copies, "doc_id", "left_anti")
+    copies = stored(whole.join(first, ["a", "b"]).where("doc_id > first").select(*DOCUMENT, F.lit(0).cast("long").alias("start"), "end").distinct(), "copies")
+    originals = texts.join(copies, DOCUMENT, "left_anti")
 
-    anchors = originals.mapInArrow(_anchor_rows(length), "anchor long, doc_id long, place long").repartition("anchor")
+    anchors = originals.mapInArrow(_anchor_rows(length), "anchor long, doc_id long, version long, place long").repartition("anchor")
     shared = anchors.withColumn("n", F.count("*").over(Window.partitionBy("anchor"))).where("n > 1")
-    found = shared.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", F.ceil(F.col("n") / SHARD_COPIES).alias("shards"), "place")).alias("found"))
+    found = shared.groupBy(*DOCUMENT).agg(F.collect_list(F.struct("anchor", F.ceil(F.col("n") / SHARD_COPIES).alias("shards"), "place")).alias("found"))
 
-    around = texts.join(found, "doc_id", "left").where("found is not null").mapInArrow(_contexts(length), "anchor long, shards long, doc_id long, place long, context binary")
-    around = around.withColumn("shard", F.pmod(F.xxhash64("doc_id"), "shards")).repartition("anchor", "shard").sortWithinPartitions("anchor", "shard", "doc_id", "place")
-    marked = around.mapInArrow(_repeats(length), "doc_id long, start long, end long, anchor long, string long, open boolean")
-    copy = F.struct("doc_id", "start")
+    around = texts.join(found, DOCUMENT, "left").where("found is not null").mapInArrow(_contexts(length), "anchor long, shards long, doc_id long, version long, place long, context binary")
+    around = around.withColumn("shard", F.pmod(F.xxhash64(*DOCUMENT), "shards")).repartition("anchor", "shard").sortWithinPartitions("anchor", "shard", *DOCUMENT, "place")
+    marked = around.mapInArrow(_repeats(length), "doc_id long, version long, start long, end long, anchor long, string long, open boolean")
+    copy = F.struct(*DOCUMENT, "start")
     between = marked.where("open").withColumn("first", F.min(copy).over(Window.partitionBy("anchor", "string"))).where(copy > F.col("first")).drop("first")
-    removed = marked.where("not open").union(between).select("doc_id", "start", "end").union(copies).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("removed"))
+    removed = marked.where("not open").union(between).select(*DOCUMENT, "start", "end").union(copies).groupBy(*DOCUMENT).agg(F.collect_list(F.struct("start", "end")).alias("removed"))
 
-    cut = texts.join(removed, "doc_id", "left").mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, spans array<struct<start: long, end: long>>, kept binary")
+    cut = texts.join(removed, DOCUMENT, "left").mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, spans array<struct<start: long, end: long>>, kept binary")
     return cut.withColumn("doc_id", F.nullif("doc_id", F.lit(absent)))

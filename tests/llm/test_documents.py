@@ -106,6 +106,17 @@ def test_repeated_passages(docs, texts):
     assert got == want
 
 
+def test_repeated_passages_of_texts_that_share_an_id(spark):
+    rng = random.Random(8)
+    passage, *own = (" ".join(rng.choices(WORDS, k=n)) for n in (60, 40, 90, 200, 70))
+    rows = [(None, own[0] + passage), (None, own[1]), (None, None), (None, "short"), (4, own[2] + passage + own[1]), (4, passage + own[3]), (5, own[3])]
+    got = cut_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    kept = {(r.doc_id, r.n_bytes): bytes(r.kept).decode() for r in got}
+    size = {text: len((text or "").encode()) for _, text in rows}
+    assert len(got) == len(rows) == len(kept)
+    assert kept == {(i, size[text]): want for (i, text), want in zip(rows, [own[0] + passage, own[1], "", "short", own[2], own[3], ""])}
+
+
 def test_benchmark_overlap(spark, docs, texts):
     items = [("b", texts[8][3:300]), ("a", "one"), ("c", None), (None, texts[7]), ("b", "nothing of it"), ("d", " .. ")]
     benchmark = spark.createDataFrame(items, "item_id string, text string")
