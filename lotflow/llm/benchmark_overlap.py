@@ -85,7 +85,7 @@ def _candidates(phrases: Phrases, hashes: np.ndarray, first: np.ndarray) -> tupl
 
 
 def _search(phrases: Phrases, last: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """One pass over the documents.  Until the last one, texts go on and spans count words."""
+    """One pass over the documents.  Until the last one, texts go on and spans count words; ``text_hash`` always goes on."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, size=SHARD_BYTES):
@@ -122,7 +122,7 @@ def _search(phrases: Phrases, last: bool) -> Callable[[Iterator[pa.RecordBatch]]
                 spans[d] = [{"start": int(x), "end": int(y)} for x, y in zip(start, end)]
             found = {"items": pa.array([sorted(x) for x in items], pa.list_(pa.string())), "spans": pa.array(spans, SPANS)}
             counts = {"n_words": pa.array(np.diff(words.first), pa.int64()), "n_hit": pa.array(n_hit, pa.int64())}
-            kept = {"doc_id": batch.column("doc_id")}
+            kept = {"doc_id": batch.column("doc_id"), "text_hash": batch.column("text_hash")}
             yield pa.RecordBatch.from_pydict(kept | counts | found if last else kept | {"text": batch.column("text")} | found)
 
     return run
@@ -145,15 +145,20 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
     nothing but the number of rows; an item without an id still hits words.  A
     benchmark of more than 8 million characters takes several passes.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return _overlap(docs, benchmark, window).drop("text_hash")
+
+
+def _overlap(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
+    """``benchmark_overlap`` with ``text_hash``, which tells apart texts that share a doc_id or have none."""
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).withColumn("text_hash", F.xxhash64("text"))
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text")).distinct()
     chars = items.agg(F.sum(F.char_length("text"))).first()[0] or 0
     blocks = chars // BLOCK_CHARS + 1
-    found = texts.selectExpr("doc_id", "text", "cast(array() as array<string>) items", "cast(array() as array<struct<start: int, end: int>>) spans")
+    found = texts.selectExpr("doc_id", "text_hash", "text", "cast(array() as array<string>) items", "cast(array() as array<struct<start: int, end: int>>) spans")
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
         last = block == blocks - 1
-        found = found.mapInArrow(_search(Phrases([tuple(x) for x in rows], window), last), f"doc_id long, {'n_words long, n_hit long' if last else 'text string'}, {FOUND}")
+        found = found.mapInArrow(_search(Phrases([tuple(x) for x in rows], window), last), f"doc_id long, text_hash long, {'n_words long, n_hit long' if last else 'text string'}, {FOUND}")
         found = found if last else stored(found, "overlap")
     return found
 
@@ -175,7 +180,8 @@ def cut_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     All columns stay; only ``text`` changes, and only in documents with a hit.
     A document whose text has no word left is dropped.
     """
-    hits = benchmark_overlap(docs, benchmark, window).where("n_hit > 0").select(F.col("doc_id").alias("_id"), F.col("n_words").alias("_n"), F.col("n_hit").alias("_hit"), F.col("spans").alias("_spans")).distinct()
-    joined = docs.join(hits, docs.doc_id == F.col("_id"), "left").where("_id is null or _hit < _n")
-    text = F.when(F.col("_id").isNull(), docs.text).otherwise(cut_spans(docs.text, F.col("_spans")))
+    hits = _overlap(docs, benchmark, window).where("n_hit > 0").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("n_words").alias("_n"), F.col("n_hit").alias("_hit"), F.col("spans").alias("_spans")).distinct()
+    same = docs.doc_id.eqNullSafe(F.col("_id")) & (F.xxhash64(docs.text.cast("string")) == F.col("_hash"))
+    joined = docs.join(hits, same, "left").where("_hash is null or _hit < _n")
+    text = F.when(F.col("_hash").isNull(), docs.text).otherwise(cut_spans(docs.text, F.col("_spans")))
     return joined.select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns])

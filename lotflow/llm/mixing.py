@@ -63,10 +63,16 @@ def mix_sources(docs: DataFrame, quality: Column | None = None, weights: tuple[f
     a doc_id are drawn together unless their texts differ.  Documents without
     words have no words to give; they count as part of each complete epoch.
     """
+    mix = _mixed(docs, [], quality, weights, most, seed)
+    return mix.select("doc_id", "source", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def _mixed(docs: DataFrame, kept: list[Column], quality: Column | None = None, weights: tuple[float, ...] = (1.0, 2.0, 3.0), most: int = 3, seed: int = 1) -> DataFrame:
+    """``mix_sources`` without ``taken``, but with the columns ``kept`` of each row."""
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     weight = F.greatest(F.coalesce(quality if quality is not None else plain_text_share(F.col("text")), F.lit(0.0)), F.lit(1e-6))
     chance = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", F.xxhash64("text")), 11) + 0.5) / float(1 << 53)
-    drawn = docs.select("doc_id", "source", size.alias("size"), weight.cast("double").alias("weight"), chance.alias("chance"), F.xxhash64("text").alias("tie"))
+    drawn = docs.select("doc_id", "source", size.alias("size"), weight.cast("double").alias("weight"), chance.alias("chance"), F.xxhash64("text").alias("tie"), *kept)
     drawn = stored(drawn.withColumn("key", -F.log("chance") / F.col("weight")).drop("chance"), "drawn")
 
     sums = drawn.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"), F.avg("weight").alias("mean_weight"))
@@ -91,7 +97,7 @@ def mix_sources(docs: DataFrame, quality: Column | None = None, weights: tuple[f
     sorted_ = sorted_.withColumn("more", (F.col("up_to") - F.col("size") / 2 <= F.col("rest")) & (F.col("rest") > 0)).drop("up_to")
     others = rows.where(~F.coalesce(last, F.lit(False))).withColumn("more", F.coalesce(F.col("range") < F.col("cut.range"), F.lit(False)))
     copies = (F.col("epochs") + F.col("more").cast("long")).cast("long")
-    return sorted_.union(others).select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"), (F.col("size") * copies).alias("taken"))
+    return sorted_.union(others).withColumn("copies", copies)
 
 
 def _beside(rows: DataFrame, by_source: DataFrame) -> DataFrame:
@@ -103,8 +109,7 @@ def _beside(rows: DataFrame, by_source: DataFrame) -> DataFrame:
 def take_mix(docs: DataFrame, **options) -> DataFrame:
     """The documents that ``mix_sources`` takes, with their columns and ``copies``: how often each occurs in the mix.
 
-    Needs a doc_id that no two rows share.
+    Each row is taken for itself, whether or not others share its doc_id or it has none.
     """
-    rest = docs.drop("copies")
-    taken = mix_sources(rest, **options).where("copies > 0")
-    return rest.join(taken.select("doc_id", "copies").distinct(), "doc_id").select(*rest.columns, "copies")
+    row = F.struct(*docs.drop("copies").columns).alias("row")
+    return _mixed(docs, [row], **options).where("copies > 0").select("row.*", "copies")

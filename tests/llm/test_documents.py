@@ -13,7 +13,7 @@ import pytest
 from lotflow.llm.benchmark_overlap import benchmark_overlap, cut_benchmark_text
 from lotflow.llm.components import components
 from lotflow.llm.line_duplicates import drop_repeated_lines
-from lotflow.llm.mixing import mix_sources, source_targets
+from lotflow.llm.mixing import mix_sources, source_targets, take_mix
 from lotflow.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from lotflow.llm.quality import fit_quality, score_quality
 from lotflow.llm.repeated_passages import cut_repeated_passages
@@ -155,6 +155,27 @@ def test_mix_reaches_targets(spark, docs):
     assert len(mix_sources(docs).collect()) == docs.count()
 
 
+def test_mix_takes_documents_without_id(spark):
+    rows = [(None if i % 2 else i // 4, f"text{i % 40} " * (1 + i % 5), None if i % 3 else "a", i) for i in range(300)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string, size long")
+    mix, taken = mix_sources(table).toPandas(), take_mix(table)
+    got = taken.collect()
+    assert taken.columns == [*table.columns, "copies"]
+    assert len({r["size"] for r in got}) == len(got) and all(tuple(r)[:4] == rows[r["size"]] for r in got)
+    for source in ("a", None):
+        want = mix[mix.source.isna() if source is None else mix.source == source].taken.sum()
+        assert want and sum(len(r.text.split()) * r.copies for r in got if r.source == source) == want
+
+
+def test_benchmark_text_is_cut_without_id(spark):
+    passage = " ".join(WORDS[:12])
+    rows = [(None, f"one {passage} two"), (None, "other text"), (None, passage), (3, f"{passage} three"), (3, "four"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    out = cut_benchmark_text(docs, spark.createDataFrame([("a", passage)], "item_id string, text string")).collect()
+    cut = sorted((r.doc_id or 0, " ".join((r.text or "").split())) for r in out)
+    assert cut == [(0, ""), (0, "one two"), (0, "other text"), (3, "four"), (3, "three")]
+
+
 def test_targets_stop_at_the_cap(spark):
     sizes = spark.createDataFrame([("a", 1000), ("b", 10), ("c", 90), (None, 0)], "source string, source_size long")
     got = {r.source: r.target for r in source_targets(sizes).collect()}
