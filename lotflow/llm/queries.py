@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotflow.llm.benchmark_overlap import benchmark_overlap
+from lotflow.llm.filter_audit import audit_filter_orders, failed_filters
 from lotflow.llm.line_duplicates import drop_repeated_lines
 from lotflow.llm.mixing import mix_sources
 from lotflow.llm.near_duplicates import near_duplicate_groups
@@ -77,3 +78,8 @@ def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     """How many bytes of each document lie in strings of 100 bytes that start earlier too, and a digest of the rest."""
     out = cut_repeated_passages(_table(spark, base, "documents"))
     return out.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def filter_orders(spark: SparkSession, base: str) -> DataFrame:
+    """What each of five corpus filters removes from each source, in every order of the filters."""
+    return audit_filter_orders(failed_filters(_table(spark, base, "documents")), _table(spark, base, "labels"))
