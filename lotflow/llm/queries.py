@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotflow.llm.benchmark_overlap import benchmark_overlap
@@ -14,6 +16,7 @@ from lotflow.llm.nearest import nearest_vectors
 from lotflow.llm.pages import main_text
 from lotflow.llm.quality import fit_quality, score_quality
 from lotflow.llm.repeated_passages import cut_repeated_passages
+from lotflow.llm.secret_spans import secret_spans
 from lotflow.llm.token_counts import apply_edits, count_tokens, find_redactions
 
 #: A document is predicted to be good from this score on.
@@ -83,3 +86,19 @@ def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
 def filter_orders(spark: SparkSession, base: str) -> DataFrame:
     """What each of five corpus filters removes from each source, in every order of the filters."""
     return audit_filter_orders(failed_filters(_table(spark, base, "documents")), _table(spark, base, "labels"))
+
+
+def _kind(kind: str) -> Callable[[Column], Column]:
+    return lambda span: span["kind"] == kind
+
+
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+
+def document_secrets(spark: SparkSession, base: str) -> DataFrame:
+    """Where the secrets of each document stand: those of known forms, and passwords that are hard to guess."""
+    found = secret_spans(_table(spark, base, "documents"))
+    counts = (F.size(F.filter("spans", _kind(kind))).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex"))
+    known = F.filter("spans", lambda x: x["kind"] != "guess")
+    return found.select("doc_id", *counts, F.sha2(_listed(known), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
