@@ -88,9 +88,10 @@ def credential_costs(values: DataFrame, docs: DataFrame) -> DataFrame:
     """Decimal logarithm of the guesses that each value takes: ``value_id`` and ``cost``.
 
     ``values`` has distinct ``value_id`` and ``value``.  A word of ``docs`` costs
-    the number of all words for each time that it occurs.  Only words that some
-    value may contain are counted; the list of these is stored first, so that
-    the planner knows its size and joins accordingly.
+    the number of all words for each time that it occurs; one that occurs once is
+    not known, as it may be the password itself.  Only words that some value may
+    contain are counted; the list of these is stored first, so that the planner
+    knows its size and joins accordingly.
     """
     parts = stored(values.mapInArrow(_candidates, "value_id binary, word string"), "password-words")
     wanted = stored(parts.select("word").union(docs.sparkSession.createDataFrame([("",)], "word string")).distinct(), "wanted-words")
@@ -98,7 +99,7 @@ def credential_costs(values: DataFrame, docs: DataFrame) -> DataFrame:
     plain = F.lower(F.regexp_extract("word", r"\p{L}+", 0)).alias("word")
     counts = stored(shards.select(plain, "n").join(wanted, "word", "left_semi").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     total = counts.where("word = ''").agg(F.max("n").alias("total")).first().total or 0
-    known = counts.where("word != ''").select("word", F.log10(F.lit(float(total)) / F.col("n")).alias("cost"))
+    known = counts.where("word != '' and n > 1").select("word", F.log10(F.lit(float(total)) / F.col("n")).alias("cost"))
     words = parts.join(known, "word").groupBy("value_id").agg(F.collect_list(F.struct("word", "cost")).alias("words"))
     return values.join(words, "value_id", "left").select("value_id", "value", "words").mapInArrow(_score, "value_id binary, cost double")
 
