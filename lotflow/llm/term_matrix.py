@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType, LongType, StructType
 from lotflow.llm.words import SPACES, mixed, slices, span_hashes, text_bytes, word_spans
 
 #: Bytes of text in a shard; a longer text is a shard of its own.
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 2 << 20
 #: Length of a word's code.
 CODE_BITS = 63
 #: A random 64-bit value for each byte.
