@@ -44,6 +44,16 @@ def _hundredths(col: str) -> Column:
     return F.rint(F.col(col) * F.lit(100.0)).cast("long")
 
 
+def narrow_band_columns(bands: DataFrame) -> DataFrame:
+    """The sum of ten rounded 1.2-deviation band widths in hundredths, and their mean."""
+    w10 = frame(-9, 0)
+    h = _hundredths("bw2_k12")
+    full = F.count(h).over(w10) == 10
+    return bands.withColumn("_bw2h", h).withColumn("bw2_sum10", F.when(full, F.sum("_bw2h").over(w10))).withColumn(
+        "bw2_ma10", F.col("bw2_sum10") / F.lit(1000.0)
+    )
+
+
 def screen_features(recent: DataFrame) -> DataFrame:
     """Averages, deviations, slopes, 2- and 1.2-deviation bands, band positions and volume ratio."""
     f = ind.with_moving_averages(recent)
@@ -54,12 +64,7 @@ def screen_features(recent: DataFrame) -> DataFrame:
     f = ind.band_columns(f, k=1.2, suffix="_k12")
     f = ind.position_columns(f, suffix="_k12")
     f = ind.volume_columns(f)
-    w10 = frame(-9, 0)
-    h = _hundredths("bw2_k12")
-    full = F.count(h).over(w10) == 10
-    return f.withColumn("_bw2h", h).withColumn("bw2_sum10", F.when(full, F.sum("_bw2h").over(w10))).withColumn(
-        "bw2_ma10", F.col("bw2_sum10") / F.lit(1000.0)
-    )
+    return narrow_band_columns(f)
 
 
 def _at_age(age: int, col: str) -> Column:

@@ -67,17 +67,21 @@ def slope(col: str, n: int) -> Column:
 
 
 # ---------------------------------------------------------------- recovery screen
+def rising_dips(seq: DataFrame, lo: float = -0.1, run: int = 10) -> DataFrame:
+    """Add ``slope5`` and ``is_candidate``: -0.1 <= conc < 0, slope5 positive on the row and the 9 before it."""
+    w = frame(-(run - 1), 0, order="idx")
+    flagged = seq.withColumn("slope5", slope("conc", 5)).withColumn("_pos", F.count_if(F.col("slope5") > 0).over(w))
+    cand = (F.col("conc") >= lo) & (F.col("conc") < 0) & (F.col("_pos") == run)
+    return flagged.withColumn("is_candidate", F.coalesce(cand, F.lit(False))).drop("_pos")
+
+
 def candidate_columns(seq: DataFrame, as_of, lookback: int, lo: float = -0.1, run: int = 10) -> DataFrame:
-    """Add ``slope5`` and ``is_candidate``: -0.1 <= conc < 0, slope5 positive on the row and the 9 before it.
+    """``rising_dips`` whose candidates are dated after as_of - lookback calendar days.
 
-    ``seq`` must already be cut to ``lookback`` rows (see concentration_sequence);
-    candidates must also be dated after as_of - lookback calendar days.
+    ``seq`` must already be cut to ``lookback`` rows (see concentration_sequence).
     """
-    w = frame(-(run - 1), 0, order="idx")
     since = F.date_sub(F.lit(as_of).cast("date"), lookback)
-    flagged = seq.withColumn("slope5", slope("conc", 5)).withColumn("_pos", F.count_if(F.col("slope5") > 0).over(w))
-    cand = (F.col("conc") >= lo) & (F.col("conc") < 0) & (F.col("_pos") == run) & (F.col("trade_date") > since)
-    return flagged.withColumn("is_candidate", F.coalesce(cand, F.lit(False))).drop("_pos")
+    return rising_dips(seq, lo, run).withColumn("is_candidate", F.col("is_candidate") & (F.col("trade_date") > since))
 
 
 def recovery_candidates(seq: DataFrame, as_of, lookback: int, lo: float = -0.1, run: int = 10) -> DataFrame:

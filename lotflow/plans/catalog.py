@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotflow import schemas
+from lotflow.operators import backtest
 from lotflow.operators import bars as bars_ops
 from lotflow.operators import broker_flow as flow
 from lotflow.operators import indicators as ind
@@ -452,6 +453,17 @@ def market_screen_summary(spark: SparkSession, base: str, as_of=AS_OF) -> DataFr
     return screens.market_screen_summary(checkpointed(screen_features_of(spark, base, as_of)))
 
 
+def screen_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """What prices did over the 60 sessions after each time that a symbol newly entered a screen."""
+    return backtest.screen_backtest(bars_of(spark, base))
+
+
+def recovery_alert_replay(spark: SparkSession, base: str) -> DataFrame:
+    """The changes that the daily recovery alert would have reported on every trading date so far."""
+    bars = bars_of(spark, base)
+    return backtest.recovery_alert_replay(conc_of(spark, base), bars, ind.band_columns(bars))
+
+
 # ---------------------------------------------------------------- landed payloads and reports
 def read_exchange_bars(spark: SparkSession, base: str) -> DataFrame:
     """Daily bars parsed from monthly exchange payloads."""

@@ -1181,3 +1181,56 @@ SELECT symbol, TRY_STRPTIME(d, '%Y/%m/%d')::DATE AS trade_date,
        TRY_CAST(l AS DECIMAL(12,2)) AS low, TRY_CAST(c AS DECIMAL(12,2)) AS close,
        CAST(round_even(TRY_CAST(v AS DECIMAL(24,4)), 0) AS BIGINT) * 1000 AS volume, fetched_at
 FROM rows WHERE d IS NOT NULL AND d <> ''"""
+
+# Every session d looks back at the sessions up to 120 before it, "back" sessions earlier.
+SCREEN_BACKTEST = FEATURE_CTES + """,
+n AS (
+  SELECT *, row_number() OVER w AS i, lag(bias60) OVER w AS prev_bias60,
+         sum(CASE WHEN slope60 <= -0.001 THEN 1 ELSE 0 END) OVER (w ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING) AS falling
+  FROM feat WINDOW w AS (PARTITION BY symbol ORDER BY trade_date)
+),
+pairs AS (
+  SELECT d.symbol, d.i, d.close AS close_d, d.bias20 AS bias20_d, d.ma20 AS ma20_d, d.i - s.i AS back, s.* EXCLUDE (symbol, i),
+         coalesce(s.pctb_open12 < 1 AND s.pctb_close12 > 0.8 AND s.pctb_close12 <= 1.1 AND s.vol_ratio > 1
+                  AND s.vol_ratio < 5 AND s.bw2_sum10 <= 70, false) AS breakout
+  FROM n d JOIN n s ON s.symbol = d.symbol AND s.i BETWEEN d.i - 120 AND d.i
+),
+m AS (
+  SELECT symbol, i, {
+    'momentum_screen': bool_or(back = 20 AND close_d > close * 1.1),
+    'volume_surge_screen': bool_or(back < 10 AND vol_ratio >= 3),
+    'ma_pullback_screen': bool_or(back < 4 AND bias10 > -0.02 AND bias10 < -0.001 AND bias60 > -0.009 AND bias60 <= 0
+                                  AND close > 10 AND close < 30 AND ma20 < ma60),
+    'ma_convergence_screen': count(*) FILTER (back < 19 AND abs(gap20) < 0.01 AND bias60 > 0.001 AND bias60 < 0.02
+                                              AND slope60 > 0.0005 AND close > 12 AND close < 35 AND bias60 < prev_bias60) > 5,
+    'falling_ma_touch_screen': coalesce(min_by(falling = 5 AND vol5 > 200000 AND close > 10 AND back < 9, back)
+                                        FILTER (dist60 > -0.01 AND dist60 <= 0.01), false),
+    'price_range_screen': bool_or(back = 18 AND ma20_d BETWEEN 20 AND 50 AND ma20_d <= 1.02 * ma20),
+    'sustained_volume_screen': count(*) FILTER (back < 5 AND volume > 200000) = 5,
+    'squeeze_screen': count(*) FILTER (back < 5 AND bw2 < 0.05) = 5,
+    'squeeze_breakouts': bool_or(back < 119 AND breakout),
+    'breakout_pullback_screen': coalesce(any_value(bias20_d) < 0.01 AND any_value(close_d) > min_by(close, back) FILTER (back < 119 AND breakout), false),
+    'squeeze_length': bool_or(back < 119 AND breakout),
+    'volume_breakouts': bool_or(pctb_close > 1 AND vol_ratio > 1.5)
+  } AS screens
+  FROM pairs GROUP BY symbol, i
+),
+inside AS (
+  SELECT symbol, i, unnest(map_keys(x)) AS screen, unnest(map_values(x)) AS is_in
+  FROM (SELECT symbol, i, map_from_entries([(k, coalesce(json_extract_string(to_json(screens), k) = 'true', false))
+                                            FOR k IN json_keys(to_json(screens))]) AS x FROM m)
+),
+entries AS (
+  SELECT symbol, i, screen FROM inside
+  QUALIFY is_in AND NOT coalesce(lag(is_in) OVER (PARTITION BY symbol, screen ORDER BY i), false)
+),
+ahead AS (
+  SELECT e.screen, e.symbol, e.i, max(a.close) AS hi, min(a.close) AS lo,
+         arg_max(a.trade_date, (a.close, -a.i)) AS hi_date, arg_min(a.trade_date, (a.close, a.i)) AS lo_date
+  FROM entries e JOIN n a ON a.symbol = e.symbol AND a.i BETWEEN e.i AND e.i + 59
+  GROUP BY ALL
+)
+SELECT a.screen, a.symbol, n.trade_date AS entry_date, n.close AS entry_close,
+       CASE WHEN n.close = 0 THEN NULL WHEN won THEN hi::DOUBLE / n.close::DOUBLE - 1 ELSE lo::DOUBLE / n.close::DOUBLE - 1 END AS outcome,
+       CASE WHEN n.close = 0 THEN NULL WHEN won THEN hi_date ELSE lo_date END AS outcome_date
+FROM (SELECT ahead.*, hi > n.close * 1.2 AND lo > n.close * 0.89 AS won FROM ahead JOIN n USING (symbol, i)) a JOIN n USING (symbol, i)"""

@@ -92,6 +92,7 @@ CASES = [
     ("update_concentration", ref.UPDATE_CONCENTRATION, 4),
     ("symbol_feature_panel", ref.SYMBOL_FEATURE_PANEL, 2),
     ("read_chart_bars", ref.READ_CHART_BARS, 2),
+    ("screen_backtest", ref.SCREEN_BACKTEST, 3),
 ]
 
 # Queries whose result may be empty on a small folder; equality with the SQL still holds.
@@ -102,7 +103,7 @@ MAY_BE_EMPTY = {"missing_bar_months", "ma_pullback_screen", "ma_convergence_scre
 # Queries with few or no rows on the small folders are also compared on the larger one.
 LARGER = {"read_chart_bars", "recovery_event_study", "recovery_screen", "recovery_alert", "breakout_pullback_screen", "recent_episodes",
           "adaptive_stress_screen", "accumulation_signals", "signal_episodes", "trend_segments", "falling_ma_touch_screen", "recovery_candidates", "debounced_candidates", "recovery_intervals", "last_regime_cross", "forward_outcome",
-          "lower_band_breaches", "long_regimes", "regime_history", "margin_cost"}
+          "lower_band_breaches", "long_regimes", "regime_history", "margin_cost", "screen_backtest"}
 RUNS = [(folder, *case) for case in CASES for folder in ("sf0.01", "odd", "sf0.1")
         if folder != "sf0.1" or case[0] in LARGER]
 
