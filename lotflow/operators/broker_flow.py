@@ -3,14 +3,15 @@
 Concentration is (net buying of the k biggest buyers - |net selling of the k
 biggest sellers|) / traded volume.  Brokers are netted over a whole window
 before they are ranked, so daily rankings cannot be combined; the rolling
-version nets each (symbol, window end, broker) once by fanning each broker
-day out to the ``period`` windows that contain it.
+version takes each broker's net of a window from running sums over sessions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -87,13 +88,35 @@ def broker_sessions(daily: DataFrame, bars: DataFrame) -> DataFrame:
     )
 
 
-def _end_sums(sorted_nets: Column, k: int) -> tuple[Column, Column]:
-    """Sums of the k largest and the k smallest values of an ascending array (all of it below k)."""
-    n = F.size(sorted_nets)
-    zero = F.lit(0).cast("long")
-    top = F.aggregate(F.slice(sorted_nets, F.greatest(n - k + 1, F.lit(1)), k), zero, lambda acc, x: acc + x)
-    bottom = F.aggregate(F.slice(sorted_nets, 1, k), zero, lambda acc, x: acc + x)
-    return top, bottom
+def _window_sums(days: pa.Table, period: int, size: int, ks: list[int]) -> pa.Table:
+    """Sums of the k largest and k smallest broker nets of every window that ends in one block of one symbol.
+
+    The block's broker days form a matrix of sessions by brokers, and the
+    difference of two running sums is a window's net of every broker.  Brokers
+    without a row in a window take no part in it.
+    """
+    symbol, block = days["symbol"][0].as_py(), days["blk"][0].as_py()
+    brokers = days["broker_id"].combine_chunks().dictionary_encode()
+    first = block * size - period + 2
+    place = (days["idx"].to_numpy() - first + 1, brokers.indices.to_numpy())
+    shape = (size + period, len(brokers.dictionary))
+    net, active = np.zeros(shape, np.int64), np.zeros(shape, np.int32)
+    np.add.at(net, place, days["net_shares"].to_numpy())
+    active[place] = 1
+    last = int(place[0].max())
+    ends = np.arange(period, last + 1)
+    net, active = np.cumsum(net, axis=0), np.cumsum(active, axis=0)
+    window = np.where(active[ends] > active[ends - period], net[ends] - net[ends - period], np.iinfo(np.int64).max)
+    window.sort(axis=1)
+    there = (active[ends] > active[ends - period]).sum(axis=1)
+    window[np.arange(shape[1]) >= there[:, None]] = 0
+    sums = np.concatenate([np.zeros((len(ends), 1), np.int64), np.cumsum(window, axis=1)], axis=1)
+    row = np.arange(len(ends))
+    out = {"symbol": pa.array([symbol] * len(ends)), "end_idx": pa.array((ends + first - 1).astype(np.int32))}
+    for k in ks:
+        out[f"top_{k}"] = sums[row, there] - sums[row, np.maximum(there - k, 0)]
+        out[f"bottom_{k}"] = sums[row, np.minimum(there, k)]
+    return pa.table(out)
 
 
 def rolling_concentration(
@@ -106,18 +129,14 @@ def rolling_concentration(
 ) -> DataFrame:
     """Concentration of every full trailing window of ``period`` sessions, dated by its last session.
 
-    Each broker day belongs to the ``period`` windows that end on it and on
-    the period - 1 sessions after it.  Window ends are grouped in blocks of
-    ``block`` sessions (default 4 x period); a broker day is sent to the one
-    or two blocks its windows end in, so the single shuffle, on (symbol,
-    block), carries each broker day at most twice.  The fan-out to windows,
-    the per-window broker sums and the ranking then all run inside those
-    partitions.  A partition holds one symbol's block of sessions, so a busy
-    symbol spreads over its blocks.
-
-    The ranking sorts each window's broker sums, one value per broker active
-    in the window, so its size is bounded by the broker universe.  ``top_k``
-    may list several k, all read from the same sorted sums.  With
+    Window ends are grouped in blocks of ``block`` sessions (default 4 x period).
+    A broker day is sent to the one or two blocks that its windows end in, so
+    the single shuffle, on (symbol, block), carries it at most twice, and a busy
+    symbol spreads over its blocks.  Inside a block all windows come from
+    running sums over a matrix of its sessions by the brokers active in them,
+    whose size the block and the broker universe bound.
+
+    ``top_k`` may list several k, all read from the same sorted sums.  With
     ``lookahead_volume`` each window's volume also includes the next session,
     as historical backfills computed it (the broker sums still cover exactly
     ``period`` sessions).  Output: symbol, trade_date, period, top_k, conc.
@@ -134,7 +153,7 @@ def rolling_concentration(
     windows = (
         sess.withColumn("wvol", F.when(F.count("volume").over(w) == period, vol))
         .where(F.col("idx") >= period)
-        .select("symbol", F.floor((F.col("idx") - 1) / size).alias("blk"), F.col("idx").alias("end_idx"), "trade_date", "wvol")
+        .select("symbol", F.col("idx").alias("end_idx"), "trade_date", "wvol")
     )
 
     placed = daily.select("symbol", "trade_date", "broker_id", "net_shares").join(
@@ -148,21 +167,17 @@ def rolling_concentration(
         "symbol",
         "broker_id",
         "net_shares",
-        first_end.alias("first_end"),
-        last_end.alias("last_end"),
+        "idx",
         # NULL (no block) rather than a descending sequence when the day feeds no full window.
         F.explode(F.when(first_end <= last_end, F.sequence(first_blk, last_blk))).alias("blk"),
-    ).repartition("symbol", "blk")
-    lo = F.greatest(F.col("first_end"), F.col("blk") * size + 1)
-    hi = F.least(F.col("last_end"), (F.col("blk") + 1) * size)
-    fanned = routed.select("symbol", "blk", "broker_id", "net_shares", F.explode(F.sequence(lo, hi)).alias("end_idx"))
-    netted = fanned.groupBy("symbol", "blk", "end_idx", "broker_id").agg(F.sum("net_shares").alias("net"))
-    sums = netted.groupBy("symbol", "blk", "end_idx").agg(F.array_sort(F.collect_list("net")).alias("nets"))
-
-    joined = sums.join(windows.repartition("symbol", "blk"), ["symbol", "blk", "end_idx"], "inner")
+    )
+    columns = ", ".join(f"{end}_{k} long" for k in ks for end in ("top", "bottom"))
+    sums = routed.groupBy("symbol", "blk").applyInArrow(lambda days: _window_sums(days, period, size, ks), f"symbol string, end_idx int, {columns}")
+    # The join also drops the windows before a symbol's first full one.
+    joined = sums.join(windows, ["symbol", "end_idx"], "inner")
     parts = []
     for k in ks:
-        top, bottom = _end_sums(F.col("nets"), k)
+        top, bottom = F.col(f"top_{k}"), F.col(f"bottom_{k}")
         parts.append(
             F.struct(
                 F.lit(k).cast("int").alias("top_k"),
