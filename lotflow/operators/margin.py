@@ -24,6 +24,7 @@ FOLD_SCHEMA = (
     "symbol string, trade_date date, buy bigint, sell bigint, prev_balance bigint, balance bigint, "
     "close double, cost double, ratio double, seeded boolean"
 )
+COST_SCHEMA = FOLD_SCHEMA.removesuffix(", seeded boolean")
 COST_COLUMNS = ["symbol", "trade_date", "buy", "sell", "prev_balance", "balance", "close", "cost", "ratio"]
 
 
@@ -31,6 +32,31 @@ def _r4(x: float) -> float:
     return float(np.rint(x * 1e4) / 1e4)
 
 
+def _next_cost(prev: float, buy: float, close: float, prev_balance: float) -> float:
+    """The cost after one session; NaN, which restarts the series at the next close, if nothing is held or bought."""
+    if np.isnan(prev):
+        return close
+    held = buy + prev_balance
+    return np.nan if held == 0 else _r4((buy * close + prev * prev_balance) / held)
+
+
+def _ratio(cost: float, close: float, loan: float = LOAN) -> float:
+    owed = cost * loan
+    return np.nan if np.isnan(owed) or owed == 0 else _r4(close / owed * 100)
+
+
+def continue_cost(rows: pd.DataFrame, cost: float) -> pd.DataFrame:
+    """One symbol's sessions in date order with ``cost`` and ``ratio``, resuming from the cost before them."""
+    costs = []
+    for buy, close, prev_balance in rows[["buy", "close", "prev_balance"]].to_numpy(dtype="float64"):
+        cost = _next_cost(cost, buy, close, prev_balance)
+        costs.append(cost)
+    out = rows[["symbol", "trade_date", "buy", "sell", "prev_balance", "balance", "close"]].copy()
+    out["cost"] = costs
+    out["ratio"] = [_ratio(c, close) for c, close in zip(costs, out["close"])]
+    return out
+
+
 def _fold_group(pdf: pd.DataFrame, loan: float, warmup: int) -> pd.DataFrame:
     """Run the cost recurrence over one symbol's rows in date order.
 
@@ -53,19 +79,8 @@ def _fold_group(pdf: pd.DataFrame, loan: float, warmup: int) -> pd.DataFrame:
         if is_seed[i]:
             prev = seed[i]
             continue
-        if np.isnan(prev):
-            c = close[i]
-        else:
-            den = buy[i] + prev_bal[i]
-            if den == 0:
-                prev = np.nan
-                continue
-            c = _r4((buy[i] * close[i] + prev * prev_bal[i]) / den)
-        cost[i] = c
-        den_ratio = c * loan
-        if den_ratio != 0:
-            ratio[i] = _r4(close[i] / den_ratio * 100)
-        prev = c
+        prev = cost[i] = _next_cost(prev, buy[i], close[i], prev_bal[i])
+        ratio[i] = _ratio(cost[i], close[i], loan)
     seeded = bool(is_seed.any())
     keep = ~is_seed
     if not seeded:

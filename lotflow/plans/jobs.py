@@ -82,7 +82,8 @@ def update_concentration(
     history.
     """
     stored = read_store(spark, store, schemas.CONCENTRATION)
-    sess = flow.broker_sessions(daily, bars)
+    # Small, one row per symbol and session, and read several times.
+    sess = checkpointed(flow.broker_sessions(daily, bars))
     added = None
     for period in periods:
         last = (

@@ -190,8 +190,13 @@ ALERTS = _struct(
     ("signal_date", DateType()),
     ("end_close", PRICE),
 )
-REPORT_DATES = _struct(("report_date", DateType()), ("fetched_at", TimestampType()))
-WATERMARK = _struct(("max_signal_date", DateType()))
+REPORT_DATES = _struct(("report_date", DateType()), ("fetched_at", TimestampType()), ("batch_id", LongType()))
+LANDED_PAIRS = _struct(
+    ("symbol", StringType()),
+    ("trade_date", DateType()),
+    ("archive_root", StringType()),
+    ("landed_at", TimestampType()),
+)
 SIGNAL_ALERTS = _struct(
     ("symbol", StringType()),
     ("signal_date", DateType()),

@@ -11,13 +11,18 @@ restart resume exactly where the last committed batch ended.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lotflow import schemas
 from lotflow.operators import broker_flow as flow
+from lotflow.operators import margin as margin_ops
 from lotflow.plans import jobs
 from lotflow.session import checkpointed
 from lotflow.sinks.stores import insert_if_absent, read_store
@@ -25,9 +30,10 @@ from lotflow.sources.broker_archive import clean_records
 from lotflow.sources.margin import read_margin_reports
 
 
-def _run(stream: DataFrame, batch, checkpoint: str, wait: bool = True) -> StreamingQuery:
+def _run(stream: DataFrame, batch, checkpoint: str, wait: bool = True, mode: str = "append") -> StreamingQuery:
     query = (
         stream.writeStream.foreachBatch(batch)
+        .outputMode(mode)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -45,20 +51,23 @@ def _reader(spark: SparkSession, schema, files_per_batch: int | None):
 
 
 # ---------------------------------------------------------------- broker trades to broker nets
+FILE_KEYS = ["symbol", "trade_date", "archive_root", "landed_at"]
+
+
 def first_landed_files(batch: DataFrame) -> DataFrame:
     """The rows of the first landed file of each (symbol, trade_date) in the batch.
 
     A file is the rows sharing (symbol, trade_date, archive_root, landed_at);
     the first is the earliest landed_at, then 'local' before 'drive'.
     """
-    files = batch.select("symbol", "trade_date", "archive_root", "landed_at").distinct()
+    files = batch.select(*FILE_KEYS).distinct()
     rank = F.row_number().over(
         Window.partitionBy("symbol", "trade_date").orderBy(
             "landed_at", F.when(F.col("archive_root") == "local", 0).otherwise(1)
         )
     )
     first = files.withColumn("_r", rank).where(F.col("_r") == 1).drop("_r")
-    return batch.join(first, ["symbol", "trade_date", "archive_root", "landed_at"], "left_semi")
+    return batch.join(first, FILE_KEYS, "left_semi")
 
 
 def stream_broker_daily(
@@ -66,13 +75,17 @@ def stream_broker_daily(
 ) -> StreamingQuery:
     """Net each newly landed broker trade file once into the broker_daily store.
 
-    Only the first landed file of a (symbol, trade_date) counts; pairs already
-    stored are skipped, so later files of a pair are ignored however late.
+    Only the first landed file of a (symbol, trade_date) counts.  The folder
+    ``store`` + "_files" remembers it from its arrival on, whether or not the
+    file holds a usable row, so later files of a pair are ignored however late.
+    A batch that is repeated after a failure finds its own files there.
     """
+    arrivals = f"{store}_files"
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        stored = read_store(spark, store, schemas.BROKER_DAILY).select("symbol", "trade_date").distinct()
-        fresh = first_landed_files(df).join(stored, ["symbol", "trade_date"], "left_anti")
+        first = first_landed_files(df)
+        insert_if_absent(spark, first.select(*FILE_KEYS).distinct(), arrivals, ["symbol", "trade_date"], schemas.LANDED_PAIRS)
+        fresh = first.join(read_store(spark, arrivals, schemas.LANDED_PAIRS), FILE_KEYS, "left_semi")
         net = flow.broker_daily_net(clean_records(fresh))
         insert_if_absent(spark, net, store, ["symbol", "trade_date"], schemas.BROKER_DAILY, ["trade_date"])
 
@@ -101,49 +114,75 @@ def stream_concentration(
     return _run(stream, batch, checkpoint)
 
 
-# ---------------------------------------------------------------- margin reports to margin state
-def stream_margin_cost(
-    spark: SparkSession, landing: str, bars: DataFrame, root: str, checkpoint: str, files_per_batch: int | None = None
+# ---------------------------------------------------------------- margin reports to margin cost
+def accept_margin_reports(
+    spark: SparkSession, landing: str, root: str, checkpoint: str, files_per_batch: int | None = None
 ) -> StreamingQuery:
-    """Extend the margin cost as report files arrive, carrying each symbol's last date and cost.
+    """Store the margin rows of each report date once, in date order, below ``root``.
 
-    A report date counts once, at its earliest fetch.  A date older than a
-    date already processed, or than a later date fetched earlier in the
-    same batch, is skipped for all symbols.  Kept dates are stored as
-    margin rows, and the stored margin state is extended from each symbol's
-    latest stored cost.
+    A report date counts at its earliest fetch.  A date older than one already
+    stored, or than a later date fetched earlier in the same batch, is skipped
+    for all symbols.
     """
-    margin_store = os.path.join(root, "margin_daily")
-    dates_store = os.path.join(root, "margin_dates")
-    state_store = os.path.join(root, "margin_state")
+    margin_store, dates_store = f"{root}/margin_daily", f"{root}/margin_dates"
 
     def batch(df: DataFrame, batch_id: int) -> None:
         seen = read_store(spark, dates_store, schemas.REPORT_DATES)
         first = df.groupBy("report_date").agg(F.min("fetched_at").alias("fetched_at"))
-        fresh_dates = first.join(seen.select("report_date"), "report_date", "left_anti")
-        high = seen.agg(F.max("report_date").alias("_high")).withColumn("_one", F.lit(1))
-        later_earlier = Window.orderBy(F.col("report_date").desc()).rowsBetween(Window.unboundedPreceding, -1)
+        # A repeated batch finds its own dates in the store and takes them again.
+        high = seen.where(F.col("batch_id") != batch_id).agg(F.max("report_date").alias("high"))
+        newest_first = Window.orderBy(F.col("report_date").desc()).rowsBetween(Window.unboundedPreceding, -1)
         kept = (
-            fresh_dates.withColumn("_min_later_fetch", F.min("fetched_at").over(later_earlier))
-            .withColumn("_one", F.lit(1))
-            .join(F.broadcast(high), "_one", "left")
-            .where(
-                (F.col("_high").isNull() | (F.col("report_date") > F.col("_high")))
-                & (F.col("_min_later_fetch").isNull() | (F.col("_min_later_fetch") >= F.col("fetched_at")))
-            )
-            .select("report_date", "fetched_at")
+            first.withColumn("_later_fetch", F.min("fetched_at").over(newest_first))
+            .join(F.broadcast(high), F.col("high").isNull() | (F.col("report_date") > F.col("high")))
+            .where(F.col("_later_fetch").isNull() | (F.col("_later_fetch") >= F.col("fetched_at")))
+            .select("report_date", "fetched_at", F.lit(batch_id).cast("long").alias("batch_id"))
         )
-        kept_cp = checkpointed(kept)
-        rows = read_margin_reports(df.join(kept_cp, ["report_date", "fetched_at"], "left_semi"))
+        kept = checkpointed(kept)
+        insert_if_absent(spark, kept, dates_store, ["report_date"], schemas.REPORT_DATES)
+        rows = read_margin_reports(df.join(kept, ["report_date", "fetched_at"], "left_semi"))
         insert_if_absent(spark, rows, margin_store, ["symbol", "trade_date"], schemas.MARGIN_DAILY)
-        insert_if_absent(spark, first.join(kept_cp, "report_date", "left_semi"), dates_store, ["report_date"],
-                         schemas.REPORT_DATES)
-        margin = read_store(spark, margin_store, schemas.MARGIN_DAILY)
-        jobs.update_margin_state(spark, margin, bars, state_store)
 
     return _run(_reader(spark, schemas.MARGIN_REPORTS, files_per_batch).parquet(landing), batch, checkpoint)
 
 
+def _continue_cost(key: tuple[str], groups: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    sessions, cost = state.get if state.exists else (0, None)
+    rows = pd.concat(groups).sort_values("trade_date", kind="stable")
+    out = margin_ops.continue_cost(rows, np.nan if cost is None else cost)
+    last = out["cost"].iloc[-1]
+    state.update((sessions + len(out), None if np.isnan(last) else float(last)))
+    out = out.iloc[max(margin_ops.WARMUP - sessions, 0) :]
+    out[["cost", "ratio"]] = out[["cost", "ratio"]].astype(object).where(out[["cost", "ratio"]].notna(), None)
+    yield out
+
+
+def stream_margin_cost(
+    spark: SparkSession, landing: str, bars: DataFrame, root: str, checkpoint: str, files_per_batch: int | None = None
+) -> StreamingQuery:
+    """Extend the margin cost in ``root``/margin_cost as report files arrive.
+
+    One stream accepts report dates (``accept_margin_reports``), a second reads
+    what it stored.  Spark's state store keeps the number of sessions and the
+    last cost of each symbol, so a batch reads its own rows and no history.  The
+    file sink's log makes a restart write each row once.
+    """
+    accept_margin_reports(spark, landing, root, f"{checkpoint}/reports", files_per_batch)
+    accepted = spark.readStream.schema(schemas.MARGIN_DAILY).parquet(f"{root}/margin_daily")
+    sessions = accepted.join(bars.select("symbol", "trade_date", F.col("close").cast("double").alias("close")), ["symbol", "trade_date"])
+    costs = sessions.groupBy("symbol").applyInPandasWithState(
+        _continue_cost, margin_ops.COST_SCHEMA, "sessions long, cost double", "append", GroupStateTimeout.NoTimeout
+    )
+    rows = costs.withColumn("close", F.col("close").cast("decimal(12,2)"))
+    query = (
+        rows.writeStream.format("parquet").outputMode("append")
+        .option("path", f"{root}/margin_cost").option("checkpointLocation", f"{checkpoint}/cost")
+        .trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    return query
+
+
 # ---------------------------------------------------------------- recovery signals to alerts
 def stream_new_signals(
     spark: SparkSession,
@@ -156,30 +195,30 @@ def stream_new_signals(
 ) -> StreamingQuery:
     """Append each published (symbol, signal_date) to the alert table once, the first time it is seen.
 
-    The watermark trails the latest signal_date seen by ``delay_days``; a
-    row older than the watermark of the batches before it is dropped.  The
-    alert keeps the earliest published_at and, among its repeats, the
-    smallest close.  Alerts are written as their batch arrives, not held
-    back until the watermark passes them.
+    A row dated more than ``delay_days`` before the latest signal_date of earlier
+    batches is dropped: Spark's watermark on the signal date does that, and ends
+    the state of such keys.  The alert keeps the earliest published_at and, among
+    its repeats, the smallest close.  It is written with its first batch; what
+    Spark reports about its key later finds it stored.
     """
     alerts = os.path.join(root, "signal_alerts")
-    marks = os.path.join(root, "signal_watermark")
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        rows = df.where(F.col("report") == report)
-        mark = read_store(spark, marks, schemas.WATERMARK).agg(F.max("max_signal_date").alias("_max")).withColumn(
-            "_one", F.lit(1)
-        )
-        on_time = (
-            rows.withColumn("_one", F.lit(1))
-            .join(F.broadcast(mark), "_one")
-            .where(F.col("_max").isNull() | (F.col("signal_date") >= F.date_sub(F.col("_max"), delay_days)))
-        )
-        first = on_time.groupBy("symbol", "signal_date").agg(
-            F.min(F.struct("published_at", "close")).alias("m")
-        ).select("symbol", "signal_date", F.col("m.published_at").alias("first_published_at"), F.col("m.close").alias("close"))
+        first = df.select("symbol", "signal_date", F.col("m.published_at").alias("first_published_at"), F.col("m.close").alias("close"))
         insert_if_absent(spark, first, alerts, ["symbol", "signal_date"], schemas.SIGNAL_ALERTS)
-        seen = rows.agg(F.max("signal_date").alias("max_signal_date")).where(F.col("max_signal_date").isNotNull())
-        seen.write.mode("append").parquet(marks)
 
-    return _run(_reader(spark, schemas.PUBLISHED_SIGNALS, files_per_batch).parquet(landing), batch, checkpoint)
+    rows = _reader(spark, schemas.PUBLISHED_SIGNALS, files_per_batch).parquet(landing).where(F.col("report") == report)
+    # Two hours more, as a row on the last day still counts and days may have 23 or 25 hours.
+    dated = rows.withColumn("day", F.col("signal_date").cast("timestamp")).withWatermark("day", f"{delay_days} days 2 hours")
+    keys = dated.groupBy("day", "symbol", "signal_date").agg(F.min(F.struct("published_at", "close")).alias("m"))
+    # By default late rows are measured by the watermark before the newest, as several stateful steps need it.
+    # There is one here.  A stream keeps the settings with which it starts.
+    setting = "spark.sql.streaming.statefulOperator.allowMultiple"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        query = _run(keys, batch, checkpoint, wait=False, mode="update")
+    finally:
+        spark.conf.set(setting, before)
+    query.awaitTermination()
+    return query

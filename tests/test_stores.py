@@ -113,6 +113,21 @@ def test_stream_new_signals_once_and_restart(spark):
     assert a.first_published_at == dt.datetime(2024, 3, 1, 15) and float(a.close) == 12.0
 
 
+def test_broker_stream_remembers_files_without_usable_rows(spark, tmp_path):
+    """Made-up records: the first file of A has no broker code, that of B is followed by another one."""
+    day, landing, store = dt.date(2024, 5, 6), str(tmp_path / "landing"), str(tmp_path / "daily")
+
+    def land(hour: int, *labels: tuple[str, str]) -> None:
+        rows = [(s, day, 1, label, decimal.Decimal(10), 1000, 0, "drive", dt.datetime(2024, 5, 7, hour)) for s, label in labels]
+        columns = "symbol string, trade_date date, seq long, broker_label string, price decimal(12,2), buy_shares long, sell_shares long, archive_root string, landed_at timestamp"
+        spark.createDataFrame(rows, columns).coalesce(1).write.mode("append").parquet(landing)
+        streams.stream_broker_daily(spark, landing, store, str(tmp_path / "offsets"))
+
+    land(1, ("A", "--"), ("B", "1020甲"))
+    land(2, ("A", "1020甲"), ("B", "1030乙"), ("C", "1030乙"))
+    assert sorted((r.symbol, r.broker_id) for r in read_store(spark, store, schemas.BROKER_DAILY).collect()) == [("B", "1020"), ("C", "1030")]
+
+
 def test_margin_stream_equals_batch_when_nothing_lands_late(spark):
     # The fetch times are rewritten (made up for the test) so that every report date lands in date order.
     base = sf_dir("sf0.01")
@@ -124,12 +139,14 @@ def test_margin_stream_equals_batch_when_nothing_lands_late(spark):
     root = fresh_dir()
     landing = os.path.join(root, "landing")
     months = [r[0] for r in reports.select(F.trunc("report_date", "month").alias("m")).distinct().orderBy("m").collect()]
-    for m in months:
-        reports.where(F.trunc("report_date", "month") == F.lit(m)).coalesce(1).write.mode("append").parquet(landing)
     bars = catalog.bars_of(spark, base)
-    streams.stream_margin_cost(spark, landing, bars, root, os.path.join(root, "ckpt"), files_per_batch=1)
-    cols = schemas.MARGIN_STATE.fieldNames()
-    got = spark_rows(jobs.current_margin_state(spark, os.path.join(root, "margin_state")), cols)
+    # Half of the months land before the stream stops, the rest before it starts again.
+    for part in (months[:6], months[6:]):
+        for m in part:
+            reports.where(F.trunc("report_date", "month") == F.lit(m)).coalesce(1).write.mode("append").parquet(landing)
+        streams.stream_margin_cost(spark, landing, bars, root, os.path.join(root, "ckpt"), files_per_batch=1)
+    cols = schemas.MARGIN_COST.fieldNames()
+    got = spark_rows(read_store(spark, os.path.join(root, "margin_cost"), schemas.MARGIN_COST), cols)
     want = spark_rows(margin_ops.margin_cost(catalog.margin_daily_of(spark, base), bars).select(*cols), cols)
     assert got
     assert_same_rows(got, want, 2, "margin stream")
