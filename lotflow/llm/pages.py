@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -25,32 +26,51 @@ from lotflow.session import stored
 
 #: Words of the shortest passage that can count as boilerplate.
 REPEATED_WORDS = 8
-#: Boilerplate stands on more than this share of a host's different pages, and on two at least.
+#: Boilerplate stands on more than this share of a host's different pages.
 BOILERPLATE_SHARE = 0.5
 #: Words of undecided text of one host that a task cleans at once.
 SHARD_WORDS = 1_000_000
 
+#: Boilerplate stands on this many different pages of a host at least.
+BOILERPLATE_PAGES = 3
+
 #: Elements whose content is no text of the page.
 UNSEEN = {"script", "style", "noscript", "template", "head", "title", "textarea", "select", "svg", "iframe", "object"}
 #: Elements around the main text rather than in it.
 AROUND = {"nav", "footer", "aside", "form", "menu", "dialog", "button"}
 #: Words in a class, id or role that mark what doesn't belong to the text.
 AROUND_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|banner|promo\w*|cookies?|consent|notice|menu|nav\w*|breadcrumbs?|sidebar|footer|header|masthead|comments?|share|social|related|newsletter|subscribe|popup|modal)(?:$|[\s_-])", re.IGNORECASE)
+#: The same within an article, where only a whole class, id or role counts: an entry-header or share-price is text.
+AROUND_WHOLE = {"ad", "ads", "advert", "advertisement", "sponsored", "promo", "cookie-notice", "breadcrumb", "breadcrumbs", "navigation", "sidebar", "comment", "comments", "comment-list", "share", "social", "related", "teaser", "newsletter", "subscribe"}
 #: Elements that run within a line of text; all others end a block.
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: Elements that a later one of the same kind closes, so that a missing end tag does no harm.
 SELF_CLOSING = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.DOTALL)
+#: A tag holds no "<" outside quotes, so a search never runs past the next one.
+MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?][^<>]*+>""", re.DOTALL)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 
 
+def _left_out(name: str, attributes: str, main: bool) -> bool:
+    """Whether an element's content is no text of the page, within the main text or outside of it."""
+    if name in UNSEEN or name in AROUND or (name == "header" and not main):
+        return True
+    if name in ("body", "html", "main"):
+        return False
+    values = [value.strip("\"'") for value in NAMES.findall(attributes)]
+    if main or name == "article":
+        return any(whole in AROUND_WHOLE for value in values for whole in value.lower().split())
+    return any(AROUND_NAMES.search(value) for value in values)
+
+
 def text_blocks(page: str) -> list[tuple[str, bool]]:
     """The blocks of a page that may be its text, in order, and whether its structure says that they are."""
     blocks: list[tuple[str, bool]] = []
     pieces: list[str] = []
     open_: list[tuple[str, bool, bool]] = []  # element, left out, in the main text
+    depth: Counter[str] = Counter()
     out = main = False
     at, end = 0, len(page)
 
@@ -73,16 +93,18 @@ def text_blocks(page: str) -> list[tuple[str, bool]]:
         if name not in INLINE:
             close_block()
         if tag[1]:
-            places = [i for i, x in enumerate(open_) if x[0] == name]
-            if places:
-                _, out, main = open_[places[-1]]
-                del open_[places[-1] :]
+            while depth[name]:
+                last, out, main = open_.pop()
+                depth[last] -= 1
+                if last == name:
+                    break
         elif name not in VOID and not tag[3].endswith("/"):
             if name in SELF_CLOSING and open_ and open_[-1][0] == name:
                 _, out, main = open_.pop()
+                depth[name] -= 1
             open_.append((name, out, main))
-            named = any(AROUND_NAMES.search(x.strip("\"'")) for x in NAMES.findall(tag[3])) and name not in ("body", "html", "article", "main")
-            out = out or name in UNSEEN or name in AROUND or named or (name == "header" and not main)
+            depth[name] += 1
+            out = out or _left_out(name, tag[3], main)
             main = main or name in ("article", "main")
             if name in ("script", "style"):
                 close = re.compile(f"</{name}", re.IGNORECASE).search(page, at)
@@ -147,8 +169,8 @@ def main_text(pages: DataFrame) -> DataFrame:
     joined by one space in page order.  A page with an article or main element
     gives all text in it but for menus, forms, notices, adverts and comments.
     On other pages, passages of 8 words or more that stand on more than half of
-    the host's different pages, and on two at least, are removed as well; pages
-    with the same text count once.  Pages without text, and null pages, give an
+    the host's different pages, and on three at least, are removed as well;
+    pages with the same text count once.  Pages without text, and null pages, give an
     empty text.
 
     Returns ``page_id``, ``url`` and ``text`` for each row.
@@ -166,7 +188,7 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     # Pages are counted over the whole host; a shard only gets back those of its own runs that repeat.
     runs = work.mapInArrow(_page_runs, "host_key long, shard long, host_pages long, run long").groupBy("host_key", "host_pages", "run", "shard").count()
-    repeated = runs.withColumn("pages", F.sum("count").over(Window.partitionBy("host_key", "run"))).where((F.col("pages") > 1) & (F.col("pages") > F.col("host_pages") * BOILERPLATE_SHARE))
+    repeated = runs.withColumn("pages", F.sum("count").over(Window.partitionBy("host_key", "run"))).where((F.col("pages") >= BOILERPLATE_PAGES) & (F.col("pages") > F.col("host_pages") * BOILERPLATE_SHARE))
     both = work.unionByName(repeated.select("host_key", "shard", "run"), allowMissingColumns=True)
     rest = both.repartition("host_key", "shard").sortWithinPartitions("host_key", "shard").mapInArrow(_without_runs, "key long, rest string")
     # Pages that their structure settles have nothing to look up and aren't shuffled.

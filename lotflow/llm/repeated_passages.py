@@ -31,6 +31,8 @@ from lotflow.llm.words import mixed, slices, span_hashes, text_bytes
 from lotflow.session import stored
 
 ANCHOR_BYTES = 16
+#: Patterns of up to so many bytes are followed without anchors.
+LONGEST_PERIOD = 16
 #: String starts that are looked at together; their places need 20 bits.
 CHUNK = (1 << 20) - 4096
 #: Copies of one anchor that a task compares at once.
@@ -55,6 +57,28 @@ def _anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     return (least & LOW).astype(np.int64), hashes
 
 
+def _self_repeats(data: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+    """Starts of strings that also start up to ``LONGEST_PERIOD`` bytes earlier in the same text.
+
+    Rulers, padding and other short patterns that go on for long have an anchor
+    at every turn.  These starts are known to repeat without any anchor.
+    """
+    found = [np.zeros(0, np.int64)]
+    for period in range(1, LONGEST_PERIOD + 1):
+        same = data[period:] == data[:-period]
+        # Most texts have no eight aligned groups of eight equal bytes in a row, and need no closer look.
+        eights = same[: len(same) // 8 * 8].view(np.uint64) == 0x0101010101010101
+        for step in (1, 2, 4):
+            eights = eights[:-step] & eights[step:]
+        if eights.any():
+            breaks = np.concatenate([[-1], np.flatnonzero(~same), [len(same)]])
+            for i in np.flatnonzero(np.diff(breaks) > length):
+                start = np.arange(breaks[i] + 1, breaks[i + 1] - length + 1) + period
+                text = np.searchsorted(at, start, "right") - 1
+                found.append(start[(start - period >= at[text]) & (start + length <= at[text + 1])])
+    return np.unique(np.concatenate(found))
+
+
 def _anchor_rows(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """``anchor`` hash, ``doc_id``, ``version`` and ``place``: the first string start times 256, plus how many more follow."""
 
@@ -62,14 +86,16 @@ def _anchor_rows(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
         for batch in slices(batches):
             data, at = text_bytes(batch.column("text"))
             ids, versions = (batch.column(x).to_numpy() for x in DOCUMENT)
+            known = np.zeros(len(data), bool)
+            known[_self_repeats(data, at, length)] = True
             for begin in range(0, len(data) - length + 1, CHUNK):
                 anchor, hashes = _anchors(data[begin : begin + CHUNK + length - 1], length)
                 start = begin + np.arange(len(anchor))
                 doc = np.repeat(np.arange(len(ids)), np.diff(at))[start]
-                whole = start + length <= at[doc + 1]
+                whole = (start + length <= at[doc + 1]) & ~known[start]
                 start, doc, anchor = start[whole], doc[whole], anchor[whole]
                 if len(start):
-                    first = np.flatnonzero(np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (doc[1:] != doc[:-1])]))
+                    first = np.flatnonzero(np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (doc[1:] != doc[:-1]) | (start[1:] != start[:-1] + 1)]))
                     more = np.diff(np.append(first, len(start))) - 1
                     place = (start[first] - at[doc[first]]) << 8 | more
                     yield pa.RecordBatch.from_pydict({"anchor": pa.array(hashes[anchor[first]].view(np.int64)), "doc_id": pa.array(ids[doc[first]]), "version": pa.array(versions[doc[first]]), "place": pa.array(place)})
@@ -136,20 +162,26 @@ def _repeats(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
     return run
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         data, at = text_bytes(batch.column("text"))
         kept, removed, spans = [], [], []
+        known = _self_repeats(data, at, length)
+        part = np.searchsorted(known, at)
         for i, found in enumerate(batch.column("removed").to_pylist()):
             own = data[at[i] : at[i + 1]]
-            if not found:
+            repeats = known[part[i] : part[i + 1]] - at[i]
+            if not found and not len(repeats):
                 kept.append(own.tobytes())
                 removed.append(0)
                 spans.append([])
                 continue
             cover = np.zeros(len(own) + 1, np.int64)
-            np.add.at(cover, [x["start"] for x in found], 1)
-            np.add.at(cover, [x["end"] for x in found], -1)
+            for x in found or ():
+                cover[x["start"]] += 1
+                cover[x["end"]] -= 1
+            cover[repeats] += 1
+            cover[repeats + length] -= 1
             gone = np.cumsum(cover[:-1]) > 0
             edge = np.flatnonzero(np.diff(np.concatenate([[0], gone.view(np.int8), [0]])))
             kept.append(own[~gone].tobytes())
@@ -199,5 +231,5 @@ def cut_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
     between = marked.where("open").withColumn("first", F.min(copy).over(Window.partitionBy("anchor", "string"))).where(copy > F.col("first")).drop("first")
     removed = marked.where("not open").union(between).select(*DOCUMENT, "start", "end").union(copies).groupBy(*DOCUMENT).agg(F.collect_list(F.struct("start", "end")).alias("removed"))
 
-    cut = texts.join(removed, DOCUMENT, "left").mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, spans array<struct<start: long, end: long>>, kept binary")
+    cut = texts.join(removed, DOCUMENT, "left").mapInArrow(lambda batches: _cut(batches, length), "doc_id long, n_bytes long, n_removed long, spans array<struct<start: long, end: long>>, kept binary")
     return cut.withColumn("doc_id", F.nullif("doc_id", F.lit(absent)))

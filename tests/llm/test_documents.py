@@ -92,7 +92,8 @@ def test_repeated_lines(docs, texts):
     assert {r.doc_id: (r.text, r.n_lines, r.n_dropped) for r in out.collect()} == want
 
 
-def test_repeated_passages(docs, texts):
+def _without_repeats(texts: dict[int, str | None]) -> dict[int, tuple[int, int, bytes]]:
+    """Bytes, removed bytes and the rest of each text, string by string."""
     seen: set[bytes] = set()
     want = {}
     for i, text in texts.items():
@@ -102,8 +103,21 @@ def test_repeated_passages(docs, texts):
                 gone.update(range(k, k + 100))
             seen.add(data[k : k + 100])
         want[i] = (len(data), len(gone), bytes(x for k, x in enumerate(data) if k not in gone))
+    return want
+
+
+def test_repeated_passages(docs, texts):
     got = {r.doc_id: (r.n_bytes, r.n_removed, bytes(r.kept)) for r in cut_repeated_passages(docs).collect()}
-    assert got == want
+    assert got == _without_repeats(texts)
+
+
+def test_short_patterns_that_go_on(spark):
+    rng = random.Random(2)
+    parts = ["-" * 130, "abc" * 60, "=-" * 99, "0123456789abcdef" * 12, "0123456789abcdefg" * 12, "x" * 99, "word and word "]
+    texts = {i: "".join(rng.choices(parts, k=rng.randrange(1, 7))) for i in range(40)}
+    table = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(2)
+    got = {r.doc_id: (r.n_bytes, r.n_removed, bytes(r.kept)) for r in cut_repeated_passages(table).collect()}
+    assert got == _without_repeats(texts)
 
 
 def test_repeated_passages_of_texts_that_share_an_id(spark):

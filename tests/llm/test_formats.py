@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import hashlib
 import random
+import time
 
 import numpy as np
 
 from lotflow.llm.chat import conversation_digests, format_conversations
 from lotflow.llm.nearest import nearest_vectors
-from lotflow.llm.pages import main_text
+from lotflow.llm.pages import main_text, text_blocks
 from lotflow.llm.token_counts import apply_edits, build_tree, count_tokens, counter, default_ranks, find_redactions
 
 
@@ -36,14 +37,25 @@ def test_main_text_of_pages(spark):
         (2, "http://b.example/1", f"<body>{notice}<p>first page</p><form>no</form></body>"),
         (3, "http://b.example/2", f"<body>{notice}<p>second page<script>var t='</p>'</script></body>"),
         (4, "http://c.example/1", f"<body>{notice}</body>"),
+        (7, "http://b.example/3", f"<body>{notice}<p>third page</p></body>"),
+        (8, "http://d.example/1", "<article><h1 class='entry-header'>Title</h1><p class='share-price'>12</p><div class='post comments'>no</div><article class='comment'>no</article><article class='teaser'>no</article>end</article><article class=comment>no</article>"),
+        (9, "http://e.example/1", f"<body>{notice}<p>one</p></body>"), (10, "http://e.example/2", f"<body>{notice}<p>two</p></body>"),
         (5, None, None),
         (6, "x", "<p>open <a href='>'>link"),
     ]
     table = spark.createDataFrame([*pages, pages[1]], "page_id long, url string, html string")
     got = main_text(table).collect()
     text = "This site stores small files to count its many readers"
-    assert len(got) == 7 and {r.page_id: r.text for r in got} == {1: "T & t one two three", 2: "first page", 3: "second page", 4: text, 5: "", 6: "open link"}
-    assert main_text(table.where("page_id > 9")).collect() == []
+    assert len(got) == 11 and {r.page_id: r.text for r in got} == {7: "third page", 8: "Title 12 end", 9: text + " one", 10: text + " two", 1: "T & t one two three", 2: "first page", 3: "second page", 4: text, 5: "", 6: "open link"}
+    assert main_text(table.where("page_id > 10")).collect() == []
+
+
+def test_broken_markup_takes_no_longer():
+    """Made-up pages of about a megabyte that never close what they open."""
+    began = time.perf_counter()
+    for piece in ("<a ", "<a '", "<!", "<b>", "<b></i>", "<p class=\"x"):
+        text_blocks(piece * (1_000_000 // len(piece)))
+    assert time.perf_counter() - began < 30
 
 
 def test_passages_repeat_over_a_whole_host(spark, monkeypatch):
