@@ -37,8 +37,12 @@ def drop_lines_seen_before(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group that shares at least 80 % of its five-word shingles."""
-    return drop_near_duplicates(docs)
+    """Keep one document of each group that shares at least 80 % of its word pairs.
+
+    One changed word alters two pairs but five runs of five words, so pairs also
+    find copies with scattered edits.
+    """
+    return drop_near_duplicates(docs, words=2)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
