@@ -63,7 +63,7 @@ def _self_repeats(data: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
     Rulers, padding and other short patterns that go on for long have an anchor
     at every turn.  These starts are known to repeat without any anchor.
     """
-    found = [np.zeros(0, np.int64)]
+    found = np.zeros(len(data), bool)
     for period in range(1, LONGEST_PERIOD + 1):
         same = data[period:] == data[:-period]
         # Most texts have no eight aligned groups of eight equal bytes in a row, and need no closer look.
@@ -75,8 +75,8 @@ def _self_repeats(data: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
             for i in np.flatnonzero(np.diff(breaks) > length):
                 start = np.arange(breaks[i] + 1, breaks[i + 1] - length + 1) + period
                 text = np.searchsorted(at, start, "right") - 1
-                found.append(start[(start - period >= at[text]) & (start + length <= at[text + 1])])
-    return np.unique(np.concatenate(found))
+                found[start[(start - period >= at[text]) & (start + length <= at[text + 1])]] = True
+    return np.flatnonzero(found)
 
 
 def _anchor_rows(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
