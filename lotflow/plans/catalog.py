@@ -356,20 +356,22 @@ def signal_episodes(spark: SparkSession, base: str) -> DataFrame:
     return seq_ops.signal_episodes(accumulation_of(spark, base), seq_ops.concentration_sequence(conc_of(spark, base)))
 
 
-def accumulation_trace(spark: SparkSession, base: str, n: int = 20, store: str | None = None) -> DataFrame:
-    """Accumulation episodes extended with the sessions that follow, up to 20 rows each, as stored.
-
-    The features are written once: the trace reads them several times.
-    """
-    store = store or scratch_dir(spark, "accumulation-trace")
-    slopes = ind.concentration_slope(conc_of(spark, base)).select("symbol", "trade_date", "conc", "slope5")
-    widths = ind.bandwidth_columns(bands_of(spark, base)).select("symbol", "trade_date", "bw_ma10")
+def trace_into(spark: SparkSession, conc: DataFrame, bars: DataFrame, store: str, n: int = 20) -> DataFrame:
+    """Store the accumulation trace of a concentration sequence; the features are written once, as the trace reads them several times."""
+    slopes = ind.concentration_slope(conc).select("symbol", "trade_date", "conc", "slope5")
+    widths = ind.bandwidth_columns(ind.band_columns(bars)).select("symbol", "trade_date", "bw_ma10")
     feats = stored(slopes.join(widths, ["symbol", "trade_date"]), "accumulation-features")
     trace = seq_ops.episode_trace(feats, seq_ops.accumulation_signals(feats, feats), n)
     jobs.update_accumulation_trace(spark, trace, store)
     return read_store(spark, store, schemas.TRACE)
 
 
+def accumulation_trace(spark: SparkSession, base: str, n: int = 20, store: str | None = None) -> DataFrame:
+    """Accumulation episodes extended with the sessions that follow, up to 20 rows each, as stored."""
+    store = store or scratch_dir(spark, "accumulation-trace")
+    return trace_into(spark, conc_of(spark, base), bars_of(spark, base), store, n)
+
+
 def recent_episodes(spark: SparkSession, base: str, as_of=AS_OF, days: int = 120) -> DataFrame:
     """Accumulation episodes that started within 120 days before as_of, with the start close."""
     return seq_ops.recent_episodes(signal_episodes(spark, base), bars_of(spark, base), as_of, days)
@@ -541,10 +543,16 @@ def reconcile_margin_archives(spark: SparkSession, base: str) -> DataFrame:
     return selection.reconcile_archives(calendar, local, remote)
 
 
-def retention_cleanup(spark: SparkSession, base: str) -> DataFrame:
-    """Dates kept per raw dataset: 100 newest trade dates and 240 newest margin report dates."""
-    t = Tables(spark, base)
-    return jobs.retention_dates(t.broker_trades, t.margin_reports)
+def retention_cleanup(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Keep the 100 newest dates of raw trades, the 240 newest of raw margin reports and each symbol's newest 120
+    sessions of broker nets and concentration in a new folder; the raw dates found there."""
+    root = root or scratch_dir(spark, "retention")
+    t, bars = Tables(spark, base), bars_of(spark, base)
+    jobs.update_broker_daily(spark, archive_of(spark, base), bars, f"{root}/broker_daily")
+    daily = jobs.current_broker_days(spark, f"{root}/broker_daily", bars)
+    jobs.update_concentration(spark, daily, bars, f"{root}/concentration")
+    conc = jobs.current_concentration(spark, f"{root}/concentration", daily, bars)
+    return jobs.keep_newest(spark, t.broker_trades, t.margin_reports, daily, conc, f"{root}/kept")
 
 
 # ---------------------------------------------------------------- daily jobs, each run into a fresh store
@@ -593,29 +601,27 @@ def update_margin_state(spark: SparkSession, base: str, store: str | None = None
 
 
 def recovery_alert(spark: SparkSession, base: str, as_of=AS_OF, root: str | None = None) -> DataFrame:
-    """Recovery signals added to or removed from the last published snapshot."""
+    """Recovery signals added to or removed from the last snapshot."""
     root = root or scratch_dir(spark, "recovery-alert")
-    screen = stored(recovery_screen(spark, base, as_of), "recovery-screen")
-    old = jobs.latest_published(Tables(spark, base).published_signals, "recovery")
-    changes = jobs.signal_changes(screen, old)
-    jobs.publish_recovery_alert(spark, changes, screen, root)
-    return changes
+    return jobs.publish_recovery_alert(spark, recovery_screen(spark, base, as_of), Tables(spark, base).published_signals, root)
 
 
 STRESS_SETTINGS = {"100_10_10": (100, 10, 10), "100_20_30": (100, 20, 30)}
 
 
+def ranked_stress(cost: DataFrame, as_of) -> DataFrame:
+    """The adaptive stress screen in its two daily settings, ranked."""
+    return jobs.ranked_settings({
+        name: margin_ops.adaptive_stress_screen(cost, as_of, target=target, window=window, days=days)
+        for name, (target, window, days) in STRESS_SETTINGS.items()
+    })
+
+
 def margin_stress_report(spark: SparkSession, base: str, as_of=AS_OF, root: str | None = None) -> DataFrame:
     """The adaptive stress screen in its two daily settings, ranked, with the publish decision."""
     root = root or scratch_dir(spark, "margin-report")
-    cost = stored(margin_cost_of(spark, base), "margin-cost")
-    screens_ = {
-        name: margin_ops.adaptive_stress_screen(cost, as_of, target=target, window=window, days=days)
-        for name, (target, window, days) in STRESS_SETTINGS.items()
-    }
-    report = jobs.margin_stress_report(jobs.ranked_settings(screens_), Tables(spark, base).published_signals)
-    jobs.publish_margin_report(report, root)
-    return report
+    ranked = ranked_stress(stored(margin_cost_of(spark, base), "margin-cost"), as_of)
+    return jobs.publish_margin_report(spark, ranked, Tables(spark, base).published_signals, root)
 
 
 # ---------------------------------------------------------------- the whole daily run
@@ -666,21 +672,27 @@ def daily_run(spark: SparkSession, base: str, as_of=AS_OF, root: str | None = No
     done("broker nets", "broker_daily", daily)
     conc_store = os.path.join(root, "concentration")
     jobs.update_concentration(spark, daily, bars, conc_store)
-    done("concentration", "concentration", jobs.current_concentration(spark, conc_store, daily, bars))
+    conc = stored(jobs.current_concentration(spark, conc_store, daily, bars), "concentration")
+    done("concentration", "concentration", conc)
 
-    kept = retention_cleanup(spark, base)
-    kept.write.parquet(f"{run}/retention")
-    done("clean-up", "retention", kept)
+    kept = jobs.keep_newest(spark, t.broker_trades, t.margin_reports, daily, conc, f"{run}/kept")
+    done("clean-up", "kept", kept)
 
-    done("screens", "accumulation_trace", accumulation_trace(spark, base, store=f"{root}/accumulation_trace"))
+    # The screens and alerts read what this run has stored, the newest day included.
+    bars = stored(bars, "bars")
+    whole = flow.rolling_concentration(flow.broker_daily_net(trades), bars)
+    done("screens", "accumulation_trace", trace_into(spark, whole, bars, f"{root}/accumulation_trace"))
 
-    summary = market_screen_summary(spark, base, as_of)
+    summary = screens.market_screen_summary(checkpointed(screens.screen_features(screens.recent_bars(bars, as_of))))
     write_report(summary, os.path.join(root, "screen_summary"), ["screen", "symbol"])
     done("screens", "screen_summary", summary)
 
-    changes = recovery_alert(spark, base, as_of, root=root)
-    done("alerts", "recovery_changes", changes)
-    report = margin_stress_report(spark, base, as_of, root=root)
+    newest = conc.where("period = 20 and top_k = 15")
+    intervals = seq_ops.recovery_intervals(newest, as_of, lookback=100)
+    screen = seq_ops.recovery_screen(intervals, bars, ind.band_columns(bars))
+    done("alerts", "recovery_changes", jobs.publish_recovery_alert(spark, screen, t.published_signals, root))
+    state = jobs.current_margin_state(spark, state_store).join(bars.select("symbol", "trade_date", "close"), ["symbol", "trade_date"])
+    report = jobs.publish_margin_report(spark, ranked_stress(stored(state, "margin-cost"), as_of), t.published_signals, root)
     done("alerts", "margin_stress_report", report)
 
     return spark.createDataFrame(steps, "step string, table string, rows long")

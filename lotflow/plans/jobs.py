@@ -270,15 +270,28 @@ def signal_changes(new: DataFrame, old: DataFrame) -> DataFrame:
     )
 
 
-def publish_recovery_alert(spark: SparkSession, changes: DataFrame, screen: DataFrame, root: str) -> None:
-    """Replace the snapshot with a non-empty screen and append each added key to the alert table once."""
-    screen_cp = checkpointed(screen)
-    if not screen_cp.isEmpty():
-        screen_cp.write.mode("overwrite").parquet(os.path.join(root, "recovery_snapshot"))
+def last_snapshot(spark: SparkSession, folder: str, published: DataFrame, report: str) -> DataFrame:
+    """What the last run reported: the snapshot in ``folder``, or before the first one, the last published rows."""
+    own = read_store(spark, folder, schemas.SNAPSHOT)
+    return latest_published(published, report).select("symbol", "signal_date", "close") if own.isEmpty() else own
+
+
+def publish_recovery_alert(spark: SparkSession, screen: DataFrame, published: DataFrame, root: str) -> DataFrame:
+    """Compare a screen with the last snapshot below ``root`` and return the changes.
+
+    A non-empty screen then becomes the snapshot, so the next run reports only
+    what is new to it.  Each added key goes to the alert table once.
+    """
+    snapshot = os.path.join(root, "recovery_snapshot")
+    screen = checkpointed(screen)
+    # Taken before the snapshot that they are compared with is replaced.
+    changes = checkpointed(signal_changes(screen, last_snapshot(spark, snapshot, published, "recovery")))
+    if not screen.isEmpty():
+        rows = screen.select("symbol", F.col("end_date").alias("signal_date"), F.col("end_close").alias("close"))
+        rows.write.mode("overwrite").parquet(snapshot)
     added = changes.where(F.col("change") == "added").select("symbol", F.col("end_date").alias("signal_date"), "end_close")
-    insert_if_absent(
-        spark, added, os.path.join(root, "recovery_alerts"), ["symbol", "signal_date"], schemas.ALERTS
-    )
+    insert_if_absent(spark, added, os.path.join(root, "recovery_alerts"), ["symbol", "signal_date"], schemas.ALERTS)
+    return changes
 
 
 def ranked_settings(screens: dict[str, DataFrame]) -> DataFrame:
@@ -302,29 +315,48 @@ def report_changed(new_keys: DataFrame, old_keys: DataFrame) -> DataFrame:
     return n_diff.join(n_old, "_one").select(((F.col("_d") > 0) | (F.col("_o") == 0)).alias("published"))
 
 
-def margin_stress_report(ranked: DataFrame, published: DataFrame) -> DataFrame:
-    """The ranked report rows with the decision whether the report changed since last published."""
-    old = latest_published(published, "margin_stress").select("symbol", F.col("signal_date").alias("trade_date"))
+def margin_stress_report(ranked: DataFrame, last: DataFrame) -> DataFrame:
+    """The ranked report rows with the decision whether the report changed since the rows ``last``."""
+    old = last.select("symbol", F.col("signal_date").alias("trade_date"))
     flag = report_changed(ranked.select("symbol", "trade_date"), old).withColumn("_one", F.lit(1))
     return ranked.withColumn("_one", F.lit(1)).join(F.broadcast(flag), "_one").drop("_one")
 
 
-def publish_margin_report(report: DataFrame, root: str) -> None:
-    """Write an ordered CSV per setting when the report changed."""
-    cp = checkpointed(report)
-    if cp.where("published").isEmpty():
-        return
-    write_report(
-        cp.drop("published"), os.path.join(root, "margin_stress_report"), ["setting", "rank"], by="setting"
-    )
+def publish_margin_report(spark: SparkSession, ranked: DataFrame, published: DataFrame, root: str) -> DataFrame:
+    """Decide on the ranked report; if it changed, write an ordered CSV per setting and make it the snapshot."""
+    snapshot = os.path.join(root, "margin_snapshot")
+    report = checkpointed(margin_stress_report(ranked, last_snapshot(spark, snapshot, published, "margin_stress")))
+    if not report.where("published").isEmpty():
+        write_report(report.drop("published"), os.path.join(root, "margin_stress_report"), ["setting", "rank"], by="setting")
+        report.select("symbol", F.col("trade_date").alias("signal_date"), F.col("close").cast("decimal(12,2)").alias("close")).write.mode("overwrite").parquet(snapshot)
+    return report
 
 
 # ---------------------------------------------------------------- retention
-def retention_dates(trades: DataFrame, margin_reports: DataFrame, trade_days: int = 100, margin_days: int = 240):
-    """The dates each raw dataset keeps: its newest distinct dates, market-wide."""
-    t = newest_dates(trades, "trade_date", trade_days).select(F.lit("raw_trades").alias("dataset"), "kept_date")
-    m = newest_dates(margin_reports, "report_date", margin_days).select(F.lit("raw_margin").alias("dataset"), "kept_date")
-    return t.unionByName(m)
+def keep_newest(
+    spark: SparkSession, trades: DataFrame, margin_reports: DataFrame, broker_daily: DataFrame, concentration: DataFrame,
+    folder: str, trade_days: int = 100, margin_days: int = 240,
+) -> DataFrame:
+    """Write what the job keeps to the new ``folder`` and return the raw dates found there.
+
+    Raw trades and margin reports keep their newest dates and lose all others;
+    they are partitioned by date.  ``broker_daily`` and ``concentration`` come
+    trimmed already.  The tables read stay as they are: once readers use the
+    new folder, an older one can go.
+    """
+    kept = {
+        "raw_trades": (trades, "trade_date", trade_days, ["symbol"]),
+        "raw_margin": (margin_reports, "report_date", margin_days, ["row_no"]),
+    }
+    dates = None
+    for name, (rows, day, n, together) in kept.items():
+        newest = newest_dates(rows, day, n).withColumnRenamed("kept_date", day)
+        append_together(rows.join(F.broadcast(newest), day, "left_semi"), f"{folder}/{name}", together, [day])
+        found = read_store(spark, f"{folder}/{name}", rows.schema).select(F.lit(name).alias("dataset"), F.col(day).alias("kept_date")).distinct()
+        dates = found if dates is None else dates.unionByName(found)
+    append_together(broker_daily, f"{folder}/broker_daily", ["symbol"], ["trade_date"])
+    append_together(concentration, f"{folder}/concentration", ["symbol"], ["period", "top_k"])
+    return dates
 
 
 # ---------------------------------------------------------------- episodes

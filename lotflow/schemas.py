@@ -190,6 +190,12 @@ ALERTS = _struct(
     ("signal_date", DateType()),
     ("end_close", PRICE),
 )
+# What a report showed when it was last published.
+SNAPSHOT = _struct(
+    ("symbol", StringType()),
+    ("signal_date", DateType()),
+    ("close", PRICE),
+)
 REPORT_DATES = _struct(("report_date", DateType()), ("fetched_at", TimestampType()), ("batch_id", LongType()))
 LANDED_PAIRS = _struct(
     ("symbol", StringType()),

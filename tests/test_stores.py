@@ -257,3 +257,44 @@ def test_second_daily_run_adds_nothing(spark, tmp_path):
     again, files_again = run()
     assert files_again == files
     assert again == first | {("bars", "bars"): 0}
+
+
+def test_alerts_are_raised_once(spark, tmp_path):
+    """Made-up screens of three days; before the first run, A was published."""
+    def signals(*symbols):
+        return spark.createDataFrame([(s, MID, decimal.Decimal(40)) for s in symbols], "symbol string, end_date date, end_close decimal(12,2)")
+
+    published = signals("A").select(F.lit("recovery").alias("report"), F.current_timestamp().alias("published_at"), "symbol", F.col("end_date").alias("signal_date"), F.col("end_close").alias("close"))
+    runs = [({"A", "B"}, {("B", "added")}), ({"A", "B"}, set()), (set(), set()), ({"B", "C"}, {("A", "removed"), ("C", "added")})]
+    for screen, changes in runs:
+        got = jobs.publish_recovery_alert(spark, signals(*sorted(screen)), published, str(tmp_path))
+        assert {(r.symbol, r.change) for r in got.collect()} == changes
+    assert sorted(r.symbol for r in read_store(spark, f"{tmp_path}/recovery_alerts", schemas.ALERTS).collect()) == ["B", "C"]
+
+
+def test_margin_report_is_written_when_it_changes(spark, tmp_path):
+    """Made-up report rows of two settings."""
+    def ranked(*ratios):
+        rows = [("x", f"S{r}", MID, 10.0, float(r), decimal.Decimal(9)) for r in ratios] + [("y", "S1", MID, 10.0, 1.0, decimal.Decimal(9))]
+        return jobs.ranked_settings({name: spark.createDataFrame([r[1:] for r in rows if r[0] == name], "symbol string, trade_date date, cost double, ratio double, close decimal(12,2)") for name in ("x", "y")})
+
+    nothing = spark.createDataFrame([], schemas.PUBLISHED_SIGNALS)
+    for ratios, changed in (((2, 1, 11), True), ((1, 2, 11), False), ((1, 2), True)):
+        report = jobs.publish_margin_report(spark, ranked(*ratios), nothing, str(tmp_path)).collect()
+        assert {r.published for r in report} == {changed}
+        assert sorted((r.setting, r["rank"], r.symbol) for r in report) == [*(("x", i + 1, f"S{r}") for i, r in enumerate(sorted(ratios))), ("y", 1, "S1")]
+    back = spark.read.option("header", True).csv(f"{tmp_path}/margin_stress_report")
+    assert sorted((r.setting, r["rank"], r.symbol) for r in back.collect()) == [("x", "1", "S1"), ("x", "2", "S2"), ("y", "1", "S1")]
+
+
+def test_cleanup_drops_old_dates_from_its_own_copy(spark, tmp_path):
+    t = Tables(spark, sf_dir("sf0.001"))
+    daily = spark.createDataFrame([("A", MID, "1020", decimal.Decimal(1), 1, 1.0, 1.0)], schemas.BROKER_DAILY)
+    conc = spark.createDataFrame([("A", MID, 20, 15, 0.1)], schemas.CONCENTRATION)
+    dates = jobs.keep_newest(spark, t.broker_trades, t.margin_reports, daily, conc, str(tmp_path), trade_days=5, margin_days=7).collect()
+    for name, rows, day, n in (("raw_trades", t.broker_trades, "trade_date", 5), ("raw_margin", t.margin_reports, "report_date", 7)):
+        newest = sorted({r[0] for r in rows.select(day).distinct().collect()})[-n:]
+        assert sorted(r.kept_date for r in dates if r.dataset == name) == newest
+        copy = read_store(spark, f"{tmp_path}/{name}", rows.schema)
+        assert copy.count() == rows.where(F.col(day) >= newest[0]).count() and copy.exceptAll(rows).isEmpty()
+    assert read_store(spark, f"{tmp_path}/concentration", schemas.CONCENTRATION).collect() == conc.collect()
