@@ -212,7 +212,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, similarity: float = 0
     usable = signed.where("doc_id is not null and n_shingles > 0")
     classes = stored(usable.groupBy("set_key").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "classes")
     members = signed.select("doc_id", "n_shingles", "set_key").join(classes, "set_key", "left")
-    members = members.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("first", "doc_id")).otherwise(F.col("doc_id")).alias("node"))
+    members = members.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("first", "doc_id")).alias("node"))
 
     repeats = classes.select("set_key", F.col("first").alias("doc_id")).withColumn("leads", F.lit(True))
     copies = usable.select("doc_id", "set_key").join(classes.select("set_key"), "set_key", "left_semi")
