@@ -30,8 +30,9 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORD = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 SPACES = re.compile(f"[{SPACE}]")
 LEAF_WORDS = 64
-#: Word counts that a worker remembers before it starts anew.
+#: Word counts that a worker remembers before it starts anew, and the longest word that it remembers.
 REMEMBERED = 500_000
+REMEMBERED_CHARS = 32
 
 LEAVES = "array<struct<chars: int, tokens: int>>"
 EDITS = "array<struct<start: int, end: int, text: string>>"
@@ -59,9 +60,11 @@ class Counter:
         for word in words:
             count = known.get(word)
             if count is None:
-                if len(known) >= REMEMBERED:
-                    known.clear()
-                count = known[word] = len(self.encode(word))
+                count = len(self.encode(word))
+                if len(word) <= REMEMBERED_CHARS:
+                    if len(known) >= REMEMBERED:
+                        known.clear()
+                    known[word] = count
             total += count
         return total
 
