@@ -24,6 +24,8 @@ from lotflow.llm.words import slices, text_bytes
 OPEN, MIDDLE, CLOSE = (np.frombuffer(x, np.uint8) for x in (b"<turn>", b"\n", b"</turn>\n"))
 TURN = re.compile(rb"<turn>((?:[^\\\n]|\\.)*)\n((?:[^\\<]+|\\.)*)</turn>\n", re.DOTALL)
 ESCAPED = re.compile(rb"\\(.)", re.DOTALL)
+#: Characters of a role or text that decide which task formats a row; all rows are sorted by the whole of both.
+KEY_CHARS = 32
 SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
 
@@ -97,7 +99,9 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     """
     rows = turns.where("conv_id is not null").select(F.col("conv_id").cast("long").alias("conv_id"), "turn", *(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("role", "text")))
     order = ["conv_id", "turn", "role", "text"]
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_format, "conv_id long, part int, piece long, n_turns long, formatted string, loss array<struct<start: int, end: int>>")
+    # Spark gathers a sample of the range keys on the driver, so they hold only the beginnings of texts.
+    ranges = ["conv_id", "turn", *(F.substring(c, 1, KEY_CHARS) for c in ("role", "text"))]
+    return rows.repartitionByRange(*ranges).sortWithinPartitions(*order).mapInArrow(_format, "conv_id long, part int, piece long, n_turns long, formatted string, loss array<struct<start: int, end: int>>")
 
 
 def _plain(value: bytes) -> bytes:
