@@ -65,10 +65,8 @@ def _indicators(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     owner = np.repeat(np.arange(n), np.diff(at))
     whole = owner[: len(code)] == owner[GRAM_BYTES - 1 :]
     cell = owner[: len(code)][whole] * FEATURES + (mixed(code[whole]) % np.uint64(FEATURES)).astype(np.int64)
-    seen = np.zeros(n * FEATURES, bool)
-    seen[cell] = True
-    seen[_repeat_grams(data, at)] = True
-    cell = np.flatnonzero(seen)
+    cell = np.sort(np.concatenate([cell, _repeat_grams(data, at)]))
+    cell = cell[np.diff(cell, prepend=-1) > 0]
     return cell % FEATURES, np.searchsorted(cell, np.arange(n + 1) * FEATURES)
 
 
