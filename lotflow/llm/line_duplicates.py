@@ -62,21 +62,24 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
     lines always stay.
 
     Returns all columns with ``text`` made of the lines that stay, plus
-    ``n_lines`` (before) and ``n_dropped`` (long).  A null text counts as one
+    ``n_lines`` (before) and ``n_dropped`` (long), which replace columns of
+    these names.  A null text counts as one
     empty line and becomes an empty text.  Rows that repeat a doc_id are one
     document; a row without a doc_id keeps all its lines.
     """
-    bitmaps = line_drop_bitmaps(docs, min_chars).withColumnRenamed("doc_id", "_id").withColumnRenamed("text_hash", "_hash")
-    joined = docs.join(bitmaps, (docs.doc_id == F.col("_id")) & (F.xxhash64(docs.text) == F.col("_hash")), "left")
+    # The document's own columns travel in a struct, so that none can clash with those joined to it.
+    rows = docs.select(F.struct("*").alias("doc"))
+    doc, bitmaps = F.col("doc"), line_drop_bitmaps(docs, min_chars)
+    joined = rows.join(bitmaps, (doc["doc_id"] == F.col("doc_id")) & (F.xxhash64(doc["text"]) == F.col("text_hash")), "left")
     last = F.array_max(F.transform("words", lambda x: x["word"]))
     full = F.transform(F.sequence(F.lit(0).cast("long"), last), lambda w: F.coalesce(F.try_element_at(F.map_from_entries("words"), w), F.lit(0).cast("long")))
-    dense = joined.withColumn("_full", full).withColumn("_lines", _lines(docs.text))
+    dense = joined.withColumn("full", full).withColumn("lines", _lines(doc["text"]))
 
     def stays(line: Column, i: Column) -> Column:
-        word = F.try_element_at("_full", (F.floor(i / 64) + 1).cast("int"))
+        word = F.try_element_at("full", (F.floor(i / 64) + 1).cast("int"))
         return F.coalesce(F.getbit(word, i % 64), F.lit(0)) == 0
 
-    kept = F.when(F.col("words").isNull(), F.coalesce(docs.text, F.lit(""))).otherwise(F.array_join(F.filter("_lines", stays), "\n"))
+    kept = F.when(F.col("words").isNull(), F.coalesce(doc["text"], F.lit(""))).otherwise(F.array_join(F.filter("lines", stays), "\n"))
     lost = F.aggregate("words", F.lit(0).cast("long"), lambda n, x: n + F.bit_count(x["bits"]))
-    columns = [kept.alias("text") if c == "text" else docs[c] for c in docs.columns]
-    return dense.select(*columns, F.size("_lines").cast("long").alias("n_lines"), F.coalesce(lost, F.lit(0)).cast("long").alias("n_dropped"))
+    columns = [(kept if c == "text" else doc[c]).alias(c) for c in docs.columns if c not in ("n_lines", "n_dropped")]
+    return dense.select(*columns, F.size("lines").cast("long").alias("n_lines"), F.coalesce(lost, F.lit(0)).cast("long").alias("n_dropped"))

@@ -7,15 +7,19 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from lotflow.llm.benchmark_overlap import benchmark_overlap, cut_benchmark_text
 from lotflow.llm.components import components
 from lotflow.llm.line_duplicates import drop_repeated_lines
 from lotflow.llm.mixing import mix_sources, source_targets, take_mix
 from lotflow.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
-from lotflow.llm.quality import fit_quality, score_quality
+from lotflow.llm.quality import _indicators, fit_quality, score_quality
 from lotflow.llm.repeated_passages import cut_repeated_passages
 
 WORDS = [a + b for a in "bcdfglmnprst" for b in ("a", "E", "io", "ü")]
@@ -68,6 +72,13 @@ def test_near_duplicates(docs, texts, words):
     assert got == {i: (len(sets[i]), root[i], root[i] == i) for i in sets}
 
 
+def test_rows_without_id_join_no_group(spark):
+    rows = [(None, "the same text"), (1, "the same text"), (2, "the same text"), (None, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {(r.doc_id, r.n_shingles, r.component_id, r.kept) for r in near_duplicate_groups(table, 2).collect()}
+    assert got == {(None, 2, None, True), (1, 2, 1, True), (2, 2, 1, False), (None, 0, None, True)}
+
+
 def test_components_of_chains_and_repeats(spark):
     links = [(i, i + 1) for i in range(10, 40)] + [(3, 2), (2, 3), (7, 7)]
     got = {r.node: r.root for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
@@ -87,9 +98,11 @@ def test_repeated_lines(docs, texts):
         lines = (text or "").split("\n")
         kept = [x for x in lines if len(key(x)) < 10 or first[key(x)] == i]
         want[i] = ("\n".join(kept), len(lines), len(lines) - len(kept))
-    out = drop_repeated_lines(docs)
-    assert out.columns == [*docs.columns, "n_lines", "n_dropped"]
+    clashing = {c: F.lit(-1) for c in ("words", "doc", "lines", "line.no", "n_lines")}
+    out = drop_repeated_lines(docs.withColumns(clashing))
+    assert out.columns == [*docs.columns, "words", "doc", "lines", "line.no", "n_lines", "n_dropped"]
     assert {r.doc_id: (r.text, r.n_lines, r.n_dropped) for r in out.collect()} == want
+    assert {r.words for r in out.collect()} == {-1}
 
 
 def _without_repeats(texts: dict[int, str | None]) -> dict[int, tuple[int, int, bytes]]:
@@ -207,6 +220,15 @@ def test_quality_on_unseen_rows(spark):
     assert all(0 <= r.score <= 1 for r in score_quality(odd, model).collect())
 
 
+def test_short_texts_take_little_memory():
+    batch = pa.RecordBatch.from_pydict({"text": [f"text {i}" for i in range(20_000)]})
+    tracemalloc.start()
+    features, at = _indicators(batch)
+    assert tracemalloc.get_traced_memory()[1] < 64 << 20
+    tracemalloc.stop()
+    assert len(at) == 20_001 and all(len(set(x)) == len(x) > 0 for x in np.split(features, at[1:-1]))
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("doc_id < 0")
     benchmark = spark.createDataFrame([], "item_id string, text string")

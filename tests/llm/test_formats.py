@@ -11,7 +11,7 @@ import numpy as np
 from lotflow.llm.chat import conversation_digests, format_conversations
 from lotflow.llm.nearest import nearest_vectors
 from lotflow.llm.pages import main_text, text_blocks
-from lotflow.llm.token_counts import apply_edits, build_tree, count_tokens, counter, default_ranks, find_redactions
+from lotflow.llm.token_counts import Counter, apply_edits, build_tree, count_tokens, counter, default_ranks, find_redactions
 
 
 def test_conversations_read_back(spark):
@@ -29,6 +29,14 @@ def test_conversations_read_back(spark):
     assert conversation_digests(format_conversations(table.where("conv_id > 9"))).collect() == []
 
 
+def test_turns_that_begin_alike_keep_their_order(spark):
+    """Made-up rows of one turn whose texts differ only at the end."""
+    texts = ["long beginning " * 9 + f"{i:03}" for i in range(300)]
+    table = spark.createDataFrame([(i % 2, None, "user", t) for i, t in enumerate(reversed(texts))], "conv_id long, turn int, role string, text string")
+    got = {r.conv_id: r.turns_sha256 for r in conversation_digests(format_conversations(table.repartition(6))).collect()}
+    assert got == {k: hashlib.sha256("".join(f"user\n{t}\n" for t in texts[1 - k :: 2]).encode()).hexdigest() for k in (0, 1)}
+
+
 def test_main_text_of_pages(spark):
     """Made-up pages."""
     notice = "<div>This site stores small files to count its many readers</div>"
@@ -91,6 +99,13 @@ def test_token_trees_follow_edits():
             assert "".join(tree.parts) == text and tree.tokens[1] == len(count.encode(text))
 
 
+def test_long_words_are_not_remembered():
+    count = Counter(default_ranks())
+    words = ["short", " 長い文" * 500, "x" * 40]
+    assert count.of_words(words) == sum(len(count.encode(w)) for w in words)
+    assert list(count.known) == ["short"]
+
+
 def test_counts_after_redaction(spark):
     """The address and number are made up."""
     table = spark.createDataFrame([(1, "write to ann.b@mail.example, or call (555) 555-0100 now"), (2, None), (3, "")], "doc_id long, text string")
