@@ -13,6 +13,8 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lotflow.session import stored
+
 SPACES = " \t\n\x0b\x0c\r"
 #: A line that every document has is first searched in so many separate groups of documents.
 SHARDS = 64
@@ -36,6 +38,8 @@ def line_drop_bitmaps(docs: DataFrame, min_chars: int = 10) -> DataFrame:
     keyed = rows.select("doc_id", "text_hash", "line_no", key.alias("key")).where(F.char_length("key") >= min_chars)
     shard = F.pmod(F.xxhash64("doc_id"), F.lit(SHARDS))
     hashed = keyed.select("doc_id", "text_hash", "line_no", F.xxhash64("key").alias("hash_a"), F.xxhash64(F.lit(1), "key").alias("hash_b"), shard.alias("shard"))
+    # Range partitioning reads its input twice; the second time it finds hashes instead of texts.
+    hashed = stored(hashed, "line-hashes")
 
     # A document after the first of its shard can't be the first of all, so only the shards' first ones go on.
     in_shard = Window.partitionBy(*LINE_KEY, "shard").orderBy("doc_id", "line_no")
