@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lotflow.llm.fm_index import FmIndex
 from lotflow.llm.words import slices, text_bytes, word_hashes, word_spans
@@ -21,7 +22,7 @@ from lotflow.session import stored
 
 #: Characters of benchmark text that go to the tasks at once; a larger benchmark is searched in several passes.
 BLOCK_CHARS = 8_000_000
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 2 << 20
 
 #: Bytes between words: ASCII characters that are neither letters nor digits.
 BETWEEN = np.zeros(256, bool)
@@ -84,8 +85,8 @@ def _candidates(phrases: Phrases, hashes: np.ndarray, first: np.ndarray) -> tupl
     return position, symbols
 
 
-def _search(phrases: Phrases, last: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """One pass over the documents.  Until the last one, texts go on and spans count words; ``text_hash`` always goes on."""
+def _search(phrases: Phrases, last: bool, carried: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """One pass over the documents, whose columns ``carried`` go on.  Until the last one, spans count words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, size=SHARD_BYTES):
@@ -122,8 +123,8 @@ def _search(phrases: Phrases, last: bool) -> Callable[[Iterator[pa.RecordBatch]]
                 spans[d] = [{"start": int(x), "end": int(y)} for x, y in zip(start, end)]
             found = {"items": pa.array([sorted(x) for x in items], pa.list_(pa.string())), "spans": pa.array(spans, SPANS)}
             counts = {"n_words": pa.array(np.diff(words.first), pa.int64()), "n_hit": pa.array(n_hit, pa.int64())}
-            kept = {"doc_id": batch.column("doc_id"), "text_hash": batch.column("text_hash")}
-            yield pa.RecordBatch.from_pydict(kept | counts | found if last else kept | {"text": batch.column("text")} | found)
+            kept = {c: batch.column(c) for c in carried}
+            yield pa.RecordBatch.from_pydict(kept | counts | found if last else kept | found)
 
     return run
 
@@ -145,20 +146,22 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
     nothing but the number of rows; an item without an id still hits words.  A
     benchmark of more than 8 million characters takes several passes.
     """
-    return _overlap(docs, benchmark, window).drop("text_hash")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return _overlap(texts, benchmark, window, ["doc_id"])
 
 
-def _overlap(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
-    """``benchmark_overlap`` with ``text_hash``, which tells apart texts that share a doc_id or have none."""
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).withColumn("text_hash", F.xxhash64("text"))
+def _overlap(texts: DataFrame, benchmark: DataFrame, window: int, carried: list[str]) -> DataFrame:
+    """What ``benchmark_overlap`` finds in each row's ``text``, beside the columns ``carried``."""
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text")).distinct()
     chars = items.agg(F.sum(F.char_length("text"))).first()[0] or 0
     blocks = chars // BLOCK_CHARS + 1
-    found = texts.selectExpr("doc_id", "text_hash", "text", "cast(array() as array<string>) items", "cast(array() as array<struct<start: int, end: int>>) spans")
+    found = texts.selectExpr("*", "cast(array() as array<string>) items", "cast(array() as array<struct<start: int, end: int>>) spans")
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
         last = block == blocks - 1
-        found = found.mapInArrow(_search(Phrases([tuple(x) for x in rows], window), last), f"doc_id long, text_hash long, {'n_words long, n_hit long' if last else 'text string'}, {FOUND}")
+        columns = carried if last else texts.columns
+        schema = StructType([*(texts.schema[c] for c in columns), *StructType.fromDDL(f"n_words long, n_hit long, {FOUND}" if last else FOUND)])
+        found = found.mapInArrow(_search(Phrases([tuple(x) for x in rows], window), last, columns), schema)
         found = found if last else stored(found, "overlap")
     return found
 
@@ -180,8 +183,8 @@ def cut_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     All columns stay; only ``text`` changes, and only in documents with a hit.
     A document whose text has no word left is dropped.
     """
-    hits = _overlap(docs, benchmark, window).where("n_hit > 0").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("n_words").alias("_n"), F.col("n_hit").alias("_hit"), F.col("spans").alias("_spans")).distinct()
-    same = docs.doc_id.eqNullSafe(F.col("_id")) & (F.xxhash64(docs.text.cast("string")) == F.col("_hash"))
-    joined = docs.join(hits, same, "left").where("_hash is null or _hit < _n")
-    text = F.when(F.col("_hash").isNull(), docs.text).otherwise(cut_spans(docs.text, F.col("_spans")))
-    return joined.select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns])
+    # The other columns travel in a struct, so that none can clash with what the search adds.
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns if c != "text")).alias("rest"), F.col("text").cast("string").alias("text"))
+    found = _overlap(rows, benchmark, window, rows.columns).where("n_hit = 0 or n_hit < n_words")
+    text = F.when(F.col("n_hit") == 0, F.col("text")).otherwise(cut_spans(F.col("text"), F.col("spans")))
+    return found.select(*((text if c == "text" else F.col("rest")[c]).alias(c) for c in docs.columns))
