@@ -7,11 +7,12 @@ import random
 import time
 
 import numpy as np
+import pyarrow as pa
 
 from lotflow.llm.chat import conversation_digests, format_conversations
 from lotflow.llm.nearest import nearest_vectors
 from lotflow.llm.pages import main_text, text_blocks
-from lotflow.llm.token_counts import Counter, apply_edits, build_tree, count_tokens, counter, default_ranks, find_redactions
+from lotflow.llm.token_counts import Counter, apply_edits, build_tree, count_tokens, counter, default_ranks, find_redactions, leaf_counts
 
 
 def test_conversations_read_back(spark):
@@ -106,6 +107,18 @@ def test_long_words_are_not_remembered():
     assert list(count.known) == ["short"]
 
 
+def test_new_words_are_encoded_together():
+    """Made-up texts of 40,000 different words, some after white space beyond ASCII."""
+    count, calls = Counter(default_ranks()), []
+    texts = ["".join(f"{' \u3000'[i % 2]}w{i}é" for i in range(k, k + 4000)) for k in range(0, 40_000, 4000)] + ["", None, " \n ", "x", "x \u2003"]
+    want = [len(count.encode(x or "")) for x in texts]
+    encode, count.encode = count.encode, lambda word: calls.append(word) or encode(word)
+    for _ in range(2):
+        _, tokens, at = leaf_counts(pa.array(texts), count)
+        assert [int(tokens[a:b].sum()) for a, b in zip(at, at[1:])] == want
+    assert len(calls) < 10
+
+
 def test_counts_after_redaction(spark):
     """The address and number are made up."""
     table = spark.createDataFrame([(1, "write to ann.b@mail.example, or call (555) 555-0100 now"), (2, None), (3, "")], "doc_id long, text string")
