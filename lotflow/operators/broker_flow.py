@@ -19,6 +19,10 @@ from lotflow.functions.numbers import quotient_half_even
 from lotflow.functions.windows import by_symbol, frame
 
 
+#: What concentration needs of the broker nets.
+NET_COLUMNS = ["symbol", "trade_date", "broker_id", "net_shares"]
+
+
 def _ks(top_k: int | Iterable[int]) -> list[int]:
     return [top_k] if isinstance(top_k, int) else sorted(set(top_k))
 
@@ -156,7 +160,7 @@ def rolling_concentration(
         .select("symbol", F.col("idx").alias("end_idx"), "trade_date", "wvol")
     )
 
-    placed = daily.select("symbol", "trade_date", "broker_id", "net_shares").join(
+    placed = daily.select(*NET_COLUMNS).join(
         sess.select("symbol", "trade_date", "idx", "n"), ["symbol", "trade_date"], "inner"
     )
     first_end = F.greatest(F.col("idx"), F.lit(period))

@@ -35,26 +35,33 @@ def load_broker_archive(trades: DataFrame, by_day: bool = False) -> DataFrame:
     return clean_records(choose_archive_root(trades), by_day)
 
 
+def usable_records(trades: DataFrame) -> DataFrame:
+    """Rows with all figures and a broker code, which is split from the label."""
+    label = F.col("broker_label")
+    figures = F.col("price").isNotNull() & F.col("buy_shares").isNotNull() & F.col("sell_shares").isNotNull()
+    return trades.where(figures & label.rlike(BROKER_CODE)).select(
+        *[c for c in trades.columns if c != "broker_label"], broker_code(label).alias("broker_id"), broker_name(label).alias("broker_name")
+    )
+
+
 def clean_records(trades: DataFrame, by_day: bool = False) -> DataFrame:
     """Repeated records once, rows with a missing figure dropped, broker code split from the label.
 
     Repeats are exact copies, so they collapse in a hash aggregate keyed by
-    the record and its label (map-side partial aggregation drops most
-    repeats before the shuffle); the code and name are cut from the label
-    once per distinct record.  With ``by_day`` the records are shuffled by
-    (symbol, trade_date) instead, which a later sum per day and broker reuses.
+    the record and its broker.  The code is cut from the label first, so a sum
+    by broker doesn't shuffle the labels.  With ``by_day`` the records are
+    shuffled by (symbol, trade_date), which later joins and sums per day reuse.
     Leave it off where only the list of days is needed: the planner then
     reduces the records to their days before any shuffle.
     """
-    usable = trades.where(
-        F.col("price").isNotNull()
-        & F.col("buy_shares").isNotNull()
-        & F.col("sell_shares").isNotNull()
-        & F.col("broker_label").rlike(BROKER_CODE)
-    )
-    if by_day:
-        usable = usable.repartition("symbol", "trade_date")
-    once = usable.groupBy("symbol", "trade_date", "seq", "broker_label").agg(
+    usable = usable_records(trades)
+    return single_records(usable.repartition("symbol", "trade_date") if by_day else usable)
+
+
+def single_records(usable: DataFrame) -> DataFrame:
+    """Each of the ``usable_records`` once."""
+    once = usable.groupBy("symbol", "trade_date", "seq", "broker_id").agg(
+        F.max("broker_name").alias("broker_name"),
         F.max("price").alias("price"),
         F.max("buy_shares").alias("buy_shares"),
         F.max("sell_shares").alias("sell_shares"),
@@ -64,8 +71,8 @@ def clean_records(trades: DataFrame, by_day: bool = False) -> DataFrame:
         "symbol",
         "trade_date",
         "seq",
-        broker_code(F.col("broker_label")).alias("broker_id"),
-        broker_name(F.col("broker_label")).alias("broker_name"),
+        "broker_id",
+        "broker_name",
         "price",
         "buy_shares",
         "sell_shares",
