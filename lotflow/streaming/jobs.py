@@ -24,9 +24,9 @@ from lotflow import schemas
 from lotflow.operators import broker_flow as flow
 from lotflow.operators import margin as margin_ops
 from lotflow.plans import jobs
-from lotflow.session import checkpointed
+from lotflow.session import checkpointed, stored
 from lotflow.sinks.stores import insert_if_absent, read_store
-from lotflow.sources.broker_archive import clean_records
+from lotflow.sources.broker_archive import single_records, usable_records
 from lotflow.sources.margin import read_margin_reports
 
 
@@ -55,7 +55,7 @@ FILE_KEYS = ["symbol", "trade_date", "archive_root", "landed_at"]
 
 
 def first_landed_files(batch: DataFrame) -> DataFrame:
-    """The rows of the first landed file of each (symbol, trade_date) in the batch.
+    """The first landed file of each (symbol, trade_date) in the batch, one row of ``FILE_KEYS`` each.
 
     A file is the rows sharing (symbol, trade_date, archive_root, landed_at);
     the first is the earliest landed_at, then 'local' before 'drive'.
@@ -66,8 +66,18 @@ def first_landed_files(batch: DataFrame) -> DataFrame:
             "landed_at", F.when(F.col("archive_root") == "local", 0).otherwise(1)
         )
     )
-    first = files.withColumn("_r", rank).where(F.col("_r") == 1).drop("_r")
-    return batch.join(first, FILE_KEYS, "left_semi")
+    return files.withColumn("_r", rank).where(F.col("_r") == 1).drop("_r")
+
+
+def rows_of_files(batch: DataFrame, files: DataFrame) -> DataFrame:
+    """The rows of ``batch`` that belong to ``files``.
+
+    Joined by (symbol, trade_date) alone: later sums per day then need no
+    second shuffle of the rows.
+    """
+    file = F.struct("archive_root", "landed_at")
+    by_day = files.groupBy("symbol", "trade_date").agg(F.collect_list(file).alias("_files"))
+    return batch.join(by_day.hint("shuffle_hash"), ["symbol", "trade_date"]).where(F.array_contains("_files", file)).drop("_files")
 
 
 def stream_broker_daily(
@@ -83,10 +93,10 @@ def stream_broker_daily(
     arrivals = f"{store}_files"
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        first = first_landed_files(df)
-        insert_if_absent(spark, first.select(*FILE_KEYS).distinct(), arrivals, ["symbol", "trade_date"], schemas.LANDED_PAIRS)
+        first = stored(first_landed_files(df), "landed-files")
+        insert_if_absent(spark, first, arrivals, ["symbol", "trade_date"], schemas.LANDED_PAIRS)
         fresh = first.join(read_store(spark, arrivals, schemas.LANDED_PAIRS), FILE_KEYS, "left_semi")
-        net = flow.broker_daily_net(clean_records(fresh))
+        net = flow.broker_daily_net(single_records(rows_of_files(usable_records(df), fresh)))
         insert_if_absent(spark, net, store, ["symbol", "trade_date"], schemas.BROKER_DAILY, ["trade_date"])
 
     return _run(_reader(spark, schemas.BROKER_TRADES, files_per_batch).parquet(landing), batch, checkpoint)

@@ -18,6 +18,7 @@ from lotflow.plans import catalog, jobs
 from lotflow.sinks import archive
 from lotflow.sinks.stores import insert_if_absent, read_store
 from lotflow.sources import reports
+from lotflow.sources.broker_archive import single_records, usable_records
 from lotflow.sources.tables import Tables
 from lotflow.streaming import jobs as streams
 
@@ -128,6 +129,21 @@ def test_broker_stream_remembers_files_without_usable_rows(spark, tmp_path):
     assert sorted((r.symbol, r.broker_id) for r in read_store(spark, store, schemas.BROKER_DAILY).collect()) == [("B", "1020"), ("C", "1030")]
 
 
+def test_records_are_shuffled_once_to_be_netted(spark, tmp_path):
+    """Made-up records: one file twice, and a later one of the same day."""
+    day, first, later = dt.date(2024, 5, 6), dt.datetime(2024, 5, 7), dt.datetime(2024, 5, 8)
+    rows = [("A", day, i, "1020甲", decimal.Decimal(10), 1000, 0, "drive", t) for i, t in ((1, first), (2, first), (1, first), (3, later))]
+    spark.createDataFrame(rows, schemas.BROKER_TRADES).write.parquet(str(tmp_path / "trades"))
+    trades = spark.read.schema(schemas.BROKER_TRADES).parquet(str(tmp_path / "trades"))
+    files = spark.createDataFrame([("A", day, "drive", first)], schemas.LANDED_PAIRS)
+    kept = streams.rows_of_files(usable_records(trades), files)
+    net = broker_flow.broker_daily_net(single_records(kept))
+    assert [(r.broker_id, r.net_shares) for r in net.collect()] == [("1020", 2000)]
+    plan = net._jdf.queryExecution().executedPlan().initialPlan().toString()
+    # One shuffle of the records and one of the files.
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_margin_stream_equals_batch_when_nothing_lands_late(spark):
     # The fetch times are rewritten (made up for the test) so that every report date lands in date order.
     base = sf_dir("sf0.01")
