@@ -59,7 +59,7 @@ def update_broker_daily(
     earliest = due.agg(F.min("trade_date")).first()[0]
     if earliest is None:
         return read_store(spark, store, schemas.BROKER_DAILY).limit(0)
-    pending = archive.where(F.col("trade_date") >= F.lit(earliest)).join(due, ["symbol", "trade_date"], "left_semi")
+    pending = archive.where(F.col("trade_date") >= F.lit(earliest)).join(due.hint("shuffle_hash"), ["symbol", "trade_date"], "left_semi")
     net = flow.broker_daily_net(pending)
     return insert_if_absent(spark, net, store, ["symbol", "trade_date"], schemas.BROKER_DAILY, ["trade_date"])
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lotflow.session import checkpointed
+from lotflow.session import stored as stored_once
 
 ROWS_PER_FILE = 2_000_000
 
@@ -62,12 +62,12 @@ def insert_if_absent(
     """Append the rows of ``new`` whose ``keys`` are not in the store; return what was appended.
 
     The appended rows are computed against the store before the write and
-    checkpointed to the shared checkpoint folder, so the write never reads
+    kept as Parquet below the shared checkpoint folder, so the write never reads
     the folder it extends and a rerun over the same input appends nothing.
     All rows of a key share a file, so a key is stored whole or not at all.
     """
     stored = read_store(spark, path, schema)
-    fresh = checkpointed(absent_rows(new.select(*schema.fieldNames()), stored, keys))
+    fresh = stored_once(absent_rows(new.select(*schema.fieldNames()), stored, keys), "new-rows")
     append_together(fresh, path, keys, partition_by)
     return fresh
 
