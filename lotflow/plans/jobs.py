@@ -339,23 +339,21 @@ def keep_newest(
 ) -> DataFrame:
     """Write what the job keeps to the new ``folder`` and return the raw dates found there.
 
-    Raw trades and margin reports keep their newest dates and lose all others;
-    they are partitioned by date.  ``broker_daily`` and ``concentration`` come
-    trimmed already.  The tables read stay as they are: once readers use the
-    new folder, an older one can go.
+    Raw trades and margin reports keep their newest dates and lose all others.
+    ``broker_daily`` and ``concentration`` come trimmed already.  Each task
+    writes the rows that it reads, so nothing is shuffled and the files keep the
+    order in which the rows came.  The tables read stay as they are: once
+    readers use the new folder, an older one can go.
     """
-    kept = {
-        "raw_trades": (trades, "trade_date", trade_days, ["symbol"]),
-        "raw_margin": (margin_reports, "report_date", margin_days, ["row_no"]),
-    }
+    kept = {"raw_trades": (trades, "trade_date", trade_days), "raw_margin": (margin_reports, "report_date", margin_days)}
     dates = None
-    for name, (rows, day, n, together) in kept.items():
-        newest = newest_dates(rows, day, n).withColumnRenamed("kept_date", day)
-        append_together(rows.join(F.broadcast(newest), day, "left_semi"), f"{folder}/{name}", together, [day])
+    for name, (rows, day, n) in kept.items():
+        oldest = newest_dates(rows, day, n).agg(F.min("kept_date")).first()[0]
+        rows.where(F.col(day) >= F.lit(oldest)).write.mode("append").parquet(f"{folder}/{name}")
         found = read_store(spark, f"{folder}/{name}", rows.schema).select(F.lit(name).alias("dataset"), F.col(day).alias("kept_date")).distinct()
         dates = found if dates is None else dates.unionByName(found)
-    append_together(broker_daily, f"{folder}/broker_daily", ["symbol"], ["trade_date"])
-    append_together(concentration, f"{folder}/concentration", ["symbol"], ["period", "top_k"])
+    broker_daily.write.mode("append").parquet(f"{folder}/broker_daily")
+    concentration.write.mode("append").parquet(f"{folder}/concentration")
     return dates
 
 

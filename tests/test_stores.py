@@ -314,3 +314,15 @@ def test_cleanup_drops_old_dates_from_its_own_copy(spark, tmp_path):
         copy = read_store(spark, f"{tmp_path}/{name}", rows.schema)
         assert copy.count() == rows.where(F.col(day) >= newest[0]).count() and copy.exceptAll(rows).isEmpty()
     assert read_store(spark, f"{tmp_path}/concentration", schemas.CONCENTRATION).collect() == conc.collect()
+
+
+def test_cleanup_copies_rows_without_moving_them(spark, tmp_path):
+    """Made-up records of two symbols on three days, the oldest of which goes."""
+    rows = [(s, MID + dt.timedelta(d), i, "1020甲", decimal.Decimal(10), 1000, 0, "local", None) for d in range(3) for s in "AB" for i in (2, 1)]
+    spark.createDataFrame(rows, schemas.BROKER_TRADES).coalesce(1).write.parquet(str(tmp_path / "trades"))
+    trades = spark.read.schema(schemas.BROKER_TRADES).parquet(str(tmp_path / "trades"))
+    none = [spark.createDataFrame([], s) for s in (schemas.MARGIN_REPORTS, schemas.BROKER_DAILY, schemas.CONCENTRATION)]
+    dates = jobs.keep_newest(spark, trades, *none, str(tmp_path / "kept"), trade_days=2).collect()
+    assert sorted(r.kept_date for r in dates) == [MID + dt.timedelta(1), MID + dt.timedelta(2)]
+    (file,) = glob.glob(f"{tmp_path}/kept/raw_trades/*.parquet")
+    assert [tuple(r) for r in spark.read.schema(schemas.BROKER_TRADES).parquet(file).collect()] == rows[4:]
