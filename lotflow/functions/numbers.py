@@ -30,8 +30,8 @@ def quotient_half_even(num: Column, den: Column) -> Column:
     Exact integer arithmetic: no intermediate decimal scale can nudge a tie.
     """
     rem = F.pmod(num, den)
-    # (num - rem) is a multiple of den, so the decimal quotient is an exact integer.
-    quo = ((num - rem).cast("decimal(38,0)") / den.cast("decimal(38,0)")).cast("long")
+    # (num - rem) is a multiple of den, so the whole-number division is exact for negative values too.
+    quo = F.call_function("div", num - rem, den)
     twice = rem * 2
     up = (twice > den) | ((twice == den) & (F.pmod(quo, F.lit(2)) == 1))
     return quo + F.when(up, 1).otherwise(0)

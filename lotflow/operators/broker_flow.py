@@ -23,8 +23,8 @@ from lotflow.functions.windows import by_symbol, frame
 NET_COLUMNS = ["symbol", "trade_date", "broker_id", "net_shares"]
 
 
-def _ks(top_k: int | Iterable[int]) -> list[int]:
-    return [top_k] if isinstance(top_k, int) else sorted(set(top_k))
+def _values(one_or_more: int | Iterable[int]) -> list[int]:
+    return [one_or_more] if isinstance(one_or_more, int) else sorted(set(one_or_more))
 
 
 def broker_daily_net(archive: DataFrame) -> DataFrame:
@@ -92,104 +92,110 @@ def broker_sessions(daily: DataFrame, bars: DataFrame) -> DataFrame:
     )
 
 
-def _window_sums(days: pa.Table, period: int, size: int, ks: list[int]) -> pa.Table:
-    """Sums of the k largest and k smallest broker nets of every window that ends in one block of one symbol.
+def _symbol_windows(
+    nets: pa.Table, bars: pa.Table, periods: list[int], ks: list[int], size: int, lookahead_volume: bool
+) -> pa.Table:
+    """Concentration of every full window of one symbol, for each period and k.
 
-    The block's broker days form a matrix of sessions by brokers, and the
-    difference of two running sums is a window's net of every broker.  Brokers
-    without a row in a window take no part in it.
+    ``size`` sessions at a time form a matrix of sessions by the brokers active
+    in them, and the difference of two running sums is a window's net of every
+    broker.  Brokers without a row in a window take no part in it.
     """
-    symbol, block = days["symbol"][0].as_py(), days["blk"][0].as_py()
-    brokers = days["broker_id"].combine_chunks().dictionary_encode()
-    first = block * size - period + 2
-    place = (days["idx"].to_numpy() - first + 1, brokers.indices.to_numpy())
-    shape = (size + period, len(brokers.dictionary))
-    net, active = np.zeros(shape, np.int64), np.zeros(shape, np.int32)
-    np.add.at(net, place, days["net_shares"].to_numpy())
-    active[place] = 1
-    last = int(place[0].max())
-    ends = np.arange(period, last + 1)
-    net, active = np.cumsum(net, axis=0), np.cumsum(active, axis=0)
-    window = np.where(active[ends] > active[ends - period], net[ends] - net[ends - period], np.iinfo(np.int64).max)
-    window.sort(axis=1)
-    there = (active[ends] > active[ends - period]).sum(axis=1)
-    window[np.arange(shape[1]) >= there[:, None]] = 0
-    sums = np.concatenate([np.zeros((len(ends), 1), np.int64), np.cumsum(window, axis=1)], axis=1)
-    row = np.arange(len(ends))
-    out = {"symbol": pa.array([symbol] * len(ends)), "end_idx": pa.array((ends + first - 1).astype(np.int32))}
-    for k in ks:
-        out[f"top_{k}"] = sums[row, there] - sums[row, np.maximum(there - k, 0)]
-        out[f"bottom_{k}"] = sums[row, np.minimum(there, k)]
-    return pa.table(out)
+    bar_days, days = (t["trade_date"].cast(pa.int32()).to_numpy() for t in (bars, nets))
+    sessions = np.intersect1d(bar_days, days)
+    n, longest = len(sessions), max(periods)
+    order = np.argsort(bar_days)
+    at = order[np.searchsorted(bar_days[order], sessions)]
+    volume = np.append(bars["volume"].fill_null(0).to_numpy()[at], 0)
+    volumes = np.concatenate([[0], np.cumsum(volume)])
+    known = np.concatenate([[0], np.cumsum(bars["volume"].is_valid().to_numpy()[at])])
+
+    with_bar = np.isin(days, sessions)
+    place = np.searchsorted(sessions, days[with_bar])
+    by_day = np.argsort(place, kind="stable")
+    place = place[by_day]
+    codes = nets["broker_id"].combine_chunks().dictionary_encode()
+    brokers = codes.indices.to_numpy()[with_bar][by_day]
+    shares = nets["net_shares"].to_numpy()[with_bar][by_day]
+
+    parts = []
+    for start in range(0, n, size):
+        stop, low = min(start + size, n), max(start - longest + 1, 0)
+        rows = slice(*np.searchsorted(place, [low, stop]))
+        present = np.zeros(len(codes.dictionary), bool)
+        present[brokers[rows]] = True
+        cell = (place[rows] - low + 1, (np.cumsum(present) - 1)[brokers[rows]])
+        shape = (stop - low + 1, int(present.sum()))
+        net, active = np.zeros(shape, np.int64), np.zeros(shape, np.int32)
+        np.add.at(net, cell, shares[rows])
+        active[cell] = 1
+        net, active = np.cumsum(net, axis=0), np.cumsum(active, axis=0)
+        for period in periods:
+            ends = np.arange(max(start + 1, period), stop + 1)
+            if not len(ends):
+                continue
+            last, before = ends - low, ends - low - period
+            takes_part = active[last] > active[before]
+            window = np.where(takes_part, net[last] - net[before], np.iinfo(np.int64).max)
+            window.sort(axis=1)
+            there = takes_part.sum(axis=1)
+            window[np.arange(shape[1]) >= there[:, None]] = 0
+            sums = np.concatenate([np.zeros((len(ends), 1), np.int64), np.cumsum(window, axis=1)], axis=1)
+            traded = volumes[ends] - volumes[ends - period]
+            if lookahead_volume:
+                traded = traded + volume[ends]
+            empty = (known[ends] - known[ends - period] < period) | (traded == 0)
+            row = np.arange(len(ends))
+            for k in ks:
+                top = sums[row, there] - sums[row, np.maximum(there - k, 0)]
+                bottom = sums[row, np.minimum(there, k)]
+                conc = (top - np.abs(bottom)) / np.where(empty, 1, traded)
+                parts.append((sessions[ends - 1], period, k, conc, empty))
+
+    def column(i: int, kind) -> np.ndarray:
+        return np.concatenate([np.broadcast_to(np.asarray(p[i], kind), len(p[0])) for p in parts] or [np.empty(0, kind)])
+
+    dates = pa.array(column(0, np.int32))
+    return pa.table({
+        "symbol": pa.repeat((nets if len(nets) else bars)["symbol"][0], len(dates)),
+        "trade_date": dates.cast(pa.date32()),
+        "period": column(1, np.int32),
+        "top_k": column(2, np.int32),
+        "conc": pa.array(column(3, np.float64), mask=column(4, bool)),
+    })
 
 
 def rolling_concentration(
     daily: DataFrame,
     bars: DataFrame,
-    period: int = 20,
+    period: int | Iterable[int] = 20,
     top_k: int | Iterable[int] = 15,
     lookahead_volume: bool = False,
     block: int | None = None,
 ) -> DataFrame:
     """Concentration of every full trailing window of ``period`` sessions, dated by its last session.
 
-    Window ends are grouped in blocks of ``block`` sessions (default 4 x period).
-    A broker day is sent to the one or two blocks that its windows end in, so
-    the single shuffle, on (symbol, block), carries it at most twice, and a busy
-    symbol spreads over its blocks.  Inside a block all windows come from
-    running sums over a matrix of its sessions by the brokers active in them,
-    whose size the block and the broker universe bound.
-
-    ``top_k`` may list several k, all read from the same sorted sums.  With
-    ``lookahead_volume`` each window's volume also includes the next session,
-    as historical backfills computed it (the broker sums still cover exactly
-    ``period`` sessions).  Output: symbol, trade_date, period, top_k, conc.
+    The nets are shuffled once, by symbol, and meet the symbol's bars there.  A
+    symbol's nets are bounded by the calendar and the broker universe, not by
+    trading activity.  Its windows come from running sums over ``block``
+    sessions at a time (default 4 x the longest period), so the matrix of
+    sessions by brokers stays small however long the history is.
+
+    ``period`` and ``top_k`` may list several values, all read from the same
+    sums.  With ``lookahead_volume`` each window's volume also includes the next
+    session, as historical backfills computed it (the broker sums still cover
+    exactly ``period`` sessions).  Output: symbol, trade_date, period, top_k, conc.
     """
-    ks = _ks(top_k)
-    size = block or 4 * period
-    if size < period:
+    periods, ks = _values(period), _values(top_k)
+    size = block or 4 * max(periods)
+    if size < max(periods):
         raise ValueError("block must hold at least one period")
-    sess = broker_sessions(daily, bars)
-    w = frame(-(period - 1), 0)
-    vol = F.sum("volume").over(w)
-    if lookahead_volume:
-        vol = vol + F.coalesce(F.lead("volume", 1).over(by_symbol()), F.lit(0))
-    windows = (
-        sess.withColumn("wvol", F.when(F.count("volume").over(w) == period, vol))
-        .where(F.col("idx") >= period)
-        .select("symbol", F.col("idx").alias("end_idx"), "trade_date", "wvol")
-    )
-
-    placed = daily.select(*NET_COLUMNS).join(
-        sess.select("symbol", "trade_date", "idx", "n"), ["symbol", "trade_date"], "inner"
-    )
-    first_end = F.greatest(F.col("idx"), F.lit(period))
-    last_end = F.least(F.col("idx") + (period - 1), F.col("n"))
-    first_blk = F.floor((first_end - 1) / size)
-    last_blk = F.floor((last_end - 1) / size)
-    routed = placed.select(
-        "symbol",
-        "broker_id",
-        "net_shares",
-        "idx",
-        # NULL (no block) rather than a descending sequence when the day feeds no full window.
-        F.explode(F.when(first_end <= last_end, F.sequence(first_blk, last_blk))).alias("blk"),
-    )
-    columns = ", ".join(f"{end}_{k} long" for k in ks for end in ("top", "bottom"))
-    sums = routed.groupBy("symbol", "blk").applyInArrow(lambda days: _window_sums(days, period, size, ks), f"symbol string, end_idx int, {columns}")
-    # The join also drops the windows before a symbol's first full one.
-    joined = sums.join(windows, ["symbol", "end_idx"], "inner")
-    parts = []
-    for k in ks:
-        top, bottom = F.col(f"top_{k}"), F.col(f"bottom_{k}")
-        parts.append(
-            F.struct(
-                F.lit(k).cast("int").alias("top_k"),
-                F.try_divide((top - F.abs(bottom)).cast("double"), F.col("wvol").cast("double")).alias("conc"),
-            )
-        )
-    return joined.select("symbol", "trade_date", F.explode(F.array(*parts)).alias("r")).select(
-        "symbol", "trade_date", F.lit(period).cast("int").alias("period"), "r.top_k", "r.conc"
+    key = ["symbol", "trade_date"]
+    nets = daily.select(*NET_COLUMNS).dropna(subset=key).groupBy("symbol")
+    sessions = bars.select(*key, F.col("volume").cast("long").alias("volume")).dropna(subset=key).groupBy("symbol")
+    return nets.cogroup(sessions).applyInArrow(
+        lambda net, bar: _symbol_windows(net, bar, periods, ks, size, lookahead_volume),
+        "symbol string, trade_date date, period int, top_k int, conc double",
     )
 
 

@@ -84,33 +84,31 @@ def update_concentration(
     stored = read_store(spark, store, schemas.CONCENTRATION)
     # Small, one row per symbol and session, and read several times.
     sess = checkpointed(flow.broker_sessions(daily, bars))
-    added = None
-    for period in periods:
-        last = (
-            stored.where((F.col("period") == period) & (F.col("top_k") == top_k))
-            .groupBy("symbol")
-            .agg(F.max("trade_date").alias("_last"))
-        )
-        if arrived is None:
-            new = sess.join(last, "symbol", "left").where(F.col("_last").isNull() | (F.col("trade_date") > F.col("_last")))
-        else:
-            new = sess.join(arrived, ["symbol", "trade_date"], "left_semi")
-        first_new = new.groupBy("symbol").agg(F.min("idx").alias("_first"))
-        reread = (
-            sess.join(first_new, "symbol")
-            .where(F.col("idx") >= F.col("_first") - (period - 1))
-            .select("symbol", "trade_date")
-        )
-        earliest = reread.agg(F.min("trade_date")).first()[0]
-        if earliest is None:
-            continue
-        recent = daily.where(F.col("trade_date") >= F.lit(earliest))
-        part = flow.rolling_concentration(recent.join(reread, ["symbol", "trade_date"], "left_semi"), bars, period, top_k)
-        if arrived is not None:
-            part = part.join(arrived, ["symbol", "trade_date"], "left_semi")
-        added = part if added is None else added.unionByName(part)
-    if added is None:
+    ends = sess.select("symbol", "trade_date", "idx", F.explode(F.array(*map(F.lit, periods))).alias("period"))
+    if arrived is None:
+        last = stored.where(F.col("top_k") == top_k).groupBy("symbol", "period").agg(F.max("trade_date").alias("_last"))
+        new = ends.join(last, ["symbol", "period"], "left").where(F.col("_last").isNull() | (F.col("trade_date") > F.col("_last")))
+    else:
+        new = ends.join(arrived, ["symbol", "trade_date"], "left_semi")
+    # One row per symbol and period, and one per symbol: small enough to be sent to every task.
+    first = checkpointed(new.groupBy("symbol", "period").agg(F.min("idx").alias("_idx"), F.min("trade_date").alias("_first")))
+    reread = first.groupBy("symbol").agg(F.min(F.col("_idx") - (F.col("period") - 1)).alias("_from"))
+    start = checkpointed(
+        sess.join(F.broadcast(reread), "symbol").where(F.col("idx") >= F.col("_from")).groupBy("symbol").agg(F.min("trade_date").alias("_start"))
+    )
+    earliest = start.agg(F.min("_start")).first()[0]
+    if earliest is None:
         return stored.limit(0)
+    recent = (
+        daily.select(*flow.NET_COLUMNS)
+        .where(F.col("trade_date") >= F.lit(earliest))
+        .join(F.broadcast(start), "symbol")
+        .where(F.col("trade_date") >= F.col("_start"))
+    )
+    windows = flow.rolling_concentration(recent, bars, periods, top_k)
+    added = windows.join(F.broadcast(first), ["symbol", "period"]).where(F.col("trade_date") >= F.col("_first"))
+    if arrived is not None:
+        added = added.join(arrived, ["symbol", "trade_date"], "left_semi")
     return insert_if_absent(spark, added, store, CONC_KEYS, schemas.CONCENTRATION, ["period", "top_k"])
 
 

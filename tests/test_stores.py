@@ -326,3 +326,15 @@ def test_cleanup_copies_rows_without_moving_them(spark, tmp_path):
     assert sorted(r.kept_date for r in dates) == [MID + dt.timedelta(1), MID + dt.timedelta(2)]
     (file,) = glob.glob(f"{tmp_path}/kept/raw_trades/*.parquet")
     assert [tuple(r) for r in spark.read.schema(schemas.BROKER_TRADES).parquet(file).collect()] == rows[4:]
+
+
+def test_concentration_of_all_periods_shuffles_the_nets_once(spark):
+    base = sf_dir("sf0.001")
+    nets, bars = catalog.daily_of(spark, base).localCheckpoint(), catalog.bars_of(spark, base).localCheckpoint()
+    both = broker_flow.rolling_concentration(nets, bars, (10, 20), (3, 15))
+    plan = both._jdf.queryExecution().executedPlan().initialPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+    cols = schemas.CONCENTRATION.fieldNames()
+    want = [r for p in (10, 20) for k in (3, 15) for r in spark_rows(broker_flow.rolling_concentration(nets, bars, p, k, block=p), cols)]
+    assert want
+    assert_same_rows(spark_rows(both, cols), want, 4, "periods")
