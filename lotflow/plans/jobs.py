@@ -19,13 +19,11 @@ from lotflow.operators import margin as margin_ops
 from lotflow.session import checkpointed
 from lotflow.sinks.stores import (
     append_together,
-    drop_orphan_days,
     insert_if_absent,
+    newest_bar_days,
     newest_dates,
     overwrite_partitions,
     read_store,
-    retain_last_sessions,
-    session_cutoff,
     write_report,
 )
 
@@ -34,10 +32,20 @@ CONC_KEYS = ["symbol", "trade_date", "period", "top_k"]
 
 
 # ---------------------------------------------------------------- broker flows
+def nets_of_days(net: DataFrame, days: DataFrame) -> DataFrame:
+    """The nets of the distinct (symbol, trade_date) pairs ``days``.
+
+    An inner join stays above the sums that make ``net`` and reuses their
+    shuffle by day; a semi join would move below them and shuffle the records
+    once more.
+    """
+    return net.join(days.hint("shuffle_hash"), ["symbol", "trade_date"])
+
+
 def update_broker_daily(
-    spark: SparkSession, archive: DataFrame, bars: DataFrame, store: str, sessions: int = SESSIONS
+    spark: SparkSession, net: DataFrame, bars: DataFrame, store: str, sessions: int = SESSIONS
 ) -> DataFrame:
-    """Net the pending broker days of each symbol and store them; return the rows added.
+    """Store the pending broker days of each symbol among the nets ``net``; return the rows added.
 
     Pending days are bar dates after the symbol's newest stored broker day,
     on or after the cutoff of its newest ``sessions`` bar dates.  Only
@@ -47,21 +55,19 @@ def update_broker_daily(
     stored = read_store(spark, store, schemas.BROKER_DAILY)
     newest = stored.groupBy("symbol").agg(F.max("trade_date").alias("_last"))
     due = (
-        bars.select("symbol", "trade_date")
+        newest_bar_days(bars, sessions)
         .join(newest, "symbol", "left")
         .where(F.col("_last").isNull() | (F.col("trade_date") > F.col("_last")))
-        .join(session_cutoff(bars, sessions), "symbol")
-        .where(F.col("trade_date") >= F.col("cutoff"))
         .select("symbol", "trade_date")
+        .distinct()
     )
     # The earliest pending date bounds the scan: as a literal filter it reaches the
     # archive's date partitions (or Parquet statistics) before any record is read.
     earliest = due.agg(F.min("trade_date")).first()[0]
     if earliest is None:
         return read_store(spark, store, schemas.BROKER_DAILY).limit(0)
-    pending = archive.where(F.col("trade_date") >= F.lit(earliest)).join(due.hint("shuffle_hash"), ["symbol", "trade_date"], "left_semi")
-    net = flow.broker_daily_net(pending)
-    return insert_if_absent(spark, net, store, ["symbol", "trade_date"], schemas.BROKER_DAILY, ["trade_date"])
+    pending = nets_of_days(net.where(F.col("trade_date") >= F.lit(earliest)), due)
+    return insert_if_absent(spark, pending, store, ["symbol", "trade_date"], schemas.BROKER_DAILY, ["trade_date"])
 
 
 def update_concentration(
@@ -118,7 +124,7 @@ def current_broker_days(spark: SparkSession, store: str, bars: DataFrame, sessio
     Older rows stay in the store's files; every reader of the job's table
     comes through here, so any sequence of runs reads as one run does.
     """
-    return retain_last_sessions(drop_orphan_days(read_store(spark, store, schemas.BROKER_DAILY), bars), bars, sessions)
+    return read_store(spark, store, schemas.BROKER_DAILY).join(newest_bar_days(bars, sessions), ["symbol", "trade_date"], "left_semi")
 
 
 def current_concentration(spark: SparkSession, store: str, daily: DataFrame, bars: DataFrame) -> DataFrame:

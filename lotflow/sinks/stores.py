@@ -84,14 +84,14 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
 
 def session_cutoff(bars: DataFrame, sessions: int = 120) -> DataFrame:
     """Per symbol, the oldest of its newest ``sessions`` bar dates (its first bar if it has fewer)."""
+    return newest_bar_days(bars, sessions).groupBy("symbol").agg(F.min("trade_date").alias("cutoff"))
+
+
+def newest_bar_days(bars: DataFrame, sessions: int = 120) -> DataFrame:
+    """The (symbol, trade_date) pairs of each symbol's newest ``sessions`` bar dates."""
     newest_first = Window.partitionBy("symbol").orderBy(F.col("trade_date").desc())
-    return (
-        bars.select("symbol", "trade_date")
-        .withColumn("_age", F.row_number().over(newest_first))
-        .where(F.col("_age") <= sessions)
-        .groupBy("symbol")
-        .agg(F.min("trade_date").alias("cutoff"))
-    )
+    aged = bars.select("symbol", "trade_date").withColumn("_age", F.row_number().over(newest_first))
+    return aged.where(F.col("_age") <= sessions).drop("_age")
 
 
 def retain_last_sessions(df: DataFrame, bars: DataFrame, sessions: int = 120) -> DataFrame:

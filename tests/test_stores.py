@@ -328,6 +328,31 @@ def test_cleanup_copies_rows_without_moving_them(spark, tmp_path):
     assert [tuple(r) for r in spark.read.schema(schemas.BROKER_TRADES).parquet(file).collect()] == rows[4:]
 
 
+def test_pending_broker_days_are_taken_from_nets(spark, tmp_path):
+    """Made-up nets: A has no bar on its first day, and only its newest two bar dates count."""
+    def day(i):
+        return MID + dt.timedelta(i)
+
+    nets = spark.createDataFrame([("A", day(i), "1020", decimal.Decimal(i), i, 1.0, 1.0) for i in range(5)], schemas.BROKER_DAILY)
+    bars = spark.createDataFrame([("A", day(i)) for i in (1, 2, 4)], "symbol string, trade_date date")
+    store = str(tmp_path / "daily")
+    for known, added in ((bars.where(F.col("trade_date") < day(4)), [1, 2]), (bars, [4]), (bars, [])):
+        assert sorted(r.net_shares for r in jobs.update_broker_daily(spark, nets, known, store, sessions=2).collect()) == added
+    assert sorted(r.net_shares for r in jobs.current_broker_days(spark, store, bars, sessions=2).collect()) == [2, 4]
+
+
+def test_pending_broker_days_shuffle_the_records_once(spark, tmp_path):
+    """Made-up records, one of them twice."""
+    rows = [("A", MID, i, "1020甲", decimal.Decimal(10), 1000, 0, "drive", None) for i in (1, 2, 1)]
+    spark.createDataFrame(rows, schemas.BROKER_TRADES).write.parquet(str(tmp_path / "broker_trades.parquet"))
+    due = spark.createDataFrame([("A", MID)], "symbol string, trade_date date")
+    net = jobs.nets_of_days(catalog.daily_of(spark, str(tmp_path)), due)
+    assert [r.net_shares for r in net.collect()] == [2000]
+    plan = net._jdf.queryExecution().executedPlan().initialPlan().toString()
+    # One shuffle of the records, one of the days and one to choose the archive of each date.
+    assert plan.count("Exchange hashpartitioning") == 3
+
+
 def test_concentration_of_all_periods_shuffles_the_nets_once(spark):
     base = sf_dir("sf0.001")
     nets, bars = catalog.daily_of(spark, base).localCheckpoint(), catalog.bars_of(spark, base).localCheckpoint()
