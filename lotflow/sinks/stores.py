@@ -34,6 +34,14 @@ def read_store(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         raise
 
 
+def in_partitions_of(stored: DataFrame, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """The ``stored`` rows whose partition values occur in ``rows``, as literals so that no other folder is read."""
+    for column in partition_by:
+        values = [value for (value,) in rows.select(column).distinct().collect()]
+        stored = stored.where(F.col(column).isin(values))
+    return stored
+
+
 def absent_rows(new: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``new`` whose key is not stored yet."""
     return new.join(stored.select(*keys).distinct(), list(keys), "left_anti")
@@ -58,6 +66,7 @@ def insert_if_absent(
     keys: Sequence[str],
     schema: StructType,
     partition_by: Sequence[str] = (),
+    within: DataFrame | None = None,
 ) -> DataFrame:
     """Append the rows of ``new`` whose ``keys`` are not in the store; return what was appended.
 
@@ -65,8 +74,14 @@ def insert_if_absent(
     kept as Parquet below the shared checkpoint folder, so the write never reads
     the folder it extends and a rerun over the same input appends nothing.
     All rows of a key share a file, so a key is stored whole or not at all.
+
+    ``partition_by`` must be part of ``keys`` if ``within`` is given: a small table
+    with every value of those columns that ``new`` can hold.  Other partitions of
+    the store are then not read, so the cost follows the new rows, not the history.
     """
     stored = read_store(spark, path, schema)
+    if within is not None:
+        stored = in_partitions_of(stored, within, partition_by)
     fresh = stored_once(absent_rows(new.select(*schema.fieldNames()), stored, keys), "new-rows")
     append_together(fresh, path, keys, partition_by)
     return fresh

@@ -97,7 +97,7 @@ def stream_broker_daily(
         insert_if_absent(spark, first, arrivals, ["symbol", "trade_date"], schemas.LANDED_PAIRS)
         fresh = first.join(read_store(spark, arrivals, schemas.LANDED_PAIRS), FILE_KEYS, "left_semi")
         net = flow.broker_daily_net(single_records(rows_of_files(usable_records(df), fresh)))
-        insert_if_absent(spark, net, store, ["symbol", "trade_date"], schemas.BROKER_DAILY, ["trade_date"])
+        insert_if_absent(spark, net, store, ["symbol", "trade_date"], schemas.BROKER_DAILY, ["trade_date"], within=first)
 
     return _run(_reader(spark, schemas.BROKER_TRADES, files_per_batch).parquet(landing), batch, checkpoint)
 

@@ -16,7 +16,7 @@ from lotflow.operators import broker_flow
 from lotflow.operators import margin as margin_ops
 from lotflow.plans import catalog, jobs
 from lotflow.sinks import archive
-from lotflow.sinks.stores import insert_if_absent, read_store
+from lotflow.sinks.stores import in_partitions_of, insert_if_absent, read_store
 from lotflow.sources import reports
 from lotflow.sources.broker_archive import single_records, usable_records
 from lotflow.sources.tables import Tables
@@ -73,6 +73,24 @@ def test_insert_if_absent_rerun_adds_nothing(spark):
     assert read_store(spark, path, schema).count() == 1
 
 
+def test_insert_within_given_days_reads_only_their_partitions(spark):
+    """Stored days stay as they are, other days are added, and rows without a day, which match nothing, are added each time."""
+    schema, path = "symbol string, v int, trade_date date", os.path.join(fresh_dir(), "t")
+    first, second, third = (dt.date(2024, 1, d) for d in (2, 3, 4))
+
+    def insert(*rows) -> int:
+        new = spark.createDataFrame(rows, schema)
+        return insert_if_absent(spark, new, path, ["symbol", "trade_date"], new.schema, ["trade_date"], within=new).count()
+
+    assert insert(("A", 1, first), ("A", 1, second), ("A", 1, None)) == 3
+    assert insert(("A", 2, second), ("B", 2, second), ("A", 2, third), ("A", 2, None)) == 3
+    stored = read_store(spark, path, spark.createDataFrame([], schema).schema)
+    days = spark.createDataFrame([(second,), (second,), (None,)], "trade_date date")
+    looked_up = in_partitions_of(stored, days, ["trade_date"])
+    assert sorted((r.symbol, r.v) for r in looked_up.collect()) == [("A", 1), ("B", 2)]
+    assert "PartitionFilters: []" not in looked_up._jdf.queryExecution().executedPlan().toString()
+
+
 def test_broker_archive_round_trip(spark):
     base = sf_dir("sf0.01")
     records = reports.unfold_broker_reports(Tables(spark, base).report_lines)
