load_broker_archive: sort the records once, after their shuffle

Symptom: scan tasks spilled to disk on large archives.
Evidence: the broker name is text, so Spark removes repeats by sorting. It did so in every scan task and again after the shuffle, though records are nearly all different. On 28.7 million records with a 3 GB heap, the scan tasks spilled 482 MB.
Fix: shuffle the records by symbol and day first, as the broker nets do. A task then holds whole symbol days, whose size doesn't grow with the history.
Effect: at 1 GB of input CPU 819 -> 802 s, shuffle 4.27 -> 3.36 GB, spill 1.75 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 31 -> 22 s, peak JVM execution memory of a task 1040 -> 268 MB; at 6 GB of input CPU 4597 -> 3249 s, shuffle 25.65 -> 20.29 GB, spill 10.30 -> 0.00 GB, read 4.53 -> 4.53 GB, longest task 37 -> 19 s, peak JVM execution memory of a task 872 -> 537 MB; with hot keys, at 1 GB of input CPU 811 -> 764 s, shuffle 4.19 -> 3.24 GB, spill 1.46 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 30 -> 21 s, peak JVM execution memory of a task 872 -> 336 MB.

@@ -70,7 +70,7 @@ def newest_sessions(spark: SparkSession, base: str, as_of=AS_OF, n: int = 120) -
 
 def load_broker_archive(spark: SparkSession, base: str) -> DataFrame:
     """Cleaned archive records: one root per date, no replays, broker code split from name."""
-    return archive_of(spark, base)
+    return archive_of(spark, base, by_day=True)
 
 
 # ---------------------------------------------------------------- broker flow

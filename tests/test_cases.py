@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from lotflow.operators import broker_flow as flow
 from lotflow.operators import margin as margin_ops
 from lotflow.operators import sequences as seq_ops
+from lotflow.plans import catalog
+from lotflow.schemas import BROKER_TRADES
 from lotflow.sources import payloads, reports, watch
 from lotflow.sources.margin import read_margin_reports
 
@@ -237,3 +239,18 @@ def test_read_csv_table_keeps_leading_zeros(spark, tmp_path):
     path.write_text("symbol,line_no\n0050,1\n2330,2\n", encoding="utf-8")
     got = read_csv_table(spark, str(path), "symbol string, line_no int").collect()
     assert [r.symbol for r in got] == ["0050", "2330"]
+
+
+def test_archive_repeats_and_rows_without_figures(spark, tmp_path):
+    """Made-up records: copies that landed twice, one under two names, one without a price, a label without a code."""
+    first, later = dt.datetime(2024, 5, 7), dt.datetime(2024, 5, 8)
+
+    def record(seq, label, price, landed, symbol="A"):
+        return (symbol, day(0), seq, label, price and Decimal(price), 1000, 0, "drive", landed)
+
+    rows = [record(1, "1020甲", 10, first), record(1, "1020甲", 10, later), record(2, "1020甲", 10, first), record(2, "1020乙", 10, first),
+            record(3, "1020甲", None, first), record(4, "--", 10, first), record(1, "1020", 10, first, symbol=None), record(1, "1020", 10, first, symbol=None)]
+    spark.createDataFrame(rows, BROKER_TRADES).write.parquet(str(tmp_path / "broker_trades.parquet"))
+    got = catalog.load_broker_archive(spark, str(tmp_path)).select("symbol", "seq", "broker_name", "landed_at").collect()
+    assert {tuple(r) for r in got} == {("A", 1, "甲", later), ("A", 2, max("甲", "乙"), first), (None, 1, "", first)}
+    assert len(got) == 3

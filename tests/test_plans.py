@@ -32,3 +32,11 @@ def test_record_scan_reads_only_needed_columns(spark):
         read_schema = line.split("ReadSchema:")[-1]
         assert "landed_at" not in read_schema
         assert "broker_label" in read_schema or "archive_root" in read_schema
+
+
+def test_archive_records_are_sorted_only_after_their_shuffle(spark):
+    """A scan task holds millions of records, nearly all different, so combining them there only makes it spill."""
+    plan = physical_plan(catalog.load_broker_archive(spark, sf_dir("sf0.01")))
+    above, below = plan.split("Exchange hashpartitioning(symbol", 1)
+    assert "SortAggregate" in above
+    assert "Sort" not in below
